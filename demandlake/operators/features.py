@@ -10,6 +10,7 @@ from demandlake.functions.calendar import calendar_parts
 from demandlake.operators.guards import DataQualityError
 from demandlake.operators.series import DAILY, Grain, date_literal, fill_gaps, grain_named, sales_by_grain
 from demandlake.schemas import SERIES
+from demandlake.scratch import materialize
 
 WEATHER_FEATURES = ("temperature", "humidity")
 HOLIDAY_FEATURES = ("is_holiday",)
@@ -35,6 +36,10 @@ class Surroundings:
             names += HOLIDAY_FEATURES
         return names
 
+    def stored(self) -> "Surroundings":
+        """The same tables, computed once for repeated use."""
+        return Surroundings(*[None if table is None else materialize(table) for table in vars(self).values()])
+
 
 def add_weather(days: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the weather of each row's ``country`` and ``sale_day``.

@@ -1,13 +1,14 @@
 """The demand history that forecasters work on: the series that pass the screen, with their features."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from demandlake.operators import series
 from demandlake.operators.features import Surroundings, future_features, series_features
 from demandlake.operators.joins import join_lookup, spread
+from demandlake.operators.series import Screen
 from demandlake.schemas import SERIES
 from demandlake.scratch import materialize
 from demandlake.session import in_parallel
@@ -22,6 +23,7 @@ class History:
     end: date | None
     surroundings: Surroundings
     grain_code: str
+    train_share: float
 
     @property
     def grain(self) -> series.Grain:
@@ -31,36 +33,46 @@ class History:
     def features(self) -> list[str]:
         return self.surroundings.features(self.grain)
 
+    @property
+    def is_train(self) -> Column:
+        return series.is_train(self.train_share)
+
+    def where(self, condition: Column) -> "History":
+        return replace(self, periods=self.periods.where(condition))
+
     def future(self, n_days: int) -> DataFrame:
         """Feature rows for the periods that cover the next ``n_days``."""
         return future_features(self.sales, self.end, self.surroundings, self.grain_code, n_days)
 
 
-def passing_series(sales: DataFrame, end: date | None, **screen) -> DataFrame:
-    """The keys of the series in ``timed_daily_sales`` that pass ``sparsity_screen`` with these settings."""
-    return series.sparsity_screen(sales, end, **screen).where("passes").select(*SERIES)
+def screened_sales(
+    transactions: DataFrame, screen: Screen = Screen(), cabinets: DataFrame | None = None, as_of: date | None = None
+) -> tuple[DataFrame, date | None]:
+    """The daily sales of the series that pass the screen, and the Sunday on which history ends.
+
+    A stored table of ``cabinets`` limits the series, but history still ends by all the transactions.
+    """
+    lines = transactions if cabinets is None else join_lookup(transactions, cabinets, ["device_name"], "semi")
+    end, sales = in_parallel(
+        transactions.sparkSession,
+        [lambda: series.history_end(transactions, as_of), lambda: materialize(series.timed_daily_sales(lines))],
+    )
+    passing = series.sparsity_screen(sales, end, screen).where("passes")
+    return materialize(sales.select(*SERIES, "sale_day", "units").join(passing, SERIES, "semi")), end
 
 
 def screened_history(
     transactions: DataFrame,
     surroundings: Surroundings = Surroundings(),
     grain: str = "D",
+    screen: Screen = Screen(),
     cabinets: DataFrame | None = None,
     as_of: date | None = None,
-    **screen,
 ) -> History:
-    """The history of the series that pass the screen, in all cabinets or only in the given ones.
-
-    Most series fail, so they are dropped before any empty day is filled in.
-    """
+    """The history of ``screened_sales``. Most series fail the screen, so gaps are filled only after it."""
     series.grain_named(grain)
-    lines = transactions
-    if cabinets is not None:
-        lines = join_lookup(lines, materialize(cabinets.select("device_name")), ["device_name"], "semi")
-    end, sales = in_parallel(
-        transactions.sparkSession,
-        [lambda: series.history_end(transactions, as_of), lambda: materialize(series.timed_daily_sales(lines))],
+    (sales, end), surroundings = in_parallel(
+        transactions.sparkSession, [lambda: screened_sales(transactions, screen, cabinets, as_of), surroundings.stored]
     )
-    sales = materialize(sales.join(passing_series(sales, end, **screen), SERIES, "semi"))
     periods = materialize(series_features(spread(sales, *SERIES), end, surroundings, grain))
-    return History(periods, sales, end, surroundings, grain)
+    return History(periods, sales, end, surroundings, grain, screen.train_share)

@@ -152,22 +152,29 @@ def split_name(train_share: float = TRAIN_SHARE) -> Column:
     return F.when(is_train(train_share), "train").otherwise("test")
 
 
-def sparsity_screen(
-    sales: DataFrame,
-    end: date | None,
-    min_days: int = MIN_ACTIVE_DAYS,
-    train_share: float = TRAIN_SHARE,
-    level: float = SPARSITY_LEVEL,
-    zeros_only: bool = False,
-) -> DataFrame:
-    """For each long-lived series in ``timed_daily_sales``, whether it varies enough to be forecast.
-
-    It ``passes`` if, in both its training and its test period, the most frequent daily value (the value
-    0, with ``zeros_only``) doesn't fill too many days. Empty days are counted, not generated.
+@dataclass(frozen=True)
+class Screen:
+    """What a series needs in order to be forecast.
+
+    It must have sold over ``min_days``, and its most frequent daily value (the value 0, with ``zeros_only``)
+    may fill at most ``level`` of its training days and slightly more of its test days.
+    """
+
+    min_days: int = MIN_ACTIVE_DAYS
+    train_share: float = TRAIN_SHARE
+    level: float = SPARSITY_LEVEL
+    zeros_only: bool = False
+
+
+def sparsity_screen(sales: DataFrame, end: date | None, screen: Screen = Screen()) -> DataFrame:
+    """For each long-lived series in ``timed_daily_sales``, whether it ``passes`` the screen.
+
+    Empty days are counted, not generated.
     """
+    train_share, level = screen.train_share, screen.level
     series = Window.partitionBy(*SERIES)
     span = elapsed_days(F.min("first_at").over(series), F.max("last_at").over(series))
-    long_lived = sales.withColumn("span", span).where(F.col("span") >= min_days)
+    long_lived = sales.withColumn("span", span).where(F.col("span") >= screen.min_days)
     days_per_value = (
         _with_start(long_lived, end, DAILY)
         .withColumns(_steps(end, DAILY))
@@ -180,7 +187,7 @@ def sparsity_screen(
     def modal_days(in_period: Column, n_days: Column) -> Column:
         selling = F.when(in_period & (F.col("units") != 0), F.col("count")).otherwise(0)
         zero_days = n_days - F.sum(selling)
-        return zero_days if zeros_only else F.greatest(zero_days, F.max(selling))
+        return zero_days if screen.zeros_only else F.greatest(zero_days, F.max(selling))
 
     train, test = F.col("train_modal_days"), F.col("test_modal_days")
     test_level = as_fraction(level) + as_fraction(TEST_SPARSITY_MARGIN)

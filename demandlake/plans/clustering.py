@@ -1 +1,52 @@
-"""The clustering job."""
+"""The clustering job: group cabinets by location, segment, product mix, sales and age."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from demandlake.models.clustering import FeatureSpace, vote
+from demandlake.operators.cabinet_features import BEST_SELLER_SHARE, cluster_features, encode_cluster_features
+from demandlake.operators.prepare import START_DATE
+from demandlake.operators.purchases import CLUSTER, purchases
+from demandlake.plans.inputs import prepared_transactions
+from demandlake.scratch import materialize
+from demandlake.sources.sinks import publish_csv, read_published
+
+
+@dataclass(frozen=True)
+class ClusterSettings:
+    start_date: date = START_DATE
+    organizations: Sequence[str] | None = None
+    best_seller_share: float = BEST_SELLER_SHARE
+    method: str = "mixture"
+    n_clusters: int = 3
+    seed: int = 0
+
+
+def feature_space(transactions: DataFrame, best_seller_share: float = BEST_SELLER_SHARE) -> FeatureSpace:
+    return FeatureSpace(encode_cluster_features(cluster_features(purchases(transactions), best_seller_share)))
+
+
+def cluster_cabinets(
+    transactions: DataFrame, output_dir: str, settings: ClusterSettings = ClusterSettings()
+) -> DataFrame:
+    """Each cabinet's cluster and the votes behind it. The map alone is published as ``cluster_map``."""
+    space = feature_space(transactions, settings.best_seller_share)
+    clusters = materialize(vote(space.assign(settings.method, settings.n_clusters, settings.seed), settings.n_clusters))
+    publish_csv(clusters.select("device_name", CLUSTER), output_dir, "cluster_map")
+    return clusters
+
+
+def read_cluster_map(spark: SparkSession, output_dir: str) -> DataFrame:
+    """A published map, as the recommender takes it."""
+    return read_published(spark, output_dir, "cluster_map", f"device_name string, {CLUSTER} int")
+
+
+def run(
+    spark: SparkSession, data_dir: str, output_dir: str, settings: ClusterSettings = ClusterSettings()
+) -> DataFrame:
+    """Group the cabinets into clusters and publish the map."""
+    transactions = prepared_transactions(spark, data_dir, settings.start_date, settings.organizations)
+    return cluster_cabinets(transactions, output_dir, settings)

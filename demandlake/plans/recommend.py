@@ -17,7 +17,7 @@ from demandlake.operators.joins import join_lookup
 from demandlake.operators.prepare import START_DATE
 from demandlake.operators.products import content_profiles
 from demandlake.operators.purchases import CLUSTER, PRODUCT, as_one_cluster, named, purchases
-from demandlake.plans import clustering
+from demandlake.plans.clustering import ClusterSettings, cluster_cabinets
 from demandlake.plans.inputs import prepared_transactions
 from demandlake.scratch import materialize
 from demandlake.session import in_parallel
@@ -39,6 +39,11 @@ class RecommendSettings:
     min_offers: int = 3
 
 
+@dataclass(frozen=True)
+class ClusteredSettings(RecommendSettings, ClusterSettings):
+    """The settings of both jobs, for running one after the other."""
+
+
 @dataclass(frozen=True)
 class AssortmentPlan:
     """Per cabinet: its best and worst sellers, the best after merging, and the offers picked for those."""
@@ -199,10 +204,10 @@ def run(
 
 
 def run_by_cluster(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: RecommendSettings = RecommendSettings()
+    spark: SparkSession, data_dir: str, output_dir: str, settings: ClusteredSettings = ClusteredSettings()
 ) -> Recommendations:
     """Cluster the cabinets, then recommend products and bundles within each cluster."""
     transactions = prepared_transactions(spark, data_dir, settings.start_date, settings.organizations)
-    cluster_map = clustering.publish_map(clustering.cluster_cabinets(transactions), output_dir)
+    cluster_map = cluster_cabinets(transactions, output_dir, settings)
     stop_words = read_table(spark, data_dir, "stop_words")
     return _publish(recommend(transactions, stop_words, settings, cluster_map), output_dir)

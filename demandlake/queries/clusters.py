@@ -2,8 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from demandlake.models.clustering import compare_clusterings
 from demandlake.operators import cabinet_features
 from demandlake.operators.purchases import purchases
+from demandlake.plans import clustering
+from demandlake.plans.inputs import prepared_transactions
+from demandlake.scratch import scratch_path
 from demandlake.sources.tables import read_transactions
 
 
@@ -20,3 +24,13 @@ def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_features_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster features as scaled measures, codes and one-hot flags."""
     return cabinet_features.encode_cluster_features(cluster_features(spark, data_dir))
+
+
+def cabinet_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cabinet's place among three clusters, by a Gaussian mixture over its encoded features."""
+    return clustering.run(spark, data_dir, scratch_path(spark, "clusters"))
+
+
+def cluster_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes and separation of clusterings into 2 to 5 groups, by mixture and by nearest centre."""
+    return compare_clusterings(clustering.feature_space(prepared_transactions(spark, data_dir)))

@@ -1,0 +1,74 @@
+"""A forest of very many coarse trees, for the settings that MLlib's forest doesn't have.
+
+MLlib can't require a node to hold a share of the rows before it is split, stops at depth 30, and takes
+about a minute per thousand trees. Here the trees, not the rows, are divided among the tasks. That suits
+pooled examples, whose number is bound by the calendar; should they outgrow a task all the same, they are
+dealt into shards and every shard grows its part of the trees.
+"""
+
+import json
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.ml import Transformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from demandlake.models import regression_tree
+from demandlake.models.regression_tree import TreeLimits
+
+MAX_EXAMPLES_PER_TASK = 200_000
+TREES_PER_TASK = 250
+
+
+class CoarseForestModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds ``prediction`` to rows with ``features``, and is saved and loaded like an MLlib model."""
+
+    trees = Param(Params._dummy(), "trees", "each tree as JSON")
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        trees = self.getOrDefault(self.trees)
+
+        @F.pandas_udf("double")
+        def mean_prediction(features: pd.Series) -> pd.Series:
+            values = np.stack(features, axis=1)
+            return pd.Series(sum(regression_tree.predict(json.loads(tree), values) for tree in trees) / len(trees))
+
+        return dataset.withColumn("prediction", mean_prediction(vector_to_array("features")))
+
+
+def grow_forest(
+    examples: DataFrame, n_examples: int, n_trees: int, limits: TreeLimits, bootstrap: bool, seed: int
+) -> CoarseForestModel:
+    """Fit to ``features`` and ``label``, where an example stands for ``weight`` training rows."""
+    n_shards = math.ceil(n_examples / MAX_EXAMPLES_PER_TASK)
+    n_tasks = n_shards * math.ceil(n_trees / TREES_PER_TASK / n_shards)
+
+    def grow(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
+        values = np.stack(shard["features"], axis=1)
+        order = np.lexsort(values)
+        binned = regression_tree.bin_features(values[:, order])
+        labels, counts = shard["label"].to_numpy()[order], shard["weight"].to_numpy()[order]
+        trees = []
+        for number in range(key[0], max(n_trees, n_tasks), n_tasks):
+            rng = np.random.default_rng([seed, number])
+            weights = rng.poisson(counts) if bootstrap else counts
+            tree = regression_tree.grow(binned, labels, weights if weights.any() else counts, limits, rng)
+            trees.append((number, json.dumps(tree)))
+        return pd.DataFrame(trees, columns=["number", "tree"])
+
+    tasks = F.sequence(F.pmod(F.hash("features"), F.lit(n_shards)), F.lit(n_tasks - 1), F.lit(n_shards))
+    grown = (
+        examples.withColumn("features", vector_to_array("features"))
+        .withColumn("task", F.explode(tasks))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task")
+        .applyInPandas(grow, "number int, tree string")
+    )
+    model = CoarseForestModel()
+    model.set(model.trees, [tree for _, tree in sorted(grown.collect())])
+    return model

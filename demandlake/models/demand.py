@@ -1,8 +1,8 @@
 """Demand forecasters. Each is one model shared by all series.
 
-A model learns demand *relative* to a series' own level, and tells series apart by how their sales fall over
-the week. Both are measured on training periods only. Sharing lets a product that sells once a day borrow
-the holiday and weather effects that only the whole fleet shows clearly.
+Series are told apart by their *usual* demand on each weekday, measured on training periods only, and a model
+learns demand relative to that. Sharing lets a product that sells once a day borrow the effects of season,
+holidays and weather that only the whole fleet shows clearly.
 """
 
 import json
@@ -10,13 +10,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake import files
+from demandlake.models.coarse_forest import grow_forest
+from demandlake.models.regression_tree import TreeLimits
 from demandlake.models.training import in_fixed_order
 from demandlake.operators.features import MISSING_WEATHER, WEATHER_FEATURES
 from demandlake.operators.joins import spread
@@ -24,41 +26,47 @@ from demandlake.schemas import SERIES
 from demandlake.scratch import materialize
 
 # A series' weekday pattern leans on its cabinet's as if that were this many units sold on each weekday.
-CABINET_PATTERN_UNITS = 20
+CABINET_PATTERN_UNITS = 30
 
-# Trees see a weekday factor in steps of this size.
-FACTOR_STEP = 0.1
+# A series follows the working week if a weekend day sells less than this share of its mean day.
+QUIET_WEEKEND = 0.6
 
-# MLlib grows no deeper trees.
-MAX_TREE_DEPTH = 30
+MLLIB_MAX_DEPTH = 30
 
 
 def series_profiles(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Each series' ``level``, and for daily series its usual weather and its factor for every weekday."""
+    """Per series, its usual units on each weekday, whether it has ``quiet_weekends``, and its usual weather.
+
+    A weekly series has just one usual value.
+    """
     if "week_day" not in features:
-        return train.groupBy(*SERIES).agg(F.avg(F.abs("units")).alias("level"))
+        usual = train.groupBy(*SERIES).agg(F.expr("array(avg(abs(units))) AS usual_units"))
+        return usual.withColumn("quiet_weekends", F.lit(0))
     weather = [name for name in WEATHER_FEATURES if name in features]
     per_series = train.groupBy(*SERIES).agg(
-        F.avg(F.abs("units")).alias("level"),
+        F.expr("avg(abs(units)) AS level"),
+        F.expr(f"array({', '.join(f'sum(if(week_day = {n}, abs(units), 0))' for n in range(7))}) AS sold"),
+        F.expr(f"array({', '.join(f'count_if(week_day = {n})' for n in range(7))}) AS days"),
         *[F.expr(f"avg(nullif({name}, {MISSING_WEATHER})) AS usual_{name}") for name in weather],
-        *[F.expr(f"sum(if(week_day = {n}, abs(units), 0)) AS units_{n}") for n in range(7)],
-        *[F.expr(f"count_if(week_day = {n}) * avg(abs(units)) AS even_{n}") for n in range(7)],
     )
 
-    def factor(n: int) -> str:
-        in_cabinet = "OVER (PARTITION BY device_name)"
-        cabinet = f"(sum(units_{n}) {in_cabinet} + 1) / (sum(even_{n}) {in_cabinet} + 1)"
-        return f"(units_{n} + {CABINET_PATTERN_UNITS} * {cabinet}) / (even_{n} + {CABINET_PATTERN_UNITS})"
+    def usual_on(n: int) -> str:
+        in_cabinet, evenly = "OVER (PARTITION BY device_name)", f"days[{n}] * level"
+        cabinet_factor = f"(sum(sold[{n}]) {in_cabinet} + 1) / (sum({evenly}) {in_cabinet} + 1)"
+        factor = f"(sold[{n}] + {CABINET_PATTERN_UNITS} * {cabinet_factor}) / ({evenly} + {CABINET_PATTERN_UNITS})"
+        return f"round(level * {factor}, 6)"
 
-    factors = f"array({', '.join(f'round({factor(n)}, 6)' for n in range(7))}) AS weekday_factors"
-    return per_series.selectExpr(*SERIES, "level", *[f"usual_{name}" for name in weather], factors)
+    return (
+        per_series.withColumn("usual_units", F.expr(f"array({', '.join(usual_on(n) for n in range(7))})"))
+        .withColumn("quiet_weekends", F.expr(f"int(usual_units[5] + usual_units[6] < 2 * {QUIET_WEEKEND} * level)"))
+        .drop("level", "sold", "days")
+    )
 
 
 def with_profiles(periods: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the series' profile, the period's weekday ``factor`` and its ``relative`` demand."""
-    factor = F.expr("weekday_factors[week_day]") if "weekday_factors" in profiles.columns else F.lit(1.0)
-    described = periods.join(profiles, SERIES)
-    return described.withColumns({"factor": factor, "relative": F.try_divide("units", "level")})
+    """Add the series' profile, and the ``usual`` units of each period."""
+    week_day = "week_day" if "week_day" in periods.columns else "0"
+    return periods.join(profiles, SERIES).withColumn("usual", F.expr(f"usual_units[{week_day}]")).drop("usual_units")
 
 
 @dataclass(frozen=True)
@@ -73,7 +81,7 @@ class Forecaster(ABC):
 
     @abstractmethod
     def learn(self, described: DataFrame, features: Sequence[str]) -> Transformer | None:
-        """The fitted regression, or None if there is nothing to learn from."""
+        """The fitted regression of relative demand, or None if there is nothing to learn from."""
 
     def fit(self, train: DataFrame, features: Sequence[str], profiles: DataFrame | None = None) -> "FittedForecaster":
         """Learn from the training periods. Models fitted on the same ones can share stored ``profiles``."""
@@ -84,35 +92,38 @@ class Forecaster(ABC):
 
 @dataclass(frozen=True)
 class PooledExamples:
-    """Distinct input vectors, each with the mean relative demand and the number of the rows that have it."""
+    """Distinct input vectors, each with the relative demand and the number of the training rows that have it."""
 
     rows: DataFrame
+    n_examples: int
     n_pooled: int
 
+    def leaf_share(self, min_leaf_rows: int) -> float:
+        """A leaf size as MLlib takes it for weighted rows. It refuses a half or more."""
+        return min(min_leaf_rows / self.n_pooled, 0.49)
 
-def tree_inputs(features: Sequence[str]) -> list[Column]:
-    return [*map(F.col, features), F.rint(F.col("factor") / FACTOR_STEP).alias("factor_class")]
 
+def tree_inputs(features: Sequence[str]) -> list[str]:
+    return [*features, "quiet_weekends"]
 
-def as_vector(values: Sequence[str | Column]) -> Column:
-    return array_to_vector(F.array(*values).cast("array<double>"))
+
+def tree_vector(features: Sequence[str]) -> Column:
+    return array_to_vector(F.expr(f"cast(array({', '.join(tree_inputs(features))}) AS array<double>)"))
 
 
 def pool_examples(described: DataFrame, features: Sequence[str]) -> PooledExamples:
-    """Merge training rows that have equal inputs.
+    """Merge training rows that have equal inputs, since no tree can tell them apart.
 
-    Under squared error a tree splits the merged, weighted rows just as it would the original ones. Features
-    depend only on day and country, so the examples stay as few for a million series as for a thousand.
+    Features depend only on the day and the country, so a million series give no more examples than a thousand.
     """
     pooled = materialize(
-        described.where("relative IS NOT NULL")
+        described.where("usual > 0")
         .groupBy(tree_inputs(features))
-        .agg(F.round(F.avg("relative"), 6).alias("label"), F.count("*").alias("weight"))
+        .agg(F.expr("round(sum(units) / sum(usual), 6) AS label"), F.count("*").alias("weight"))
     )
-    n_examples, n_pooled = pooled.agg(F.count("*"), F.sum("weight")).first()
-    inputs = [*features, "factor_class"]
-    rows = in_fixed_order(pooled, inputs, n_examples).select(as_vector(inputs).alias("features"), "label", "weight")
-    return PooledExamples(rows, n_pooled or 0)
+    n_examples, n_pooled = pooled.selectExpr("count(*)", "coalesce(sum(weight), 0)").first()
+    ordered = in_fixed_order(pooled, tree_inputs(features), n_examples)
+    return PooledExamples(ordered.select(tree_vector(features).alias("features"), "label", "weight"), n_examples, n_pooled)
 
 
 @dataclass(frozen=True)
@@ -120,66 +131,61 @@ class TreeForecaster(Forecaster):
     """Predicts a period from its own calendar, weather and holiday features."""
 
     @abstractmethod
-    def regressor(self, n_rows: int) -> Estimator:
-        """The MLlib estimator for examples that stand for ``n_rows`` training rows."""
+    def fit_trees(self, examples: PooledExamples) -> Transformer:
+        """The ensemble for examples of which there is at least one."""
 
     def with_inputs(self, described: DataFrame, features: Sequence[str]) -> DataFrame:
-        return described.withColumn("features", as_vector(tree_inputs(features)))
+        return described.withColumn("features", tree_vector(features))
 
     def learn(self, described: DataFrame, features: Sequence[str]) -> Transformer | None:
         return self.learn_pooled(pool_examples(described, features))
 
     def learn_pooled(self, examples: PooledExamples) -> Transformer | None:
-        return self.regressor(examples.n_pooled).fit(examples.rows) if examples.n_pooled else None
+        return self.fit_trees(examples) if examples.n_examples else None
 
 
 @dataclass(frozen=True)
 class RandomForest(TreeForecaster):
-    """``min_split_share`` is the share of training rows that a node needs in order to be split.
-
-    MLlib only limits the size of leaves, so each leaf is made to hold at least half of that share.
-    """
+    """``min_split_share`` is the share of the training rows that a node needs in order to be split."""
 
     n_trees: int = 30
-    max_depth: int = 7
-    max_features: int = 7
-    min_split_share: float = 0.002
-    min_leaf_rows: int = 30
+    max_depth: int = 5
+    max_features: int = 5
+    min_split_share: float = 0.0
+    min_leaf_rows: int = 50
     bootstrap: bool = True
 
-    def regressor(self, n_rows: int) -> Estimator:
+    def fit_trees(self, examples: PooledExamples) -> Transformer:
+        if self.min_split_share > 0 or self.max_depth > MLLIB_MAX_DEPTH:
+            limits = TreeLimits(self.max_depth, self.max_features, self.min_split_share, self.min_leaf_rows)
+            return grow_forest(examples.rows, examples.n_examples, self.n_trees, limits, self.bootstrap, self.seed)
         return RandomForestRegressor(
             numTrees=self.n_trees,
-            maxDepth=min(self.max_depth, MAX_TREE_DEPTH),
+            maxDepth=self.max_depth,
             featureSubsetStrategy=str(self.max_features),
-            minWeightFractionPerNode=_leaf_share(max(self.min_split_share / 2, self.min_leaf_rows / n_rows)),
+            minWeightFractionPerNode=examples.leaf_share(self.min_leaf_rows),
             bootstrap=self.bootstrap,
             weightCol="weight",
             seed=self.seed,
-        )
+        ).fit(examples.rows)
 
 
 @dataclass(frozen=True)
 class BoostedTrees(TreeForecaster):
-    n_trees: int = 12
-    max_depth: int = 4
-    learning_rate: float = 0.2
+    n_trees: int = 10
+    max_depth: int = 3
+    learning_rate: float = 0.1
     min_leaf_rows: int = 100
 
-    def regressor(self, n_rows: int) -> Estimator:
+    def fit_trees(self, examples: PooledExamples) -> Transformer:
         return GBTRegressor(
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
-            minWeightFractionPerNode=_leaf_share(self.min_leaf_rows / n_rows),
+            minWeightFractionPerNode=examples.leaf_share(self.min_leaf_rows),
             weightCol="weight",
             seed=self.seed,
-        )
-
-
-def _leaf_share(wanted: float) -> float:
-    """MLlib refuses a half or more, which a handful of training rows would call for."""
-    return min(wanted, 0.49)
+        ).fit(examples.rows)
 
 
 @dataclass(frozen=True)
@@ -187,46 +193,44 @@ class SlidingWindow(Forecaster):
     """A ridge regression that corrects a day's usual demand by the ``window_days`` before it.
 
     Each of those days brings its surprise, which is how far its demand was from the usual, and its weekend,
-    holiday and weather values. The day itself brings only the latter and its season, known in advance. A
-    day whose units aren't known yet is taken to be as surprising as the known days before it.
+    holiday and weather values. The day itself brings only the latter and its season, all known in advance.
+    A day whose units aren't known yet is taken to be as surprising as the known days before it.
     """
 
     window_days: int = 14
-    ridge: float = 0.01
+    ridge: float = 0.2
 
     def with_inputs(self, described: DataFrame, features: Sequence[str]) -> DataFrame:
         if "week_day" not in features:
             raise ValueError("the sliding-window model needs daily series")
-        conditions = [name for name in ("is_weekend", "is_holiday") if name in features] + [
-            f"nvl(nullif({name}, {MISSING_WEATHER}) - usual_{name}, 0)" for name in WEATHER_FEATURES if name in features
-        ]
-        by_day = Window.partitionBy(*SERIES).orderBy("sale_day")
-        seen = F.col("relative") - F.col("factor")
-        surprise = F.coalesce(seen, F.avg(seen).over(by_day.rowsBetween(-self.window_days, -1)), F.lit(0.0))
-        ordinary_day = F.array_repeat(F.lit(0.0), len(conditions) + 1)
-        window = [F.coalesce(F.lag("step", back + 1).over(by_day), ordinary_day) for back in range(self.window_days)]
-        own_day = F.expr(f"array(1d, month_sin, month_cos, {', '.join(conditions)})")
-        return (
-            spread(described, *SERIES)
-            .withColumn("step", F.array(surprise, *map(F.expr, conditions)))
-            .withColumn("inputs", F.concat(own_day, *window))
-            .withColumn("features", array_to_vector(F.expr("transform(inputs, value -> value * factor)")))
-        )
+        conditions = ["is_weekend"]
+        conditions += ["is_holiday * quiet_weekends"] if "is_holiday" in features else []
+        conditions += [f"nvl(nullif({n}, {MISSING_WEATHER}) - usual_{n}, 0)" for n in WEATHER_FEATURES if n in features]
+        by_day = f"PARTITION BY {', '.join(SERIES)} ORDER BY sale_day"
+        # One unit is added so that a single sale on a day that is usually dead isn't an enormous surprise.
+        seen = "(units - usual) / (usual + 1)"
+        lately = f"avg({seen}) OVER ({by_day} ROWS BETWEEN {self.window_days} PRECEDING AND 1 PRECEDING)"
+        step = f"array(coalesce({seen}, {lately}, 0), {', '.join(conditions)})"
+        ordinary_day = f"array_repeat(0d, {len(conditions) + 1})"
+        window = [f"lag(step, {back + 1}, {ordinary_day}) OVER ({by_day})" for back in range(self.window_days)]
+        inputs = f"concat(array(month_sin, month_cos, {', '.join(conditions)}), {', '.join(window)})"
+        stepped = spread(described, *SERIES).withColumn("step", F.expr(step))
+        return stepped.withColumn("inputs", F.expr(inputs)).withColumn("features", array_to_vector("inputs"))
 
     def learn(self, described: DataFrame, features: Sequence[str]) -> Transformer | None:
-        is_example = (F.col("step_no") > self.window_days) & F.col("relative").isNotNull()
-        examples = self.with_inputs(described, features).where(is_example)
-        if described.where(is_example & (F.col("relative") != 0)).isEmpty():
+        is_example = f"step_no > {self.window_days} AND usual > 0"
+        if described.where(is_example).isEmpty():
             return None
-        regression = LinearRegression(labelCol="relative", regParam=self.ridge, solver="normal")
-        return regression.fit(examples.select("features", "relative"))
+        examples = self.with_inputs(described, features).where(is_example)
+        regression = LinearRegression(weightCol="usual", regParam=self.ridge, solver="normal")
+        return regression.fit(examples.selectExpr("features", "units / usual AS label", "usual"))
 
 
 FORECASTERS = {"RF": RandomForest, "GBT": BoostedTrees, "WINDOW": SlidingWindow}
 
 
 def predict_relative(model: Transformer | None, inputs: DataFrame) -> DataFrame:
-    """Add ``prediction``, the relative demand, at least 0. Without a model a series stays at its level."""
+    """Add ``prediction``, the demand relative to the usual, at least 0. Without a model it is 1."""
     if model is None:
         return inputs.withColumn("prediction", F.lit(1.0))
     return model.transform(inputs).withColumn("prediction", F.greatest("prediction", F.lit(0.0)))
@@ -243,7 +247,7 @@ class FittedForecaster:
         """The ``wanted`` periods of known series with their ``predictions``; the others are only history."""
         inputs = self.forecaster.with_inputs(with_profiles(periods, self.profiles), self.features)
         predicted = predict_relative(self.model, inputs.where(wanted))
-        return predicted.select(*periods.columns, (F.col("prediction") * F.col("level")).alias("predictions"))
+        return predicted.selectExpr(*periods.columns, "prediction * usual AS predictions")
 
     def save(self, path: str) -> None:
         """Write everything that ``load`` needs to a new folder."""

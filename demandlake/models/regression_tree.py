@@ -1,0 +1,77 @@
+"""One regression tree on weighted examples: the work of a single task of the coarse forest.
+
+A tree is a number, its prediction, or ``[feature, threshold, tree at or below it, tree above it]``.
+Feature values come as one array row per feature.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from demandlake.session import send_with_tasks
+
+send_with_tasks(__name__)
+
+N_BINS = 32
+
+
+class TreeLimits(NamedTuple):
+    max_depth: int
+    max_features: int
+    min_split_share: float
+    min_leaf_rows: int
+
+
+def bin_features(values: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per feature, its candidate thresholds and each example's bin between them."""
+    quantiles = np.quantile(values, np.linspace(0, 1, N_BINS, endpoint=False), axis=1, method="lower").T
+    thresholds = [np.unique(row) for row in quantiles]
+    return [(cuts, np.searchsorted(cuts, feature)) for cuts, feature in zip(thresholds, values)]
+
+
+def _best_cut(bins: np.ndarray, weights: np.ndarray, sums: np.ndarray, min_leaf_rows: int) -> tuple[float, int]:
+    """The squared error that the best cut explains and its last bin on the left; -1 if no cut is allowed."""
+    left_rows, left_sum = np.bincount(bins, weights).cumsum(), np.bincount(bins, sums).cumsum()
+    right_rows, right_sum = left_rows[-1] - left_rows, left_sum[-1] - left_sum
+    explained = left_sum**2 / np.maximum(left_rows, 1) + right_sum**2 / np.maximum(right_rows, 1)
+    explained[np.minimum(left_rows, right_rows) < max(min_leaf_rows, 1)] = -1
+    cut = explained.argmax()
+    return explained[cut], cut
+
+
+def grow(binned: list, labels: np.ndarray, weights: np.ndarray, limits: TreeLimits, rng: np.random.Generator):
+    weights = weights.astype(float)
+    sums, min_split_rows = weights * labels, limits.min_split_share * weights.sum()
+
+    def node(rows: np.ndarray, depth: int):
+        own_weights, own_sums, cuts = weights[rows], sums[rows], []
+        n_rows = own_weights.sum()
+        if depth < limits.max_depth and n_rows >= min_split_rows:
+            for feature in rng.permutation(len(binned)).tolist():
+                explained, cut = _best_cut(binned[feature][1][rows], own_weights, own_sums, limits.min_leaf_rows)
+                if explained >= 0:
+                    cuts.append((explained, feature, cut))
+                if len(cuts) == limits.max_features:
+                    break
+        if not cuts:
+            return own_sums.sum() / n_rows
+        _, feature, cut = max(cuts)
+        thresholds, bins = binned[feature]
+        goes_left = bins[rows] <= cut
+        return [feature, thresholds[cut], node(rows[goes_left], depth + 1), node(rows[~goes_left], depth + 1)]
+
+    return node(np.flatnonzero(weights), 0)
+
+
+def predict(tree, values: np.ndarray) -> np.ndarray:
+    predictions = np.empty(values.shape[1])
+    pending = [(tree, np.arange(values.shape[1]))]
+    while pending:
+        node, rows = pending.pop()
+        if isinstance(node, list):
+            feature, threshold, left, right = node
+            goes_left = values[feature][rows] <= threshold
+            pending += [(left, rows[goes_left]), (right, rows[~goes_left])]
+        else:
+            predictions[rows] = node
+    return predictions

@@ -68,18 +68,18 @@ def _split(rows: DataFrame, features: Sequence[str], fold: int) -> _Split:
         .agg(
             F.count("*").alias("n_rows"),
             F.expr("sum(double(units) * units)").alias("units_squared"),
-            F.expr("sum(units * level)").alias("units_by_level"),
-            F.expr("sum(level * level)").alias("level_squared"),
+            F.expr("sum(units * usual)").alias("units_by_usual"),
+            F.expr("sum(usual * usual)").alias("usual_squared"),
         )
     )
     return _Split(
         demand.pool_examples(demand.with_profiles(train, profiles), features),
-        materialize(sums).withColumn("features", demand.as_vector([*features, "factor_class"])),
+        materialize(sums).withColumn("features", demand.tree_vector(features)),
     )
 
 
 def _held_out_mse(forecaster: TreeForecaster, split: _Split) -> float:
-    squared_error = "units_squared - 2 * prediction * units_by_level + prediction * prediction * level_squared"
+    squared_error = "units_squared - 2 * prediction * units_by_usual + prediction * prediction * usual_squared"
     predicted = demand.predict_relative(forecaster.learn_pooled(split.train), split.test)
     return predicted.selectExpr(f"greatest(sum({squared_error}) / sum(n_rows), 0)").first()[0]
 

@@ -1,5 +1,7 @@
 """Dates and wall-clock times. None of these expressions depends on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ DAY_PERIOD = 365
 HOUR_PERIOD = 8760
 
 
+def date_literal(day: date | None) -> Column:
+    return F.lit(day and day.isoformat()).cast("date")
+
+
 def hour_start(moment: str) -> Column:
     return F.expr(f"cast(to_date({moment}) AS timestamp_ntz) + make_dt_interval(0, hour({moment}))")
 

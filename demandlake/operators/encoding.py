@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.operators.joins import join_lookup
+from demandlake.operators.joins import add_lookups
 from demandlake.operators.ranking import number_rows
 from demandlake.scratch import materialize
 
@@ -30,14 +30,13 @@ def with_codes(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict
     numbered = materialize(number_rows(values, ["column", "value"]))
     spans = numbered.groupBy("column").agg(F.min("position"), F.count("*")).collect()
     spans = {column: (first, size) for column, first, size in spans}
-    n_values = {}
+    n_values, codes = {}, {}
     for name in columns:
         first, n_values[name] = spans.get(name, (0, 0))
-        codes = numbered.where(F.col("column") == name).selectExpr(
+        codes[name] = numbered.where(F.col("column") == name).selectExpr(
             f"value AS {name}", f"int(position - {first}) AS {name}_code"
         )
-        rows = join_lookup(rows, codes, [name], "left")
-    return rows, n_values
+    return add_lookups(rows, codes.values()), n_values
 
 
 def one_hot(code: str, n_values: int) -> Column:

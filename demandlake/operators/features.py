@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.functions.calendar import calendar_parts
+from demandlake.functions.calendar import calendar_parts, date_literal
 from demandlake.operators.guards import DataQualityError
-from demandlake.operators.series import DAILY, Grain, date_literal, fill_gaps, grain_named, sales_by_grain
+from demandlake.operators.series import DAILY, Grain, fill_gaps, grain_named, sales_by_grain
 from demandlake.schemas import SERIES
 from demandlake.scratch import materialize
 

@@ -1,14 +1,15 @@
-"""Joins of a large table, in which one key may hold much of the rows, to a table of facts about its keys."""
+"""Joins of a large table, in which one key may hold much of the rows, to tables of facts about its keys."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlake import files
 
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
 # A key is hot once it holds more than one in this many rows, so there are fewer hot keys than this.
 KEY_SLICES = 2000
@@ -23,37 +24,55 @@ def _is_small(lookup: DataFrame) -> bool:
     return bool(paths)
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a stored table, or to a filter, projection or aggregate of one.
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
+    """The hash of each hot key and the number of slices that its rows call for, from a one-pass sketch."""
+    commonest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(KEY_SLICES), F.lit(10 * KEY_SLICES))
+    counts, n_rows = rows.agg(commonest, F.count("*")).first()
+    return [(key, math.ceil(count * KEY_SLICES / n_rows)) for key, count in counts if count * KEY_SLICES > n_rows]
 
-    The lookup is broadcast if the files behind it measure small enough; otherwise the join is salted.
-    """
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: list) -> DataFrame:
+    """A shuffle join in which each hot key's rows are cut into slices, and its lookup rows repeated for each."""
+    if not hot_keys:
+        return rows.join(lookup, keys, how)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, "_key_hash bigint, _slices int"))
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        sized = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left")
+        return sized.withColumn("_salt", salt).drop("_key_hash", "_slices")
+
+    # Equal keys only hash alike if they are of one type.
+    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
+    # Salting by source partition also spreads identical rows, and a rerun task repeats its choices.
+    return salted(rows, F.spark_partition_id() % slices).join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, measured: DataFrame) -> DataFrame:
     if _is_small(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+        return rows.join(F.broadcast(lookup), keys, how)
+    return _salted_join(rows, lookup, keys, how, _hot_keys(measured, keys))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join (inner, left, semi or anti) that spreads each hot key of ``rows`` over many tasks.
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` (inner, left, semi or anti) to a stored table, or a filter, projection or aggregate of one.
 
-    A hot key is cut into slices in proportion to its rows, and only hot keys' lookup rows are repeated.
-    Null keys match nothing, but they are spread like any other.
+    The lookup is broadcast if the files behind it measure small enough. Otherwise the join shuffles, and
+    salts the keys that are hot in ``rows``, the null key included.
     """
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_key_hash")).count()
-    n_rows = counts.agg(F.sum("count")).scalar()
-    hot_keys = counts.select("_key_hash", F.ceil(F.col("count") * KEY_SLICES / n_rows).alias("_slices"))
-    hot_keys = F.broadcast(hot_keys.where("_slices > 1"))
-    slices = F.coalesce("_slices", F.lit(1))
+    return _join(rows, lookup, list(keys), how, rows)
 
-    def salted(side: DataFrame, salt) -> DataFrame:
-        sized = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
-        return sized.withColumn("_salt", salt).drop("_key_hash", "_slices")
 
-    # Salting by source partition also spreads identical rows, and a rerun task repeats its choices.
-    sliced = salted(rows, F.spark_partition_id() % slices)
-    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.join(repeated, [*keys, "_salt"], how).drop("_salt")
+def add_lookups(rows: DataFrame, lookups: Iterable[DataFrame]) -> DataFrame:
+    """Left-join several lookups, each on the columns that it shares with ``rows``.
+
+    Unlike a chain of ``join_lookup``, this never runs one join to find the hot keys of the next.
+    """
+    joined = rows
+    for lookup in lookups:
+        joined = _join(joined, lookup, [name for name in lookup.columns if name in rows.columns], "left", rows)
+    return joined
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.functions.calendar import monday_week_number
+from demandlake.functions.calendar import date_literal, monday_week_number
 from demandlake.functions.nulls import all_present
 from demandlake.operators.joins import join_lookup
 from demandlake.scratch import materialize
@@ -21,12 +21,11 @@ def _rule_days(rules: DataFrame, sales: DataFrame) -> DataFrame:
 
     Spelling the days out turns a range join into an equi-join, in which a busy device spreads over its days.
     """
-    first, last = sales.agg(F.min("sale_date"), F.max("sale_date")).first()
-    start = F.greatest("from_date", F.lit(first or date.max))
-    stop = F.least("until_date", F.lit(last or date.min))
+    first, last = map(date_literal, sales.agg(F.min("sale_date"), F.max("sale_date")).first())
+    start, stop = F.greatest("from_date", first), F.least("until_date", last)
     offsets = F.explode(F.sequence(F.lit(0), F.datediff(stop, start)))
     return (
-        rules.where(start <= stop)
+        rules.where(first.isNotNull() & (start <= stop))
         .withColumn("offset", offsets)
         .select(
             "device_id",

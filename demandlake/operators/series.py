@@ -10,7 +10,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlake.functions.calendar import elapsed_days, hour_start, week_end
+from demandlake.functions.calendar import date_literal, elapsed_days, hour_start, week_end
 from demandlake.functions.exact import as_fraction, floor_share, share_at_most, total_units, whole_quotient
 from demandlake.functions.nulls import all_present
 from demandlake.operators.guards import require_same_total
@@ -96,10 +96,6 @@ def history_end(transactions: DataFrame, as_of: date | None = None) -> date | No
     return latest and latest - timedelta(days=latest.isoweekday() % 7)
 
 
-def date_literal(day: date | None) -> Column:
-    return F.lit(day).cast("date")
-
-
 def _with_start(sales: DataFrame, end: date | None, grain: Grain) -> DataFrame:
     history = sales.where(F.col(grain.period) <= date_literal(end))
     in_order = Window.partitionBy(*SERIES).orderBy(grain.period).rowsBetween(Window.unboundedPreceding, 0)

@@ -64,13 +64,15 @@ class Recommendations:
 
 
 class Recommender:
-    """The tables learnt from named purchase lines with a ``cluster_id``; each is built when first needed."""
+    """The tables learnt from purchases that have a ``cluster_id``; each is built when first needed."""
 
-    def __init__(
-        self, lines: DataFrame, stop_words: DataFrame | None = None, settings=RecommendSettings()
-    ) -> None:
-        self._lines, self._stop_words, self._settings = lines, stop_words, settings
-        self._spark = lines.sparkSession
+    def __init__(self, bought: DataFrame, stop_words: DataFrame | None = None, settings=RecommendSettings()):
+        self._bought, self._lines, self._spark = bought, named(bought), bought.sparkSession
+        self._stop_words, self._settings = stop_words, settings
+
+    @cached_property
+    def cabinets(self) -> DataFrame:
+        return materialize(rank_cabinets(self._bought, self._settings.cabinet_share, within=[CLUSTER]))
 
     @cached_property
     def matrix(self) -> offers.OfferMatrix:
@@ -93,29 +95,33 @@ class Recommender:
         products = self._lines.select(*PRODUCT).distinct().join(popular, PRODUCT)
         return hybrid.hybrid_neighbours(hybrid.neighbour_lists(products, by_customers, by_content), k)
 
-    def _top_tail(self, cabinets: DataFrame | None) -> DataFrame:
-        stocked = self.stocked if cabinets is None else self.stocked.join(cabinets, CABINET, "semi")
+    def _top_tail(self, top_cabinets_only: bool) -> DataFrame:
+        stocked = self.stocked
+        if top_cabinets_only:
+            stocked = stocked.join(self.cabinets.where("is_top"), CABINET, "semi")
         settings = self._settings
         return materialize(assortment.top_tail_products(stocked, settings.top_product_share, settings.n_slots))
 
-    def _merge(self, cabinets: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-        top_tail, matrix = in_parallel(self._spark, [lambda: self._top_tail(cabinets), lambda: self.matrix])
+    def _merge(self, top_cabinets_only: bool) -> tuple[DataFrame, DataFrame]:
+        top_tail, matrix = in_parallel(self._spark, [lambda: self._top_tail(top_cabinets_only), lambda: self.matrix])
         depth = self._settings.merge_depth
         wanted = top_tail.selectExpr(CLUSTER, "top_product AS offer", f"{depth} AS depth").distinct()
         similar = nearest_offers(matrix, depth, wanted=wanted)
         return top_tail, materialize(assortment.merge_similar_products(top_tail, matrix.offers, similar))
 
-    def merged_top_products(self, cabinets: DataFrame | None = None) -> DataFrame:
-        """The merged best sellers of all cabinets, or of the given ones."""
-        return self._merge(cabinets)[1]
+    def merged_top_products(self) -> DataFrame:
+        """The merged best sellers of all cabinets."""
+        _, merged = self._merge(top_cabinets_only=False)
+        return merged
 
-    def plan(self, cabinets: DataFrame | None = None) -> AssortmentPlan:
-        """Pick offers for all cabinets, or for the given ones.
+    def plan(self, top_cabinets_only: bool = False) -> AssortmentPlan:
+        """Pick offers for all cabinets, or only for the best-earning ones of each cluster.
 
         Neighbours are searched only for products that hold a quota somewhere, and only as deep as the
         largest of their quotas can need.
         """
-        (top_tail, merged), _ = in_parallel(self._spark, [lambda: self._merge(cabinets), lambda: self.content])
+        steps = [lambda: self._merge(top_cabinets_only), lambda: self.content]
+        (top_tail, merged), content = in_parallel(self._spark, steps)
         patience = self._settings.patience
         wanted = materialize(
             merged.where("quota >= 1")
@@ -127,7 +133,7 @@ class Recommender:
             self._spark,
             [
                 lambda: nearest_offers(self.matrix, deepest, wanted=wanted.toDF(CLUSTER, "offer", "depth")),
-                lambda: self.content.nearest_products(deepest, wanted),
+                lambda: content.nearest_products(deepest, wanted),
             ],
         )
         lists = hybrid.neighbour_lists(wanted.drop("depth"), by_customers, by_content)
@@ -170,13 +176,12 @@ def recommend(
     else:
         cluster_map = materialize(cluster_map.select("device_name", CLUSTER))
         lines = join_lookup(bought, cluster_map, ["device_name"])
-    ranked = materialize(rank_cabinets(lines, settings.cabinet_share, within=[CLUSTER]))
-    recommender = Recommender(named(lines), stop_words, settings)
-    plan = recommender.plan(ranked.where("is_top"))
+    recommender = Recommender(lines, stop_words, settings)
+    plan = recommender.plan(top_cabinets_only=True)
     offered = materialize(assortment.drop_stocked_bundles(plan.picks, recommender.stocked))
     well_served = offered.where(F.col("rec_rank") >= settings.min_offers)
 
-    skipped = _skipped(ranked, recommender.stocked, plan.top_tail, offered, settings.min_offers)
+    skipped = _skipped(recommender.cabinets, recommender.stocked, plan.top_tail, offered, settings.min_offers)
     if cluster_map is not None:
         cabinets = bought.select("device_name").dropna().distinct().join(cluster_map, "device_name", "left")
         unplaced = cabinets.where(F.col(CLUSTER).isNull()).withColumn("reason", F.lit("no cluster"))

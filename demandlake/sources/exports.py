@@ -48,7 +48,7 @@ def _fault() -> Column:
     fault = F.when(~line.rlike(FULL_RECORD), shape)
     for name, kind in TRANSACTIONS.items():
         if kind != "string":
-            fault = fault.when(F.expr(f"fields.{name} != '' AND {name} IS NULL"), f"{name} is not a {kind}")
+            fault = fault.when(F.expr(f"fields.{name} != '' AND {name} IS NULL"), f"{name} is not a valid {kind}")
     for name in REQUIRED:
         fault = fault.when(F.col(name).isNull(), f"{name} is missing")
     return fault

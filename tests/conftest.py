@@ -2,13 +2,22 @@ import os
 
 import pytest
 
+from demandlake.operators import joins
 from demandlake.session import build_session
 
+pytest.register_assert_rewrite("tests.support")
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
-    session.sparkContext.setLogLevel("ERROR")
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # A zone with daylight saving time, to show that no result depends on the session's zone.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    session = build_session("local[*]", settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -20,3 +29,10 @@ def tiny_dir() -> str:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture
+def nothing_fits_a_broadcast(monkeypatch):
+    """Sends every lookup down the path that it takes on a very large fleet."""
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(joins, "KEY_SLICES", 20)

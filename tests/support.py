@@ -4,6 +4,9 @@ import importlib
 import inspect
 import os
 import pkgutil
+import random
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime
 
 import duckdb
@@ -26,6 +29,15 @@ ARROW_TYPES = {
     "array<double>": pa.list_(pa.float64()),
 }
 
+# Per table, the column in which equal values mean copied rows, and the other columns that are never null.
+ALWAYS_FILLED = {
+    "cabinet_transactions": ("line_id", "received_at"),
+    "forecast_log": ("forecast_id", "issued_at", "model_name", "target_date"),
+    "hour_score_log": ("score_id", "line_id", "model_name"),
+    "weather_readings": (None,),
+    "holiday_calendar": (None,),
+}
+
 ORDINARY_LINE = {
     "device_id": "unit-1",
     "device_name": "Lobby",
@@ -145,3 +157,36 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(frame, data_dir: str, sql: str) -> None:
     assert_same_rows(frame.toArrow(), database(data_dir).sql(sql).to_arrow_table())
+
+
+def run_ahead(request, argument: str, work: Callable) -> dict[object, Future]:
+    """Start ``work`` for every selected case of the tests that use the requesting fixture.
+
+    On small inputs a query mostly waits for planning, so running a few at once makes the suite much faster.
+    """
+    pool = ThreadPoolExecutor(6)
+    request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    return {case: pool.submit(work, case) for case in dict.fromkeys(item.callspec.params[argument] for item in users)}
+
+
+def awkward_copy(source_dir: str, folder) -> str:
+    """The tables with damage made up for the tests: scattered nulls, repeated rows and some very hot keys."""
+    rng = random.Random(7)
+    tables = {name: pq.read_table(f"{source_dir}/{name}.parquet").to_pylist() for name in TABLES}
+    lines = list({line["line_id"]: line for line in tables["cabinet_transactions"]}.values())
+    for column, hot_value in [("customer_id", "staff-card"), ("order_id", 1), ("name_clean", "hot dish")]:
+        for line in rng.sample(lines, len(lines) // 6):
+            line[column] = hot_value
+    for column, odd_value in [("name_clean", "ａ wide"), ("name_clean", "𝐚 bold"), ("total_sum_euro", -40.0)]:
+        for line in rng.sample(lines, len(lines) // 40):
+            line[column] = odd_value
+    tables["cabinet_transactions"] = lines
+    for name, (key, *filled) in ALWAYS_FILLED.items():
+        rows = list({row[key]: row for row in tables[name]}.values()) if key else tables[name]
+        for column in [column for column in TABLES[name] if column != key and column not in filled]:
+            for row in rng.sample(rows, len(rows) // 40):
+                row[column] = None
+        tables[name] = rows + rng.sample(rows, len(rows) // 20) + [rows[len(rows) // 2]] * 200
+        rng.shuffle(tables[name])
+    return write_tables(folder, **tables)

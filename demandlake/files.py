@@ -1,5 +1,8 @@
 """The few file operations that jobs need, through Hadoop so that they work on any cluster file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -57,10 +60,25 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def make_session_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends; fails if the path is taken."""
+def _make_new_folder(spark: SparkSession, path: str):
     file_system, located = _locate(spark, path)
     if file_system.exists(located):
         raise FileExistsError(path)
     file_system.mkdirs(located)
-    file_system.deleteOnExit(located)
+    return file_system, located
+
+
+def make_session_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that goes away when the application ends; fails if the path is taken."""
+    file_system, created = _make_new_folder(spark, path)
+    file_system.deleteOnExit(created)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
+    """Create a new folder that goes away when the block ends; fails if the path is taken."""
+    file_system, created = _make_new_folder(spark, path)
+    try:
+        yield
+    finally:
+        file_system.delete(created, True)

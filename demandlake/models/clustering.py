@@ -1,8 +1,11 @@
 """Clustering cabinets: feature rows are clustered, and each cabinet goes where most of its rows went."""
 
+import logging
 from collections.abc import Sequence
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -16,10 +19,13 @@ from demandlake.operators.purchases import CLUSTER
 from demandlake.scratch import materialize
 from demandlake.session import in_parallel
 
+log = logging.getLogger(__name__)
+
 METHODS = ("mixture", "nearest_centre")
 
 # A mixture has converged when a step improves the log-likelihood by less than this per row.
 TOLERANCE_PER_ROW = 1e-3
+MAX_STARTS = 5
 
 
 class FeatureSpace:
@@ -30,7 +36,8 @@ class FeatureSpace:
 
     def __init__(self, encoded: DataFrame):
         encoded = materialize(encoded)
-        values = F.concat(F.array(*SCALED.values(), *min_max_scaled(encoded, list(CODED.values())).values()), "one_hot")
+        codes = min_max_scaled(encoded, list(CODED.values()))
+        values = F.concat(F.array(*SCALED.values(), *codes.values()), "one_hot")
         self.spark, self.n_rows = encoded.sparkSession, encoded.count()
         ordered = in_fixed_order(encoded, FEATURE_KEYS, self.n_rows)
         self._rows = ordered.select("device_name", array_to_vector(values).alias("features"))
@@ -39,13 +46,24 @@ class FeatureSpace:
         """The feature rows with the component that each belongs to as ``prediction``."""
         if method not in METHODS:
             raise ValueError(f"unknown clustering method {method!r}; choose from {', '.join(METHODS)}")
-        if self.n_rows <= n_clusters:
+        if self.n_rows < 2:
             return self._rows.withColumn("prediction", F.lit(0))
         if method == "mixture":
-            estimator = GaussianMixture(k=n_clusters, seed=seed, tol=TOLERANCE_PER_ROW * self.n_rows)
-        else:
-            estimator = KMeans(k=n_clusters, seed=seed)
-        return estimator.fit(self._rows).transform(self._rows)
+            for start in range(seed, seed + MAX_STARTS):
+                if (assigned := self._by_mixture(n_clusters, start)) is not None:
+                    return assigned
+            log.warning("no mixture of %d fits these %d rows; using nearest centres", n_clusters, self.n_rows)
+        return KMeans(k=n_clusters, seed=seed).fit(self._rows).transform(self._rows)
+
+    def _by_mixture(self, n_clusters: int, seed: int) -> DataFrame | None:
+        """None if this start degenerates: a component shrinks to one point, or takes every row."""
+        try:
+            model = GaussianMixture(k=n_clusters, seed=seed, tol=TOLERANCE_PER_ROW * self.n_rows).fit(self._rows)
+        except (IllegalArgumentException, Py4JJavaError) as error:
+            if "no non-zero singular values" not in str(error):
+                raise
+            return None
+        return model.transform(self._rows) if max(model.summary.clusterSizes) < self.n_rows else None
 
 
 def vote(assigned: DataFrame, n_clusters: int) -> DataFrame:

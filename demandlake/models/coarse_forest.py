@@ -18,8 +18,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.models import regression_tree
-from demandlake.models.regression_tree import TreeLimits
+from demandlake.models.regression_tree import TreeLimits, bin_features, grow, predict
 
 MAX_EXAMPLES_PER_TASK = 200_000
 TREES_PER_TASK = 250
@@ -36,7 +35,7 @@ class CoarseForestModel(Transformer, DefaultParamsReadable, DefaultParamsWritabl
         @F.pandas_udf("double")
         def mean_prediction(features: pd.Series) -> pd.Series:
             values = np.stack(features, axis=1)
-            return pd.Series(sum(regression_tree.predict(json.loads(tree), values) for tree in trees) / len(trees))
+            return pd.Series(sum(predict(json.loads(tree), values) for tree in trees) / len(trees))
 
         return dataset.withColumn("prediction", mean_prediction(vector_to_array("features")))
 
@@ -48,16 +47,16 @@ def grow_forest(
     n_shards = math.ceil(n_examples / MAX_EXAMPLES_PER_TASK)
     n_tasks = n_shards * math.ceil(n_trees / TREES_PER_TASK / n_shards)
 
-    def grow(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
+    def grow_share(key: tuple, shard: pd.DataFrame) -> pd.DataFrame:
         values = np.stack(shard["features"], axis=1)
         order = np.lexsort(values)
-        binned = regression_tree.bin_features(values[:, order])
+        binned = bin_features(values[:, order])
         labels, counts = shard["label"].to_numpy()[order], shard["weight"].to_numpy()[order]
         trees = []
         for number in range(key[0], max(n_trees, n_tasks), n_tasks):
             rng = np.random.default_rng([seed, number])
             weights = rng.poisson(counts) if bootstrap else counts
-            tree = regression_tree.grow(binned, labels, weights if weights.any() else counts, limits, rng)
+            tree = grow(binned, labels, weights if weights.any() else counts, limits, rng)
             trees.append((number, json.dumps(tree)))
         return pd.DataFrame(trees, columns=["number", "tree"])
 
@@ -67,7 +66,7 @@ def grow_forest(
         .withColumn("task", F.explode(tasks))
         .repartitionById(n_tasks, "task")
         .groupBy("task")
-        .applyInPandas(grow, "number int, tree string")
+        .applyInPandas(grow_share, "number int, tree string")
     )
     model = CoarseForestModel()
     model.set(model.trees, [tree for _, tree in sorted(grown.collect())])

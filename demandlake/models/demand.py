@@ -123,7 +123,8 @@ def pool_examples(described: DataFrame, features: Sequence[str]) -> PooledExampl
     )
     n_examples, n_pooled = pooled.selectExpr("count(*)", "coalesce(sum(weight), 0)").first()
     ordered = in_fixed_order(pooled, tree_inputs(features), n_examples)
-    return PooledExamples(ordered.select(tree_vector(features).alias("features"), "label", "weight"), n_examples, n_pooled)
+    examples = ordered.select(tree_vector(features).alias("features"), "label", "weight")
+    return PooledExamples(examples, n_examples, n_pooled)
 
 
 @dataclass(frozen=True)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 # An iterative fit starts a job per step, so few rows are best kept in few tasks.
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 

@@ -112,3 +112,9 @@ def thompson_rounds(
     beliefs = arms.withColumns(prior(prior_method))
     played = _per_product(beliefs, partial(_explore_or_exploit, n_rounds), outputs, seed)
     return played.withColumn("picks", F.col("picks").cast("int")).select(*ARM, "demand", *outputs)
+
+
+def likeliest_prices(chances: DataFrame) -> DataFrame:
+    """Per product, the price with the highest ``win_chance``, ties to the lowest."""
+    best = F.max_by(F.struct("price", "demand", "win_chance"), F.struct("win_chance", -F.col("price")))
+    return chances.groupBy(*PRICED_PRODUCT).agg(best.alias("best")).select(*PRICED_PRODUCT, "best.*")

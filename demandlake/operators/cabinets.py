@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlake.functions.calendar import elapsed_days
@@ -90,21 +90,27 @@ def cabinet_countries(transactions: DataFrame) -> DataFrame:
     return places.groupBy("device_name").agg(F.min("new_location").alias("country"))
 
 
-def series_directory(transactions: DataFrame) -> DataFrame:
-    """Per cabinet and barcode, the product's first name there and the cabinet's latest operator."""
+def _line_order() -> Column:
+    """One number that sorts lines by ``sold_at``, nulls first, and then by ``line_id``.
 
-    def dated(column: str):
-        return F.when(all_present(column), F.struct("sold_at", "line_id", column))
+    Spark finds the minimum of a number by hashing, but would sort every line to find that of a struct.
+    """
+    seconds = "cast(sold_at - TIMESTAMP_NTZ '0001-01-01' AS decimal(18,6))"
+    return F.expr(f"cast(nvl({seconds} * 1000000, -1) AS decimal(18,0)) * {2**64} + line_id")
 
-    latest_in_cabinet = F.max("last_operated").over(Window.partitionBy("device_name"))
+
+def series_directory(transactions: DataFrame) -> DataFrame:
+    """Per cabinet and barcode, the product's first name there and the cabinet's latest operator."""
+    latest_operator = F.max_by("organization_id", F.when(all_present("organization_id"), F.col("last_line")))
+    first_name = F.min_by("product_name", F.when(all_present("product_name"), F.col("first_line")))
     return (
         transactions.where(all_present("device_name"))
-        .groupBy(*SERIES)
-        .agg(
-            F.min(dated("product_name")).alias("first_named"),
-            F.max(dated("organization_id")).alias("last_operated"),
-        )
-        .withColumn("last_operated", latest_in_cabinet)
+        .withColumn("line", _line_order())
+        .groupBy(*SERIES, "product_name", "organization_id")
+        .agg(F.min("line").alias("first_line"), F.max("line").alias("last_line"))
+        .withColumn("organization_id", latest_operator.over(Window.partitionBy("device_name")))
         .where(all_present("barcode"))
-        .select(*SERIES, "first_named.product_name", "last_operated.organization_id")
+        .groupBy(*SERIES, "organization_id")
+        .agg(first_name.alias("product_name"))
+        .select(*SERIES, "product_name", "organization_id")
     )

@@ -6,8 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.functions.calendar import calendar_parts, date_literal
+from demandlake.functions.calendar import calendar_parts, clock_parts, date_literal
 from demandlake.operators.guards import DataQualityError
+from demandlake.operators.joins import join_lookup
 from demandlake.operators.series import DAILY, Grain, fill_gaps, grain_named, sales_by_grain
 from demandlake.schemas import SERIES
 from demandlake.scratch import materialize
@@ -71,7 +72,7 @@ def add_holidays(days: DataFrame, holidays: DataFrame) -> DataFrame:
 def _with_country(series: DataFrame, surroundings: Surroundings, grain: Grain) -> DataFrame:
     if surroundings.features(grain) == list(grain.calendar):
         return series
-    return series.join(surroundings.countries, "device_name", "left")
+    return join_lookup(series, materialize(surroundings.countries), ["device_name"], "left")
 
 
 def _with_features(periods: DataFrame, surroundings: Surroundings, grain: Grain) -> DataFrame:
@@ -94,6 +95,13 @@ def series_features(
     )
 
 
+def hourly_features(hours: DataFrame) -> DataFrame:
+    """``hourly_sales`` with the features of each hour and its day. Hours without a sale aren't filled in."""
+    clock = clock_parts("hour_start")
+    described = hours.withColumns({**calendar_parts("hour_start"), **clock})
+    return described.select(*SERIES, "hour_start", *DAILY.calendar, *clock, "units")
+
+
 def future_features(
     sales: DataFrame,
     end: date | None,

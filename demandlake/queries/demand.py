@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.operators import series, windows
-from demandlake.operators.features import future_features, series_features
+from demandlake.operators.features import future_features, hourly_features, series_features
 from demandlake.operators.history import screened_history
 from demandlake.plans.inputs import read_surroundings
 from demandlake.schemas import SERIES
@@ -23,6 +23,11 @@ def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.hourly_sales(read_transactions(spark, data_dir))
 
 
+def hourly_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly demand with its calendar and cyclical features, for studying sales within the day."""
+    return hourly_features(hourly_demand(spark, data_dir))
+
+
 def daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units per cabinet, product and day, without gaps, through the last complete week."""
     return series.daily_demand(read_transactions(spark, data_dir)).drop(*STEPS)

@@ -54,15 +54,24 @@ FROM (SELECT device_name, barcode, sale_day + (7 - isodow(sale_day))::INT AS wee
       FROM ({DAILY_DEMAND}) GROUP BY ALL)"""
 
 
+def _calendar(day: str) -> str:
+    return f"""
+year({day})::INT AS cal_year, month({day})::INT AS cal_month, weekofyear({day})::INT AS iso_week,
+day({day})::INT AS day_of_month, (isodow({day}) - 1)::INT AS week_day, (week_day >= 5)::INT AS is_weekend,
+round(sin(2 * pi() * cal_month / 12), 9) AS month_sin, round(cos(2 * pi() * cal_month / 12), 9) AS month_cos,
+round(sin(2 * pi() * day_of_month / 365), 9) AS day_sin, round(cos(2 * pi() * day_of_month / 365), 9) AS day_cos"""
+
+
+HOURLY_DEMAND_FEATURES = f"""
+SELECT device_name, barcode, hour_start, {_calendar("hour_start")}, hour(hour_start)::INT AS sale_hour,
+       round(sin(2 * pi() * sale_hour / 8760), 9) AS hour_sin,
+       round(cos(2 * pi() * sale_hour / 8760), 9) AS hour_cos, units
+FROM ({HOURLY_DEMAND})"""
+
+
 def _with_features(days: str, more_columns: str = "") -> str:
     return f"""
-SELECT d.device_name, barcode, sale_day, year(sale_day)::INT AS cal_year, month(sale_day)::INT AS cal_month,
-       weekofyear(sale_day)::INT AS iso_week, day(sale_day)::INT AS day_of_month,
-       (isodow(sale_day) - 1)::INT AS week_day, (week_day >= 5)::INT AS is_weekend,
-       round(sin(2 * pi() * cal_month / 12), 9) AS month_sin,
-       round(cos(2 * pi() * cal_month / 12), 9) AS month_cos,
-       round(sin(2 * pi() * day_of_month / 365), 9) AS day_sin,
-       round(cos(2 * pi() * day_of_month / 365), 9) AS day_cos,
+SELECT d.device_name, barcode, sale_day, {_calendar("sale_day")},
        coalesce(w.temperature, 9999) AS temperature, coalesce(w.humidity, 9999) AS humidity,
        (h.country IS NOT NULL)::INT AS is_holiday {more_columns}
 FROM ({days}) d

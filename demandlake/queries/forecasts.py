@@ -69,6 +69,11 @@ def window_length_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.compare_window_lengths(_history(spark, data_dir))
 
 
+def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily hold-out errors of the three models and of repeating last week, over all forecastable series."""
+    return backtest.compare_models(_history(spark, data_dir))
+
+
 def forecast_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run-table entry of one random forest experiment: its parameters and mean errors."""
     settings = ForecastSettings(models=["RF"])

@@ -9,7 +9,7 @@ from demandlake.operators.prepare import audit_name_rules
 from demandlake.plans.ingest import CorrectedTransactions, ingest_exports
 from demandlake.plans.inputs import prepared_transactions
 from demandlake.scratch import materialize, scratch_path
-from demandlake.sources.exports import read_export_files
+from demandlake.sources.exports import REJECTED, parse_exports, read_export_files
 from demandlake.sources.holidays import holiday_days, report_unreadable_dates
 from demandlake.sources.tables import read_table, read_transactions
 from demandlake.sources.weather import daily_weather, report_unreadable_times
@@ -26,6 +26,12 @@ def ingest_transaction_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_exports(lines, scratch_path(spark, "ingested"), "archive").table
 
 
+def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered line that can't be loaded, with its place and its fault, to send back to the supplier."""
+    parsed = parse_exports(read_table(spark, data_dir, "transaction_exports"))
+    return parsed.where(F.col("verdict") == REJECTED).select("record_id", "file_name", "line_no", "raw_line", "reason")
+
+
 def merge_export_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions after merging in the delivered backlog and corrections."""
     corrected = CorrectedTransactions(spark, scratch_path(spark, "corrected"))

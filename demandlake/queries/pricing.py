@@ -28,6 +28,11 @@ def price_gamma_win_chance(spark: SparkSession, data_dir: str) -> DataFrame:
     return bandits.revenue_win_chance(price_arms(spark, data_dir))
 
 
+def best_price_per_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one price to charge for each tested product: the likeliest to earn most, with that chance."""
+    return bandits.likeliest_prices(price_gamma_win_chance(spark, data_dir))
+
+
 def price_thompson_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each tested price is picked in 150 turns of exploring or exploiting."""
     return bandits.thompson_rounds(price_arms(spark, data_dir))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlake.operators import assortment, content, copurchase, offers, products
 from demandlake.operators.purchases import CLUSTER, as_one_cluster, named, purchases
 from demandlake.plans import recommend
+from demandlake.plans.inputs import prepared_transactions
 from demandlake.scratch import scratch_path
 from demandlake.sources.tables import read_table, read_transactions
 
@@ -140,6 +141,12 @@ def recommend_assortment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.run(spark, data_dir, scratch_path(spark, "recommend")).recommendations.drop(CLUSTER)
 
 
+def cabinets_without_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cabinets that the fleet-wide run can't serve, each with the reason."""
+    result = recommend.recommend(prepared_transactions(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+    return result.skipped_cabinets.drop(CLUSTER)
+
+
 def recommend_by_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same, learnt within each cluster of similar cabinets."""
+    """New products and bundles for each well-selling cabinet, learnt within its cluster of similar cabinets."""
     return recommend.run_by_cluster(spark, data_dir, scratch_path(spark, "recommend")).recommendations

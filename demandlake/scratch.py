@@ -3,6 +3,10 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
+_stored: WeakSet[DataFrame] = WeakSet()
 
 
 def _run_folder(spark: SparkSession) -> str:
@@ -32,16 +38,32 @@ def _run_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path on shared storage. What is written there lasts until the application ends."""
-    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_block_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Clear the intermediate tables made in this block when it ends, so that a stream doesn't pile them up."""
+    folder = scratch_path(spark, "block")
+    token = _block_folder.set(folder)
+    try:
+        with files.temporary_folder(spark, folder):
+            yield
+    finally:
+        _block_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back from shared storage.
+    """Compute ``rows`` once and read them back from shared storage; rows already stored stay as they are.
 
     This cuts the lineage and, unlike a cache, survives the loss of executors. Later steps also get
     column pruning, and a measured size to choose their join strategy by.
     """
+    if rows in _stored:
+        return rows
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _stored.add(stored)
+    return stored

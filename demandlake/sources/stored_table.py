@@ -18,6 +18,9 @@ from demandlake.sources.sinks import new_run_id
 
 PERIODS = ("day", "week", "month")
 
+# A part that has been appended to this often is rewritten as one, which keeps its files few.
+MAX_APPENDS = 64
+
 
 class Load(NamedTuple):
     """Names a load. A source that delivers many loads, such as a stream, numbers them upwards."""
@@ -64,8 +67,15 @@ class StoredTable:
             return self.spark.createDataFrame([], self.schema).limit(0)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
+    def unused_folders(self) -> list[str]:
+        """Folders of superseded or unfinished loads, which may be cleared while nothing uses the table."""
+        in_use = {run for runs in self._state()["parts"].values() for run in runs}
+        runs = [name for name in files.names_in(self.spark, self.path) if not name.startswith("_")]
+        return [f"{self.path}/{run}" for run in runs if run not in in_use]
+
     def append(self, load: Load, rows: DataFrame) -> None:
-        self._commit(load, rows, replaced=[])
+        crowded = [part for part, runs in self._state()["parts"].items() if len(runs) >= MAX_APPENDS]
+        self._commit(load, rows.unionByName(self.read(crowded)) if crowded else rows, crowded)
 
     def replace(self, load: Load, parts: list[str], rows: DataFrame) -> None:
         """Make ``rows`` the new content of ``parts``."""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from demandlake.schemas import TRANSACTIONS, ddl
+from demandlake.scratch import short_lived_scratch
 from demandlake.sources.stored_table import Load
 
 
@@ -40,12 +41,16 @@ class LiveTable(ABC):
         return (
             arriving.parquet(landing, recursiveFileLookup=True)
             .select(*self.columns)
-            .writeStream.foreachBatch(lambda batch, number: self.apply(batch, Load("stream", number)))
+            .writeStream.foreachBatch(self._apply_batch)
             .option("checkpointLocation", f"{self.folder}/_stream")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
 
+    def _apply_batch(self, batch: DataFrame, number: int) -> None:
+        with short_lived_scratch(self.spark):
+            self.apply(batch, Load("stream", number))
+
     def catch_up(self, landing: str, files_per_batch: int = 1000) -> DataFrame:
         """Apply every file that has arrived, and return the result."""
         self.follow(landing, files_per_batch).awaitTermination()

@@ -33,6 +33,6 @@ def replay_as_stream(transactions: DataFrame, table: LiveTable, n_batches: int =
     landing = scratch_path(spark, "landing")
     load = F.array_position(F.array(arrival_spans(transactions, n_batches)), True)
     history = transactions.select(*table.columns, load.alias("load"))
-    history.hint("rebalance", "load").write.partitionBy("load").parquet(landing)
+    history.write.partitionBy("load").parquet(landing)
     n_files = len(spark.read.schema(history.schema).parquet(landing).inputFiles())
     return table.catch_up(landing, max(1, math.ceil(n_files / n_batches)))

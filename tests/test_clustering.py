@@ -18,6 +18,12 @@ def test_every_cabinet_goes_where_most_of_its_rows_went(spark, small_dir):
     assert votes.shape[1] == 3 and np.count_nonzero(votes.sum(axis=0)) >= 2
 
 
+def test_rows_too_few_for_a_mixture_are_still_assigned(spark):
+    lines = [{"device_name": name, "barcode": str(n)} for name in ("Hall", "Lobby") for n in range(4)]
+    assigned = feature_space(transactions(spark, lines)).assign("mixture", n_clusters=3, seed=0)
+    assert rows_of(vote(assigned, 3), "device_name", "feature_rows") == [("Hall", 1), ("Lobby", 1)]
+
+
 def test_a_tied_vote_goes_to_the_lowest_cluster(spark):
     assigned = spark.createDataFrame([("Lobby", 2), ("Lobby", 1)], "device_name string, prediction int")
     assert rows_of(vote(assigned, 3)) == [("Lobby", 1, 2, [0, 1, 1])]

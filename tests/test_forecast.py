@@ -63,7 +63,8 @@ def daily_forecasts(request, spark, small_dir):
 @pytest.mark.parametrize("name", DAILY_FORECASTS)
 def test_held_out_forecasts_beat_repeating_last_week(name, daily_forecasts, small_dir):
     condition, variant, n_variants = DAILY_FORECASTS[name]
-    predicted, days = daily_forecasts[name].result(), fetch(small_dir, f"SELECT * FROM ({SCREENED_DAYS}) WHERE {condition}")
+    predicted = daily_forecasts[name].result()
+    days = fetch(small_dir, f"SELECT * FROM ({SCREENED_DAYS}) WHERE {condition}")
     variants = [rows for _, rows in predicted.groupby(variant)] if variant else [predicted]
     assert len({rows.predictions.sum() for rows in variants}) == n_variants
     for rows in variants:
@@ -74,6 +75,14 @@ def test_held_out_forecasts_beat_repeating_last_week(name, daily_forecasts, smal
             assert np.allclose(rows.cv_score, squared_errors(rows).groupby(rows.fold).mean().mean())
 
 
+def test_every_model_beats_repeating_last_week_overall(spark, small_dir):
+    errors = forecasts.forecast_model_comparison(spark, small_dir).toPandas().set_index("model_name")
+    days = fetch(small_dir, f"SELECT * FROM ({SCREENED_DAYS}) WHERE split_name = 'test'")
+    assert errors.mae["LAST_WEEK"] == pytest.approx((days.units - days.week_before.clip(lower=0)).abs().mean())
+    assert (errors.n_days == len(days)).all()
+    assert (errors.rmse[["RF", "GBT", "WINDOW"]] < 0.85 * errors.rmse["LAST_WEEK"]).all()
+
+
 def test_weekly_forecasts_are_of_the_right_size(spark, small_dir):
     weeks = f"""
         SELECT * FROM ({demand_sql.WEEKLY_DEMAND_FEATURES}) SEMI JOIN {PASSING} USING (device_name, barcode)
@@ -246,7 +255,8 @@ def test_runs_are_logged_with_their_model_and_predictions(spark, tiny_dir, tmp_p
     assert (second.n_series, second.mean_cv_error) == (0, None)
 
     run_dir = f"{tmp_path}/runs/{first.run_id}"
-    assert FittedForecaster.load(spark, f"{run_dir}/models/RF").forecaster == RandomForest(**json.loads(first.model_params))
+    saved = FittedForecaster.load(spark, f"{run_dir}/models/RF")
+    assert saved.forecaster == RandomForest(**json.loads(first.model_params))
     folds = pd.read_parquet(f"{run_dir}/cross_validation").groupby(SERIES).cv_score.first()
     held_out = spark.read.csv(f"{run_dir}/backtest", header=True, escape='"').toPandas().groupby(SERIES).first()
     assert (first.n_series, first.mean_cv_error) == (len(folds), pytest.approx(folds.mean()))

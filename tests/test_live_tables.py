@@ -80,6 +80,15 @@ def test_a_load_counts_once_and_rewrites_only_its_own_months(spark, tmp_path):
     assert {path.split("/")[-2] for path in before & set(table.read().inputFiles())} == {"part=20220101"}
 
 
+def test_a_part_with_many_appends_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_APPENDS", 2)
+    table = stored_table.StoredTable(spark, str(tmp_path), "id bigint", stored_table.by_hash("id", 1))
+    for number in range(3):
+        table.append(Load("till", number), spark.range(number, number + 1))
+    assert rows_of(table.read()) == [(0,), (1,), (2,)]
+    assert len(table.read().inputFiles()) == 1 and len(table.unused_folders()) == 2
+
+
 def test_a_late_line_moves_its_order_to_the_larger_bundle_or_out(spark, tmp_path):
     table = BundleCounts(spark, str(tmp_path))
     for number, (names, expected) in enumerate([("ba", [("a + b", 1)]), ("ac", [("a + b + c", 1)]), ("def", [])]):

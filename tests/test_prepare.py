@@ -24,7 +24,11 @@ def test_rule_bounds_are_inclusive_and_the_later_rule_wins(spark, march):
 
 
 def test_audit_of_endless_reversed_and_confirming_rules(spark, march):
-    spans = [("0001-01-01", "9999-12-31", "New"), ("2022-03-05", "2022-03-01", "X"), ("2022-03-06", "2022-04-01", "Lobby")]
+    spans = [
+        ("0001-01-01", "9999-12-31", "Endless"),
+        ("2022-03-05", "2022-03-01", "Reversed"),
+        ("2022-03-06", "2022-04-01", "Lobby"),
+    ]
     audit = audit_name_rules(march, rules(spark, *spans)).drop("device_id")
     assert rows_of(audit) == [(0, 6, 5, 5), (1, 0, 0, 0), (2, 1, 1, 0)]
 

@@ -20,8 +20,9 @@ from tests.support import awkward_copy, database, rows_of, transactions, write_t
 class ByHand:
     def __init__(self, data_dir: str):
         self._db = database(data_dir)
-        self.by_customers = self._lists(f"SELECT offer, neighbour FROM ({sql.RANKED_BY_CUSTOMERS}) ORDER BY neighbour_rank")
-        self.by_content = self._lists(f"SELECT name_clean, neighbour FROM ({sql.RANKED_BY_CONTENT}) ORDER BY neighbour_rank")
+        best_first = "ORDER BY neighbour_rank"
+        self.by_customers = self._lists(f"SELECT offer, neighbour FROM ({sql.RANKED_BY_CUSTOMERS}) {best_first}")
+        self.by_content = self._lists(f"SELECT name_clean, neighbour FROM ({sql.RANKED_BY_CONTENT}) {best_first}")
         self.stocked = self._lists(f"SELECT device_name, name_clean FROM ({sql.RECENT_ASSORTMENT})")
         self.top_tail = self._lists(f"SELECT device_name, t FROM ({sql.TOP_TAIL_PRODUCTS}) t ORDER BY product_rank")
         self.popular = set(self._lists(f"SELECT offer, interactions FROM ({sql.POPULAR_OFFERS})"))
@@ -82,7 +83,8 @@ def by_hand_on_prepared(data_dir: str, folder, cabinets: list[str] | None = None
 def test_merging_and_filling(spark, small_dir, tmp_path):
     folders = [small_dir, awkward_copy(small_dir, tmp_path)]
     queries = [recommender.merged_top_products, recommender.quota_fill]
-    found = in_parallel(spark, [lambda q=query, d=folder: rows_of(q(spark, d)) for folder in folders for query in queries])
+    runs = [lambda q=query, d=folder: rows_of(q(spark, d)) for folder in folders for query in queries]
+    found = in_parallel(spark, runs)
     expected = [for_all(step, hand.cabinets) for hand in map(ByHand, folders) for step in (hand.merged, hand.picks)]
     assert found == expected and all(expected)
 
@@ -154,5 +156,6 @@ def test_quotas_round_halves_to_even(spark):
 
 
 def test_five_places_go_three_to_two(spark):
-    lists = spark.createDataFrame([(0, "p", [*"abcde"], [*"vwxyz"])], [CLUSTER, "name_clean", "item_list", "content_list"])
-    assert [name for _, name in rows_of(hybrid.hybrid_neighbours(lists, 5), "neighbour_rank", "neighbour")] == [*"abcvw"]
+    columns = [CLUSTER, "name_clean", "item_list", "content_list"]
+    blended = hybrid.hybrid_neighbours(spark.createDataFrame([(0, "p", [*"abcde"], [*"vwxyz"])], columns), k=5)
+    assert [name for _, name in rows_of(blended, "neighbour_rank", "neighbour")] == [*"abcvw"]

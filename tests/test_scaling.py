@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from demandlake import scratch
+from demandlake import files, scratch
 from demandlake.operators.joins import join_lookup
 from demandlake.operators.ranking import number_rows
 from demandlake.queries import demand, ingest, recommender
@@ -82,12 +82,20 @@ def test_rows_are_numbered_across_many_ranges(spark):
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
-    session = SimpleNamespace(
-        conf={scratch.CHECKPOINT_SETTING: str(tmp_path)}, sparkContext=spark.sparkContext, _jvm=spark._jvm, _jsc=spark._jsc
-    )
+    conf = {scratch.CHECKPOINT_SETTING: str(tmp_path)}
+    session = SimpleNamespace(conf=conf, sparkContext=spark.sparkContext, _jvm=spark._jvm, _jsc=spark._jsc)
     assert scratch.scratch_path(session, "step").startswith(f"{tmp_path}/")
 
 
+def test_a_block_clears_its_own_intermediate_tables_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with scratch.short_lived_scratch(spark):
+        [passing] = in_parallel(spark, [lambda: materialize(spark.range(3))])
+        paths = passing.inputFiles()
+        assert passing.count() == 3
+    assert lasting.count() == 3 and not any(files.exists(spark, path) for path in paths)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

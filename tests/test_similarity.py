@@ -95,7 +95,8 @@ def test_large_offers_right_at_the_threshold_are_found_from_samples(spark):
     customers = spark.range(100 * 2500).selectExpr("string(id) AS customer_id", "id div 2500 AS pair", "id % 2500 AS n")
     sides = [("a", "n < 1500"), ("b", "n >= 1000")]
     first, second = [customers.where(rule).withColumn("offer", F.concat("pair", F.lit(side))) for side, rule in sides]
-    found = rows_of(copurchase.overlapping_offers(offers.offer_matrix(as_one_cluster(first.union(second)))), "similarity")
+    matrix = offers.offer_matrix(as_one_cluster(first.union(second)))
+    found = rows_of(copurchase.overlapping_offers(matrix), "similarity")
     assert set(found) == {(0.2,)} and len(found) >= 98
 
 

@@ -23,7 +23,7 @@ def write_csv(folder: Path, name: str, rows: list[dict]) -> str:
 def test_weather_from_csv_is_dated_in_utc(spark, tmp_path):
     readable = {"2022-01-02 00:30:00+01:00": 1.0, "2022-01-01T12:00:00Z": 2.0, "2022-01-01 23:45:00-00:30": 7.0}
     # Broken times made up for the test.
-    unreadable = ["2022-02-30 10:00:00Z", "2022-01-01 10:00:00", "2022-01-01 24:00:00Z", "2022-01-01 10:00:00+01:75", None]
+    unreadable = ["2022-02-30 10:00:00Z", "2022-01-01 24:00:00Z", "2022-01-01 10:00:00+01:75", "2022-01-01", None]
     times = {**readable, **dict.fromkeys(unreadable, 99.0)}
     rows = [{"observed_at": time, "country": "Northland", "temperature": value} for time, value in times.items()]
     data_dir = write_csv(tmp_path, "weather_readings", rows)

@@ -1,7 +1,10 @@
-"""Choosing the cabinets and products that are worth modelling, and describing them."""
+"""Choosing the cabinets and products that are worth modelling, and describing them.
+
+Every step here reads a ``sales_summary`` that has at least the keys it needs. A job that takes several steps
+makes one summary with all their keys, and so scans the order lines only once.
+"""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,15 +20,37 @@ TOP_CABINET_SHARE = 0.20
 LONG_LIVED_DAYS = 180
 MIN_LONG_LIVED_PRODUCTS = 3
 
+DIRECTORY_KEYS = [*SERIES, "product_name", "organization_id"]
+
+
+def _line_order() -> Column:
+    """One number that sorts lines by ``sold_at``, nulls first, and then by ``line_id``.
+
+    Spark finds the minimum of a number by hashing, but would sort every line to find that of a struct.
+    """
+    seconds = "cast(sold_at - TIMESTAMP_NTZ '0001-01-01' AS decimal(18,6))"
+    return F.expr(f"cast(nvl({seconds} * 1000000, -1) AS decimal(18,0)) * {2**64} + line_id")
+
 
-def cabinet_revenue(transactions: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    named = transactions.where(all_present("device_name"))
-    return named.groupBy(*within, "device_name").agg(total_cents().alias("cents"))
+def sales_summary(transactions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, null keys included: revenue, and its first and last time of sale and line."""
+    groups = transactions.withColumn("line", _line_order()).groupBy(*keys)
+    return groups.agg(
+        total_cents().alias("cents"),
+        F.min("sold_at").alias("first_sold_at"),
+        F.max("sold_at").alias("last_sold_at"),
+        F.min("line").alias("first_line"),
+        F.max("line").alias("last_line"),
+    )
 
 
-def rank_cabinets(transactions: DataFrame, share: float, within: Sequence[str] = ()) -> DataFrame:
+def _cabinet_revenue(summary: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    return summary.where(all_present("device_name")).groupBy(*within, "device_name").agg(F.sum("cents").alias("cents"))
+
+
+def rank_cabinets(summary: DataFrame, share: float, within: Sequence[str] = ()) -> DataFrame:
     """Every cabinet's ``revenue`` and ``revenue_rank``; ``is_top`` marks the best ``share``, rounded down."""
-    ranked = number_rows(cabinet_revenue(transactions, within), [F.desc("cents"), "device_name"], within)
+    ranked = number_rows(_cabinet_revenue(summary, within), [F.desc("cents"), "device_name"], within)
     return ranked.select(
         *within,
         "device_name",
@@ -35,42 +60,42 @@ def rank_cabinets(transactions: DataFrame, share: float, within: Sequence[str] =
     )
 
 
-def top_cabinets(transactions: DataFrame, share: float = TOP_CABINET_SHARE) -> DataFrame:
+def top_cabinets(summary: DataFrame, share: float = TOP_CABINET_SHARE) -> DataFrame:
     """The ``share`` of cabinets with the highest revenue, ties by name."""
-    return rank_cabinets(transactions, share).where("is_top").drop("is_top")
+    return rank_cabinets(summary, share).where("is_top").drop("is_top")
 
 
-def long_lived_products(transactions: DataFrame, min_days: int = LONG_LIVED_DAYS) -> DataFrame:
+def long_lived_products(summary: DataFrame, min_days: int = LONG_LIVED_DAYS) -> DataFrame:
     """Cabinet and barcode pairs whose first and last sale lie at least ``min_days`` whole days apart."""
     return (
-        transactions.where(all_present(*SERIES, "sold_at"))
+        summary.where(all_present(*SERIES))
         .groupBy(*SERIES)
-        .agg(F.min("sold_at").alias("first_sold_at"), F.max("sold_at").alias("last_sold_at"))
+        .agg(F.min("first_sold_at").alias("first_sold_at"), F.max("last_sold_at").alias("last_sold_at"))
         .withColumn("active_days", elapsed_days(F.col("first_sold_at"), F.col("last_sold_at")))
         .where(F.col("active_days") >= min_days)
     )
 
 
 def forecastable_cabinets(
-    transactions: DataFrame,
+    summary: DataFrame,
     share: float = TOP_CABINET_SHARE,
     min_days: int = LONG_LIVED_DAYS,
     min_products: int = MIN_LONG_LIVED_PRODUCTS,
 ) -> DataFrame:
     """Top cabinets with enough long-lived products. One that falls short isn't replaced by the next."""
+    summary = materialize(summary.drop("first_line", "last_line"))
     well_stocked = (
-        long_lived_products(transactions, min_days)
+        long_lived_products(summary, min_days)
         .groupBy("device_name")
         .agg(F.count("*").alias("long_lived_products"))
         .where(F.col("long_lived_products") >= min_products)
     )
-    return top_cabinets(transactions, share).join(well_stocked, "device_name")
+    return top_cabinets(summary, share).join(well_stocked, "device_name")
 
 
-def cabinets_above_mean(transactions: DataFrame, since: date) -> DataFrame:
-    """Cabinets whose revenue from ``since`` on reaches the mean of the cabinets that sold in that time."""
-    recent = transactions.where(F.col("sold_at") >= F.lit(since).cast("timestamp_ntz"))
-    revenue = materialize(cabinet_revenue(recent))
+def cabinets_above_mean(summary: DataFrame) -> DataFrame:
+    """Cabinets whose revenue reaches the mean of all cabinets in the summary."""
+    revenue = materialize(_cabinet_revenue(summary))
     fleet = revenue.agg(F.struct(F.sum("cents").alias("cents"), F.count("*").alias("size"))).scalar()
     return (
         revenue.withColumn("fleet", fleet)
@@ -83,34 +108,21 @@ def cabinets_above_mean(transactions: DataFrame, since: date) -> DataFrame:
     )
 
 
-def cabinet_countries(transactions: DataFrame) -> DataFrame:
-    """One ``country`` per cabinet: the first in alphabetical order if its name is used in several."""
-    places = transactions.where(all_present("device_name", "new_location"))
-    places = places.select("device_name", "new_location").distinct()
+def cabinet_countries(sales: DataFrame) -> DataFrame:
+    """One ``country`` per cabinet of a summary, or of order lines: the first by name if there are several."""
+    places = sales.where(all_present("device_name", "new_location")).select("device_name", "new_location").distinct()
     return places.groupBy("device_name").agg(F.min("new_location").alias("country"))
 
 
-def _line_order() -> Column:
-    """One number that sorts lines by ``sold_at``, nulls first, and then by ``line_id``.
-
-    Spark finds the minimum of a number by hashing, but would sort every line to find that of a struct.
-    """
-    seconds = "cast(sold_at - TIMESTAMP_NTZ '0001-01-01' AS decimal(18,6))"
-    return F.expr(f"cast(nvl({seconds} * 1000000, -1) AS decimal(18,0)) * {2**64} + line_id")
-
-
-def series_directory(transactions: DataFrame) -> DataFrame:
+def series_directory(summary: DataFrame) -> DataFrame:
     """Per cabinet and barcode, the product's first name there and the cabinet's latest operator."""
     latest_operator = F.max_by("organization_id", F.when(all_present("organization_id"), F.col("last_line")))
     first_name = F.min_by("product_name", F.when(all_present("product_name"), F.col("first_line")))
     return (
-        transactions.where(all_present("device_name"))
-        .withColumn("line", _line_order())
-        .groupBy(*SERIES, "product_name", "organization_id")
-        .agg(F.min("line").alias("first_line"), F.max("line").alias("last_line"))
+        summary.where(all_present("device_name"))
         .withColumn("organization_id", latest_operator.over(Window.partitionBy("device_name")))
         .where(all_present("barcode"))
         .groupBy(*SERIES, "organization_id")
         .agg(first_name.alias("product_name"))
-        .select(*SERIES, "product_name", "organization_id")
+        .select(*DIRECTORY_KEYS)
     )

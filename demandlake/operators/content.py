@@ -36,7 +36,8 @@ def term_weights(profiles: DataFrame, stop_words: DataFrame) -> DataFrame:
     profiles = materialize(profiles)
     text = F.lower(F.concat_ws(" ", *ATTRIBUTES, *LABELS))
     counts = materialize(
-        profiles.select(*PROFILE, F.explode(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0)).alias("term"))
+        spread(profiles, *PROFILE)
+        .select(*PROFILE, F.explode(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0)).alias("term"))
         .join(stop_words.select(F.col("word").alias("term")), "term", "anti")
         .groupBy(*PROFILE, "term")
         .count()

@@ -9,6 +9,7 @@ from demandlake.operators.joins import join_lookup
 from demandlake.operators.purchases import CLUSTER, PRODUCT
 from demandlake.operators.ranking import number_rows
 from demandlake.scratch import materialize
+from demandlake.session import in_parallel
 
 ATTRIBUTES = ["category", "new_location", "location_name", "segment_1", "product_type_clean"]
 LABELS = ["price_label", "frequency_label"]
@@ -65,11 +66,13 @@ def tercile_labels(lines: DataFrame) -> DataFrame:
 
 def content_profiles(lines: DataFrame) -> DataFrame:
     """One row per product and complete set of attributes that it was sold with, with the product's labels."""
-    labels = materialize(tercile_labels(lines).select(*PRODUCT, *LABELS))
-    profiles = (
-        lines.where(all_present(*ATTRIBUTES))
-        .groupBy(*PRODUCT, *ATTRIBUTES)
-        .agg(F.avg("price_euro").alias("mean_price"))
+    complete = lines.where(all_present(*ATTRIBUTES)).groupBy(*PRODUCT, *ATTRIBUTES)
+    profiles, labels = in_parallel(
+        lines.sparkSession,
+        [
+            lambda: materialize(complete.agg(F.avg("price_euro").alias("mean_price"))),
+            lambda: materialize(tercile_labels(lines).select(*PRODUCT, *LABELS)),
+        ],
     )
     return join_lookup(profiles, labels, PRODUCT)
 

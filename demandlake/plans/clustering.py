@@ -25,15 +25,13 @@ class ClusterSettings:
     seed: int = 0
 
 
-def feature_space(transactions: DataFrame, best_seller_share: float = BEST_SELLER_SHARE) -> FeatureSpace:
-    return FeatureSpace(encode_cluster_features(cluster_features(purchases(transactions), best_seller_share)))
+def feature_space(bought: DataFrame, best_seller_share: float = BEST_SELLER_SHARE) -> FeatureSpace:
+    return FeatureSpace(encode_cluster_features(cluster_features(bought, best_seller_share)))
 
 
-def cluster_cabinets(
-    transactions: DataFrame, output_dir: str, settings: ClusterSettings = ClusterSettings()
-) -> DataFrame:
-    """Each cabinet's cluster and the votes behind it. The map alone is published as ``cluster_map``."""
-    space = feature_space(transactions, settings.best_seller_share)
+def cluster_cabinets(bought: DataFrame, output_dir: str, settings: ClusterSettings = ClusterSettings()) -> DataFrame:
+    """From purchases, each cabinet's cluster and the votes behind it. The map is published as ``cluster_map``."""
+    space = feature_space(bought, settings.best_seller_share)
     clusters = materialize(vote(space.assign(settings.method, settings.n_clusters, settings.seed), settings.n_clusters))
     publish_csv(clusters.select("device_name", CLUSTER), output_dir, "cluster_map")
     return clusters
@@ -49,4 +47,4 @@ def run(
 ) -> DataFrame:
     """Group the cabinets into clusters and publish the map."""
     transactions = prepared_transactions(spark, data_dir, settings.start_date, settings.organizations)
-    return cluster_cabinets(transactions, output_dir, settings)
+    return cluster_cabinets(purchases(transactions), output_dir, settings)

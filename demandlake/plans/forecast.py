@@ -13,7 +13,13 @@ from demandlake.functions.calendar import year_and_week
 from demandlake.models import backtest
 from demandlake.models.demand import FORECASTERS, FittedForecaster, Forecaster, SlidingWindow, series_profiles
 from demandlake.operators import scoring, series
-from demandlake.operators.cabinets import TOP_CABINET_SHARE, forecastable_cabinets, series_directory
+from demandlake.operators.cabinets import (
+    DIRECTORY_KEYS,
+    TOP_CABINET_SHARE,
+    forecastable_cabinets,
+    sales_summary,
+    series_directory,
+)
 from demandlake.operators.guards import require_unique
 from demandlake.operators.history import History, screened_history
 from demandlake.operators.joins import join_lookup
@@ -96,8 +102,9 @@ class ForecastJob:
     def _selection(self) -> tuple[History, DataFrame]:
         settings = self.settings
         transactions = prepared_transactions(self.spark, self.data_dir, settings.start_date, settings.organizations)
-        cabinets = materialize(forecastable_cabinets(transactions, settings.cabinet_share, settings.min_days))
-        theirs = join_lookup(transactions, cabinets, ["device_name"], "semi")
+        summary = materialize(sales_summary(transactions, [*DIRECTORY_KEYS, "new_location"]))
+        cabinets = materialize(forecastable_cabinets(summary, settings.cabinet_share, settings.min_days))
+        theirs = join_lookup(summary, cabinets, ["device_name"], "semi")
 
         def history() -> History:
             surroundings = read_surroundings(theirs, self.data_dir, settings.use_weather, settings.use_holidays)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from demandlake.models import hours
 from demandlake.operators import series
-from demandlake.operators.cabinets import TOP_CABINET_SHARE, forecastable_cabinets
+from demandlake.operators.cabinets import TOP_CABINET_SHARE, forecastable_cabinets, sales_summary
 from demandlake.operators.history import screened_sales
 from demandlake.operators.hours import hit_score
 from demandlake.operators.joins import join_lookup
@@ -40,7 +40,8 @@ class HourSettings:
 def hour_probabilities(spark: SparkSession, data_dir: str, settings: HourSettings = HourSettings()) -> DataFrame:
     """24 rows per held-out line of the series worth forecasting, with that series' accuracy and hit score."""
     transactions = prepared_transactions(spark, data_dir, settings.start_date, settings.organizations)
-    cabinets = materialize(forecastable_cabinets(transactions, settings.cabinet_share, settings.min_days))
+    summary = sales_summary(transactions, SERIES)
+    cabinets = materialize(forecastable_cabinets(summary, settings.cabinet_share, settings.min_days))
     sales, _ = screened_sales(transactions, series.Screen(settings.min_days, level=settings.sparsity_level), cabinets)
     lines = hours.timed_lines(join_lookup(transactions, materialize(sales.select(*SERIES).distinct()), SERIES, "semi"))
     classifier = hours.CLASSIFIERS[settings.classifier](seed=settings.seed)

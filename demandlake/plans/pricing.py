@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.operators import bandits
-from demandlake.operators.cabinets import TOP_CABINET_SHARE, forecastable_cabinets
+from demandlake.operators.cabinets import TOP_CABINET_SHARE, forecastable_cabinets, sales_summary
 from demandlake.operators.joins import join_lookup
 from demandlake.operators.pricing import ARM, price_arms, revenue_share
 from demandlake.operators.series import MIN_ACTIVE_DAYS
 from demandlake.plans.inputs import prepared_transactions
+from demandlake.schemas import SERIES
 from demandlake.scratch import materialize
 from demandlake.sources.sinks import publish_csv
 
@@ -46,7 +47,8 @@ class PricingSettings:
 
 def rate_prices(transactions: DataFrame, settings: PricingSettings = PricingSettings()) -> DataFrame:
     """Rate the price arms of the forecastable cabinets by the chosen method."""
-    cabinets = materialize(forecastable_cabinets(transactions, settings.cabinet_share, settings.min_days))
+    summary = sales_summary(transactions, SERIES)
+    cabinets = materialize(forecastable_cabinets(summary, settings.cabinet_share, settings.min_days))
     lines = transactions.select(
         "device_name",
         F.col(settings.product_column).alias("product_name"),

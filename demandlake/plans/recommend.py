@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from demandlake.operators import assortment, hybrid, offers
 from demandlake.operators.assortment import CABINET
-from demandlake.operators.cabinets import rank_cabinets
+from demandlake.operators.cabinets import rank_cabinets, sales_summary
 from demandlake.operators.content import ContentIndex
 from demandlake.operators.copurchase import nearest_offers
 from demandlake.operators.joins import join_lookup
 from demandlake.operators.prepare import START_DATE
-from demandlake.operators.products import content_profiles
+from demandlake.operators.products import ATTRIBUTES, content_profiles
 from demandlake.operators.purchases import CLUSTER, PRODUCT, as_one_cluster, named, purchases
 from demandlake.plans.clustering import ClusterSettings, cluster_cabinets
 from demandlake.plans.inputs import prepared_transactions
@@ -72,7 +72,8 @@ class Recommender:
 
     @cached_property
     def cabinets(self) -> DataFrame:
-        return materialize(rank_cabinets(self._bought, self._settings.cabinet_share, within=[CLUSTER]))
+        summary = sales_summary(self._bought, CABINET)
+        return materialize(rank_cabinets(summary, self._settings.cabinet_share, within=[CLUSTER]))
 
     @cached_property
     def matrix(self) -> offers.OfferMatrix:
@@ -160,17 +161,23 @@ def _skipped(
     return cabinets.select(*CABINET, reason.alias("reason")).where("reason IS NOT NULL")
 
 
+def prepared_purchases(spark: SparkSession, data_dir: str, settings=RecommendSettings()) -> DataFrame:
+    """The cleaned purchases with the columns that the job reads. Many steps scan them, so they are stored."""
+    bought = purchases(prepared_transactions(spark, data_dir, settings.start_date, settings.organizations))
+    keys = ["line_id", "order_id", "sold_at", "device_name", "customer_id", "barcode", "name_clean"]
+    return materialize(bought.select(*keys, *ATTRIBUTES, "price_euro", "total_count", "total_sum_euro"))
+
+
 def recommend(
-    transactions: DataFrame,
+    bought: DataFrame,
     stop_words: DataFrame,
     settings: RecommendSettings = RecommendSettings(),
     cluster_map: DataFrame | None = None,
 ) -> Recommendations:
-    """Recommend for the best-selling cabinets, within the clusters of ``cluster_map`` if one is given.
+    """Recommend from purchases for the best-selling cabinets, within the clusters of ``cluster_map`` if one is given.
 
     All clusters are worked on together. Cabinets that the map leaves out are reported and not learnt from.
     """
-    bought = purchases(transactions)
     if cluster_map is None:
         lines = as_one_cluster(bought)
     else:
@@ -204,15 +211,14 @@ def run(
     spark: SparkSession, data_dir: str, output_dir: str, settings: RecommendSettings = RecommendSettings()
 ) -> Recommendations:
     """Recommend products and bundles, learning from the whole fleet at once."""
-    transactions = prepared_transactions(spark, data_dir, settings.start_date, settings.organizations)
-    return _publish(recommend(transactions, read_table(spark, data_dir, "stop_words"), settings), output_dir)
+    bought, stop_words = prepared_purchases(spark, data_dir, settings), read_table(spark, data_dir, "stop_words")
+    return _publish(recommend(bought, stop_words, settings), output_dir)
 
 
 def run_by_cluster(
     spark: SparkSession, data_dir: str, output_dir: str, settings: ClusteredSettings = ClusteredSettings()
 ) -> Recommendations:
     """Cluster the cabinets, then recommend products and bundles within each cluster."""
-    transactions = prepared_transactions(spark, data_dir, settings.start_date, settings.organizations)
-    cluster_map = cluster_cabinets(transactions, output_dir, settings)
-    stop_words = read_table(spark, data_dir, "stop_words")
-    return _publish(recommend(transactions, stop_words, settings, cluster_map), output_dir)
+    bought, stop_words = prepared_purchases(spark, data_dir, settings), read_table(spark, data_dir, "stop_words")
+    cluster_map = cluster_cabinets(bought, output_dir, settings)
+    return _publish(recommend(bought, stop_words, settings, cluster_map), output_dir)

@@ -1,35 +1,34 @@
 """Which cabinets and products matter."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlake.operators import cabinets
+from demandlake.operators.cabinets import DIRECTORY_KEYS, sales_summary
+from demandlake.schemas import SERIES
 from demandlake.sources.tables import read_transactions
 
-REVENUE_SINCE = date(2022, 1, 1)
-
 
 def top_cabinets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifth of cabinets with the highest revenue."""
-    return cabinets.top_cabinets(read_transactions(spark, data_dir))
+    return cabinets.top_cabinets(sales_summary(read_transactions(spark, data_dir), ["device_name"]))
 
 
 def product_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that a cabinet has sold over at least 180 days."""
-    return cabinets.long_lived_products(read_transactions(spark, data_dir))
+    return cabinets.long_lived_products(sales_summary(read_transactions(spark, data_dir), SERIES))
 
 
 def forecastable_cabinets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-revenue cabinets that carry at least three long-lived products."""
-    return cabinets.forecastable_cabinets(read_transactions(spark, data_dir))
+    return cabinets.forecastable_cabinets(sales_summary(read_transactions(spark, data_dir), SERIES))
 
 
 def cabinets_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cabinets whose revenue since the start of 2022 reaches the fleet's mean."""
-    return cabinets.cabinets_above_mean(read_transactions(spark, data_dir), REVENUE_SINCE)
+    """Cabinets whose revenue since the start of 2022 reaches the mean of those that sold in that time."""
+    recent = read_transactions(spark, data_dir).where("sold_at >= TIMESTAMP_NTZ '2022-01-01'")
+    return cabinets.cabinets_above_mean(sales_summary(recent, ["device_name"]))
 
 
 def series_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product name and operator that go with each cabinet and barcode."""
-    return cabinets.series_directory(read_transactions(spark, data_dir))
+    return cabinets.series_directory(sales_summary(read_transactions(spark, data_dir), DIRECTORY_KEYS))

@@ -33,4 +33,4 @@ def cabinet_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes and separation of clusterings into 2 to 5 groups, by mixture and by nearest centre."""
-    return compare_clusterings(clustering.feature_space(prepared_transactions(spark, data_dir)))
+    return compare_clusterings(clustering.feature_space(purchases(prepared_transactions(spark, data_dir))))

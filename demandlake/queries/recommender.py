@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlake.operators import assortment, content, copurchase, offers, products
 from demandlake.operators.purchases import CLUSTER, as_one_cluster, named, purchases
 from demandlake.plans import recommend
-from demandlake.plans.inputs import prepared_transactions
 from demandlake.scratch import scratch_path
 from demandlake.sources.tables import read_table, read_transactions
 
@@ -143,8 +142,8 @@ def recommend_assortment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cabinets_without_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cabinets that the fleet-wide run can't serve, each with the reason."""
-    result = recommend.recommend(prepared_transactions(spark, data_dir), read_table(spark, data_dir, "stop_words"))
-    return result.skipped_cabinets.drop(CLUSTER)
+    bought = recommend.prepared_purchases(spark, data_dir)
+    return recommend.recommend(bought, read_table(spark, data_dir, "stop_words")).skipped_cabinets.drop(CLUSTER)
 
 
 def recommend_by_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Backfilling a live table from stored history, in the order in which that history arrived."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +26,11 @@ def replay_in_loads(transactions: DataFrame, table: LiveTable, n_loads: int = N_
 
 
 def replay_as_stream(transactions: DataFrame, table: LiveTable, n_batches: int = N_LOADS) -> DataFrame:
-    """Fill a new table by landing the history as files and streaming those."""
+    """Fill a new table by landing the history as files and streaming those, in at least ``n_batches``."""
     spark = transactions.sparkSession
     landing = scratch_path(spark, "landing")
     load = F.array_position(F.array(arrival_spans(transactions, n_batches)), True)
     history = transactions.select(*table.columns, load.alias("load"))
-    history.write.partitionBy("load").parquet(landing)
+    history.hint("rebalance", "load").write.partitionBy("load").parquet(landing)
     n_files = len(spark.read.schema(history.schema).parquet(landing).inputFiles())
-    return table.catch_up(landing, max(1, math.ceil(n_files / n_batches)))
+    return table.catch_up(landing, max(1, n_files // n_batches))

@@ -59,17 +59,20 @@ def test_guards(march):
 def test_cabinets_tie_by_name_and_the_mean_is_exact(spark):
     amounts = [("B", 0.1), ("B", 0.2), ("A", 0.3), ("C", 0.3), ("D", 0.3), ("E", 0.3), ("E", None)]
     lines = transactions(spark, [{"device_name": name, "total_sum_euro": amount} for name, amount in amounts])
-    assert rows_of(cabinets.top_cabinets(lines)) == [("A", 0.3, 1)]
-    assert cabinets.top_cabinets(lines.where("device_name < 'E'")).isEmpty()
-    assert cabinets.cabinets_above_mean(lines, day("2022-01-01")).count() == 5
+    summary = cabinets.sales_summary(lines, ["device_name"])
+    assert rows_of(cabinets.top_cabinets(summary)) == [("A", 0.3, 1)]
+    assert cabinets.top_cabinets(summary.where("device_name < 'E'")).isEmpty()
+    assert cabinets.cabinets_above_mean(summary).count() == 5
 
 
 def test_directory_has_the_first_name_and_the_latest_operator(spark):
     lines = [
         {"sold_at": "2022-01-01", "product_name": None},
-        {"sold_at": "2022-01-02", "product_name": "Old name"},
+        {"sold_at": "2022-01-02", "product_name": "A later line"},
+        {"sold_at": "2022-01-02", "product_name": "Old name", "line_id": -(2**63)},
         {"sold_at": "2022-01-03", "product_name": "New name"},
         {"sold_at": "2022-01-04", "barcode": None, "organization_id": "org-2"},
         {"sold_at": "2022-01-05", "organization_id": None},
     ]
-    assert rows_of(cabinets.series_directory(transactions(spark, lines))) == [("Lobby", "001", "Old name", "org-2")]
+    summary = cabinets.sales_summary(transactions(spark, lines), cabinets.DIRECTORY_KEYS)
+    assert rows_of(cabinets.series_directory(summary)) == [("Lobby", "001", "Old name", "org-2")]

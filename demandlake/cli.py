@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from demandlake.plans import clustering, experiments, hours, pricing, recommend
 from demandlake.plans.forecast import ForecastJob, ForecastSettings
 from demandlake.plans.ingest import CorrectedTransactions, ingest_exports
+from demandlake.queries import catalog
 from demandlake.session import build_session
 from demandlake.sources.exports import read_export_files
 from demandlake.sources.sales_sheet import read_sales_sheet
@@ -56,6 +57,16 @@ class FollowOptions:
             raise ValueError(f"unknown live table {self.table!r}; choose from {', '.join(LIVE_TABLES)}")
 
 
+@dataclass(frozen=True)
+class QueryOptions:
+    name: str
+
+    def __post_init__(self):
+        if self.name not in catalog():
+            menu = "".join(f"\n  {name}: {query.__doc__}" for name, query in catalog().items())
+            raise ValueError(f"unknown query {self.name!r}; choose from{menu}")
+
+
 @dataclass(frozen=True)
 class NoOptions:
     pass
@@ -90,6 +101,11 @@ def _follow(spark: SparkSession, data_dir: str, output_dir: str, options: Follow
     table.follow(options.landing, options.files_per_batch, options.every).awaitTermination()
 
 
+def _query(spark: SparkSession, data_dir: str, output_dir: str, options: QueryOptions) -> None:
+    """Write a ready-made query's result to a new Parquet folder; an unknown --name lists them all."""
+    catalog()[options.name](spark, data_dir).write.parquet(output_dir)
+
+
 class Command(NamedTuple):
     run: Callable[[SparkSession, str, str, object], object]
     settings: type
@@ -107,6 +123,7 @@ COMMANDS = {
     "recommend-by-cluster": Command(recommend.run_by_cluster, recommend.ClusteredSettings),
     "price": Command(pricing.run, pricing.PricingSettings),
     "follow": Command(_follow, FollowOptions),
+    "query": Command(_query, QueryOptions),
 }
 
 _OPTION_KINDS = {

@@ -1,9 +1,9 @@
 """The few file operations that jobs need, through Hadoop so that they work on any cluster file system."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -30,6 +30,11 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """The URIs behind a DataFrame. They stay in the JVM until asked for, as there may be millions."""
+    return rows._jdf.inputFiles()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, located = _locate(spark, path)
     stream = file_system.open(located)

@@ -3,8 +3,6 @@
 Order lines are summed per cabinet and product first, so a cabinet's group is its assortment, not its sales.
 """
 
-import re
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from demandlake.functions.exact import divide_half_even, euros, floor_share, tot
 from demandlake.functions.nulls import all_present
 from demandlake.operators.hybrid import blend
 from demandlake.operators.joins import join_lookup, spread
-from demandlake.operators.offers import BUNDLE_SEPARATOR
+from demandlake.operators.offers import offer_products
 from demandlake.operators.purchases import CLUSTER
 from demandlake.scratch import materialize
 from demandlake.session import send_with_tasks
@@ -184,7 +182,7 @@ def fill_quotas(
 
 def drop_stocked_bundles(picks: DataFrame, assortment: DataFrame) -> DataFrame:
     """Keep the offers that hold a product new to the cabinet, and number them again as ``rec_rank``."""
-    parts = picks.withColumn("name_clean", F.explode(F.split("offer", re.escape(BUNDLE_SEPARATOR))))
+    parts = picks.withColumn("name_clean", F.explode(offer_products("offer")))
     in_list_order = Window.partitionBy(*CABINET).orderBy("pick_rank")
     return (
         parts.join(assortment, ["device_name", "name_clean"], "anti")

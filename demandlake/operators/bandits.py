@@ -52,7 +52,7 @@ def _per_product(arms: DataFrame, play: Callable, outputs: list[str], seed: int)
 
 
 def _demand_draws(rng, price, alpha, beta, n_draws: int) -> np.ndarray:
-    return rng.beta(alpha, beta, (n_draws, len(price)))
+    return rng.beta(np.maximum(alpha, np.finfo(float).tiny), beta, (n_draws, len(price)))
 
 
 def _revenue_draws(rng, price, alpha, beta, n_draws: int) -> np.ndarray:

@@ -3,12 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.operators.purchases import PRODUCT
+from demandlake.operators.offers import offer_products
+from demandlake.operators.purchases import CLUSTER, PRODUCT
 
 # The shares of the places, left after neighbours found both ways, that go to each kind.
 ITEM_SHARE = 0.6
 CONTENT_SHARE = 0.4
 
+LIST_LENGTH = 10
+
 
 def _as_list(neighbours: DataFrame, name: str) -> DataFrame:
     ranked = F.sort_array(F.collect_list(F.struct("neighbour_rank", "neighbour")))
@@ -43,8 +46,25 @@ def blend(k: Column) -> Column:
     )
 
 
-def hybrid_neighbours(lists: DataFrame, k: int = 10) -> DataFrame:
+def hybrid_neighbours(lists: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     """One row per product of ``neighbour_lists`` and blended neighbour."""
     return lists.select(*PRODUCT, F.posexplode(blend(F.lit(k)))).select(
         *PRODUCT, "col.neighbour", (F.col("pos") + 1).alias("neighbour_rank"), "col.source"
     )
+
+
+def list_diversity(lists: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
+    """How many different offers, and products within them, each strategy's lists of ``k`` reach."""
+    strategies = {
+        "collaborative": F.slice("item_list", 1, k),
+        "content": F.slice("content_list", 1, k),
+        "hybrid": blend(F.lit(k))["neighbour"],
+    }
+    return (
+        lists.withColumns(strategies)
+        .unpivot(CLUSTER, list(strategies), "strategy", "offers")
+        .withColumn("offer", F.explode("offers"))
+        .withColumn("product", F.explode(offer_products("offer")))
+        .groupBy(CLUSTER, "strategy")
+        .agg(F.count_distinct("offer").alias("n_offers"), F.count_distinct("product").alias("n_products"))
+    )

@@ -1,6 +1,5 @@
 """Joins of a large table, in which one key may hold much of the rows, to tables of facts about its keys."""
 
-import math
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
@@ -8,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlake import files
+from demandlake.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 
@@ -16,30 +16,29 @@ KEY_SLICES = 2000
 
 
 def _is_small(lookup: DataFrame) -> bool:
-    paths, size = lookup.inputFiles(), 0
+    paths, size = files.input_files(lookup), 0
     for path in paths:
         size += files.size_of(lookup.sparkSession, unquote(path))
         if size > BROADCAST_LIMIT_BYTES:
             return False
-    return bool(paths)
+    return len(paths) > 0
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[tuple[int, int]]:
-    """The hash of each hot key and the number of slices that its rows call for, from a one-pass sketch."""
-    commonest = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(KEY_SLICES), F.lit(10 * KEY_SLICES))
-    counts, n_rows = rows.agg(commonest, F.count("*")).first()
-    return [(key, math.ceil(count * KEY_SLICES / n_rows)) for key, count in counts if count * KEY_SLICES > n_rows]
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hash of each hot key, and the number of slices that its share of the rows calls for."""
+    counts = materialize(rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count())
+    slices = F.ceil(F.col("count") * KEY_SLICES / counts.agg(F.sum("count")).scalar())
+    return materialize(counts.select("_key_hash", slices.alias("_slices")).where("_slices > 1"))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: list) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
     """A shuffle join in which each hot key's rows are cut into slices, and its lookup rows repeated for each."""
-    if not hot_keys:
+    if hot_keys.isEmpty():
         return rows.join(lookup, keys, how)
-    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys, "_key_hash bigint, _slices int"))
     slices = F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.withColumn("_key_hash", F.xxhash64(*keys)).join(hot, "_key_hash", "left")
+        sized = side.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
         return sized.withColumn("_salt", salt).drop("_key_hash", "_slices")
 
     # Equal keys only hash alike if they are of one type.
@@ -80,5 +79,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Left alone, Spark sizes tasks by the bytes going in and would give such a step too few of them.
     """
-    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
-    return rows.repartition(n_tasks, *keys)
+    spark = rows.sparkSession
+    for_size = min(len(files.input_files(rows)), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, for_size), *keys)

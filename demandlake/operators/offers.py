@@ -1,5 +1,6 @@
 """Offers, which are single products or small bundles, and the sparse matrix of who bought them."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,6 +39,10 @@ def offer_name(products: str) -> Column:
     return F.array_join(F.sort_array(products), BUNDLE_SEPARATOR)
 
 
+def offer_products(offer: str) -> Column:
+    return F.split(offer, re.escape(BUNDLE_SEPARATOR))
+
+
 def order_baskets(lines: DataFrame) -> DataFrame:
     """Each order's sorted distinct products, classed as a single, a bundle or oversize."""
     size = F.size("products")

@@ -81,7 +81,9 @@ def estimate_reach(lines: DataFrame) -> DataFrame:
     """Lines, and sketched numbers of distinct customers and orders, per product, in a single pass."""
 
     def distinct(column: str) -> Column:
-        return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_BITS))
+        sketch = F.hll_sketch_agg(column, SKETCH_BITS)
+        # Only a merged sketch estimates from its registers alone, whatever the order and repeats of its rows.
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
     return lines.groupBy("name_clean").agg(
         F.count("*").alias("n_lines"),

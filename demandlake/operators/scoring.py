@@ -56,7 +56,8 @@ def weekly_errors(scored: DataFrame) -> DataFrame:
     calendar year and ISO week number.
     """
     return (
-        scored.withColumns(year_and_week("sale_day"))
+        scored.repartition(*SERIES)
+        .withColumns(year_and_week("sale_day"))
         .groupBy(*MODEL_SERIES, "cal_year", "iso_week")
         .agg(*_totals())
         .groupBy(*MODEL_SERIES)

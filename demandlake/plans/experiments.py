@@ -50,7 +50,7 @@ def run(
         return _means_over_series(trained.forecasts, "mean_squared_error")
 
     def cross_validate() -> dict:
-        folds = {name: expanding_cv(history, settings.forecaster(name)) for name in settings.models}
+        folds = {name: expanding_cv(history, job.forecasters[name]) for name in settings.models}
         stack(folds, "model_name").write.parquet(f"{run_dir}/cross_validation")
         return _means_over_series(spark.read.parquet(f"{run_dir}/cross_validation"), "cv_score")
 
@@ -60,7 +60,7 @@ def run(
         selection = (float(settings.cabinet_share), settings.min_days, settings.window_days, settings.grain)
         n_series, mse = weekly_mse.get(name, (0, None))
         _, cv_score = cv_error.get(name, (0, None))
-        return (run_id, name, *selection, n_series, json.dumps(asdict(settings.forecaster(name))), mse, cv_score)
+        return (run_id, name, *selection, n_series, json.dumps(asdict(job.forecasters[name])), mse, cv_score)
 
     entries = spark.createDataFrame([entry(name) for name in dict.fromkeys(settings.models)], RUN_TABLE)
     entries.repartition(1).write.mode("append").parquet(f"{output_dir}/run_table")

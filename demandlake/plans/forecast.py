@@ -55,6 +55,12 @@ BACKTEST_COLUMNS = {
 
 @dataclass(frozen=True)
 class ForecastSettings:
+    """History runs from ``start_date`` to the last Sunday on or before ``as_of``, by default the latest sale.
+
+    A series is forecast if it lies in the best ``cabinet_share`` of cabinets, has sold over ``min_days``, and
+    has no daily value that fills more than ``sparsity_level`` of its days.
+    """
+
     models: Sequence[str] = tuple(FORECASTERS)
     grain: str = "D"
     start_date: date = START_DATE
@@ -76,11 +82,6 @@ class ForecastSettings:
         if series.grain_named(self.grain) != series.DAILY and "WINDOW" in self.models:
             raise ValueError("the WINDOW model needs the daily grain")
 
-    def forecaster(self, name: str) -> Forecaster:
-        if FORECASTERS[name] is SlidingWindow:
-            return SlidingWindow(seed=self.seed, window_days=self.window_days)
-        return FORECASTERS[name](seed=self.seed)
-
 
 @dataclass(frozen=True)
 class Backtest:
@@ -92,11 +93,14 @@ class Backtest:
 class ForecastJob:
     """Forecasts for the series that pass the screen in the best-earning cabinets.
 
-    In weekly results ``sale_day`` is the Sunday that ends the week.
+    In weekly results ``sale_day`` is the Sunday that ends the week. ``forecasters`` holds each model's
+    settings by name, and may be given tuned ones before a run.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, settings=ForecastSettings()):
         self.spark, self.data_dir, self.output_dir, self.settings = spark, data_dir, output_dir, settings
+        self.forecasters: dict[str, Forecaster] = {name: kind(seed=settings.seed) for name, kind in FORECASTERS.items()}
+        self.forecasters["WINDOW"] = SlidingWindow(seed=settings.seed, window_days=settings.window_days)
 
     @cached_property
     def _selection(self) -> tuple[History, DataFrame]:
@@ -133,7 +137,7 @@ class ForecastJob:
 
         def try_model(name: str) -> tuple[FittedForecaster, DataFrame, float]:
             started = time.monotonic()
-            fitted = self.settings.forecaster(name).fit(train, history.features, profiles)
+            fitted = self.forecasters[name].fit(train, history.features, profiles)
             held_out = materialize(self._by_day(backtest.held_out_forecasts(fitted, history)))
             return fitted, held_out, time.monotonic() - started
 
@@ -168,7 +172,7 @@ class ForecastJob:
             .join(winners, SERIES, "left")
             .fillna(names[0], ["model_name"])
         )
-        variants = {name: (self.settings.forecaster(name), history.features) for name in names}
+        variants = {name: (self.forecasters[name], history.features) for name in names}
         is_future = F.col("units").isNull()
         rows = timeline.where(~is_future)
         for name, fitted in backtest.fit_all(history.periods, variants).items():

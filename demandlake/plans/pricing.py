@@ -17,21 +17,18 @@ from demandlake.schemas import SERIES
 from demandlake.scratch import materialize
 from demandlake.sources.sinks import publish_csv
 
-
-def _revenue_shares(arms: DataFrame) -> DataFrame:
-    return arms.select(*ARM, "demand", revenue_share().alias("optimal_price_prob"))
-
-
-METHODS = {
-    "revenue_share": _revenue_shares,
+SAMPLERS = {
     "demand_win_chance": bandits.demand_win_chance,
     "revenue_win_chance": bandits.revenue_win_chance,
     "thompson": bandits.thompson_rounds,
 }
+METHODS = ("revenue_share", *SAMPLERS)
 
 
 @dataclass(frozen=True)
 class PricingSettings:
+    """``prior`` and ``seed`` apply to the methods that draw; without a prior each uses its usual one."""
+
     start_date: date = date(2022, 1, 1)
     organizations: Sequence[str] | None = None
     cabinet_share: float = TOP_CABINET_SHARE
@@ -39,6 +36,8 @@ class PricingSettings:
     product_column: str = "product_name"
     price_column: str = "price"
     method: str = "revenue_share"
+    prior: str | None = None
+    seed: int = 0
 
     def __post_init__(self):
         if self.method not in METHODS:
@@ -55,7 +54,11 @@ def rate_prices(transactions: DataFrame, settings: PricingSettings = PricingSett
         F.col(settings.price_column).alias("price"),
         "total_count",
     )
-    return METHODS[settings.method](price_arms(join_lookup(lines, cabinets, ["device_name"], "semi")))
+    arms = price_arms(join_lookup(lines, cabinets, ["device_name"], "semi"))
+    if settings.method not in SAMPLERS:
+        return arms.select(*ARM, "demand", revenue_share().alias("optimal_price_prob"))
+    prior = {"prior_method": settings.prior} if settings.prior else {}
+    return SAMPLERS[settings.method](arms, seed=settings.seed, **prior)
 
 
 def run(

@@ -27,8 +27,16 @@ from demandlake.sources.tables import read_table
 
 @dataclass(frozen=True)
 class RecommendSettings:
+    """The best ``cabinet_share`` of cabinets is served, each with at least ``min_offers`` or none.
+
+    A best seller absorbs those among its ``merge_depth`` nearest offers. A search for candidates is widened
+    ``patience`` times before its product gives up its slots.
+    """
+
     start_date: date = START_DATE
     organizations: Sequence[str] | None = None
+    product_column: str = "name_clean"
+    customer_column: str = "customer_id"
     cabinet_share: float = 0.70
     popularity_quantile: float = offers.POPULARITY_QUANTILE
     recent_share: float = assortment.RECENT_SHARE
@@ -87,14 +95,14 @@ class Recommender:
     def stocked(self) -> DataFrame:
         return materialize(assortment.recent_assortment(self._lines, self._settings.recent_share))
 
-    def hybrid_neighbours(self, k: int = 10) -> DataFrame:
-        """The blended neighbours of every product that is a popular offer."""
+    def neighbour_lists(self, k: int) -> DataFrame:
+        """The ``k`` nearest of each kind, for every product that is a popular offer."""
         by_customers, by_content = in_parallel(
             self._spark, [lambda: nearest_offers(self.matrix, k), lambda: self.content.nearest_products(k)]
         )
         popular = self.matrix.offers.selectExpr(CLUSTER, "offer AS name_clean")
         products = self._lines.select(*PRODUCT).distinct().join(popular, PRODUCT)
-        return hybrid.hybrid_neighbours(hybrid.neighbour_lists(products, by_customers, by_content), k)
+        return hybrid.neighbour_lists(products, by_customers, by_content)
 
     def _top_tail(self, top_cabinets_only: bool) -> DataFrame:
         stocked = self.stocked
@@ -164,8 +172,9 @@ def _skipped(
 def prepared_purchases(spark: SparkSession, data_dir: str, settings=RecommendSettings()) -> DataFrame:
     """The cleaned purchases with the columns that the job reads. Many steps scan them, so they are stored."""
     bought = purchases(prepared_transactions(spark, data_dir, settings.start_date, settings.organizations))
-    keys = ["line_id", "order_id", "sold_at", "device_name", "customer_id", "barcode", "name_clean"]
-    return materialize(bought.select(*keys, *ATTRIBUTES, "price_euro", "total_count", "total_sum_euro"))
+    keys = ["line_id", "order_id", "sold_at", "device_name", "barcode"]
+    roles = [F.col(settings.product_column).alias("name_clean"), F.col(settings.customer_column).alias("customer_id")]
+    return materialize(bought.select(*keys, *roles, *ATTRIBUTES, "price_euro", "total_count", "total_sum_euro"))
 
 
 def recommend(
@@ -189,16 +198,13 @@ def recommend(
     well_served = offered.where(F.col("rec_rank") >= settings.min_offers)
 
     skipped = _skipped(recommender.cabinets, recommender.stocked, plan.top_tail, offered, settings.min_offers)
-    if cluster_map is not None:
-        cabinets = bought.select("device_name").dropna().distinct().join(cluster_map, "device_name", "left")
-        unplaced = cabinets.where(F.col(CLUSTER).isNull()).withColumn("reason", F.lit("no cluster"))
-        skipped = skipped.unionByName(unplaced)
-    return Recommendations(
-        offered.join(well_served, CABINET, "semi"),
-        plan.merged,
-        skipped,
-        offers.matrix_sparsity(recommender.matrix, per_cluster=True),
-    )
+    recommendations = offered.join(well_served, CABINET, "semi")
+    sparsity = offers.matrix_sparsity(recommender.matrix, per_cluster=cluster_map is not None)
+    if cluster_map is None:
+        return Recommendations(*[table.drop(CLUSTER) for table in (recommendations, plan.merged, skipped, sparsity)])
+    cabinets = bought.select("device_name").dropna().distinct().join(cluster_map, "device_name", "left")
+    unplaced = cabinets.where(F.col(CLUSTER).isNull()).withColumn("reason", F.lit("no cluster"))
+    return Recommendations(recommendations, plan.merged, skipped.unionByName(unplaced), sparsity)
 
 
 def _publish(result: Recommendations, output_dir: str) -> Recommendations:

@@ -2,3 +2,22 @@
 
 A ``*_sql`` module beside a query module states the same results in plain DuckDB SQL, for the tests.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name: the public functions of the query modules."""
+    names = [module.name for module in pkgutil.iter_modules(__path__) if not module.name.endswith("_sql")]
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in names]
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlake.operators import assortment, content, copurchase, offers, products
+from demandlake.operators import assortment, content, copurchase, hybrid, offers, products
 from demandlake.operators.purchases import CLUSTER, as_one_cluster, named, purchases
 from demandlake.plans import recommend
 from demandlake.scratch import scratch_path
@@ -117,7 +117,12 @@ def content_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hybrid_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each popular product, up to ten neighbours blended from co-purchases and attributes."""
-    return _recommender(spark, data_dir).hybrid_neighbours().drop(CLUSTER)
+    return hybrid.hybrid_neighbours(_recommender(spark, data_dir).neighbour_lists(hybrid.LIST_LENGTH)).drop(CLUSTER)
+
+
+def recommendation_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the catalogue is reached by co-purchase neighbours, attribute neighbours and their blend."""
+    return hybrid.list_diversity(_recommender(spark, data_dir).neighbour_lists(hybrid.LIST_LENGTH)).drop(CLUSTER)
 
 
 def top_tail_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,13 +142,13 @@ def quota_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_assortment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """New products and bundles for each well-selling cabinet, learnt from the whole fleet."""
-    return recommend.run(spark, data_dir, scratch_path(spark, "recommend")).recommendations.drop(CLUSTER)
+    return recommend.run(spark, data_dir, scratch_path(spark, "recommend")).recommendations
 
 
 def cabinets_without_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cabinets that the fleet-wide run can't serve, each with the reason."""
     bought = recommend.prepared_purchases(spark, data_dir)
-    return recommend.recommend(bought, read_table(spark, data_dir, "stop_words")).skipped_cabinets.drop(CLUSTER)
+    return recommend.recommend(bought, read_table(spark, data_dir, "stop_words")).skipped_cabinets
 
 
 def recommend_by_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:

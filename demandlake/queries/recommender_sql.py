@@ -139,6 +139,16 @@ SELECT name_clean, neighbour,
        ['both', 'item', 'content'][kind] AS source
 FROM kept"""
 
+RECOMMENDATION_DIVERSITY = f"""
+WITH entries AS (
+  SELECT 'collaborative' AS strategy, offer AS name_clean, neighbour FROM ({JACCARD_NEIGHBOURS})
+  UNION ALL SELECT 'content', name_clean, neighbour FROM ({RANKED_BY_CONTENT}) WHERE neighbour_rank <= 10
+  UNION ALL SELECT 'hybrid', name_clean, neighbour FROM ({HYBRID_NEIGHBOURS}))
+SELECT strategy, count(DISTINCT neighbour) AS n_offers, count(DISTINCT product) AS n_products
+FROM (SELECT *, unnest(string_split(neighbour, ' + ')) AS product FROM entries
+      WHERE name_clean IN (SELECT offer FROM ({POPULAR_OFFERS})) AND name_clean IN (SELECT name_clean FROM {_LINES}))
+GROUP BY strategy"""
+
 TOP_TAIL_PRODUCTS = f"""
 WITH ranked AS (
   SELECT *, round(revenue * 100)::BIGINT AS cents, count(*) OVER (PARTITION BY device_name) AS n,

@@ -1,9 +1,7 @@
 """Building small inputs, and comparing results with DuckDB."""
 
-import importlib
-import inspect
+import importlib.util
 import os
-import pkgutil
 import random
 from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -15,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-import demandlake.queries
+from demandlake.queries import catalog
 from demandlake.schemas import TABLES, ddl
 
 ARROW_TYPES = {
@@ -122,13 +120,10 @@ def database(data_dir: str):
 def all_queries() -> dict[str, tuple]:
     """Every ready-made query by name, with the SQL that stands beside it, or None."""
     found = {}
-    modules = {module.name for module in pkgutil.iter_modules(demandlake.queries.__path__)}
-    for name in sorted(name for name in modules if not name.endswith("_sql")):
-        code = importlib.import_module(f"demandlake.queries.{name}")
-        sql = importlib.import_module(f"{code.__name__}_sql") if f"{name}_sql" in modules else None
-        for query, function in inspect.getmembers(code, inspect.isfunction):
-            if function.__module__ == code.__name__ and not query.startswith("_"):
-                found[query] = (function, getattr(sql, query.upper(), None))
+    for name, query in catalog().items():
+        beside = f"{query.__module__}_sql"
+        statements = vars(importlib.import_module(beside)) if importlib.util.find_spec(beside) else {}
+        found[name] = (query, statements.get(name.upper()))
     return found
 
 
@@ -166,7 +161,8 @@ def run_ahead(request, argument: str, work: Callable) -> dict[object, Future]:
     """
     pool = ThreadPoolExecutor(6)
     request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
-    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    in_module = [item for item in request.session.items if item.module is request.module]
+    users = [item for item in in_module if request.fixturename in item.fixturenames]
     return {case: pool.submit(work, case) for case in dict.fromkeys(item.callspec.params[argument] for item in users)}
 
 

@@ -2,6 +2,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from demandlake.cli import COMMANDS, main
+from demandlake.queries.cabinets_sql import TOP_CABINETS
 from demandlake.queries.live_sql import STREAM_PRICE_SHARES
 from demandlake.sources.sales_sheet import read_sales_sheet
 from demandlake.sources.tables import read_transactions
@@ -36,6 +37,11 @@ def test_following_a_landing_folder(spark, tiny_dir, tmp_path):
     assert_matches_sql(PriceShares(spark, output).read(), tiny_dir, STREAM_PRICE_SHARES)
 
 
+def test_running_a_query_by_name(spark, tiny_dir, tmp_path):
+    main(["query", tiny_dir, f"{tmp_path}/top", "--name", "top_cabinets"], spark)
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/top"), tiny_dir, TOP_CABINETS)
+
+
 def test_importing_a_sales_sheet(spark, tmp_path):
     sheet = tmp_path / "sales.csv"
     sheet.write_text('note,TotalCount,Timestamp,barcode,name\nx,2.0,2022-03-06 12:00:00,007,"6"" sub"\n' + ",,,,\n")

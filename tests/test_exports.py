@@ -5,10 +5,12 @@ import random
 import pytest
 
 from demandlake.plans.ingest import CorrectedTransactions, ingest_exports
+from demandlake.queries.ingest import rejected_export_lines
+from demandlake.queries.ingest_sql import INGEST_TRANSACTION_EXPORTS
 from demandlake.schemas import TRANSACTIONS
 from demandlake.sources import stored_table
 from demandlake.sources.exports import parse_exports, read_export_files
-from tests.support import at, order_lines, rows_of, table, transactions
+from tests.support import at, database, order_lines, rows_of, table, transactions
 
 HEADER = ",".join(TRANSACTIONS)
 
@@ -69,6 +71,12 @@ def test_files_are_ingested_once_and_all_lines_are_accounted_for(spark, tmp_path
     assert rows_of(result.quarantine) == [("monday", "monday.csv", "cut,short", "wrong number of fields")]
 
 
+def test_rejected_lines_are_those_neither_accepted_nor_skipped(spark, small_dir):
+    content = "SELECT * FROM transaction_exports WHERE raw_line <> '' AND raw_line NOT LIKE 'line_id,%'"
+    n_content, n_accepted = (len(database(small_dir).sql(q).fetchall()) for q in (content, INGEST_TRANSACTION_EXPORTS))
+    assert rejected_export_lines(spark, small_dir).dropna().count() == n_content - n_accepted > 0
+
+
 @pytest.fixture(scope="module")
 def deliveries(spark):
     later, earlier = at("2022-04-01 00:00:00"), at("2022-01-01 00:00:00")

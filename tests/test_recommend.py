@@ -103,10 +103,10 @@ def test_fleet_wide_run(spark, runs, small_dir, tmp_path):
     output, result, _ = runs
     hand = by_hand_on_prepared(small_dir, tmp_path)
     expected = for_all(hand.recommendations, hand.served)
-    assert rows_of(result.recommendations.drop(CLUSTER)) == expected != []
+    assert rows_of(result.recommendations) == expected != []
 
     def published(name: str):
-        return spark.read.csv(f"{output}/fleet/{name}", header=True, escape='"', inferSchema=True).drop(CLUSTER)
+        return spark.read.csv(f"{output}/fleet/{name}", header=True, escape='"', inferSchema=True)
 
     assert rows_of(published("recommendations")) == expected
     assert rows_of(published("top_products")) == for_all(hand.merged, hand.served)

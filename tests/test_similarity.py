@@ -125,6 +125,14 @@ def test_estimated_reach_is_close(spark, small_dir):
     assert np.allclose(estimated.n_orders, by_product.order_id.nunique(), rtol=0.03)
 
 
+def test_estimates_for_huge_products_ignore_repeats_and_row_order(spark):
+    lines = spark.range(0, 90_000, 1, 1).selectExpr("string(id % 3) AS name_clean", "string(id) AS customer_id")
+    lines = lines.withColumn("order_id", F.lit(None).cast("bigint"))
+    estimates = rows_of(products.estimate_reach(lines), "n_customers", "n_orders")
+    assert estimates == rows_of(products.estimate_reach(lines.union(lines).repartition(5)), "n_customers", "n_orders")
+    assert estimates == [(pytest.approx(30_000, rel=0.03), 0)] * 3
+
+
 def test_estimated_edges_cut_the_catalogue_in_thirds(spark, small_dir):
     exact = database(small_dir).sql(sql.PRODUCT_TERCILE_LABELS).df()
     edges = recommender.tercile_edges_approx(spark, small_dir).collect()

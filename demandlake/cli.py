@@ -23,14 +23,14 @@ from demandlake.streaming.lines import PreparedLines
 from demandlake.streaming.monitor import ForecastMonitor
 from demandlake.streaming.prices import PriceShares
 
-# Each live table, and the static input tables that it takes.
+# Each live table, the static input tables that it takes, and the option that sizes its parts.
 LIVE_TABLES = {
-    "lines": (PreparedLines, ["device_name_rules"]),
-    "hourly": (HourlyDemand, []),
-    "daily": (DailyDemand, []),
-    "bundles": (BundleCounts, []),
-    "prices": (PriceShares, []),
-    "monitor": (ForecastMonitor, ["forecast_log"]),
+    "lines": (PreparedLines, ["device_name_rules"], "period"),
+    "hourly": (HourlyDemand, [], "period"),
+    "daily": (DailyDemand, [], "period"),
+    "bundles": (BundleCounts, [], "n_parts"),
+    "prices": (PriceShares, [], "n_parts"),
+    "monitor": (ForecastMonitor, ["forecast_log"], "period"),
 }
 
 
@@ -51,6 +51,8 @@ class FollowOptions:
     landing: str
     files_per_batch: int = 1000
     every: str | None = None
+    period: str = "month"
+    n_parts: int = 8
 
     def __post_init__(self):
         if self.table not in LIVE_TABLES:
@@ -96,8 +98,9 @@ def _merge(spark: SparkSession, data_dir: str, output_dir: str, options: Deliver
 
 def _follow(spark: SparkSession, data_dir: str, output_dir: str, options: FollowOptions) -> None:
     """Keep a live table current from the Parquet files that arrive in a landing folder."""
-    kind, static_tables = LIVE_TABLES[options.table]
-    table = kind(spark, output_dir, *[read_table(spark, data_dir, name) for name in static_tables])
+    kind, static_tables, sizing = LIVE_TABLES[options.table]
+    static = [read_table(spark, data_dir, name) for name in static_tables]
+    table = kind(spark, output_dir, *static, **{sizing: getattr(options, sizing)})
     table.follow(options.landing, options.files_per_batch, options.every).awaitTermination()
 
 

@@ -31,16 +31,28 @@ CABINET_PATTERN_UNITS = 30
 # A series follows the working week if a weekend day sells less than this share of its mean day.
 QUIET_WEEKEND = 0.6
 
+# Recent demand: a period's weight halves over this many days, and this many usual units steady the result.
+HALF_LIFE_DAYS = 45
+STEADYING_UNITS = 20
+
 MLLIB_MAX_DEPTH = 30
 
 
+def _recent_demand(days_per_step: int) -> list[Column]:
+    """A series' ``last_step`` of training, and its demand towards then relative to its mean, as ``momentum``."""
+    weight = f"pow(0.5, (n_steps - step_no) * {days_per_step / HALF_LIFE_DAYS})"
+    steadying = f"{STEADYING_UNITS} * max({weight})"
+    momentum = f"(sum({weight} * abs(units)) + {steadying}) / (sum({weight}) * avg(abs(units)) + {steadying})"
+    return [F.max("step_no").alias("last_step"), F.expr(f"round({momentum}, 6) AS momentum")]
+
+
 def series_profiles(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per series, its usual units on each weekday, whether it has ``quiet_weekends``, and its usual weather.
+    """Per series: its usual units on each weekday, ``quiet_weekends``, its usual weather and its momentum.
 
     A weekly series has just one usual value.
     """
     if "week_day" not in features:
-        usual = train.groupBy(*SERIES).agg(F.expr("array(avg(abs(units))) AS usual_units"))
+        usual = train.groupBy(*SERIES).agg(F.expr("array(avg(abs(units))) AS usual_units"), *_recent_demand(7))
         return usual.withColumn("quiet_weekends", F.lit(0))
     weather = [name for name in WEATHER_FEATURES if name in features]
     per_series = train.groupBy(*SERIES).agg(
@@ -48,6 +60,7 @@ def series_profiles(train: DataFrame, features: Sequence[str]) -> DataFrame:
         F.expr(f"array({', '.join(f'sum(if(week_day = {n}, abs(units), 0))' for n in range(7))}) AS sold"),
         F.expr(f"array({', '.join(f'count_if(week_day = {n})' for n in range(7))}) AS days"),
         *[F.expr(f"avg(nullif({name}, {MISSING_WEATHER})) AS usual_{name}") for name in weather],
+        *_recent_demand(1),
     )
 
     def usual_on(n: int) -> str:
@@ -83,6 +96,10 @@ class Forecaster(ABC):
     def learn(self, described: DataFrame, features: Sequence[str]) -> Transformer | None:
         """The fitted regression of relative demand, or None if there is nothing to learn from."""
 
+    def scale(self) -> Column:
+        """The units that a relative demand of 1 stands for."""
+        return F.col("usual")
+
     def fit(self, train: DataFrame, features: Sequence[str], profiles: DataFrame | None = None) -> "FittedForecaster":
         """Learn from the training periods. Models fitted on the same ones can share stored ``profiles``."""
         if profiles is None:
@@ -138,6 +155,10 @@ class TreeForecaster(Forecaster):
     def with_inputs(self, described: DataFrame, features: Sequence[str]) -> DataFrame:
         return described.withColumn("features", tree_vector(features))
 
+    def scale(self) -> Column:
+        """Trees see no recent sales, so past its training a series goes on at the level that it had reached."""
+        return F.expr("usual * if(step_no <= last_step, 1, momentum)")
+
     def learn(self, described: DataFrame, features: Sequence[str]) -> Transformer | None:
         return self.learn_pooled(pool_examples(described, features))
 
@@ -248,7 +269,7 @@ class FittedForecaster:
         """The ``wanted`` periods of known series with their ``predictions``; the others are only history."""
         inputs = self.forecaster.with_inputs(with_profiles(periods, self.profiles), self.features)
         predicted = predict_relative(self.model, inputs.where(wanted))
-        return predicted.selectExpr(*periods.columns, "prediction * usual AS predictions")
+        return predicted.select(*periods.columns, (F.col("prediction") * self.forecaster.scale()).alias("predictions"))
 
     def save(self, path: str) -> None:
         """Write everything that ``load`` needs to a new folder."""

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
@@ -45,20 +46,25 @@ class History:
         return future_features(self.sales, self.end, self.surroundings, self.grain_code, n_days)
 
 
-def screened_sales(
-    transactions: DataFrame, screen: Screen = Screen(), cabinets: DataFrame | None = None, as_of: date | None = None
-) -> tuple[DataFrame, date | None]:
-    """The daily sales of the series that pass the screen, and the Sunday on which history ends.
+class Screened(NamedTuple):
+    """Stored daily sales, the stored keys of the series that pass the screen, and the Sunday that ends history."""
+
+    sales: DataFrame
+    passing: DataFrame
+    end: date | None
+
 
-    A stored table of ``cabinets`` limits the series, but history still ends by all the transactions.
-    """
+def screen_series(
+    transactions: DataFrame, screen: Screen = Screen(), cabinets: DataFrame | None = None, as_of: date | None = None
+) -> Screened:
+    """Screen all series, or those of a stored table of ``cabinets``. History ends by all the transactions."""
     lines = transactions if cabinets is None else join_lookup(transactions, cabinets, ["device_name"], "semi")
     end, sales = in_parallel(
         transactions.sparkSession,
         [lambda: series.history_end(transactions, as_of), lambda: materialize(series.timed_daily_sales(lines))],
     )
-    passing = series.sparsity_screen(sales, end, screen).where("passes")
-    return materialize(sales.select(*SERIES, "sale_day", "units").join(passing, SERIES, "semi")), end
+    passing = series.sparsity_screen(sales, end, screen).where("passes").select(*SERIES)
+    return Screened(sales, materialize(passing), end)
 
 
 def screened_history(
@@ -69,10 +75,11 @@ def screened_history(
     cabinets: DataFrame | None = None,
     as_of: date | None = None,
 ) -> History:
-    """The history of ``screened_sales``. Most series fail the screen, so gaps are filled only after it."""
+    """The history of the series that pass the screen. Most fail it, so gaps are filled only after it."""
     series.grain_named(grain)
-    (sales, end), surroundings = in_parallel(
-        transactions.sparkSession, [lambda: screened_sales(transactions, screen, cabinets, as_of), surroundings.stored]
+    (sales, passing, end), surroundings = in_parallel(
+        transactions.sparkSession, [lambda: screen_series(transactions, screen, cabinets, as_of), surroundings.stored]
     )
+    sales = sales.join(passing, SERIES, "semi")
     periods = materialize(series_features(spread(sales, *SERIES), end, surroundings, grain))
     return History(periods, sales, end, surroundings, grain, screen.train_share)

@@ -7,7 +7,7 @@ A *scored* table has one row per ``model_name``, series and ``sale_day``, with `
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.functions.calendar import week_end, year_and_week
+from demandlake.functions.calendar import date_literal, week_end, year_and_week
 from demandlake.functions.errors import MEASURES, comparable, confidence_label, error_measures, tolerance_rate
 from demandlake.functions.nulls import all_present
 from demandlake.operators.series import daily_sales
@@ -27,10 +27,15 @@ def standing_forecasts(forecast_log: DataFrame) -> DataFrame:
     )
 
 
-def with_actuals(forecasts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Score forecasts: add the units sold on their day, 0 if there was no sale."""
-    sold = daily_sales(transactions).withColumnRenamed("units", "actuals")
-    return forecasts.join(sold, [*SERIES, "sale_day"], "left").fillna(0, ["actuals"])
+def score_log(forecast_log: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The standing forecasts beside the units sold on their day, 0 if there was no sale.
+
+    Only the days that the log spans are read of the transactions.
+    """
+    first, last = map(date_literal, forecast_log.agg(F.min("target_date"), F.max("target_date")).first())
+    in_span = F.col("sold_at").between(first.cast("timestamp_ntz"), F.date_add(last, 1).cast("timestamp_ntz"))
+    sold = daily_sales(transactions.where(in_span)).withColumnRenamed("units", "actuals")
+    return standing_forecasts(forecast_log).join(sold, [*SERIES, "sale_day"], "left").fillna(0, ["actuals"])
 
 
 def only_stocked(forecasts: DataFrame, transactions: DataFrame) -> DataFrame:

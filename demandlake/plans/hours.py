@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandlake.models import hours
 from demandlake.operators import series
 from demandlake.operators.cabinets import TOP_CABINET_SHARE, forecastable_cabinets, sales_summary
-from demandlake.operators.history import screened_sales
+from demandlake.operators.history import screen_series
 from demandlake.operators.hours import hit_score
 from demandlake.operators.joins import join_lookup
 from demandlake.operators.prepare import START_DATE
@@ -42,8 +42,8 @@ def hour_probabilities(spark: SparkSession, data_dir: str, settings: HourSetting
     transactions = prepared_transactions(spark, data_dir, settings.start_date, settings.organizations)
     summary = sales_summary(transactions, SERIES)
     cabinets = materialize(forecastable_cabinets(summary, settings.cabinet_share, settings.min_days))
-    sales, _ = screened_sales(transactions, series.Screen(settings.min_days, level=settings.sparsity_level), cabinets)
-    lines = hours.timed_lines(join_lookup(transactions, materialize(sales.select(*SERIES).distinct()), SERIES, "semi"))
+    screened = screen_series(transactions, series.Screen(settings.min_days, level=settings.sparsity_level), cabinets)
+    lines = hours.timed_lines(join_lookup(transactions, screened.passing, SERIES, "semi"))
     classifier = hours.CLASSIFIERS[settings.classifier](seed=settings.seed)
     scored = materialize(hours.score_latest(lines, classifier, settings.train_share))
     scores = scored.groupBy(*SERIES).agg(

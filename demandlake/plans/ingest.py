@@ -11,7 +11,7 @@ from demandlake.schemas import TRANSACTIONS, ddl
 from demandlake.scratch import materialize
 from demandlake.session import in_parallel
 from demandlake.sources.exports import ACCEPTED, REJECTED, SKIPPED, parse_exports
-from demandlake.sources.stored_table import Load, StoredTable, by_period
+from demandlake.sources.stored_table import Load, StoredTable, by_period, in_one_part
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +27,7 @@ class Ingested:
 
 def _quarantine(spark: SparkSession, output_dir: str) -> StoredTable:
     schema = "delivery string, file_name string, raw_line string, reason string"
-    return StoredTable(spark, f"{output_dir}/quarantine", schema, F.lit("all"))
+    return StoredTable(spark, f"{output_dir}/quarantine", schema, in_one_part())
 
 
 def _screen(lines: DataFrame, quarantine: StoredTable, delivery: str) -> tuple[DataFrame, dict[str, int]]:
@@ -67,8 +67,8 @@ class CorrectedTransactions:
 
     def __init__(self, spark: SparkSession, output_dir: str, period: str = "month"):
         schema = f"{ddl(TRANSACTIONS)}, record_id bigint, change_kind string"
-        part = by_period(F.col("sale_date"), period)
-        self._table = StoredTable(spark, f"{output_dir}/transactions", schema, part)
+        layout = by_period(F.col("sale_date"), period)
+        self._table = StoredTable(spark, f"{output_dir}/transactions", schema, layout)
         self._quarantine = _quarantine(spark, output_dir)
 
     def start_from(self, transactions: DataFrame) -> None:

@@ -8,12 +8,8 @@ from demandlake.operators import scoring
 from demandlake.sources.tables import read_table, read_transactions
 
 
-def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.standing_forecasts(read_table(spark, data_dir, "forecast_log"))
-
-
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.with_actuals(_forecasts(spark, data_dir), read_transactions(spark, data_dir))
+    return scoring.score_log(read_table(spark, data_dir, "forecast_log"), read_transactions(spark, data_dir))
 
 
 def forecasts_with_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,5 +52,5 @@ def cabinet_weekly_surplus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_product_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly actuals and forecasts of five random products, for a spot check."""
-    drawn = scoring.draw_products(_forecasts(spark, data_dir))
+    drawn = scoring.draw_products(scoring.standing_forecasts(read_table(spark, data_dir, "forecast_log")))
     return scoring.product_weeks(_scored(spark, data_dir).where(F.col("barcode").isin(drawn)))

@@ -22,7 +22,7 @@ def publish_csv(rows: DataFrame, output_dir: str, name: str) -> None:
     """
     spark, run_id = rows.sparkSession, new_run_id()
     staged, target = f"{output_dir}/_staged/{name}-{run_id}", f"{output_dir}/{name}"
-    rows.write.options(**CSV_DIALECT).csv(staged, header=True)
+    rows.hint("rebalance").write.options(**CSV_DIALECT).csv(staged, header=True)
     if files.exists(spark, target):
         files.move(spark, target, f"{output_dir}/_replaced/{name}-{run_id}")
     files.move(spark, staged, target)

@@ -29,34 +29,48 @@ class Load(NamedTuple):
     number: int = 0
 
 
-def by_period(day: Column, period: str) -> Column:
+class Layout(NamedTuple):
+    """How a table is cut into parts. It is fixed by the table's first load."""
+
+    name: str
+    part: Column
+
+
+def by_period(day: Column, period: str) -> Layout:
     """Parts by time, so that a load rewrites only the recent ones. Large fleets want short periods."""
     if period not in PERIODS:
         raise ValueError(f"unknown period {period!r}; choose from {', '.join(PERIODS)}")
     start = day if period == "day" else F.trunc(day, period)
-    return F.coalesce(F.date_format(start, "yyyyMMdd"), F.lit("undated"))
+    return Layout(f"by {period}", F.coalesce(F.date_format(start, "yyyyMMdd"), F.lit("undated")))
+
+
+def by_hash(key: str, n_parts: int) -> Layout:
+    return Layout(f"in {n_parts} parts by {key}", F.pmod(F.xxhash64(key), F.lit(n_parts)).cast("string"))
 
 
-def by_hash(key: str, n_parts: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(n_parts)).cast("string")
+def in_one_part() -> Layout:
+    return Layout("in one part", F.lit("all"))
 
 
 class StoredTable:
-    def __init__(self, spark: SparkSession, path: str, schema: str, part: Column):
-        self.spark, self.path, self.schema, self.part = spark, path, schema, part
+    def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout):
+        self.spark, self.path, self.schema, self.layout = spark, path, schema, layout
 
     def _state(self) -> dict:
         versions = [name for name in files.names_in(self.spark, f"{self.path}/_versions") if name.isdigit()]
         if not versions:
-            return {"version": 0, "loads": {}, "parts": {}}
-        return json.loads(files.read_text(self.spark, f"{self.path}/_versions/{versions[-1]}"))
+            return {"version": 0, "layout": self.layout.name, "loads": {}, "parts": {}}
+        state = json.loads(files.read_text(self.spark, f"{self.path}/_versions/{versions[-1]}"))
+        if state["layout"] != self.layout.name:
+            raise ValueError(f"{self.path} is stored {state['layout']}, not {self.layout.name}")
+        return state
 
     def has(self, load: Load) -> bool:
         return self._state()["loads"].get(load.source, -1) >= load.number
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that these rows belong in."""
-        return [part for (part,) in rows.select(self.part).distinct().collect()]
+        return [part for (part,) in rows.select(self.layout.part).distinct().collect()]
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all parts or only of some."""
@@ -92,15 +106,14 @@ class StoredTable:
         if self.has(load):
             return
         state, run = self._state(), new_run_id()
-        placed = rows.withColumn("part", self.part).hint("rebalance", "part")
+        placed = rows.withColumn("part", self.layout.part).hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self.path}/{run}")
 
         parts = {part: runs for part, runs in state["parts"].items() if part not in replaced}
         for name in files.names_in(self.spark, f"{self.path}/{run}"):
             if name.startswith("part="):
                 parts.setdefault(name.removeprefix("part="), []).append(run)
-        version = state["version"] + 1
-        loads = {**state["loads"], load.source: load.number}
+        state.update(version=state["version"] + 1, loads={**state["loads"], load.source: load.number}, parts=parts)
         draft = f"{self.path}/{run}/_version"
-        files.write_text(self.spark, draft, json.dumps({"version": version, "loads": loads, "parts": parts}))
-        files.move(self.spark, draft, f"{self.path}/_versions/{version:012d}")
+        files.write_text(self.spark, draft, json.dumps(state))
+        files.move(self.spark, draft, f"{self.path}/_versions/{state['version']:012d}")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from demandlake.operators.offers import MAX_BUNDLE_SIZE, offer_name
 from demandlake.operators.purchases import named, purchases
 from demandlake.scratch import materialize
-from demandlake.sources.stored_table import Load, StoredTable, by_hash
+from demandlake.sources.stored_table import Load, StoredTable, by_hash, in_one_part
 from demandlake.streaming.live_table import LiveTable, adding
 
 
@@ -28,7 +28,7 @@ class BundleCounts(LiveTable):
         super().__init__(spark, folder)
         counts, orders = "offer string, n_orders bigint", "order_id bigint, added array<string>"
         self._counts = StoredTable(spark, f"{folder}/counts", counts, by_hash("offer", n_parts))
-        self._orders = StoredTable(spark, f"{folder}/orders", orders, F.lit("all"))
+        self._orders = StoredTable(spark, f"{folder}/orders", orders, in_one_part())
 
     def apply(self, transactions: DataFrame, load: Load) -> None:
         if self._orders.has(load):

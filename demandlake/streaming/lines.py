@@ -20,8 +20,8 @@ class PreparedLines(LiveTable):
     ):
         super().__init__(spark, folder)
         self._rules, self._start_date = rules, start_date
-        part = by_period(F.col("sale_date"), period)
-        self._lines = StoredTable(spark, f"{folder}/lines", ddl(TRANSACTIONS), part)
+        layout = by_period(F.col("sale_date"), period)
+        self._lines = StoredTable(spark, f"{folder}/lines", ddl(TRANSACTIONS), layout)
 
     def apply(self, transactions: DataFrame, load: Load) -> None:
         if self._lines.has(load):

@@ -31,9 +31,9 @@ class ForecastMonitor(LiveTable):
             "model_name string, device_name string, week_end date, "
             "predicted_units double, actual_units bigint, absolute_error double"
         )
-        part = by_period(F.col("week_end"), period)
-        self._sales = StoredTable(spark, f"{folder}/sales", sales, part)
-        self._weeks = StoredTable(spark, f"{folder}/weeks", weeks, part)
+        layout = by_period(F.col("week_end"), period)
+        self._sales = StoredTable(spark, f"{folder}/sales", sales, layout)
+        self._weeks = StoredTable(spark, f"{folder}/weeks", weeks, layout)
         self._forecasts = materialize(
             standing_forecasts(forecast_log).withColumn("week_end", week_end("sale_day"))
         )

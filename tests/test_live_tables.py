@@ -78,6 +78,8 @@ def test_a_load_counts_once_and_rewrites_only_its_own_months(spark, tmp_path):
         table.apply(transactions(spark, [{"sold_at": "2022-03-05", "total_count": 4}]), Load("late"))
     assert rows_of(table.read(), "units", "n_lines") == [(1, 1), (5, 2)]
     assert {path.split("/")[-2] for path in before & set(table.read().inputFiles())} == {"part=20220101"}
+    with pytest.raises(ValueError, match="stored by month, not by day"):
+        DailyDemand(spark, str(tmp_path), period="day").read()
 
 
 def test_a_part_with_many_appends_is_compacted(spark, tmp_path, monkeypatch):

@@ -27,7 +27,7 @@ def test_a_week_across_new_year_is_two_groups_and_equal_models_tie_by_name(spark
     days = [day("2021-12-31"), day("2022-01-01"), day("2022-01-02")]
     log = [{"model_name": name, "target_date": d, "predicted_units": 1.0} for name in ("b", "a") for d in days]
     sold = transactions(spark, [{"sold_at": "2021-12-31"}, {"sold_at": "2022-01-02", "total_count": 2}])
-    errors = scoring.weekly_errors(scoring.with_actuals(scoring.standing_forecasts(forecast_log(spark, log)), sold))
+    errors = scoring.weekly_errors(scoring.score_log(forecast_log(spark, log), sold))
     assert rows_of(errors, "n_weeks", "mape") == [(2, 0.0)] * 2
     assert rows_of(scoring.best_models(errors), "model_name", "n_models") == [("a", 2)]
 

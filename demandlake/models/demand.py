@@ -13,75 +13,20 @@ from dataclasses import asdict, dataclass
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlake import files
 from demandlake.models.coarse_forest import grow_forest
+from demandlake.models.profiles import PooledExamples, TrainingSet, tree_vector, with_profiles
 from demandlake.models.regression_tree import TreeLimits
-from demandlake.models.training import in_fixed_order
 from demandlake.operators.features import MISSING_WEATHER, WEATHER_FEATURES
 from demandlake.operators.joins import spread
 from demandlake.schemas import SERIES
-from demandlake.scratch import materialize
-
-# A series' weekday pattern leans on its cabinet's as if that were this many units sold on each weekday.
-CABINET_PATTERN_UNITS = 30
-
-# A series follows the working week if a weekend day sells less than this share of its mean day.
-QUIET_WEEKEND = 0.6
-
-# Recent demand: a period's weight halves over this many days, and this many usual units steady the result.
-HALF_LIFE_DAYS = 45
-STEADYING_UNITS = 20
 
 MLLIB_MAX_DEPTH = 30
 
 
-def _recent_demand(days_per_step: int) -> list[Column]:
-    """A series' ``last_step`` of training, and its demand towards then relative to its mean, as ``momentum``."""
-    weight = f"pow(0.5, (n_steps - step_no) * {days_per_step / HALF_LIFE_DAYS})"
-    steadying = f"{STEADYING_UNITS} * max({weight})"
-    momentum = f"(sum({weight} * abs(units)) + {steadying}) / (sum({weight}) * avg(abs(units)) + {steadying})"
-    return [F.max("step_no").alias("last_step"), F.expr(f"round({momentum}, 6) AS momentum")]
-
-
-def series_profiles(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per series: its usual units on each weekday, ``quiet_weekends``, its usual weather and its momentum.
-
-    A weekly series has just one usual value.
-    """
-    if "week_day" not in features:
-        usual = train.groupBy(*SERIES).agg(F.expr("array(avg(abs(units))) AS usual_units"), *_recent_demand(7))
-        return usual.withColumn("quiet_weekends", F.lit(0))
-    weather = [name for name in WEATHER_FEATURES if name in features]
-    per_series = train.groupBy(*SERIES).agg(
-        F.expr("avg(abs(units)) AS level"),
-        F.expr(f"array({', '.join(f'sum(if(week_day = {n}, abs(units), 0))' for n in range(7))}) AS sold"),
-        F.expr(f"array({', '.join(f'count_if(week_day = {n})' for n in range(7))}) AS days"),
-        *[F.expr(f"avg(nullif({name}, {MISSING_WEATHER})) AS usual_{name}") for name in weather],
-        *_recent_demand(1),
-    )
-
-    def usual_on(n: int) -> str:
-        in_cabinet, evenly = "OVER (PARTITION BY device_name)", f"days[{n}] * level"
-        cabinet_factor = f"(sum(sold[{n}]) {in_cabinet} + 1) / (sum({evenly}) {in_cabinet} + 1)"
-        factor = f"(sold[{n}] + {CABINET_PATTERN_UNITS} * {cabinet_factor}) / ({evenly} + {CABINET_PATTERN_UNITS})"
-        return f"round(level * {factor}, 6)"
-
-    return (
-        per_series.withColumn("usual_units", F.expr(f"array({', '.join(usual_on(n) for n in range(7))})"))
-        .withColumn("quiet_weekends", F.expr(f"int(usual_units[5] + usual_units[6] < 2 * {QUIET_WEEKEND} * level)"))
-        .drop("level", "sold", "days")
-    )
-
-
-def with_profiles(periods: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the series' profile, and the ``usual`` units of each period."""
-    week_day = "week_day" if "week_day" in periods.columns else "0"
-    return periods.join(profiles, SERIES).withColumn("usual", F.expr(f"usual_units[{week_day}]")).drop("usual_units")
-
-
 @dataclass(frozen=True)
 class Forecaster(ABC):
     """A model's settings."""
@@ -89,59 +34,19 @@ class Forecaster(ABC):
     seed: int = 0
 
     @abstractmethod
-    def with_inputs(self, described: DataFrame, features: Sequence[str]) -> DataFrame:
-        """Add the model's input vector, ``features``, to periods that have their profiles."""
+    def inputs(self, described: DataFrame, features: Sequence[str], wanted: Column) -> DataFrame:
+        """Of periods that have their profiles, the ``wanted`` ones with the model's input vector, ``features``."""
 
     @abstractmethod
-    def learn(self, described: DataFrame, features: Sequence[str]) -> Transformer | None:
+    def learn(self, training: TrainingSet, features: Sequence[str]) -> Transformer | None:
         """The fitted regression of relative demand, or None if there is nothing to learn from."""
 
     def scale(self) -> Column:
         """The units that a relative demand of 1 stands for."""
         return F.col("usual")
 
-    def fit(self, train: DataFrame, features: Sequence[str], profiles: DataFrame | None = None) -> "FittedForecaster":
-        """Learn from the training periods. Models fitted on the same ones can share stored ``profiles``."""
-        if profiles is None:
-            profiles = materialize(series_profiles(train, features))
-        return FittedForecaster(self, list(features), profiles, self.learn(with_profiles(train, profiles), features))
-
-
-@dataclass(frozen=True)
-class PooledExamples:
-    """Distinct input vectors, each with the relative demand and the number of the training rows that have it."""
-
-    rows: DataFrame
-    n_examples: int
-    n_pooled: int
-
-    def leaf_share(self, min_leaf_rows: int) -> float:
-        """A leaf size as MLlib takes it for weighted rows. It refuses a half or more."""
-        return min(min_leaf_rows / self.n_pooled, 0.49)
-
-
-def tree_inputs(features: Sequence[str]) -> list[str]:
-    return [*features, "quiet_weekends"]
-
-
-def tree_vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.expr(f"cast(array({', '.join(tree_inputs(features))}) AS array<double>)"))
-
-
-def pool_examples(described: DataFrame, features: Sequence[str]) -> PooledExamples:
-    """Merge training rows that have equal inputs, since no tree can tell them apart.
-
-    Features depend only on the day and the country, so a million series give no more examples than a thousand.
-    """
-    pooled = materialize(
-        described.where("usual > 0")
-        .groupBy(tree_inputs(features))
-        .agg(F.expr("round(sum(units) / sum(usual), 6) AS label"), F.count("*").alias("weight"))
-    )
-    n_examples, n_pooled = pooled.selectExpr("count(*)", "coalesce(sum(weight), 0)").first()
-    ordered = in_fixed_order(pooled, tree_inputs(features), n_examples)
-    examples = ordered.select(tree_vector(features).alias("features"), "label", "weight")
-    return PooledExamples(examples, n_examples, n_pooled)
+    def fit(self, training: TrainingSet, features: Sequence[str]) -> "FittedForecaster":
+        return FittedForecaster(self, list(features), training.profiles, self.learn(training, features))
 
 
 @dataclass(frozen=True)
@@ -152,19 +57,17 @@ class TreeForecaster(Forecaster):
     def fit_trees(self, examples: PooledExamples) -> Transformer:
         """The ensemble for examples of which there is at least one."""
 
-    def with_inputs(self, described: DataFrame, features: Sequence[str]) -> DataFrame:
-        return described.withColumn("features", tree_vector(features))
+    def inputs(self, described: DataFrame, features: Sequence[str], wanted: Column) -> DataFrame:
+        return described.where(wanted).withColumn("features", tree_vector(features))
+
+    def learn(self, training: TrainingSet, features: Sequence[str]) -> Transformer | None:
+        examples = training.pooled(features)
+        return self.fit_trees(examples) if examples.n_examples else None
 
     def scale(self) -> Column:
         """Trees see no recent sales, so past its training a series goes on at the level that it had reached."""
         return F.expr("usual * if(step_no <= last_step, 1, momentum)")
 
-    def learn(self, described: DataFrame, features: Sequence[str]) -> Transformer | None:
-        return self.learn_pooled(pool_examples(described, features))
-
-    def learn_pooled(self, examples: PooledExamples) -> Transformer | None:
-        return self.fit_trees(examples) if examples.n_examples else None
-
 
 @dataclass(frozen=True)
 class RandomForest(TreeForecaster):
@@ -222,32 +125,46 @@ class SlidingWindow(Forecaster):
     window_days: int = 14
     ridge: float = 0.2
 
-    def with_inputs(self, described: DataFrame, features: Sequence[str]) -> DataFrame:
+    def inputs(self, described: DataFrame, features: Sequence[str], wanted: Column) -> DataFrame:
         if "week_day" not in features:
             raise ValueError("the sliding-window model needs daily series")
-        conditions = ["is_weekend"]
-        conditions += ["is_holiday * quiet_weekends"] if "is_holiday" in features else []
-        conditions += [f"nvl(nullif({n}, {MISSING_WEATHER}) - usual_{n}, 0)" for n in WEATHER_FEATURES if n in features]
-        by_day = f"PARTITION BY {', '.join(SERIES)} ORDER BY sale_day"
+        by_day = Window.partitionBy(*SERIES).orderBy("sale_day")
         # One unit is added so that a single sale on a day that is usually dead isn't an enormous surprise.
-        seen = "(units - usual) / (usual + 1)"
-        lately = f"avg({seen}) OVER ({by_day} ROWS BETWEEN {self.window_days} PRECEDING AND 1 PRECEDING)"
-        step = f"array(coalesce({seen}, {lately}, 0), {', '.join(conditions)})"
-        ordinary_day = f"array_repeat(0d, {len(conditions) + 1})"
-        window = [f"lag(step, {back + 1}, {ordinary_day}) OVER ({by_day})" for back in range(self.window_days)]
-        inputs = f"concat(array(month_sin, month_cos, {', '.join(conditions)}), {', '.join(window)})"
-        stepped = spread(described, *SERIES).withColumn("step", F.expr(step))
-        return stepped.withColumn("inputs", F.expr(inputs)).withColumn("features", array_to_vector("inputs"))
-
-    def learn(self, described: DataFrame, features: Sequence[str]) -> Transformer | None:
-        is_example = f"step_no > {self.window_days} AND usual > 0"
-        if described.where(is_example).isEmpty():
+        seen = F.expr("(units - usual) / (usual + 1)")
+        surprise = F.coalesce(seen, F.avg(seen).over(by_day.rowsBetween(-self.window_days, -1)), F.lit(0.0))
+        conditions = _day_conditions(features)
+        ordinary_day = F.array_repeat(F.lit(0.0), len(conditions) + 1)
+        window = [F.coalesce(F.lag("step", back + 1).over(by_day), ordinary_day) for back in range(self.window_days)]
+        return (
+            spread(described, *SERIES)
+            .withColumn("first_wanted", F.min(F.when(wanted, F.col("sale_day"))).over(Window.partitionBy(*SERIES)))
+            .where(F.datediff("first_wanted", "sale_day") <= self.window_days)
+            .withColumn("step", F.array(surprise, *conditions))
+            .withColumn("inputs", F.concat(F.array("month_sin", "month_cos", *conditions), *window))
+            .where(wanted)
+            .withColumn("features", array_to_vector("inputs"))
+        )
+
+    def learn(self, training: TrainingSet, features: Sequence[str]) -> Transformer | None:
+        is_example = (F.col("step_no") > self.window_days) & (F.col("usual") > 0)
+        if training.described.where(is_example).isEmpty():
             return None
-        examples = self.with_inputs(described, features).where(is_example)
+        examples = self.inputs(training.described, features, is_example)
         regression = LinearRegression(weightCol="usual", regParam=self.ridge, solver="normal")
         return regression.fit(examples.selectExpr("features", "units / usual AS label", "usual"))
 
 
+def _day_conditions(features: Sequence[str]) -> list[Column]:
+    """What sets a day apart, as values that are 0 on an ordinary one. Missing weather is ordinary."""
+    conditions = ["is_weekend"]
+    if "is_holiday" in features:
+        conditions += ["is_holiday", "is_holiday * quiet_weekends"]
+    for name in WEATHER_FEATURES:
+        if name in features:
+            conditions.append(f"nvl(nullif({name}, {MISSING_WEATHER}) - usual_{name}, 0)")
+    return [F.expr(condition) for condition in conditions]
+
+
 FORECASTERS = {"RF": RandomForest, "GBT": BoostedTrees, "WINDOW": SlidingWindow}
 
 
@@ -267,8 +184,8 @@ class FittedForecaster:
 
     def predict(self, periods: DataFrame, wanted: Column) -> DataFrame:
         """The ``wanted`` periods of known series with their ``predictions``; the others are only history."""
-        inputs = self.forecaster.with_inputs(with_profiles(periods, self.profiles), self.features)
-        predicted = predict_relative(self.model, inputs.where(wanted))
+        inputs = self.forecaster.inputs(with_profiles(periods, self.profiles), self.features, wanted)
+        predicted = predict_relative(self.model, inputs)
         return predicted.select(*periods.columns, (F.col("prediction") * self.forecaster.scale()).alias("predictions"))
 
     def save(self, path: str) -> None:

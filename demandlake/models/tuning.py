@@ -7,11 +7,11 @@ from dataclasses import dataclass, replace
 from functools import partial
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.models import demand
-from demandlake.models.demand import PooledExamples, RandomForest, TreeForecaster
+from demandlake.models.demand import RandomForest, TreeForecaster, predict_relative
+from demandlake.models.profiles import TrainingSet, tree_inputs, tree_vector, with_profiles
 from demandlake.operators.folds import FoldPolicy, assign_folds
 from demandlake.operators.history import History
 from demandlake.schemas import SERIES, ddl
@@ -45,7 +45,7 @@ class SearchResult:
 class _Split:
     """One fold, reduced once to what every setting needs of it."""
 
-    train: PooledExamples
+    training: TrainingSet
     test: DataFrame
 
 
@@ -58,29 +58,26 @@ def settings_to_try(grid: Mapping[str, Sequence], search: str, n_settings: int,
     return random.Random(seed).sample(settings, min(n_settings, len(settings)))
 
 
-def _split(rows: DataFrame, features: Sequence[str], fold: int) -> _Split:
+def _split(rows: DataFrame, features: Sequence[str], fold: int, scale: Column) -> _Split:
     """Test rows are pooled too: three sums per input vector give the exact squared error of any forecast."""
-    train, test = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
-    profiles = materialize(demand.series_profiles(train, features))
+    training = TrainingSet(rows.where(F.col("fold") != fold))
     sums = (
-        demand.with_profiles(test, profiles)
-        .groupBy(demand.tree_inputs(features))
+        with_profiles(rows.where(F.col("fold") == fold), training.profiles)
+        .withColumn("scale", scale)
+        .groupBy(tree_inputs(features))
         .agg(
             F.count("*").alias("n_rows"),
             F.expr("sum(double(units) * units)").alias("units_squared"),
-            F.expr("sum(units * usual)").alias("units_by_usual"),
-            F.expr("sum(usual * usual)").alias("usual_squared"),
+            F.expr("sum(units * scale)").alias("units_by_scale"),
+            F.expr("sum(scale * scale)").alias("scale_squared"),
         )
     )
-    return _Split(
-        demand.pool_examples(demand.with_profiles(train, profiles), features),
-        materialize(sums).withColumn("features", demand.tree_vector(features)),
-    )
+    return _Split(training, materialize(sums).withColumn("features", tree_vector(features)))
 
 
-def _held_out_mse(forecaster: TreeForecaster, split: _Split) -> float:
-    squared_error = "units_squared - 2 * prediction * units_by_usual + prediction * prediction * usual_squared"
-    predicted = demand.predict_relative(forecaster.learn_pooled(split.train), split.test)
+def _held_out_mse(forecaster: TreeForecaster, split: _Split, features: Sequence[str]) -> float:
+    squared_error = "units_squared - 2 * prediction * units_by_scale + prediction * prediction * scale_squared"
+    predicted = predict_relative(forecaster.learn(split.training, features), split.test)
     return predicted.selectExpr(f"greatest(sum({squared_error}) / sum(n_rows), 0)").first()[0]
 
 
@@ -105,13 +102,13 @@ def search_settings(
     splits = in_parallel(
         spark,
         [
-            partial(_split, folded.where(F.col("repeat_no") == repeat), history.features, fold)
+            partial(_split, folded.where(F.col("repeat_no") == repeat), history.features, fold, forecaster.scale())
             for repeat in range(policy.repeats)
             for fold in range(policy.n_folds)
         ],
     )
     candidates = [replace(forecaster, **setting) for setting in tried]
-    trials = [partial(_held_out_mse, candidate, split) for candidate in candidates for split in splits]
+    trials = [partial(_held_out_mse, one, split, history.features) for one in candidates for split in splits]
     errors = [list(fold_mse) for fold_mse in itertools.batched(in_parallel(spark, trials), len(splits))]
     best = min(range(len(tried)), key=lambda n: fmean(errors[n]))
     scores = [

@@ -77,32 +77,31 @@ def _vectors(weights: DataFrame, max_postings: int) -> DataFrame:
 
 def _first(rows: DataFrame, within: list[str], order: list[str], how_many: int = 1) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") <= how_many).drop("place")
+    return rows.withColumn("place", place).where(F.col("place") <= how_many)
 
 
 def _postings(vectors: DataFrame, max_depth: int, max_postings: int) -> DataFrame:
     """The inverted index. A rare term lists all its profiles, and a common one the leaders of each theme.
 
     To anyone who shares no rare term with them, the profiles of a theme differ only in length, and the
-    shortest are the most similar. So the rest of a theme can't win through a common term.
+    shortest are the most similar. So a profile can win through a common term only from an early ``place``.
     """
     best_per_product = _first(vectors, [*PRODUCT, "theme"], ["length", *ATTRIBUTES])
     leaders = _first(best_per_product, [CLUSTER, "theme"], ["length", "name_clean"], max_depth + 1)
 
     def listed(profiles: DataFrame) -> DataFrame:
-        return profiles.select(*PRODUCT, "vector", F.inline("terms"))
+        return profiles.select(*PRODUCT, "vector", "place", F.inline("terms"))
 
     is_common = F.col("n_profiles") > max_postings
-    postings = listed(vectors).where(~is_common).union(listed(leaders).where(is_common))
-    return postings.selectExpr(*TERM, "name_clean AS neighbour", "vector AS other", "reach AS other_reach")
+    postings = listed(vectors.withColumn("place", F.lit(1))).where(~is_common).union(listed(leaders).where(is_common))
+    return postings.selectExpr(*TERM, "place", "name_clean AS neighbour", "vector AS other", "reach AS other_reach")
 
 
 def _probes(vectors: DataFrame) -> DataFrame:
-    """The terms of each product's first profile. The rarest, just enough to fill a list, are ``opening``."""
+    """The terms of the profiles that search. The rarest, just enough to fill a list, are ``opening``."""
     first_ample = F.array_position(F.transform("terms.n_products", lambda n: n > F.col("depth")), True)
     return (
-        _first(vectors, PRODUCT, ATTRIBUTES)
-        .select(*PRODUCT, "depth", "vector", first_ample.alias("n_opening"), F.posexplode("terms"))
+        vectors.select(*PRODUCT, "depth", "vector", first_ample.alias("n_opening"), F.posexplode("terms"))
         .withColumn("opening", F.expr("n_opening = 0 OR pos < n_opening"))
         .select(*PRODUCT, "depth", "vector", "opening", "col.term", "col.reach")
     )
@@ -113,7 +112,7 @@ def _cosines(probes: DataFrame, postings: DataFrame) -> DataFrame:
     cosine = F.expr("aggregate(map_entries(vector), 0d, (sum, t) -> sum + t.value * nvl(other[t.key], 0))")
     return (
         join_lookup(spread(probes, *PRODUCT), postings, TERM)
-        .where("name_clean != neighbour AND reach * other_reach >= floor")
+        .where("name_clean != neighbour AND place <= depth + 1 AND reach * other_reach >= floor")
         .select(*PRODUCT, "depth", "neighbour", cosine.alias("similarity"))
     )
 
@@ -133,7 +132,8 @@ class ContentIndex:
     """Profile vectors, ready to be searched. ``max_postings`` changes the cost, never the result."""
 
     def __init__(self, profiles: DataFrame, stop_words: DataFrame, max_postings: int = MAX_POSTINGS):
-        self._max_postings = max_postings
+        profiles = materialize(profiles)
+        self._max_postings, self._first_profiles = max_postings, _first(profiles, PRODUCT, ATTRIBUTES)
         self._vectors = materialize(_vectors(term_weights(profiles, stop_words), max_postings))
 
     def nearest_products(self, depth: int = 5, wanted: DataFrame | None = None) -> DataFrame:
@@ -143,7 +143,8 @@ class ContentIndex:
         row per cluster and ``name_clean``, each with its own ``depth`` of at most the given one.
         """
         vectors = self._vectors
-        asking = vectors.withColumn("depth", F.lit(depth)) if wanted is None else vectors.join(wanted, PRODUCT)
+        asking = vectors.join(self._first_profiles, PROFILE, "semi")
+        asking = asking.withColumn("depth", F.lit(depth)) if wanted is None else asking.join(wanted, PRODUCT)
         probes, postings = in_parallel(
             vectors.sparkSession,
             [

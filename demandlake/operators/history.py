@@ -38,6 +38,10 @@ class History:
     def is_train(self) -> Column:
         return series.is_train(self.train_share)
 
+    @property
+    def train(self) -> DataFrame:
+        return self.periods.where(self.is_train)
+
     def where(self, condition: Column) -> "History":
         return replace(self, periods=self.periods.where(condition))
 

@@ -4,14 +4,15 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.functions.calendar import year_and_week
 from demandlake.models import backtest
-from demandlake.models.demand import FORECASTERS, FittedForecaster, Forecaster, SlidingWindow, series_profiles
+from demandlake.models.demand import FORECASTERS, FittedForecaster, Forecaster, SlidingWindow
+from demandlake.models.profiles import TrainingSet
 from demandlake.operators import scoring, series
 from demandlake.operators.cabinets import (
     DIRECTORY_KEYS,
@@ -132,12 +133,11 @@ class ForecastJob:
     def train(self) -> Backtest:
         """Fit every model on the training periods; publish ``backtest`` and ``model_summary``."""
         history, names = self.history, list(dict.fromkeys(self.settings.models))
-        train = history.periods.where(history.is_train)
-        profiles = materialize(series_profiles(train, history.features))
+        training = TrainingSet(history.train)
 
         def try_model(name: str) -> tuple[FittedForecaster, DataFrame, float]:
             started = time.monotonic()
-            fitted = self.forecasters[name].fit(train, history.features, profiles)
+            fitted = self.forecasters[name].fit(training, history.features)
             held_out = materialize(self._by_day(backtest.held_out_forecasts(fitted, history)))
             return fitted, held_out, time.monotonic() - started
 
@@ -165,26 +165,27 @@ class ForecastJob:
         by_wins = winners.groupBy("model_name").count().orderBy(F.desc("count"), "model_name")
         names = [row.model_name for row in by_wins.collect()] or list(self.settings.models[:1])
 
-        history = self.history
-        future = history.future(self.settings.horizon_days)
-        timeline = materialize(
-            history.periods.unionByName(future, allowMissingColumns=True)
-            .join(winners, SERIES, "left")
-            .fillna(names[0], ["model_name"])
-        )
+        def with_model(periods: DataFrame) -> DataFrame:
+            return periods.join(winners, SERIES, "left").fillna(names[0], ["model_name"])
+
+        history, is_future = self.history, F.col("units").isNull()
         variants = {name: (self.forecasters[name], history.features) for name in names}
-        is_future = F.col("units").isNull()
-        rows = timeline.where(~is_future)
-        for name, fitted in backtest.fit_all(history.periods, variants).items():
-            predicted = fitted.predict(timeline.where(F.col("model_name") == name), is_future)
-            rows = rows.unionByName(predicted, allowMissingColumns=True)
-        forecast = materialize(
-            self._described(self._by_day(rows)).select(
-                *_DESCRIPTION,
-                F.coalesce("predictions", "units").alias("actuals"),
-                F.when(is_future, "TRUE").otherwise("FALSE").alias("is_predicted"),
-                "model_name",
-            )
+        models, future = in_parallel(
+            self.spark,
+            [
+                lambda: backtest.fit_all(history.periods, variants),
+                lambda: materialize(history.future(self.settings.horizon_days)),
+            ],
+        )
+        timeline = with_model(history.periods.unionByName(future, allowMissingColumns=True))
+        ahead = [models[name].predict(timeline.where(F.col("model_name") == name), is_future) for name in names]
+        predicted = materialize(reduce(DataFrame.union, ahead))
+        rows = with_model(history.periods).unionByName(predicted, allowMissingColumns=True)
+        forecast = self._described(self._by_day(rows)).select(
+            *_DESCRIPTION,
+            F.coalesce("predictions", "units").alias("actuals"),
+            F.when(is_future, "TRUE").otherwise("FALSE").alias("is_predicted"),
+            "model_name",
         )
         publish_csv(forecast, self.output_dir, "forecast")
         return forecast

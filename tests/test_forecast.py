@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from demandlake.models import backtest, coarse_forest, regression_tree, tuning
 from demandlake.models.demand import BoostedTrees, FittedForecaster, RandomForest, SlidingWindow
+from demandlake.models.profiles import TrainingSet
 from demandlake.operators.folds import FoldPolicy, assign_folds
 from demandlake.operators.history import screened_history
 from demandlake.plans import experiments
@@ -114,7 +115,7 @@ def refits(request, spark, history, tmp_path_factory):
     def run(forecaster) -> list:
         unseen = "step_no = n_steps" if isinstance(forecaster, SlidingWindow) else "step_no > n_steps * 85 div 100"
         tampered = with_units(history, f"if({unseen}, 1000, units)")
-        fitted = forecaster.fit(history.periods.where(history.is_train), history.features)
+        fitted = forecaster.fit(TrainingSet(history.train), history.features)
         path = f"{root}/{FORECASTERS.index(forecaster)}"
         fitted.save(path)
         results = [
@@ -136,7 +137,7 @@ def test_forecasts_survive_saving_and_never_see_their_own_units(forecaster, refi
 def fit_to_paydays(history, forecaster) -> tuple[FittedForecaster, float]:
     """Fit to demand that triples in the first half of a month; also give the share of the error left."""
     paydays = with_units(history, "if(day_of_month < 16, 3, 1)")
-    fitted = forecaster.fit(paydays.periods.where(paydays.is_train), paydays.features)
+    fitted = forecaster.fit(TrainingSet(paydays.train), paydays.features)
     with_model, usual_only = (
         squared_errors(backtest.held_out_forecasts(one, paydays).toPandas()).mean()
         for one in (fitted, replace(fitted, model=None))
@@ -180,7 +181,8 @@ def test_search_scores_equal_plain_cross_validation(history):
     assert result.best == RandomForest(min_split_share=best.min_split_share, bootstrap=best.bootstrap)
 
     folded = assign_folds(history.periods, SERIES_DAY, FoldPolicy())
-    predicted = result.best.fit(folded.where("fold != 0"), history.features).predict(folded, F.col("fold") == 0)
+    fitted = result.best.fit(TrainingSet(folded.where("fold != 0")), history.features)
+    predicted = fitted.predict(folded, F.col("fold") == 0)
     assert best.fold_mse[0] == pytest.approx(predicted.selectExpr("avg(pow(units - predictions, 2))").first()[0])
 
 

@@ -28,8 +28,8 @@ def total_units() -> Column:
 
 
 def as_fraction(share: float | Fraction) -> Fraction:
-    """The share as written: 0.35 is 35/100, not the binary number nearest to it."""
-    return Fraction(str(share))
+    """The share as meant: 0.35 is 35/100 and 1 / 3 is a third, not the binary number nearest to it."""
+    return Fraction(share).limit_denominator(1_000_000)
 
 
 def whole_quotient(numerator: Column, denominator: Column | int) -> Column:

@@ -27,6 +27,10 @@ METHODS = ("mixture", "nearest_centre")
 TOLERANCE_PER_ROW = 1e-3
 MAX_STARTS = 5
 
+# One-hot flags make covariances singular, and then MLlib's mixture never settles. It has no regularization
+# of its own, so it is fitted to values blurred by up to this much either way.
+BLUR = 0.015
+
 
 class FeatureSpace:
     """Encoded cluster features as vectors, ready for any number of clusterings.
@@ -39,7 +43,9 @@ class FeatureSpace:
         codes = min_max_scaled(encoded, list(CODED.values()))
         values = F.concat(F.array(*SCALED.values(), *codes.values()), "one_hot")
         self.spark, self.n_rows = encoded.sparkSession, encoded.count()
-        ordered = in_fixed_order(encoded, FEATURE_KEYS, self.n_rows)
+        blurred = F.transform(values, lambda value, place: value + F.xxhash64("lot", place) / 2.0**63 * BLUR)
+        ordered = in_fixed_order(encoded, FEATURE_KEYS, self.n_rows).withColumn("lot", F.xxhash64(*FEATURE_KEYS))
+        self._blurred = ordered.select(array_to_vector(blurred).alias("features"))
         self._rows = ordered.select("device_name", array_to_vector(values).alias("features"))
 
     def assign(self, method: str, n_clusters: int, seed: int) -> DataFrame:
@@ -58,7 +64,7 @@ class FeatureSpace:
     def _by_mixture(self, n_clusters: int, seed: int) -> DataFrame | None:
         """None if this start degenerates: a component shrinks to one point, or takes every row."""
         try:
-            model = GaussianMixture(k=n_clusters, seed=seed, tol=TOLERANCE_PER_ROW * self.n_rows).fit(self._rows)
+            model = GaussianMixture(k=n_clusters, seed=seed, tol=TOLERANCE_PER_ROW * self.n_rows).fit(self._blurred)
         except (IllegalArgumentException, Py4JJavaError) as error:
             if "no non-zero singular values" not in str(error):
                 raise

@@ -17,5 +17,5 @@ def in_fixed_order(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFra
     same model again, whatever order the input came in and whichever tasks had to be repeated.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(1, min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    n_tasks = max(2, min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     return rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)

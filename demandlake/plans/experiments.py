@@ -63,5 +63,5 @@ def run(
         return (run_id, name, *selection, n_series, json.dumps(asdict(job.forecasters[name])), mse, cv_score)
 
     entries = spark.createDataFrame([entry(name) for name in dict.fromkeys(settings.models)], RUN_TABLE)
-    entries.repartition(1).write.mode("append").parquet(f"{output_dir}/run_table")
+    entries.hint("rebalance").write.mode("append").parquet(f"{output_dir}/run_table")
     return read_runs(spark, output_dir).where(F.col("run_id") == run_id)

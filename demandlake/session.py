@@ -15,8 +15,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression triples the time spent building plans.
+    # Jobs have many short steps. These cut what each costs in describing its plan and compiling its code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 MAX_CONCURRENT_JOBS = 8
@@ -32,7 +35,10 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> l
     """Run steps that each start their own Spark jobs at the same time; return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        try:
+            return [step.result() for step in running]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def send_with_tasks(module_name: str) -> None:

@@ -45,6 +45,7 @@ def test_shares_are_floored_exactly(spark):
     assert int(180 * 0.35) == 62
     shares = spark.range(500).select("id", exact.floor_share(F.col("id"), 0.35))
     assert all(share == n * 35 // 100 for n, share in shares.collect())
+    assert spark.range(1).select(exact.floor_share(F.lit(3 * 10**12), 1 / 3)).first()[0] == 10**12
 
 
 def test_division_rounds_halves_to_even(spark):

@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.models.training import in_fixed_order
+from demandlake.models.training import in_fixed_order, prime_lapack
 from demandlake.operators.cabinet_features import CODED, FEATURE_KEYS, SCALED
 from demandlake.operators.encoding import min_max_scaled
 from demandlake.operators.purchases import CLUSTER
@@ -63,6 +63,7 @@ class FeatureSpace:
 
     def _by_mixture(self, n_clusters: int, seed: int) -> DataFrame | None:
         """None if this start degenerates: a component shrinks to one point, or takes every row."""
+        prime_lapack(self.spark)
         try:
             model = GaussianMixture(k=n_clusters, seed=seed, tol=TOLERANCE_PER_ROW * self.n_rows).fit(self._blurred)
         except (IllegalArgumentException, Py4JJavaError) as error:

@@ -1,14 +1,17 @@
-"""Laying out training rows for MLlib."""
+"""Preparing rows, and the JVM, for MLlib fits."""
 
 import math
 from collections.abc import Sequence
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # An iterative fit starts a job per step, so few rows are best kept in few tasks.
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 1_000_000
 
+_lapack_lock = Lock()
+
 
 def in_fixed_order(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Partition and sort the rows by their content.
@@ -19,3 +22,13 @@ def in_fixed_order(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFra
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(2, min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     return rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
+
+
+def prime_lapack(spark: SparkSession) -> None:
+    """Have LAPACK measure its machine constants now, from one thread.
+
+    The Java fallback does so on first use without a lock, and two tasks that get there together can leave it
+    with wrong constants for good. This covers local mode; executors should have a native LAPACK installed.
+    """
+    with _lapack_lock:
+        spark._jvm.dev.ludovic.netlib.lapack.LAPACK.getInstance().dlamch("E")

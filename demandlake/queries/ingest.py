@@ -29,7 +29,9 @@ def ingest_transaction_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line that can't be loaded, with its place and its fault, to send back to the supplier."""
     parsed = parse_exports(read_table(spark, data_dir, "transaction_exports"))
-    return parsed.where(F.col("verdict") == REJECTED).select("record_id", "file_name", "line_no", "raw_line", "reason")
+    # Stored before filtering: pushed into the parser, the filter would split each line once per check.
+    judged = materialize(parsed.select("record_id", "file_name", "line_no", "raw_line", "reason", "verdict"))
+    return judged.where(F.col("verdict") == REJECTED).drop("verdict")
 
 
 def merge_export_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
         return sized.withColumn("_salt", salt).drop("_key_hash", "_slices")
 
     # Equal keys only hash alike if they are of one type.
-    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys})
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     # Salting by source partition also spreads identical rows, and a rerun task repeats its choices.
     return salted(rows, F.spark_partition_id() % slices).join(repeated, [*keys, "_salt"], how).drop("_salt")

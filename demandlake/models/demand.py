@@ -1,8 +1,8 @@
 """Demand forecasters. Each is one model shared by all series.
 
-Series are told apart by their *usual* demand on each weekday, measured on training periods only, and a model
-learns demand relative to that. Sharing lets a product that sells once a day borrow the effects of season,
-holidays and weather that only the whole fleet shows clearly.
+A model learns demand relative to what a series usually sells on that weekday, from the period's features and the
+series' own traits (see ``profiles``). Sharing lets a product that sells once a day borrow the effects of season,
+holidays and weather that only the whole fleet shows clearly, while soup and ice cream still part ways in the heat.
 """
 
 import json
@@ -10,17 +10,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlake import files
-from demandlake.models.coarse_forest import grow_forest
-from demandlake.models.profiles import PooledExamples, TrainingSet, tree_vector, with_profiles
-from demandlake.models.regression_tree import TreeLimits
-from demandlake.operators.features import MISSING_WEATHER, WEATHER_FEATURES
+from demandlake.models.profiles import TrainingSet, centred, descriptors, with_profiles
+from demandlake.models.training import in_fixed_order
 from demandlake.operators.joins import spread
 from demandlake.schemas import SERIES
 
@@ -41,89 +39,98 @@ class Forecaster(ABC):
     def learn(self, training: TrainingSet, features: Sequence[str]) -> Transformer | None:
         """The fitted regression of relative demand, or None if there is nothing to learn from."""
 
-    def scale(self) -> Column:
-        """The units that a relative demand of 1 stands for."""
-        return F.col("usual")
-
     def fit(self, training: TrainingSet, features: Sequence[str]) -> "FittedForecaster":
         return FittedForecaster(self, list(features), training.profiles, self.learn(training, features))
 
 
+def _doubles(values: Sequence[str]) -> Column:
+    return F.expr(f"cast(array({', '.join(values)}) AS array<double>)")
+
+
 @dataclass(frozen=True)
 class TreeForecaster(Forecaster):
-    """Predicts a period from its own calendar, weather and holiday features."""
+    """Predicts a period from its own calendar, weather and holiday features, and from its series' traits."""
+
+    n_trees: int = 100
 
     @abstractmethod
-    def fit_trees(self, examples: PooledExamples) -> Transformer:
-        """The ensemble for examples of which there is at least one."""
+    def estimator(self) -> Estimator:
+        """The MLlib ensemble with these settings, for weighted examples."""
 
     def inputs(self, described: DataFrame, features: Sequence[str], wanted: Column) -> DataFrame:
-        return described.where(wanted).withColumn("features", tree_vector(features))
+        vector = array_to_vector(_doubles([*features, *descriptors(features)]))
+        return described.where(wanted).withColumn("features", vector)
 
     def learn(self, training: TrainingSet, features: Sequence[str]) -> Transformer | None:
-        examples = training.pooled(features)
-        return self.fit_trees(examples) if examples.n_examples else None
-
-    def scale(self) -> Column:
-        """Trees see no recent sales, so past its training a series goes on at the level that it had reached."""
-        return F.expr("usual * if(step_no <= last_step, 1, momentum)")
+        if not training.n_examples:
+            return None
+        # Binary fractions add up exactly, so equally good splits tie in the same way in every run.
+        targets = ["rint(units / usual * 256) / 256 AS label", "ceil(usual * 64) / 64 AS weight"]
+        examples = self.inputs(training.described, features, F.col("usual") > 0)
+        ordered = in_fixed_order(examples, [*SERIES, "step_no"], training.n_examples)
+        return self.estimator().fit(ordered.selectExpr("features", *targets))
 
 
 @dataclass(frozen=True)
 class RandomForest(TreeForecaster):
-    """``min_split_share`` is the share of the training rows that a node needs in order to be split."""
+    """``min_split_share`` is the share of the training weight that a node needs in order to be split.
+
+    MLlib limits children rather than parents, so each child must hold half of that share. No smaller node is ever
+    split, but neither is a large one split very unevenly. The share also bounds a tree's depth; a depth beyond
+    MLlib's limit is accepted only where no tree could reach it.
+    """
 
-    n_trees: int = 30
     max_depth: int = 5
-    max_features: int = 5
+    max_features: int = 8
     min_split_share: float = 0.0
-    min_leaf_rows: int = 50
+    min_leaf_rows: int = 100
     bootstrap: bool = True
 
-    def fit_trees(self, examples: PooledExamples) -> Transformer:
-        if self.min_split_share > 0 or self.max_depth > MLLIB_MAX_DEPTH:
-            limits = TreeLimits(self.max_depth, self.max_features, self.min_split_share, self.min_leaf_rows)
-            return grow_forest(examples.rows, examples.n_examples, self.n_trees, limits, self.bootstrap, self.seed)
+    def __post_init__(self):
+        if self.max_depth > MLLIB_MAX_DEPTH and (MLLIB_MAX_DEPTH + 2) * self.min_split_share / 2 <= 1:
+            raise ValueError(f"MLlib can't grow trees deeper than {MLLIB_MAX_DEPTH}")
+
+    def estimator(self) -> Estimator:
         return RandomForestRegressor(
             numTrees=self.n_trees,
-            maxDepth=self.max_depth,
+            maxDepth=min(self.max_depth, MLLIB_MAX_DEPTH),
             featureSubsetStrategy=str(self.max_features),
-            minWeightFractionPerNode=examples.leaf_share(self.min_leaf_rows),
+            minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=self.min_split_share / 2,
             bootstrap=self.bootstrap,
             weightCol="weight",
             seed=self.seed,
-        ).fit(examples.rows)
+        )
 
 
 @dataclass(frozen=True)
 class BoostedTrees(TreeForecaster):
-    n_trees: int = 10
     max_depth: int = 3
-    learning_rate: float = 0.1
+    learning_rate: float = 0.01
     min_leaf_rows: int = 100
 
-    def fit_trees(self, examples: PooledExamples) -> Transformer:
+    def estimator(self) -> Estimator:
         return GBTRegressor(
             maxIter=self.n_trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
-            minWeightFractionPerNode=examples.leaf_share(self.min_leaf_rows),
+            minInstancesPerNode=self.min_leaf_rows,
             weightCol="weight",
             seed=self.seed,
-        ).fit(examples.rows)
+        )
 
 
 @dataclass(frozen=True)
 class SlidingWindow(Forecaster):
     """A ridge regression that corrects a day's usual demand by the ``window_days`` before it.
 
-    Each of those days brings its surprise, which is how far its demand was from the usual, and its weekend,
-    holiday and weather values. The day itself brings only the latter and its season, all known in advance.
-    A day whose units aren't known yet is taken to be as surprising as the known days before it.
+    Each of those days brings all its features and its units, as a surprise: how far they were from the usual.
+    The day itself brings its features and its series' traits, all known in advance. A day whose units aren't
+    known yet is taken to be as surprising as the known days before it.
     """
 
     window_days: int = 14
-    ridge: float = 0.2
+    ridge: float = 1.0
 
     def inputs(self, described: DataFrame, features: Sequence[str], wanted: Column) -> DataFrame:
         if "week_day" not in features:
@@ -132,15 +139,17 @@ class SlidingWindow(Forecaster):
         # One unit is added so that a single sale on a day that is usually dead isn't an enormous surprise.
         seen = F.expr("(units - usual) / (usual + 1)")
         surprise = F.coalesce(seen, F.avg(seen).over(by_day.rowsBetween(-self.window_days, -1)), F.lit(0.0))
-        conditions = _day_conditions(features)
-        ordinary_day = F.array_repeat(F.lit(0.0), len(conditions) + 1)
-        window = [F.coalesce(F.lag("step", back + 1).over(by_day), ordinary_day) for back in range(self.window_days)]
+        before_the_series = F.array_prepend("known", 0.0)
+        window = [F.lag("step", back + 1).over(by_day) for back in range(self.window_days)]
+        closed = ["is_holiday * quiet_weekends"] if "is_holiday" in features else []
+        own = [F.col("known"), _doubles([*descriptors(features), *closed])]
         return (
             spread(described, *SERIES)
             .withColumn("first_wanted", F.min(F.when(wanted, F.col("sale_day"))).over(Window.partitionBy(*SERIES)))
             .where(F.datediff("first_wanted", "sale_day") <= self.window_days)
-            .withColumn("step", F.array(surprise, *conditions))
-            .withColumn("inputs", F.concat(F.array("month_sin", "month_cos", *conditions), *window))
+            .withColumn("known", _doubles(centred(features)))
+            .withColumn("step", F.array_prepend("known", surprise))
+            .withColumn("inputs", F.concat(*[F.coalesce(step, before_the_series) for step in window], *own))
             .where(wanted)
             .withColumn("features", array_to_vector("inputs"))
         )
@@ -154,27 +163,9 @@ class SlidingWindow(Forecaster):
         return regression.fit(examples.selectExpr("features", "units / usual AS label", "usual"))
 
 
-def _day_conditions(features: Sequence[str]) -> list[Column]:
-    """What sets a day apart, as values that are 0 on an ordinary one. Missing weather is ordinary."""
-    conditions = ["is_weekend"]
-    if "is_holiday" in features:
-        conditions += ["is_holiday", "is_holiday * quiet_weekends"]
-    for name in WEATHER_FEATURES:
-        if name in features:
-            conditions.append(f"nvl(nullif({name}, {MISSING_WEATHER}) - usual_{name}, 0)")
-    return [F.expr(condition) for condition in conditions]
-
-
 FORECASTERS = {"RF": RandomForest, "GBT": BoostedTrees, "WINDOW": SlidingWindow}
 
 
-def predict_relative(model: Transformer | None, inputs: DataFrame) -> DataFrame:
-    """Add ``prediction``, the demand relative to the usual, at least 0. Without a model it is 1."""
-    if model is None:
-        return inputs.withColumn("prediction", F.lit(1.0))
-    return model.transform(inputs).withColumn("prediction", F.greatest("prediction", F.lit(0.0)))
-
-
 @dataclass(frozen=True)
 class FittedForecaster:
     forecaster: Forecaster
@@ -183,10 +174,13 @@ class FittedForecaster:
     model: Transformer | None
 
     def predict(self, periods: DataFrame, wanted: Column) -> DataFrame:
-        """The ``wanted`` periods of known series with their ``predictions``; the others are only history."""
+        """The ``wanted`` periods of known series with their ``predictions``; the others are only history.
+
+        Predictions are never negative, and without a model they are the usual units.
+        """
         inputs = self.forecaster.inputs(with_profiles(periods, self.profiles), self.features, wanted)
-        predicted = predict_relative(self.model, inputs)
-        return predicted.select(*periods.columns, (F.col("prediction") * self.forecaster.scale()).alias("predictions"))
+        predicted = inputs.withColumn("prediction", F.lit(1.0)) if self.model is None else self.model.transform(inputs)
+        return predicted.select(*periods.columns, F.expr("greatest(prediction, 0) * usual AS predictions"))
 
     def save(self, path: str) -> None:
         """Write everything that ``load`` needs to a new folder."""

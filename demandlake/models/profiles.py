@@ -1,15 +1,12 @@
-"""What forecasters learn from: each series' usual demand, and training examples relative to it."""
+"""What tells series apart in a shared model: their usual demand and their own traits, from training periods only."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from threading import Lock
+from functools import cached_property
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlake.models.training import in_fixed_order
-from demandlake.operators.features import MISSING_WEATHER, WEATHER_FEATURES
+from demandlake.operators.features import MISSING_WEATHER
 from demandlake.schemas import SERIES
 from demandlake.scratch import materialize
 
@@ -19,34 +16,50 @@ CABINET_PATTERN_UNITS = 30
 # A series follows the working week if a weekend day sells less than this share of its mean day.
 QUIET_WEEKEND = 0.6
 
-# Recent demand: a period's weight halves over this many days, and this many usual units steady the result.
+# Traits are measured over stretches of this many days. Recent demand halves in weight over HALF_LIFE_DAYS, and is
+# steadied as if this many more units had sold just as usual.
+STRETCH_DAYS = 14
 HALF_LIFE_DAYS = 45
-STEADYING_UNITS = 20
+STEADYING_UNITS = 40
 
+# The conditions that a series may respond to, each with the size of a change in it that the steadying units ignored.
+CONDITIONS = {"temperature": 15, "humidity": 25, "is_holiday": 0.7}
 
-def _recent_demand(days_per_step: int) -> list[Column]:
-    """A series' ``last_step`` of training, and its demand towards then relative to its mean, as ``momentum``."""
-    weight = f"pow(0.5, (n_steps - step_no) * {days_per_step / HALF_LIFE_DAYS})"
-    steadying = f"{STEADYING_UNITS} * max({weight})"
-    momentum = f"(sum({weight} * abs(units)) + {steadying}) / (sum({weight}) * avg(abs(units)) + {steadying})"
-    return [F.max("step_no").alias("last_step"), F.expr(f"round({momentum}, 6) AS momentum")]
+_AFTER_TRAINING = -1
 
 
-def series_profiles(train: DataFrame) -> DataFrame:
-    """Per series: its usual units on each weekday, ``quiet_weekends``, its usual weather and its momentum.
+def _deviation(condition: str) -> str:
+    """How far a condition is from what the series usually has. Missing weather is taken to be usual."""
+    return f"nvl(nullif({condition}, {MISSING_WEATHER}) - usual_{condition}, 0)"
 
-    A weekly series has just one usual value.
-    """
-    if "week_day" not in train.columns:
-        usual = train.groupBy(*SERIES).agg(F.expr("array(avg(abs(units))) AS usual_units"), *_recent_demand(7))
-        return usual.withColumn("quiet_weekends", F.lit(0))
-    weather = [name for name in WEATHER_FEATURES if name in train.columns]
+
+def _change(condition: str) -> str:
+    """How far a condition is from what the series has had lately."""
+    return f"nvl(nullif({condition}, {MISSING_WEATHER}) - usual_{condition} - traits.recent_{condition}, 0)"
+
+
+def _days_per_step(periods: DataFrame) -> int:
+    return 1 if "week_day" in periods.columns else 7
+
+
+def _stretch(periods: DataFrame) -> str:
+    return f"int((last_step - step_no) div {STRETCH_DAYS // _days_per_step(periods)})"
+
+
+def _usual(periods: DataFrame) -> Column:
+    return F.expr("usual_units[week_day]" if _days_per_step(periods) == 1 else "level")
+
+
+def _usual_demand(train: DataFrame, conditions: Sequence[str]) -> DataFrame:
+    """Refunds count against sales, and a series that takes back more than it sells has a ``level`` of 0."""
+    totals = [F.expr("round(greatest(avg(units), 0), 6) AS level"), F.max("step_no").alias("last_step")]
+    if _days_per_step(train) > 1:
+        return train.groupBy(*SERIES).agg(*totals).withColumn("quiet_weekends", F.lit(0))
     per_series = train.groupBy(*SERIES).agg(
-        F.expr("avg(abs(units)) AS level"),
-        F.expr(f"array({', '.join(f'sum(if(week_day = {n}, abs(units), 0))' for n in range(7))}) AS sold"),
+        *totals,
+        F.expr(f"array({', '.join(f'greatest(sum(if(week_day = {n}, units, 0)), 0)' for n in range(7))}) AS sold"),
         F.expr(f"array({', '.join(f'count_if(week_day = {n})' for n in range(7))}) AS days"),
-        *[F.expr(f"avg(nullif({name}, {MISSING_WEATHER})) AS usual_{name}") for name in weather],
-        *_recent_demand(1),
+        *[F.expr(f"round(avg(nullif({name}, {MISSING_WEATHER})), 6) AS usual_{name}") for name in conditions],
     )
 
     def usual_on(n: int) -> str:
@@ -58,66 +71,86 @@ def series_profiles(train: DataFrame) -> DataFrame:
     return (
         per_series.withColumn("usual_units", F.expr(f"array({', '.join(usual_on(n) for n in range(7))})"))
         .withColumn("quiet_weekends", F.expr(f"int(usual_units[5] + usual_units[6] < 2 * {QUIET_WEEKEND} * level)"))
-        .drop("level", "sold", "days")
+        .drop("sold", "days")
     )
 
 
-def with_profiles(periods: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the series' profile, and the ``usual`` units of each period."""
-    week_day = "week_day" if "week_day" in periods.columns else "0"
-    return periods.join(profiles, SERIES).withColumn("usual", F.expr(f"usual_units[{week_day}]")).drop("usual_units")
+def _traits(train: DataFrame, usual: DataFrame, conditions: Sequence[str]) -> DataFrame:
+    """Per series, a map from each stretch, counted back from the last, to its traits.
 
+    They are its ``momentum`` and recent conditions, from the earlier stretches; and its response to each condition,
+    from the day-to-day changes within all the other stretches, so that a trend isn't mistaken for the weather. No
+    stretch explains itself, so a model can learn how far to trust them. The time after training draws on all.
+    """
+    sums = {"units": "units", "usual": "usual"}
+    for name in conditions:
+        away = _deviation(name)
+        sums |= {f"{name}_units": f"{away} * units", name: f"{away} * usual", f"{name}_2": f"pow({away}, 2) * usual"}
+    stretches = (
+        train.join(usual, SERIES)
+        .withColumn("usual", _usual(train))
+        .groupBy(*SERIES, F.expr(_stretch(train)).alias("stretch"))
+        .agg(*[F.expr(f"sum({term}) AS {name}") for name, term in sums.items()])
+        .withColumn("stretch", F.expr(f"explode(if(stretch = 0, array(0, {_AFTER_TRAINING}), array(stretch)))"))
+    )
+    series, stretch = Window.partitionBy(*SERIES), F.col("stretch")
+    before = series.orderBy(stretch.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    fading = F.lit(0.5 ** (STRETCH_DAYS / HALF_LIFE_DAYS))
 
-@dataclass(frozen=True)
-class PooledExamples:
-    """Distinct input vectors, each with the relative demand and the number of the training rows that have it."""
+    def lately(name: str) -> Column:
+        return F.coalesce(F.sum(F.col(name) * fading**stretch).over(before) / fading ** (stretch + 1), F.lit(0))
 
-    rows: DataFrame
-    n_examples: int
-    n_pooled: int
+    def elsewhere(value: str) -> Column:
+        own = F.expr(f"if(stretch = {_AFTER_TRAINING} OR usual = 0, 0, {value})")
+        return F.sum(own).over(series) - own
 
-    def leaf_share(self, min_leaf_rows: int) -> float:
-        """A leaf size as MLlib takes it for weighted rows. It refuses a half or more."""
-        return min(min_leaf_rows / self.n_pooled, 0.49)
+    steady = lately("usual") + STEADYING_UNITS
+    traits = {"momentum": F.greatest((lately("units") + STEADYING_UNITS) / steady, F.lit(0))}
+    for name in conditions:
+        moved = elsewhere(f"{name}_units - {name} * units / usual")
+        varied = elsewhere(f"{name}_2 - {name} * {name} / usual") + STEADYING_UNITS * CONDITIONS[name] ** 2
+        traits |= {f"{name}_response": moved / varied, f"recent_{name}": lately(name) / steady}
+    entry = F.struct("stretch", F.struct(*[F.round(trait, 6).alias(name) for name, trait in traits.items()]))
+    entries = stretches.select(*SERIES, entry.alias("entry")).groupBy(*SERIES)
+    return entries.agg(F.map_from_entries(F.collect_list("entry")).alias("traits"))
 
 
-def tree_inputs(features: Sequence[str]) -> list[str]:
-    return [*features, "quiet_weekends"]
+def series_profiles(train: DataFrame) -> DataFrame:
+    """Per series: its ``level``, its usual units on each weekday, its usual conditions and its ``traits``."""
+    conditions = [name for name in CONDITIONS if name in train.columns]
+    usual = materialize(_usual_demand(train, conditions))
+    return usual.join(_traits(train, usual, conditions), SERIES)
 
 
-def tree_vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.expr(f"cast(array({', '.join(tree_inputs(features))}) AS array<double>)"))
+def with_profiles(periods: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the series' profile, the ``traits`` that hold in each period, and the units that are ``usual`` by then."""
+    own_stretch = f"if(step_no > last_step, {_AFTER_TRAINING}, {_stretch(periods)})"
+    return (
+        periods.join(profiles, SERIES)
+        .withColumn("traits", F.expr(f"coalesce(traits[{own_stretch}], traits[{_AFTER_TRAINING}])"))
+        .withColumn("usual", _usual(periods) * F.col("traits.momentum"))
+        .drop("usual_units")
+    )
 
 
-def _pool_examples(described: DataFrame, features: Sequence[str]) -> PooledExamples:
-    """Merge training rows that have equal inputs, since no tree can tell them apart.
+def descriptors(features: Sequence[str]) -> list[str]:
+    """SQL for how a period's series differs from others: its rhythm, and what these ``features`` tend to do to it."""
+    return ["quiet_weekends", *(f"traits.{name}_response * {_change(name)}" for name in CONDITIONS if name in features)]
 
-    Features depend only on the day and the country, so a million series give no more examples than a thousand.
-    """
-    pooled = materialize(
-        described.where("usual > 0")
-        .groupBy(tree_inputs(features))
-        .agg(F.expr("round(sum(units) / sum(usual), 6) AS label"), F.count("*").alias("weight"))
-    )
-    n_examples, n_pooled = pooled.selectExpr("count(*)", "coalesce(sum(weight), 0)").first()
-    ordered = in_fixed_order(pooled, tree_inputs(features), n_examples)
-    examples = ordered.select(tree_vector(features).alias("features"), "label", "weight")
-    return PooledExamples(examples, n_examples, n_pooled)
+
+def centred(features: Sequence[str]) -> list[str]:
+    """SQL for the features, with each condition as its change, for models that can't split missing weather off."""
+    return [_change(name) if name in CONDITIONS else name for name in features]
 
 
 class TrainingSet:
     """Training periods with their series' profiles. Models that are fitted side by side share its tables."""
 
     def __init__(self, periods: DataFrame):
-        self.spark = periods.sparkSession
         self.profiles = materialize(series_profiles(periods))
         self.described = with_profiles(periods, self.profiles)
-        self._pooled: dict[tuple[str, ...], PooledExamples] = {}
-        self._locks: dict[tuple[str, ...], Lock] = {}
-
-    def pooled(self, features: Sequence[str]) -> PooledExamples:
-        key = tuple(features)
-        with self._locks.setdefault(key, Lock()):
-            if key not in self._pooled:
-                self._pooled[key] = _pool_examples(self.described, features)
-            return self._pooled[key]
+
+    @cached_property
+    def n_examples(self) -> int:
+        """The periods in which some demand is usual; only those have a relative demand to learn."""
+        return self.described.where("usual > 0").count()

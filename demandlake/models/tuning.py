@@ -7,11 +7,11 @@ from dataclasses import dataclass, replace
 from functools import partial
 from statistics import fmean
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.models.demand import RandomForest, TreeForecaster, predict_relative
-from demandlake.models.profiles import TrainingSet, tree_inputs, tree_vector, with_profiles
+from demandlake.models.demand import RandomForest, TreeForecaster
+from demandlake.models.profiles import TrainingSet
 from demandlake.operators.folds import FoldPolicy, assign_folds
 from demandlake.operators.history import History
 from demandlake.schemas import SERIES, ddl
@@ -41,14 +41,6 @@ class SearchResult:
     best: TreeForecaster | None
 
 
-@dataclass(frozen=True)
-class _Split:
-    """One fold, reduced once to what every setting needs of it."""
-
-    training: TrainingSet
-    test: DataFrame
-
-
 def settings_to_try(grid: Mapping[str, Sequence], search: str, n_settings: int, seed: int) -> list[dict]:
     if search not in SEARCHES:
         raise ValueError(f"unknown search {search!r}; choose from {', '.join(SEARCHES)}")
@@ -58,27 +50,11 @@ def settings_to_try(grid: Mapping[str, Sequence], search: str, n_settings: int,
     return random.Random(seed).sample(settings, min(n_settings, len(settings)))
 
 
-def _split(rows: DataFrame, features: Sequence[str], fold: int, scale: Column) -> _Split:
-    """Test rows are pooled too: three sums per input vector give the exact squared error of any forecast."""
-    training = TrainingSet(rows.where(F.col("fold") != fold))
-    sums = (
-        with_profiles(rows.where(F.col("fold") == fold), training.profiles)
-        .withColumn("scale", scale)
-        .groupBy(tree_inputs(features))
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.expr("sum(double(units) * units)").alias("units_squared"),
-            F.expr("sum(units * scale)").alias("units_by_scale"),
-            F.expr("sum(scale * scale)").alias("scale_squared"),
-        )
-    )
-    return _Split(training, materialize(sums).withColumn("features", tree_vector(features)))
-
-
-def _held_out_mse(forecaster: TreeForecaster, split: _Split, features: Sequence[str]) -> float:
-    squared_error = "units_squared - 2 * prediction * units_by_scale + prediction * prediction * scale_squared"
-    predicted = predict_relative(forecaster.learn(split.training, features), split.test)
-    return predicted.selectExpr(f"greatest(sum({squared_error}) / sum(n_rows), 0)").first()[0]
+def _held_out_errors(rows: DataFrame, fold: int, candidates: list[TreeForecaster], features: Sequence[str]):
+    """Each candidate's mean squared error on one fold. Large forests take much memory, so they take turns."""
+    training, is_tested = TrainingSet(rows.where(F.col("fold") != fold)), F.col("fold") == fold
+    predictions = (candidate.fit(training, features).predict(rows, is_tested) for candidate in candidates)
+    return [predicted.selectExpr("nvl(avg(pow(units - predictions, 2)), 0)").first()[0] for predicted in predictions]
 
 
 def search_settings(
@@ -99,17 +75,13 @@ def search_settings(
         return SearchResult(spark.createDataFrame([], schema), None)
 
     folded = assign_folds(history.periods, [*SERIES, history.grain.period], policy, label="units")
-    splits = in_parallel(
-        spark,
-        [
-            partial(_split, folded.where(F.col("repeat_no") == repeat), history.features, fold, forecaster.scale())
-            for repeat in range(policy.repeats)
-            for fold in range(policy.n_folds)
-        ],
-    )
     candidates = [replace(forecaster, **setting) for setting in tried]
-    trials = [partial(_held_out_mse, one, split, history.features) for one in candidates for split in splits]
-    errors = [list(fold_mse) for fold_mse in itertools.batched(in_parallel(spark, trials), len(splits))]
+    folds = [
+        partial(_held_out_errors, folded.where(F.col("repeat_no") == repeat), fold, candidates, history.features)
+        for repeat in range(policy.repeats)
+        for fold in range(policy.n_folds)
+    ]
+    errors = [list(fold_mse) for fold_mse in zip(*in_parallel(spark, folds))]
     best = min(range(len(tried)), key=lambda n: fmean(errors[n]))
     scores = [
         (n + 1, *setting.values(), n_rows, errors[n], fmean(errors[n]), n == best) for n, setting in enumerate(tried)

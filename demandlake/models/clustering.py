@@ -1,15 +1,15 @@
 """Clustering cabinets: feature rows are clustered, and each cabinet goes where most of its rows went."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import IllegalArgumentException
-from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.errors import PySparkException
+from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.models.training import in_fixed_order, prime_lapack
@@ -25,52 +25,63 @@ METHODS = ("mixture", "nearest_centre")
 
 # A mixture has converged when a step improves the log-likelihood by less than this per row.
 TOLERANCE_PER_ROW = 1e-3
-MAX_STARTS = 5
 
-# One-hot flags make covariances singular, and then MLlib's mixture never settles. It has no regularization
-# of its own, so it is fitted to values blurred by up to this much either way.
-BLUR = 0.015
+# The most steps that a mixture gets, and then the earlier points at which a fit that degenerates is stopped.
+MIXTURE_STEPS = (100, 20, 5, 1)
 
 
 class FeatureSpace:
     """Encoded cluster features as vectors, ready for any number of clusterings.
 
-    The name codes are scaled to 0..1 like the other values, or they alone would decide every distance.
+    ``rows`` has the encoded values just as they are in ``features``, which the mixture is fitted to. In ``balanced``
+    the name codes are scaled to 0..1 too, or they alone would decide every distance.
     """
 
     def __init__(self, encoded: DataFrame):
         encoded = materialize(encoded)
-        codes = min_max_scaled(encoded, list(CODED.values()))
-        values = F.concat(F.array(*SCALED.values(), *codes.values()), "one_hot")
         self.spark, self.n_rows = encoded.sparkSession, encoded.count()
-        blurred = F.transform(values, lambda value, place: value + F.xxhash64("lot", place) / 2.0**63 * BLUR)
-        ordered = in_fixed_order(encoded, FEATURE_KEYS, self.n_rows).withColumn("lot", F.xxhash64(*FEATURE_KEYS))
-        self._blurred = ordered.select(array_to_vector(blurred).alias("features"))
-        self._rows = ordered.select("device_name", array_to_vector(values).alias("features"))
+
+        def vector(codes: Iterable[str | Column]) -> Column:
+            return array_to_vector(F.concat(F.array(*SCALED.values(), *codes), "one_hot"))
+
+        self.rows = in_fixed_order(encoded, FEATURE_KEYS, self.n_rows).select(
+            "device_name",
+            vector(CODED.values()).alias("features"),
+            vector(min_max_scaled(encoded, list(CODED.values())).values()).alias("balanced"),
+        )
 
     def assign(self, method: str, n_clusters: int, seed: int) -> DataFrame:
-        """The feature rows with the component that each belongs to as ``prediction``."""
+        """The feature rows with the component that each belongs to as ``prediction``.
+
+        Rows that are too few to be told apart all belong to component 0.
+        """
         if method not in METHODS:
             raise ValueError(f"unknown clustering method {method!r}; choose from {', '.join(METHODS)}")
-        if self.n_rows < 2:
-            return self._rows.withColumn("prediction", F.lit(0))
-        if method == "mixture":
-            for start in range(seed, seed + MAX_STARTS):
-                if (assigned := self._by_mixture(n_clusters, start)) is not None:
-                    return assigned
-            log.warning("no mixture of %d fits these %d rows; using nearest centres", n_clusters, self.n_rows)
-        return KMeans(k=n_clusters, seed=seed).fit(self._rows).transform(self._rows)
-
-    def _by_mixture(self, n_clusters: int, seed: int) -> DataFrame | None:
-        """None if this start degenerates: a component shrinks to one point, or takes every row."""
+        fit = self.fit_mixture if method == "mixture" else self.fit_centres
+        model = fit(n_clusters, seed) if self.n_rows > 1 else None
+        return self.rows.withColumn("prediction", F.lit(0)) if model is None else model.transform(self.rows)
+
+    def fit_centres(self, n_clusters: int, seed: int) -> KMeansModel:
+        return KMeans(featuresCol="balanced", k=n_clusters, seed=seed).fit(self.rows)
+
+    def fit_mixture(self, n_clusters: int, seed: int) -> GaussianMixtureModel | None:
+        """MLlib copes with the singular covariances of one-hot flags by leaving out directions without variance.
+
+        It has no guard against a component that shrinks to one point or takes every row. If that happens, the same
+        fit is stopped earlier; None means that even its first step degenerates.
+        """
         prime_lapack(self.spark)
-        try:
-            model = GaussianMixture(k=n_clusters, seed=seed, tol=TOLERANCE_PER_ROW * self.n_rows).fit(self._blurred)
-        except (IllegalArgumentException, Py4JJavaError) as error:
-            if "no non-zero singular values" not in str(error):
-                raise
-            return None
-        return model.transform(self._rows) if max(model.summary.clusterSizes) < self.n_rows else None
+        mixture = GaussianMixture(k=n_clusters, seed=seed, tol=TOLERANCE_PER_ROW * self.n_rows)
+        for n_steps in MIXTURE_STEPS:
+            try:
+                model = mixture.setMaxIter(n_steps).fit(self.rows)
+                if max(model.summary.clusterSizes) < self.n_rows:
+                    return model
+            except (PySparkException, Py4JJavaError) as error:
+                if not any(sign in str(error) for sign in ("no non-zero singular values", "NotConvergedException")):
+                    raise
+            log.warning("a mixture of %d degenerates on these %d rows in %d steps", n_clusters, self.n_rows, n_steps)
+        return None
 
 
 def vote(assigned: DataFrame, n_clusters: int) -> DataFrame:
@@ -92,7 +103,7 @@ def _rate(space: FeatureSpace, method: str, n_clusters: int, seed: int) -> dict:
         "smallest_cluster": min(sizes, default=0),
         "largest_cluster": max(sizes, default=0),
         "vote_agreement": sum(agreeing for *_, agreeing in clusters) / space.n_rows if sizes else None,
-        "silhouette": ClusteringEvaluator().evaluate(assigned) if len(sizes) > 1 else None,
+        "silhouette": ClusteringEvaluator(featuresCol="balanced").evaluate(assigned) if len(sizes) > 1 else None,
     }
 
 

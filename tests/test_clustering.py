@@ -1,6 +1,7 @@
 import numpy as np
 
-from demandlake.models.clustering import compare_clusterings, vote
+from demandlake.models.clustering import FeatureSpace, compare_clusterings, vote
+from demandlake.operators.cabinet_features import CODED, SCALED, cluster_features
 from demandlake.operators.encoding import min_max_scaled
 from demandlake.plans.clustering import feature_space
 from demandlake.queries import clusters
@@ -47,3 +48,25 @@ def test_the_comparison_finds_two_planted_kinds_of_cabinet(spark):
     compared = compare_clusterings(feature_space(transactions(spark, lines)), counts=(2, 3))
     best = rows_of(compared.where("is_best"), "n_clusters", "smallest_cluster", "largest_cluster", "vote_agreement")
     assert compared.count() == 4 and best == [(2, 6, 6, 1.0)]
+
+
+def test_the_mixture_is_fitted_to_exactly_the_encoded_values_with_seed_zero(spark, tiny_dir):
+    encoded = clusters.cluster_features_encoded(spark, tiny_dir)
+    space = FeatureSpace(encoded)
+    model = space.fit_mixture(3, seed=0)
+    values = [(*row[:-1], *row[-1]) for row in rows_of(encoded, *SCALED.values(), *CODED.values(), "one_hot")]
+    fitted_on = model.summary.predictions.select(model.getFeaturesCol(), "prediction").collect()
+    assert sorted(tuple(vector) for vector, _ in fitted_on) == sorted(values) and model.getSeed() == 0
+    assigned = rows_of(space.assign("mixture", 3, seed=0), "prediction")
+    assert assigned == sorted((component,) for _, component in fitted_on) and len(set(assigned)) >= 2
+
+
+def test_cluster_features_by_hand(spark):
+    best = [
+        {"sold_at": "2022-03-01", "price_euro": 1.0, "total_count": 5, "total_sum_euro": 5.0},
+        {"sold_at": "2022-03-11 23:00", "price_euro": 4.0, "total_count": -1, "total_sum_euro": -0.5},
+        {"sold_at": None, "price_euro": None, "total_count": None, "total_sum_euro": None},
+    ]
+    others = [{"barcode": code, "name_clean": code, "sold_at": "2022-01-01"} for code in "xyz"]
+    features = cluster_features(transactions(spark, best + others))
+    assert rows_of(features, "name_clean", "mean_price", "units", "revenue", "cab_age") == [("cola", 2.5, 4, 4.5, 10)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from demandlake.operators.joins import add_lookups
 from demandlake.operators.ranking import number_rows
-from demandlake.scratch import materialize
+from demandlake.scratch import materialize_apart
 
 
 def min_max_scaled(fitted_on: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
@@ -27,15 +27,13 @@ def min_max_scaled(fitted_on: DataFrame, columns: Sequence[str]) -> dict[str, Co
 def with_codes(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, int]]:
     """Add ``<column>_code``, a text's place among the column's sorted values, and count those values."""
     values = rows.unpivot([], list(columns), "column", "value").where("value IS NOT NULL").distinct()
-    numbered = materialize(number_rows(values, ["column", "value"]))
+    numbered = number_rows(values, ["column", "value"])
     spans = numbered.groupBy("column").agg(F.min("position"), F.count("*")).collect()
     spans = {column: (first, size) for column, first, size in spans}
     n_values, codes = {}, {}
-    for name in columns:
+    for name, own in materialize_apart(numbered, "column", columns).items():
         first, n_values[name] = spans.get(name, (0, 0))
-        codes[name] = numbered.where(F.col("column") == name).selectExpr(
-            f"value AS {name}", f"int(position - {first}) AS {name}_code"
-        )
+        codes[name] = own.selectExpr(f"value AS {name}", f"int(position - {first}) AS {name}_code")
     return add_lookups(rows, codes.values()), n_values
 
 

@@ -31,7 +31,9 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(counts.select("_key_hash", slices.alias("_slices")).where("_slices > 1"))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: DataFrame, salt_by: str | None = None
+) -> DataFrame:
     """A shuffle join in which each hot key's rows are cut into slices, and its lookup rows repeated for each."""
     if hot_keys.isEmpty():
         return rows.join(lookup, keys, how)
@@ -44,33 +46,46 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str,
     # Equal keys only hash alike if they are of one type.
     lookup = lookup.withColumns({key: F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys})
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
-    # Salting by source partition also spreads identical rows, and a rerun task repeats its choices.
-    return salted(rows, F.spark_partition_id() % slices).join(repeated, [*keys, "_salt"], how).drop("_salt")
-
-
-def _join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, measured: DataFrame) -> DataFrame:
-    if _is_small(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how, _hot_keys(measured, keys))
-
-
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    lot = F.xxhash64(salt_by) if salt_by else F.spark_partition_id()
+    return salted(rows, F.pmod(lot, slices)).join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    salt_by: str | None = None,
+    costly: bool = False,
+) -> DataFrame:
     """Join ``rows`` (inner, left, semi or anti) to a stored table, or a filter, projection or aggregate of one.
 
     The lookup is broadcast if the files behind it measure small enough. Otherwise the join shuffles, and
-    salts the keys that are hot in ``rows``, the null key included.
+    salts the keys that are hot in ``rows``, the null key included. Finding those reads the rows a second time,
+    so ``costly`` ones are then stored first.
+
+    The salt is a row's source partition, which spreads even identical rows, but Spark moves no later filter
+    below it. Where filters will follow, name a column that varies from row to row as ``salt_by``.
     """
-    return _join(rows, lookup, list(keys), how, rows)
+    keys = list(keys)
+    if _is_small(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    rows = materialize(rows) if costly else rows
+    return _salted_join(rows, lookup, keys, how, _hot_keys(rows, keys), salt_by)
 
 
 def add_lookups(rows: DataFrame, lookups: Iterable[DataFrame]) -> DataFrame:
-    """Left-join several lookups, each on the columns that it shares with ``rows``.
+    """Left-join several lookups, each on the columns that it shares with ``rows`` and each as its size allows.
 
     Unlike a chain of ``join_lookup``, this never runs one join to find the hot keys of the next.
     """
     joined = rows
     for lookup in lookups:
-        joined = _join(joined, lookup, [name for name in lookup.columns if name in rows.columns], "left", rows)
+        keys = [name for name in lookup.columns if name in rows.columns]
+        if _is_small(lookup):
+            joined = joined.join(F.broadcast(lookup), keys, "left")
+        else:
+            joined = _salted_join(joined, lookup, keys, "left", _hot_keys(rows, keys))
     return joined
 
 

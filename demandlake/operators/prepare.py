@@ -46,32 +46,33 @@ def correct_device_names(transactions: DataFrame, rules: DataFrame) -> DataFrame
     """Give each row the name of the latest rule that covers its device and business day, if any."""
     names = materialize(_winning_rules(_rule_days(rules, transactions)).drop("winning_rule"))
     return (
-        join_lookup(transactions, names, DEVICE_DAY, "left")
+        join_lookup(transactions, names, DEVICE_DAY, "left", salt_by="line_id")
         .withColumn("device_name", F.coalesce("ruled_name", "device_name"))
         .select(*transactions.columns)
     )
 
 
+def selected(transactions: DataFrame, start_date: date, organizations: Sequence[str] | None) -> DataFrame:
+    """The rows from the start date on, of the given ``organizations`` or else of all, with their ``week_w``."""
+    kept = transactions.where(F.col("sale_date") >= start_date)
+    if organizations is not None:
+        kept = kept.where(F.col("organization_id").isin(list(organizations)))
+    return kept.withColumn("week_w", monday_week_number("sold_at"))
+
+
 def prepare(
     transactions: DataFrame,
-    rules: DataFrame,
+    rules: DataFrame | None,
     start_date: date = START_DATE,
     organizations: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Cut at the start date, correct cabinet names and add the country to them, and add ``week_w``.
+    """The ``selected`` rows, their cabinet names corrected by the ``rules``, if any, and the country added to them.
 
-    Cabinets in different countries may share a name, hence the suffix. Without a list of
-    ``organizations`` all are kept.
+    Cabinets in different countries may share a name, hence the suffix.
     """
-    kept = transactions.where(F.col("sale_date") >= start_date)
-    if organizations is not None:
-        kept = kept.where(F.col("organization_id").isin(list(organizations)))
-    return correct_device_names(kept, rules).withColumns(
-        {
-            "device_name": F.concat("device_name", F.lit("-"), "new_location"),
-            "week_w": monday_week_number("sold_at"),
-        }
-    )
+    kept = selected(transactions, start_date, organizations)
+    corrected = kept if rules is None else correct_device_names(kept, rules)
+    return corrected.withColumn("device_name", F.concat("device_name", F.lit("-"), "new_location"))
 
 
 def audit_name_rules(transactions: DataFrame, rules: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakSet
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlake import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.demandlake.output.dir"
 
 _run_folders: dict[tuple[str, str | None], str] = {}
 _lock = threading.Lock()
@@ -41,9 +42,15 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_block_folder.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, label: str) -> str:
+    """Where a ready-made job publishes: its own folder under the configured root, or else a ``scratch_path``."""
+    root = spark.conf.get(OUTPUT_SETTING, None)
+    return f"{root.rstrip('/')}/{label}" if root else scratch_path(spark, label)
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Clear the intermediate tables made in this block when it ends, so that a stream doesn't pile them up."""
+    """Clear the intermediate tables made in this block when it ends, so that jobs and streams don't pile them up."""
     folder = scratch_path(spark, "block")
     token = _block_folder.set(folder)
     try:
@@ -67,3 +74,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     stored = spark.read.schema(rows.schema).parquet(path)
     _stored.add(stored)
     return stored
+
+
+def materialize_apart(rows: DataFrame, column: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Store the rows in one pass, as one table for each of the plain ``names`` in ``column``, each of its own size."""
+    spark = rows.sparkSession
+    path, schema = scratch_path(spark, "steps"), rows.drop(column).schema
+    rows.write.partitionBy(column).parquet(path)
+
+    def stored(folder: str) -> DataFrame:
+        if files.exists(spark, folder):
+            return spark.read.schema(schema).parquet(folder)
+        return materialize(rows.drop(column).limit(0))
+
+    return {name: stored(f"{path}/{column}={name}") for name in names}

@@ -1,6 +1,7 @@
 """The building blocks that keep large groups and large lookups from landing in one place."""
 
 import random
+import re
 from collections import Counter
 from types import SimpleNamespace
 
@@ -8,12 +9,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandlake import files, scratch
+from demandlake.models import hours
+from demandlake.operators import joins
+from demandlake.operators.encoding import with_codes
 from demandlake.operators.joins import join_lookup
+from demandlake.operators.purchases import purchases
 from demandlake.operators.ranking import number_rows
 from demandlake.queries import demand, ingest, recommender
 from demandlake.scratch import materialize
 from demandlake.session import in_parallel
-from tests.support import all_queries, assert_matches_sql, awkward_copy, rows_of
+from tests.support import (
+    all_queries,
+    assert_matches_sql,
+    awkward_copy,
+    order_lines,
+    rows_of,
+    transactions,
+    write_tables,
+)
 
 
 def plan_of(frame, capsys) -> str:
@@ -107,3 +120,21 @@ def test_filters_and_column_choices_reach_the_scan(spark, tiny_dir, capsys):
     assert "EqualTo(order_status,DONE)" in plan_of(recommender.order_baskets(spark, tiny_dir), capsys)
     read = "ReadSchema: struct<sold_at:timestamp_ntz,device_name:string,barcode:string,total_count:int>"
     assert read in plan_of(demand.chronological_split(spark, tiny_dir), capsys)
+
+
+def test_later_filters_reach_the_scan_through_a_salted_join(spark, tmp_path, nothing_fits_a_broadcast, capsys):
+    data_dir = write_tables(tmp_path, cabinet_transactions=order_lines([{}] * 50))
+    plan = plan_of(purchases(ingest.prepare_transactions(spark, data_dir)), capsys)
+    assert "_salt" in plan and re.search(r"PushedFilters: .*EqualTo\(order_status,DONE\)", plan)
+
+
+def test_a_large_vocabulary_does_not_cost_a_small_one_its_broadcast(spark, monkeypatch, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 20_000)
+    cards = [{"customer_id": f"{random.Random(n).getrandbits(128):x}"} for n in range(3000)]
+    lines = materialize(hours.timed_lines(transactions(session, cards)).withColumn("fold", F.lit(0)))
+    for encoded in (hours.encode_lines(lines, [1]), with_codes(lines, ["customer_id", "category"])[0]):
+        plan = plan_of(encoded, capsys)
+        strategies = {key: kind for kind, key in re.findall(r"(\w+Join)\s+Left keys \[\d\]: \[([a-z]\w+)#", plan)}
+        assert (strategies["category"], strategies["customer_id"]) == ("BroadcastHashJoin", "SortMergeJoin")

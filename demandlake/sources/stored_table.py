@@ -1,12 +1,12 @@
 """A Parquet table that is updated load by load, each load exactly once.
 
-A load writes new files for just the parts of the table that it changes, and then a small JSON file that
+A load writes new files, either just its own rows or the parts that it changes, and then a small JSON file that
 names the current files and the loads in them. Until that file appears readers see the table as it was, so a
 run can stop anywhere and be repeated. No file is ever changed or removed. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +18,8 @@ from demandlake.sources.sinks import new_run_id
 
 PERIODS = ("day", "week", "month")
 
-# A part that has been appended to this often is rewritten as one, which keeps its files few.
-MAX_APPENDS = 64
+# Once a part lies in this many runs, the next append merges the small ones among them.
+MAX_APPENDS = 32
 
 
 class Load(NamedTuple):
@@ -52,15 +52,41 @@ def in_one_part() -> Layout:
     return Layout("in one part", F.lit("all"))
 
 
+def _read_state(spark: SparkSession, path: str, version: int) -> dict:
+    return json.loads(files.read_text(spark, f"{path}/_versions/{version:012d}"))
+
+
+def _latest_version(spark: SparkSession, path: str) -> int:
+    return max((int(name) for name in files.names_in(spark, f"{path}/_versions") if name.isdigit()), default=0)
+
+
+def _read_runs(spark: SparkSession, path: str, schema: str, parts: Mapping[str, list[str]]) -> DataFrame:
+    folders = [f"{path}/{run}/part={part}" for part, runs in parts.items() for run in runs]
+    if not folders:
+        return spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The given columns of a stored table's current rows, whatever its layout."""
+    if not (version := _latest_version(spark, path)):
+        raise FileNotFoundError(f"{path} is not a stored table")
+    return _read_runs(spark, path, schema, _read_state(spark, path, version)["parts"])
+
+
 class StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout):
         self.spark, self.path, self.schema, self.layout = spark, path, schema, layout
+        self._version = 0
 
     def _state(self) -> dict:
-        versions = [name for name in files.names_in(self.spark, f"{self.path}/_versions") if name.isdigit()]
-        if not versions:
+        """Versions are listed only once; after that, any newer ones are found by their names."""
+        version = self._version or _latest_version(self.spark, self.path)
+        while files.exists(self.spark, f"{self.path}/_versions/{version + 1:012d}"):
+            version += 1
+        if not version:
             return {"version": 0, "layout": self.layout.name, "loads": {}, "parts": {}}
-        state = json.loads(files.read_text(self.spark, f"{self.path}/_versions/{versions[-1]}"))
+        self._version, state = version, _read_state(self.spark, self.path, version)
         if state["layout"] != self.layout.name:
             raise ValueError(f"{self.path} is stored {state['layout']}, not {self.layout.name}")
         return state
@@ -75,11 +101,10 @@ class StoredTable:
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, of all parts or only of some."""
         current = self._state()["parts"]
-        wanted = current if parts is None else parts
-        folders = [f"{self.path}/{run}/part={part}" for part in wanted for run in current.get(part, [])]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._read(current if parts is None else {part: current.get(part, []) for part in parts})
+
+    def _read(self, parts: Mapping[str, list[str]]) -> DataFrame:
+        return _read_runs(self.spark, self.path, self.schema, parts)
 
     def unused_folders(self) -> list[str]:
         """Folders of superseded or unfinished loads, which may be cleared while nothing uses the table."""
@@ -87,13 +112,30 @@ class StoredTable:
         runs = [name for name in files.names_in(self.spark, self.path) if not name.startswith("_")]
         return [f"{self.path}/{run}" for run in runs if run not in in_use]
 
-    def append(self, load: Load, rows: DataFrame) -> None:
-        crowded = [part for part, runs in self._state()["parts"].items() if len(runs) >= MAX_APPENDS]
-        self._commit(load, rows.unionByName(self.read(crowded)) if crowded else rows, crowded)
+    def append(
+        self, load: Load, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] = DataFrame.unionByName
+    ) -> None:
+        """Write just these rows; now and then as ``merge(small earlier runs, rows)``, which keeps the files few."""
+        crowded = {part: runs for part, runs in self._state()["parts"].items() if len(runs) >= MAX_APPENDS}
+        small = {part: self._small_runs(part, runs) for part, runs in crowded.items()}
+        self._commit(load, merge(self._read(small), rows) if small else rows, small)
+
+    def _small_runs(self, part: str, runs: list[str]) -> list[str]:
+        """The two smallest, and more while the next is no larger than those together.
+
+        So a large run is rewritten only as its data doubles, and a row only a few times in its life.
+        """
+        by_size = sorted((files.size_of(self.spark, f"{self.path}/{run}/part={part}"), run) for run in runs)
+        chosen, total = [], 0
+        for size, run in by_size:
+            if len(chosen) < 2 or size <= total:
+                chosen.append(run)
+                total += size
+        return chosen
 
     def replace(self, load: Load, parts: list[str], rows: DataFrame) -> None:
         """Make ``rows`` the new content of ``parts``."""
-        self._commit(load, rows, parts)
+        self._commit(load, rows, {part: runs for part, runs in self._state()["parts"].items() if part in parts})
 
     def upsert(self, load: Load, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the parts that ``changes`` fall in by ``merge(stored rows of those parts, changes)``."""
@@ -102,14 +144,14 @@ class StoredTable:
             parts = self.parts_of(changes)
             self.replace(load, parts, merge(self.read(parts), changes))
 
-    def _commit(self, load: Load, rows: DataFrame, replaced: list[str]) -> None:
+    def _commit(self, load: Load, rows: DataFrame, replaced: Mapping[str, list[str]]) -> None:
         if self.has(load):
             return
         state, run = self._state(), new_run_id()
         placed = rows.withColumn("part", self.layout.part).hint("rebalance", "part")
         placed.write.partitionBy("part").parquet(f"{self.path}/{run}")
 
-        parts = {part: runs for part, runs in state["parts"].items() if part not in replaced}
+        parts = {part: sorted(set(runs) - set(replaced.get(part, []))) for part, runs in state["parts"].items()}
         for name in files.names_in(self.spark, f"{self.path}/{run}"):
             if name.startswith("part="):
                 parts.setdefault(name.removeprefix("part="), []).append(run)

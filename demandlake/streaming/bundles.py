@@ -7,7 +7,7 @@ from demandlake.operators.offers import MAX_BUNDLE_SIZE, offer_name
 from demandlake.operators.purchases import named, purchases
 from demandlake.scratch import materialize
 from demandlake.sources.stored_table import Load, StoredTable, by_hash, in_one_part
-from demandlake.streaming.live_table import LiveTable, adding
+from demandlake.streaming.live_table import LiveTable, RunningTotals
 
 
 def _bundle(products: str, n_orders: int) -> Column:
@@ -26,9 +26,8 @@ class BundleCounts(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, n_parts: int = 8):
         super().__init__(spark, folder)
-        counts, orders = "offer string, n_orders bigint", "order_id bigint, added array<string>"
-        self._counts = StoredTable(spark, f"{folder}/counts", counts, by_hash("offer", n_parts))
-        self._orders = StoredTable(spark, f"{folder}/orders", orders, in_one_part())
+        self._counts = RunningTotals(spark, f"{folder}/counts", "offer string", ["n_orders"], by_hash("offer", n_parts))
+        self._orders = StoredTable(spark, f"{folder}/orders", "order_id bigint, added array<string>", in_one_part())
 
     def apply(self, transactions: DataFrame, load: Load) -> None:
         if self._orders.has(load):
@@ -37,7 +36,7 @@ class BundleCounts(LiveTable):
         moves = grown.select(F.inline(F.array(_bundle("before", -1), _bundle("after", 1))))
         changes = moves.where("offer IS NOT NULL").groupBy("offer").agg(F.sum("n_orders").alias("n_orders"))
         # The counts go first: if the run stops between the two, its repeat still finds the old orders.
-        self._counts.upsert(load, changes, lambda *tables: adding("n_orders")(*tables).where("n_orders > 0"))
+        self._counts.add(load, changes)
         self._orders.append(load, grown.select("order_id", F.array_except("after", "before").alias("added")))
 
     def _grown_orders(self, transactions: DataFrame) -> DataFrame:
@@ -70,4 +69,4 @@ class BundleCounts(LiveTable):
         )
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        return self._counts.read().where("n_orders > 0")

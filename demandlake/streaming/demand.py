@@ -7,7 +7,7 @@ from demandlake.functions.exact import euros, total_cents
 from demandlake.operators.series import daily_sales, hourly_sales
 from demandlake.schemas import SERIES
 from demandlake.sources.stored_table import Load, StoredTable, by_period
-from demandlake.streaming.live_table import LiveTable, adding
+from demandlake.streaming.live_table import LiveTable, RunningTotals, adding
 
 
 class HourlyDemand(LiveTable):
@@ -17,12 +17,12 @@ class HourlyDemand(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
         super().__init__(spark, folder)
-        schema = "device_name string, barcode string, hour_start timestamp_ntz, units bigint, cents bigint"
-        self._hours = StoredTable(spark, f"{folder}/hours", schema, by_period(F.to_date("hour_start"), period))
+        keys = "device_name string, barcode string, hour_start timestamp_ntz"
+        layout = by_period(F.to_date("hour_start"), period)
+        self._hours = RunningTotals(spark, f"{folder}/hours", keys, ["units", "cents"], layout)
 
     def apply(self, transactions: DataFrame, load: Load) -> None:
-        changes = hourly_sales(transactions, total_cents().alias("cents"))
-        self._hours.upsert(load, changes, adding("units", "cents"))
+        self._hours.add(load, hourly_sales(transactions, total_cents().alias("cents")))
 
     def read(self) -> DataFrame:
         return self._hours.read().withColumn("revenue", euros("cents")).drop("cents")

@@ -1,7 +1,7 @@
 """The frame that all live tables share.
 
 Lines arrive up to weeks late and none may be dropped, so no watermark could ever clear Spark's state store.
-Running totals therefore live in the stored table itself, where a batch touches only the parts it changes.
+Running totals therefore live in the stored table itself, where a batch writes only what it changes.
 """
 
 from abc import ABC, abstractmethod
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from demandlake.schemas import TRANSACTIONS, ddl
 from demandlake.scratch import short_lived_scratch
-from demandlake.sources.stored_table import Load
+from demandlake.sources.stored_table import Layout, Load, StoredTable
 
 
 class LiveTable(ABC):
@@ -66,3 +66,18 @@ def adding(*measures: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
         return together.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in measures])
 
     return merge
+
+
+class RunningTotals:
+    """Sums by key. A load stores only its own changes; they are added up on reading, and when files are merged."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: str, measures: Sequence[str], layout: Layout):
+        self._table = StoredTable(spark, path, f"{keys}, {ddl(dict.fromkeys(measures, 'bigint'))}", layout)
+        self._add_up = adding(*measures)
+
+    def add(self, load: Load, changes: DataFrame) -> None:
+        self._table.append(load, changes, self._add_up)
+
+    def read(self) -> DataFrame:
+        changes = self._table.read()
+        return self._add_up(changes, changes.limit(0))

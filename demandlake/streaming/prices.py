@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlake.operators.pricing import ARM, demand_by_price, revenue_share, with_several_prices
-from demandlake.sources.stored_table import Load, StoredTable, by_hash
-from demandlake.streaming.live_table import LiveTable, adding
+from demandlake.sources.stored_table import Load, by_hash
+from demandlake.streaming.live_table import LiveTable, RunningTotals
 
 
 class PriceShares(LiveTable):
@@ -14,15 +14,11 @@ class PriceShares(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str, n_parts: int = 8):
         super().__init__(spark, folder)
-        schema = "device_name string, product_name string, price double, demand bigint, revenue_share double"
-        self._arms = StoredTable(spark, f"{folder}/arms", schema, by_hash("device_name", n_parts))
+        keys = "device_name string, product_name string, price double"
+        self._arms = RunningTotals(spark, f"{folder}/arms", keys, ["demand"], by_hash("device_name", n_parts))
 
     def apply(self, transactions: DataFrame, load: Load) -> None:
-        self._arms.upsert(load, demand_by_price(transactions.where("price IS NOT NULL")), self._merge)
-
-    @staticmethod
-    def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return adding("demand")(stored, changes).withColumn("revenue_share", revenue_share())
+        self._arms.add(load, demand_by_price(transactions.where("price IS NOT NULL")))
 
     def read(self) -> DataFrame:
-        return with_several_prices(self._arms.read()).drop("n_prices")
+        return with_several_prices(self._arms.read()).drop("n_prices").withColumn("revenue_share", revenue_share())

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandlake import files
 from demandlake.scratch import scratch_path
 from demandlake.sources.stored_table import Load
 from demandlake.streaming.live_table import LiveTable
@@ -32,5 +33,5 @@ def replay_as_stream(transactions: DataFrame, table: LiveTable, n_batches: int =
     load = F.array_position(F.array(arrival_spans(transactions, n_batches)), True)
     history = transactions.select(*table.columns, load.alias("load"))
     history.hint("rebalance", "load").write.partitionBy("load").parquet(landing)
-    n_files = len(spark.read.schema(history.schema).parquet(landing).inputFiles())
+    n_files = len(files.input_files(spark.read.schema(history.schema).parquet(landing)))
     return table.catch_up(landing, max(1, n_files // n_batches))

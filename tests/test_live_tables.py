@@ -7,6 +7,7 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from demandlake.queries import live_sql
 from demandlake.sources import stored_table
@@ -96,3 +97,21 @@ def test_a_late_line_moves_its_order_to_the_larger_bundle_or_out(spark, tmp_path
     for number, (names, expected) in enumerate([("ba", [("a + b", 1)]), ("ac", [("a + b + c", 1)]), ("def", [])]):
         table.apply(transactions(spark, [{"order_id": 1, "name_clean": name} for name in names]), Load("till", number))
         assert rows_of(table.read()) == expected
+
+
+def bytes_under(folder) -> int:
+    return sum(path.stat().st_size for path in folder.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("kind", [HourlyDemand, PriceShares, BundleCounts])
+def test_small_batches_write_little_to_a_large_table_even_when_they_compact_it(kind, spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_APPENDS", 3)
+    table, numbers = kind(spark, str(tmp_path)), F.explode(F.sequence(F.lit(100), F.lit(40_000)))
+    distinct = dict.fromkeys(["barcode", "product_name", "name_clean"], F.md5(F.col("line_id").cast("string")))
+    many = transactions(spark, [{}]).withColumn("line_id", numbers)
+    table.apply(many.withColumns({**distinct, "order_id": F.expr("line_id div 2")}), Load("till", 0))
+    size, n_rows = bytes_under(tmp_path), table.read().count()
+    for number in range(1, 4):
+        order = [{"order_id": number, "name_clean": name, "price": price} for name, price in (("a", 1.0), ("b", 2.0))]
+        table.apply(transactions(spark, order), Load("till", number))
+    assert size > 1_000_000 and bytes_under(tmp_path) - size < 10_000 and table.read().count() > n_rows

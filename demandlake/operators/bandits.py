@@ -1,17 +1,18 @@
 """Choosing among a product's prices by drawing from beliefs about their demand.
 
-Spark reduces the sales to one short price list per cabinet and product. The draws for a list are seeded by
-its product, so results don't depend on partitioning or on tasks being run again.
+Spark reduces the sales to one short price list per cabinet and product, and a task draws for all its lists at once.
+Every draw is keyed by its product, price and turn, so results don't depend on partitioning or on repeated tasks.
 """
 
 from collections.abc import Callable
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from demandlake.functions.draws import gamma, subkeys, uniform
 from demandlake.operators.joins import spread
 from demandlake.operators.pricing import ARM, PRICED_PRODUCT, prior, seen_demand
 from demandlake.session import send_with_tasks
@@ -22,49 +23,66 @@ send_with_tasks(__name__)
 N_DRAWS = 4000
 N_ROUNDS = 150
 
-MAX_VALUES_AT_ONCE = 1_000_000
+MAX_VALUES_AT_ONCE = 1 << 14
 
 
-def _per_product(arms: DataFrame, play: Callable, outputs: list[str], seed: int) -> DataFrame:
-    """Run ``play(rng, price, seen, alpha, beta)`` on each product's arms, lowest price first.
+class _Arms:
+    """The arms of many products end to end, each product's from the lowest price up."""
 
-    It returns one array for each of ``outputs``, which become columns of the arms.
-    """
+    def __init__(self, lists: pa.ListArray):
+        arms = lists.flatten()
+        self.price, self.seen, self.alpha, self.beta = (
+            arms.field(name).to_numpy().astype(float) for name in ("price", "seen", "alpha", "beta")
+        )
+        self.key = arms.field("key").to_numpy().view(np.uint64)
+        self.product = lists.value_parent_indices().to_numpy()
+        self.bounds = np.searchsorted(self.product, np.arange(len(lists) + 1))
+        self.firsts = self.bounds[:-1]
+
+    def best(self, values: np.ndarray) -> np.ndarray:
+        """Along the last axis, each product's arm with the highest value; ties go to the lowest price."""
+        is_highest = values == np.maximum.reduceat(values, self.firsts, axis=-1)[..., self.product]
+        places = np.where(is_highest, np.arange(len(self.key)), len(self.key))
+        return np.minimum.reduceat(places, self.firsts, axis=-1)
+
+
+def _per_product(arms: DataFrame, play: Callable, outputs: list[str], seed: int) -> DataFrame:
+    """Run ``play`` on batches of ``_Arms``. It returns one array for each of ``outputs``, which become columns."""
 
-    def play_all(products: pd.DataFrame) -> pd.DataFrame:
-        played = [
-            play(np.random.default_rng(lot % 2**64), *lists) for lot, *lists in products.itertuples(index=False)
-        ]
-        return pd.DataFrame(played, columns=outputs)
+    def play_all(lists: pa.Array) -> pa.Array:
+        batch = _Arms(lists)
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(batch.bounds, one) for one in play(batch)], outputs)
 
-    results = F.pandas_udf(play_all, ", ".join(f"{name} array<double>" for name in outputs))
-    arm = F.struct("price", "demand", seen_demand().alias("seen"), "alpha", "beta")
-    lot = F.xxhash64(F.lit(seed), *PRICED_PRODUCT)
+    results = F.arrow_udf(play_all, ", ".join(f"{name} array<double>" for name in outputs))
+    key = F.xxhash64(F.lit(seed), *ARM).alias("key")
+    arm = F.struct("price", "demand", seen_demand().alias("seen"), "alpha", "beta", key)
     kept = [f"arm.{name}" for name in ("price", "demand", "alpha", "beta") if name not in outputs]
     return (
         spread(arms, *PRICED_PRODUCT)
         .groupBy(*PRICED_PRODUCT)
         .agg(F.sort_array(F.collect_list(arm)).alias("arms"))
-        .withColumn("results", results(F.struct(lot, "arms.price", "arms.seen", "arms.alpha", "arms.beta")))
+        .withColumn("results", results("arms"))
         .select(*PRICED_PRODUCT, "results", F.posexplode("arms").alias("place", "arm"))
         .selectExpr(*PRICED_PRODUCT, *kept, *[f"nanvl(results.{n}[place], NULL) AS {n}" for n in outputs])
     )
 
 
-def _demand_draws(rng, price, alpha, beta, n_draws: int) -> np.ndarray:
-    return rng.beta(np.maximum(alpha, np.finfo(float).tiny), beta, (n_draws, len(price)))
+def _demand_draws(arms: _Arms, keys: np.ndarray) -> np.ndarray:
+    """Beta draws, as the share of one Gamma draw in two."""
+    own, others = gamma(subkeys(keys, 0), arms.alpha), gamma(subkeys(keys, 1), arms.beta)
+    return own / np.maximum(own + others, np.finfo(float).tiny)
 
 
-def _revenue_draws(rng, price, alpha, beta, n_draws: int) -> np.ndarray:
-    return rng.standard_gamma(alpha, (n_draws, len(price))) * (price / beta)
+def _revenue_draws(arms: _Arms, keys: np.ndarray) -> np.ndarray:
+    return gamma(keys, arms.alpha) * (arms.price / arms.beta)
 
 
-def _win_shares(draw: Callable, n_draws: int, rng, price, seen, alpha, beta) -> tuple[np.ndarray]:
-    wins = np.zeros(len(price))
-    at_once = max(1, MAX_VALUES_AT_ONCE // len(price))
+def _win_shares(draw: Callable, n_draws: int, arms: _Arms) -> tuple[np.ndarray]:
+    wins = np.zeros(len(arms.key))
+    at_once = max(1, MAX_VALUES_AT_ONCE // len(wins))
     for done in range(0, n_draws, at_once):
-        winners = draw(rng, price, alpha, beta, min(at_once, n_draws - done)).argmax(axis=1)
-        wins += np.bincount(winners, minlength=len(price))
+        keys = subkeys(arms.key, np.arange(done, min(done + at_once, n_draws))[:, None])
+        wins += np.bincount(arms.best(draw(arms, keys)).ravel(), minlength=len(wins))
     return (wins / n_draws,)
 
 
@@ -88,16 +106,18 @@ def revenue_win_chance(
     return _per_product(beliefs, partial(_win_shares, _revenue_draws, n_draws), ["win_chance"], seed)
 
 
-def _explore_or_exploit(n_rounds: int, rng, price, seen, alpha, beta) -> tuple[np.ndarray, ...]:
-    picks, gained = np.zeros(len(price)), np.zeros(len(price))
-    revenue = price * seen
-    for explores in rng.random(n_rounds) < 0.5:
-        demand = rng.standard_gamma(alpha + gained) / (beta + picks) if explores else seen
-        revenue = price * demand
-        chosen = revenue.argmax()
+def _explore_or_exploit(n_rounds: int, arms: _Arms) -> tuple[np.ndarray, ...]:
+    picks, gained = np.zeros((2, len(arms.key)))
+    revenue, coins = arms.price * arms.seen, subkeys(arms.key[arms.firsts], 0)
+    for turn in range(1, n_rounds + 1):
+        drawn = gamma(subkeys(arms.key, turn), arms.alpha + gained) / (arms.beta + picks)
+        demand = np.where((uniform(coins, turn) < 0.5)[arms.product], drawn, arms.seen)
+        revenue = arms.price * demand
+        chosen = arms.best(revenue)
         picks[chosen] += 1
         gained[chosen] += demand[chosen]
-    return picks, alpha + gained, beta + picks, revenue / (revenue.sum() or np.nan)
+    total = np.add.reduceat(revenue, arms.firsts)[arms.product]
+    return picks, arms.alpha + gained, arms.beta + picks, revenue / np.where(total == 0, np.nan, total)
 
 
 def thompson_rounds(

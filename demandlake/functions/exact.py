@@ -9,8 +9,12 @@ WIDE_INTEGER = "decimal(38,0)"
 
 
 def cents(amount: str) -> Column:
-    """A money column in whole cents, halves rounded away from zero."""
-    return F.expr(f"bigint({amount} * 100 + signum({amount}) * 0.5)")
+    """A money column in whole cents. Halves, as the amount is written, are rounded away from zero.
+
+    Only amounts near a half cent take the slow way through a decimal.
+    """
+    nearest, written = f"rint({amount} * 100)", f"cast({amount} AS decimal(19, 2)) * 100"
+    return F.expr(f"if(abs({amount} * 100 - {nearest}) < 0.4, bigint({nearest}), bigint({written}))")
 
 
 def euros(cent_column: str) -> Column:

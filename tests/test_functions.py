@@ -37,8 +37,10 @@ def test_new_year_keeps_the_calendar_year_with_the_iso_week(spark):
 
 
 def test_cents_round_halves_away_from_zero(spark):
-    amounts = spark.createDataFrame([(0.125,), (-0.125,), (0.29,), (-1.15,), (0.0,), (None,)], "x double")
-    assert [row[0] for row in amounts.select(exact.cents("x")).collect()] == [13, -13, 29, -115, 0, None]
+    expected = {0.125: 13, -0.125: -13, 0.29: 29, -1.15: -115, 0.0: 0, None: None}
+    expected |= {1.005: 101, 0.285: 29, 2.675: 268, -1.005: -101, 1.0049999: 100}
+    amounts = spark.createDataFrame([(amount,) for amount in expected], "x double")
+    assert dict(amounts.select("x", exact.cents("x")).collect()) == expected
 
 
 def test_shares_are_floored_exactly(spark):

@@ -90,22 +90,22 @@ def tile_pairs(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFram
     segments = _segments(n_fingerprints, tile_size)
     counted = salted(fingerprints.select("fingerprint", _population_counts(segments).alias("counts")), "fingerprint")
     n_tiles = group_totals(counted, ["counts"], F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-    tiles = (
-        join_totals(counted, n_tiles, ["counts"])
-        .groupBy("counts", F.pmod(F.xxhash64("fingerprint"), "n_tiles").alias("tile"))
-        .agg(F.collect_list("fingerprint").alias("members"))
-    )
-    upward = [steps for steps in _steps(len(segments), radius) if steps >= (0,) * len(segments)]
-    all_steps = F.from_json(F.lit(str([list(steps) for steps in upward])), "array<array<int>>")
-    visitors = tiles.withColumn("steps", F.explode(all_steps)).select(
-        F.zip_with("counts", "steps", lambda count, step: count + step).alias("counts"),
-        F.struct("counts", "tile").alias("home"),
-        F.col("members").alias("left"),
+    tile = F.struct("counts", F.pmod(F.xxhash64("fingerprint"), "n_tiles").alias("number")).alias("tile")
+    members = F.collect_list("fingerprint").alias("members")
+    tiles = materialize(join_totals(counted, n_tiles, ["counts"]).groupBy(tile).agg(members))
+
+    upward = [list(steps) for steps in _steps(len(segments), radius) if steps >= (0,) * len(segments)]
+    near = (
+        tiles.select(F.col("tile").alias("home"), F.explode(F.from_json(F.lit(str(upward)), "array<array<int>>")))
+        .select("home", F.zip_with("home.counts", "col", lambda count, step: count + step).alias("counts"))
+        .join(tiles.select("tile", "tile.counts"), "counts")
+        .where("home <= tile")
     )
     # Sized by the comparisons to make: going by their few bytes, Spark would give them all to one task.
     n_tasks = max(fingerprints.sparkSession.sparkContext.defaultParallelism, n_fingerprints // (4 * TILE_SIZE))
-    met = visitors.repartition(n_tasks, "counts").join(tiles.repartition(n_tasks, "counts").hint("merge"), "counts")
-    return met.where(F.col("home") <= F.struct("counts", "tile")).select("left", F.col("members").alias("right"))
+    for key, side in (("home", "left"), ("tile", "right")):
+        near = near.repartition(n_tasks, key).join(tiles.toDF(key, side).repartition(n_tasks, key).hint("merge"), key)
+    return near.select("left", "right")
 
 
 def _close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[np.ndarray]:

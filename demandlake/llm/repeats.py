@@ -209,10 +209,12 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_pieces: in
         .groupBy(F.col("doc").alias(doc))
         .agg(F.sort_array(F.collect_list(span)).alias(spans))
     )
+    # Marked so that a later filter on the text doesn't make Spark cut every document twice.
+    cut_out = F.arrow_udf(_outcomes, from_arrow_type(_OUTCOME)).asNondeterministic()
     judged = (
         docs.withColumns({doc: document_key(), "text": _compressed_text()})
         .join(by_document, doc, "left")
-        .withColumn(outcome, F.arrow_udf(_outcomes, from_arrow_type(_OUTCOME))("text", spans))
+        .withColumn(outcome, cut_out("text", spans))
         .withColumn("text", F.coalesce(f"{outcome}.text", F.col(f"{outcome}.kept_bytes").cast("string")))
     )
     return with_fields(judged, F.col(outcome).dropFields("text")).drop(doc, spans, outcome)

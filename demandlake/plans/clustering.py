@@ -13,6 +13,7 @@ from demandlake.operators.purchases import CLUSTER, purchases
 from demandlake.plans.inputs import prepared_transactions
 from demandlake.scratch import materialize
 from demandlake.sources.sinks import publish_csv, read_published
+from demandlake.sources.tables import Data
 
 
 @dataclass(frozen=True)
@@ -43,8 +44,8 @@ def read_cluster_map(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def run(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: ClusterSettings = ClusterSettings()
+    spark: SparkSession, data: Data, output_dir: str, settings: ClusterSettings = ClusterSettings()
 ) -> DataFrame:
     """Group the cabinets into clusters and publish the map."""
-    transactions = prepared_transactions(spark, data_dir, settings.start_date, settings.organizations)
+    transactions = prepared_transactions(spark, data, settings.start_date, settings.organizations)
     return cluster_cabinets(purchases(transactions), output_dir, settings)

@@ -11,6 +11,7 @@ from demandlake.operators.scoring import MODEL_SERIES
 from demandlake.plans.forecast import ForecastJob, ForecastSettings
 from demandlake.session import in_parallel
 from demandlake.sources.sinks import new_run_id
+from demandlake.sources.tables import Data
 
 RUN_TABLE = (
     "run_id string, model_name string, n_pct_cabinets double, n_days_limit int, windows_size int, "
@@ -31,7 +32,7 @@ def _means_over_series(rows: DataFrame, measure: str) -> dict[str, tuple[int, fl
 
 
 def run(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: ForecastSettings = ForecastSettings()
+    spark: SparkSession, data: Data, output_dir: str, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:
     """Backtest and cross-validate the models, add a row for each to the run table, and return those rows.
 
@@ -40,7 +41,7 @@ def run(
     """
     run_id = new_run_id()
     run_dir = f"{output_dir}/runs/{run_id}"
-    job = ForecastJob(spark, data_dir, run_dir, settings)
+    job = ForecastJob(spark, data, run_dir, settings)
     history = job.history
 
     def hold_out() -> dict:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from demandlake.functions.calendar import year_and_week
 from demandlake.models import backtest
-from demandlake.models.demand import FORECASTERS, FittedForecaster, Forecaster, SlidingWindow
+from demandlake.models.demand import FORECASTERS, BoostedTrees, FittedForecaster, Forecaster, RandomForest, SlidingWindow
 from demandlake.models.profiles import TrainingSet
 from demandlake.operators import scoring, series
 from demandlake.operators.cabinets import (
@@ -30,6 +30,7 @@ from demandlake.schemas import SERIES, ddl
 from demandlake.scratch import materialize
 from demandlake.session import in_parallel
 from demandlake.sources.sinks import publish_csv, read_published
+from demandlake.sources.tables import Data
 
 MODES = ("train", "infer")
 
@@ -73,8 +74,14 @@ class ForecastSettings:
     sparsity_level: float = series.SPARSITY_LEVEL
     use_weather: bool = True
     use_holidays: bool = True
-    window_days: int = 14
     horizon_days: int = 7
+    forest_trees: int = RandomForest.n_trees
+    forest_depth: int = RandomForest.max_depth
+    boosted_trees: int = BoostedTrees.n_trees
+    boosted_depth: int = BoostedTrees.max_depth
+    learning_rate: float = BoostedTrees.learning_rate
+    window_days: int = SlidingWindow.window_days
+    ridge: float = SlidingWindow.ridge
     seed: int = 0
 
     def __post_init__(self):
@@ -83,6 +90,13 @@ class ForecastSettings:
         if series.grain_named(self.grain) != series.DAILY and "WINDOW" in self.models:
             raise ValueError("the WINDOW model needs the daily grain")
 
+    def forecasters(self) -> dict[str, Forecaster]:
+        return {
+            "RF": RandomForest(self.seed, self.forest_trees, self.forest_depth),
+            "GBT": BoostedTrees(self.seed, self.boosted_trees, self.boosted_depth, self.learning_rate),
+            "WINDOW": SlidingWindow(self.seed, self.window_days, self.ridge),
+        }
+
 
 @dataclass(frozen=True)
 class Backtest:
@@ -98,23 +112,23 @@ class ForecastJob:
     settings by name, and may be given tuned ones before a run.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, settings=ForecastSettings()):
-        self.spark, self.data_dir, self.output_dir, self.settings = spark, data_dir, output_dir, settings
-        self.forecasters: dict[str, Forecaster] = {name: kind(seed=settings.seed) for name, kind in FORECASTERS.items()}
-        self.forecasters["WINDOW"] = SlidingWindow(seed=settings.seed, window_days=settings.window_days)
+    def __init__(self, spark: SparkSession, data: Data, output_dir: str, settings=ForecastSettings()):
+        self.spark, self.data, self.output_dir, self.settings = spark, data, output_dir, settings
+        self.forecasters = settings.forecasters()
 
     @cached_property
     def _selection(self) -> tuple[History, DataFrame]:
         settings = self.settings
-        transactions = prepared_transactions(self.spark, self.data_dir, settings.start_date, settings.organizations)
+        transactions = prepared_transactions(self.spark, self.data, settings.start_date, settings.organizations)
         summary = materialize(sales_summary(transactions, [*DIRECTORY_KEYS, "new_location"]))
         cabinets = materialize(forecastable_cabinets(summary, settings.cabinet_share, settings.min_days))
         theirs = join_lookup(summary, cabinets, ["device_name"], "semi")
 
         def history() -> History:
-            surroundings = read_surroundings(theirs, self.data_dir, settings.use_weather, settings.use_holidays)
+            surroundings = read_surroundings(theirs, self.data, settings.use_weather, settings.use_holidays)
             screen = series.Screen(settings.min_days, settings.train_share, settings.sparsity_level)
-            found = screened_history(transactions, surroundings, settings.grain, screen, cabinets, settings.as_of)
+            as_of = settings.as_of or summary.agg(F.to_date(F.max("last_sold_at"))).first()[0]
+            found = screened_history(transactions, surroundings, settings.grain, screen, cabinets, as_of)
             require_unique(found.periods, [*SERIES, found.grain.period])
             return found
 

@@ -18,10 +18,13 @@ from demandlake.plans.inputs import prepared_transactions
 from demandlake.schemas import SERIES
 from demandlake.scratch import materialize
 from demandlake.sources.sinks import publish_csv
+from demandlake.sources.tables import Data
 
 
 @dataclass(frozen=True)
 class HourSettings:
+    """``n_trees`` and ``max_depth`` size the forest, and ``n_steps`` is how long the network trains."""
+
     classifier: str = "RF"
     start_date: date = START_DATE
     organizations: Sequence[str] | None = None
@@ -30,22 +33,29 @@ class HourSettings:
     sparsity_level: float = series.SPARSITY_LEVEL
     train_share: float = hours.TRAIN_SHARE
     top_hours: int = 5
+    n_trees: int = hours.HourForest.n_trees
+    max_depth: int = hours.HourForest.max_depth
+    n_steps: int = hours.HourNetwork.n_steps
     seed: int = 0
 
     def __post_init__(self):
         if self.classifier not in hours.CLASSIFIERS:
             raise ValueError(f"unknown classifier {self.classifier!r}; choose from {', '.join(hours.CLASSIFIERS)}")
 
+    def model(self) -> hours.HourClassifier:
+        if self.classifier == "MLP":
+            return hours.HourNetwork(n_steps=self.n_steps, seed=self.seed)
+        return hours.HourForest(self.n_trees, self.max_depth, seed=self.seed)
+
 
-def hour_probabilities(spark: SparkSession, data_dir: str, settings: HourSettings = HourSettings()) -> DataFrame:
+def hour_probabilities(spark: SparkSession, data: Data, settings: HourSettings = HourSettings()) -> DataFrame:
     """24 rows per held-out line of the series worth forecasting, with that series' accuracy and hit score."""
-    transactions = prepared_transactions(spark, data_dir, settings.start_date, settings.organizations)
+    transactions = prepared_transactions(spark, data, settings.start_date, settings.organizations)
     summary = sales_summary(transactions, SERIES)
     cabinets = materialize(forecastable_cabinets(summary, settings.cabinet_share, settings.min_days))
     screened = screen_series(transactions, series.Screen(settings.min_days, level=settings.sparsity_level), cabinets)
     lines = hours.timed_lines(join_lookup(transactions, screened.passing, SERIES, "semi"))
-    classifier = hours.CLASSIFIERS[settings.classifier](seed=settings.seed)
-    scored = materialize(hours.score_latest(lines, classifier, settings.train_share))
+    scored = materialize(hours.score_latest(lines, settings.model(), settings.train_share))
     scores = scored.groupBy(*SERIES).agg(
         hit_score(1).alias("accuracy_score"), hit_score(settings.top_hours).alias("hit_score")
     )
@@ -60,8 +70,8 @@ def hour_probabilities(spark: SparkSession, data_dir: str, settings: HourSetting
     )
 
 
-def run(spark: SparkSession, data_dir: str, output_dir: str, settings: HourSettings = HourSettings()) -> DataFrame:
+def run(spark: SparkSession, data: Data, output_dir: str, settings: HourSettings = HourSettings()) -> DataFrame:
     """Predict the hours at which the selected products sell, and publish the probabilities."""
-    probabilities = hour_probabilities(spark, data_dir, settings)
+    probabilities = hour_probabilities(spark, data, settings)
     publish_csv(probabilities, output_dir, "hour_probabilities")
     return probabilities

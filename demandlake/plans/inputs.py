@@ -1,35 +1,47 @@
 """The cleaned inputs that several jobs start from."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlake.operators.cabinets import cabinet_countries
 from demandlake.operators.features import Surroundings
-from demandlake.operators.prepare import START_DATE, prepare
+from demandlake.operators.prepare import START_DATE, prepare, selected
 from demandlake.sources.holidays import holiday_days
-from demandlake.sources.tables import read_table, read_transactions
+from demandlake.sources.tables import Data, optional_table, read_transactions, with_tables
 from demandlake.sources.weather import daily_weather
 
+log = logging.getLogger(__name__)
+
 
 def prepared_transactions(
     spark: SparkSession,
-    data_dir: str,
+    data: Data,
     start_date: date = START_DATE,
     organizations: Sequence[str] | None = None,
 ) -> DataFrame:
-    rules = read_table(spark, data_dir, "device_name_rules")
-    return prepare(read_transactions(spark, data_dir), rules, start_date, organizations)
+    """The cleaned transactions; name rules are optional. Loaded ``prepared_lines`` are taken to be clean already."""
+    if (lines := with_tables(data).loaded.get("prepared_lines")) is not None:
+        return selected(lines, start_date, organizations)
+    rules = optional_table(spark, data, "device_name_rules")
+    return prepare(read_transactions(spark, data), rules, start_date, organizations)
 
 
 def read_surroundings(
-    transactions: DataFrame, data_dir: str, use_weather: bool = True, use_holidays: bool = True
+    transactions: DataFrame, data: Data, use_weather: bool = True, use_holidays: bool = True
 ) -> Surroundings:
-    """Weather and holidays for the cabinets in ``transactions``. A table that isn't used needn't exist."""
-    spark = transactions.sparkSession
+    """Weather and holidays for the cabinets in ``transactions``. Without a table, its features are left out."""
+
+    def reduced(name: str, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+        if (table := optional_table(transactions.sparkSession, data, name)) is None:
+            log.warning("there is no table %s; forecasting without it", name)
+            return None
+        return reduce(table)
+
     return Surroundings(
         cabinet_countries(transactions),
-        daily_weather(read_table(spark, data_dir, "weather_readings")) if use_weather else None,
-        holiday_days(read_table(spark, data_dir, "holiday_calendar")) if use_holidays else None,
+        reduced("weather_readings", daily_weather) if use_weather else None,
+        reduced("holiday_calendar", holiday_days) if use_holidays else None,
     )

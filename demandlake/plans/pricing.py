@@ -16,6 +16,7 @@ from demandlake.plans.inputs import prepared_transactions
 from demandlake.schemas import SERIES
 from demandlake.scratch import materialize
 from demandlake.sources.sinks import publish_csv
+from demandlake.sources.tables import Data
 
 SAMPLERS = {
     "demand_win_chance": bandits.demand_win_chance,
@@ -27,7 +28,7 @@ METHODS = ("revenue_share", *SAMPLERS)
 
 @dataclass(frozen=True)
 class PricingSettings:
-    """``prior`` and ``seed`` apply to the methods that draw; without a prior each uses its usual one."""
+    """The last four apply to the methods that draw, ``n_rounds`` to Thompson sampling. Each has its usual prior."""
 
     start_date: date = date(2022, 1, 1)
     organizations: Sequence[str] | None = None
@@ -37,6 +38,8 @@ class PricingSettings:
     price_column: str = "price"
     method: str = "revenue_share"
     prior: str | None = None
+    n_draws: int = bandits.N_DRAWS
+    n_rounds: int = bandits.N_ROUNDS
     seed: int = 0
 
     def __post_init__(self):
@@ -58,14 +61,15 @@ def rate_prices(transactions: DataFrame, settings: PricingSettings = PricingSett
     if settings.method not in SAMPLERS:
         return arms.select(*ARM, "demand", revenue_share().alias("optimal_price_prob"))
     prior = {"prior_method": settings.prior} if settings.prior else {}
-    return SAMPLERS[settings.method](arms, seed=settings.seed, **prior)
+    effort = {"n_rounds": settings.n_rounds} if settings.method == "thompson" else {"n_draws": settings.n_draws}
+    return SAMPLERS[settings.method](arms, seed=settings.seed, **prior, **effort)
 
 
 def run(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: PricingSettings = PricingSettings()
+    spark: SparkSession, data: Data, output_dir: str, settings: PricingSettings = PricingSettings()
 ) -> DataFrame:
     """Rate every tested price of the top cabinets' high-demand products."""
-    transactions = prepared_transactions(spark, data_dir, settings.start_date, settings.organizations)
+    transactions = prepared_transactions(spark, data, settings.start_date, settings.organizations)
     prices = materialize(rate_prices(transactions, settings))
     publish_csv(prices, output_dir, "prices")
     return prices

@@ -7,7 +7,7 @@ from demandlake.operators import cabinet_features
 from demandlake.operators.purchases import purchases
 from demandlake.plans import clustering
 from demandlake.plans.inputs import prepared_transactions
-from demandlake.scratch import scratch_path
+from demandlake.scratch import output_path
 from demandlake.sources.tables import read_transactions
 
 
@@ -28,7 +28,7 @@ def cluster_features_encoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cabinet_clustering_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cabinet's place among three clusters, by a Gaussian mixture over its encoded features."""
-    return clustering.run(spark, data_dir, scratch_path(spark, "clusters"))
+    return clustering.run(spark, data_dir, output_path(spark, "clusters"))
 
 
 def cluster_count_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,8 @@ from demandlake.operators.joins import join_lookup
 from demandlake.operators.prepare import audit_name_rules
 from demandlake.plans.ingest import CorrectedTransactions, ingest_exports
 from demandlake.plans.inputs import prepared_transactions
-from demandlake.scratch import materialize, scratch_path
-from demandlake.sources.exports import REJECTED, parse_exports, read_export_files
+from demandlake.scratch import materialize, output_path, scratch_path
+from demandlake.sources.exports import REJECTED, parse_exports
 from demandlake.sources.holidays import holiday_days, report_unreadable_dates
 from demandlake.sources.tables import read_table, read_transactions
 from demandlake.sources.weather import daily_weather, report_unreadable_times
@@ -21,9 +21,10 @@ def ingest_transaction_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     # A line that holds a line break wouldn't come back from a file in one piece, so it goes in directly.
     has_break = F.col("raw_line").rlike(r"[\r\n]")
     delivered = scratch_path(spark, "delivered")
-    archive.where(~has_break).select("raw_line").write.text(delivered)
-    lines = read_export_files(spark, delivered).union(archive.where(has_break))
-    return ingest_exports(lines, scratch_path(spark, "ingested"), "archive").table
+    archive.where(~has_break).write.partitionBy("file_name").text(delivered)
+    landed = spark.read.schema("value string, file_name string").text(delivered)
+    lines = landed.selectExpr("file_name", "value AS raw_line").union(archive.where(has_break))
+    return ingest_exports(lines, output_path(spark, "ingested"), "archive").table
 
 
 def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,7 @@ def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_export_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored transactions after merging in the delivered backlog and corrections."""
-    corrected = CorrectedTransactions(spark, scratch_path(spark, "corrected"))
+    corrected = CorrectedTransactions(spark, output_path(spark, "corrected"))
     corrected.start_from(read_transactions(spark, data_dir))
     return corrected.merge(read_table(spark, data_dir, "transaction_exports"), "archive").table
 

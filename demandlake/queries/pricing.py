@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from demandlake.operators import bandits, pricing
 from demandlake.plans import pricing as pricing_job
-from demandlake.scratch import scratch_path
+from demandlake.scratch import output_path
 from demandlake.sources.tables import read_transactions
 
 
@@ -40,4 +40,4 @@ def price_thompson_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price's share of its product's revenue since 2022, in the top cabinets."""
-    return pricing_job.run(spark, data_dir, scratch_path(spark, "pricing"))
+    return pricing_job.run(spark, data_dir, output_path(spark, "pricing"))

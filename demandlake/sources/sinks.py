@@ -4,6 +4,7 @@ import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from demandlake import files
 from demandlake.sources.tables import CSV_DIALECT
@@ -28,7 +29,7 @@ def publish_csv(rows: DataFrame, output_dir: str, name: str) -> None:
     files.move(spark, staged, target)
 
 
-def read_published(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
+def read_published(spark: SparkSession, output_dir: str, name: str, schema: str | StructType) -> DataFrame:
     """What ``publish_csv`` wrote. Text comes back exactly, even if it is empty or holds line breaks."""
     reader = spark.read.options(**CSV_DIALECT).schema(schema)
     # Spark's default null marker would also turn the quoted empty text into a null.

@@ -1,6 +1,10 @@
-"""Input tables, as Parquet or as CSV with a header."""
+"""Input tables: in a folder, as Parquet or as CSV with a header, or already loaded."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandlake import files
 from demandlake.schemas import TABLES, ddl
@@ -15,19 +19,47 @@ CSV_DIALECT = {
 }
 
 
+@dataclass(frozen=True)
+class Tables:
+    """DataFrames by table name; any other table comes from ``folder``, if there is one."""
+
+    loaded: Mapping[str, DataFrame]
+    folder: str | None = None
+
+
+# What every job and ready-made query takes as its input.
+Data = str | Tables
+
+
+def with_tables(data: Data | None = None, **loaded: DataFrame) -> Tables:
+    """The tables of ``data``, with these in place of those of the same names."""
+    return Tables({**data.loaded, **loaded}, data.folder) if isinstance(data, Tables) else Tables(loaded, data)
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A CSV file or folder whose header and values must fit ``schema``; anything else fails the job."""
     reader = spark.read.options(**CSV_DIALECT).schema(schema)
     return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<name>.parquet`` in the folder, or ``<name>.csv`` where only that exists."""
-    stem, schema = f"{data_dir}/{name}", ddl(TABLES[name])
-    if not files.exists(spark, f"{stem}.parquet") and files.exists(spark, f"{stem}.csv"):
-        return read_csv(spark, f"{stem}.csv", schema)
-    return spark.read.schema(schema).parquet(f"{stem}.parquet")
+def optional_table(spark: SparkSession, data: Data, name: str) -> DataFrame | None:
+    """The loaded table, or else ``<name>.parquet`` or ``<name>.csv`` in the folder; None if there is none."""
+    tables, schema = with_tables(data), ddl(TABLES[name])
+    if name in tables.loaded:
+        return tables.loaded[name].select([F.col(column).cast(kind) for column, kind in TABLES[name].items()])
+    if tables.folder is None:
+        return None
+    stem = f"{tables.folder}/{name}"
+    if files.exists(spark, f"{stem}.parquet"):
+        return spark.read.schema(schema).parquet(f"{stem}.parquet")
+    return read_csv(spark, f"{stem}.csv", schema) if files.exists(spark, f"{stem}.csv") else None
+
+
+def read_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    if (table := optional_table(spark, data, name)) is None:
+        raise FileNotFoundError(f"no table {name} in {with_tables(data).folder or 'the loaded tables'}")
+    return table
 
 
-def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cabinet_transactions")
+def read_transactions(spark: SparkSession, data: Data) -> DataFrame:
+    return read_table(spark, data, "cabinet_transactions")

@@ -3,7 +3,6 @@
 Order lines are summed per cabinet and product first, so a cabinet's group is its assortment, not its sales.
 """
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +14,6 @@ from demandlake.operators.joins import join_lookup, spread
 from demandlake.operators.offers import offer_products
 from demandlake.operators.purchases import CLUSTER
 from demandlake.scratch import materialize
-from demandlake.session import send_with_tasks
-
-send_with_tasks(__name__)
 
 RECENT_SHARE = 0.30
 TOP_PRODUCT_SHARE = 0.35
@@ -92,17 +88,20 @@ def top_tail_products(
     )
 
 
-def _absorb(ranked_products) -> list[dict]:
-    """Visit one cabinet's products by rank; each that is still there takes over its similar ones."""
-    quotas = {product["top_product"]: product["quota"] for product in ranked_products}
-    for product in ranked_products:
-        if product["top_product"] in quotas:
-            quotas[product["top_product"]] += sum(quotas.pop(other, 0) for other in product["similar"])
-    return [{"top_product": name, "quota": quota} for name, quota in quotas.items()]
+def _absorb(remaining: Column, visited: Column) -> Column:
+    """One step through a cabinet's products by rank: one that is still there takes over its similar ones."""
+
+    def is_similar(product: Column) -> Column:
+        return F.array_contains(visited["similar"], product["top_product"])
+
+    taken = F.aggregate(F.filter(remaining, is_similar), F.lit(0), lambda total, product: total + product["quota"])
 
+    def enlarged(product: Column) -> Column:
+        gain = F.when(product["top_product"] == visited["top_product"], taken).otherwise(0)
+        return product.withField("quota", product["quota"] + gain)
 
-def _survivors(cabinets: pd.Series) -> pd.Series:
-    return cabinets.map(_absorb)
+    others_gone = F.transform(F.filter(remaining, lambda product: ~is_similar(product)), enlarged)
+    return F.when(F.array_contains(remaining["top_product"], visited["top_product"]), others_gone).otherwise(remaining)
 
 
 def merge_similar_products(top_tail: DataFrame, popular: DataFrame, similar: DataFrame) -> DataFrame:
@@ -116,14 +115,13 @@ def merge_similar_products(top_tail: DataFrame, popular: DataFrame, similar: Dat
         F.collect_list("neighbour").alias("similar")
     )
     entry = F.struct("product_rank", "top_product", "quota", F.coalesce("similar", F.array()).alias("similar"))
-    survivors = F.pandas_udf(_survivors, "array<struct<top_product: string, quota: int>>")
     merged = (
         usable.join(popular.withColumnRenamed("offer", "top_product"), TOP_PRODUCT, "semi")
         .join(alike, TOP_PRODUCT, "left")
         .groupBy(*CABINET)
         .agg(F.sort_array(F.collect_list(entry)).alias("products"))
-        .select(*CABINET, F.posexplode(survivors("products")))
-        .select(*CABINET, (F.col("pos") + 1).alias("survivor_rank"), "col.*")
+        .select(*CABINET, F.posexplode(F.aggregate("products", "products", _absorb)))
+        .select(*CABINET, (F.col("pos") + 1).alias("survivor_rank"), "col.top_product", "col.quota")
     )
     tails = usable.selectExpr(*CABINET, "product_rank AS survivor_rank", "tail_product AS product_to_remove")
     return merged.join(tails, [*CABINET, "survivor_rank"])

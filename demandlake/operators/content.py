@@ -12,7 +12,6 @@ from demandlake.operators.joins import join_lookup, spread
 from demandlake.operators.products import ATTRIBUTES, LABELS
 from demandlake.operators.purchases import CLUSTER, PRODUCT
 from demandlake.scratch import materialize
-from demandlake.session import in_parallel
 
 # A term is a run of two or more letters, digits or underscores.
 TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
@@ -27,7 +26,7 @@ PROFILE = [*PRODUCT, *ATTRIBUTES]
 TERM = [CLUSTER, "term"]
 
 
-def term_weights(profiles: DataFrame, stop_words: DataFrame) -> DataFrame:
+def term_weights(profiles: DataFrame, stop_words: DataFrame | None) -> DataFrame:
     """One row per profile and term, with its smoothed TF-IDF ``weight``; each profile has length 1.
 
     Also gives the term's ``count`` there, the ``n_profiles`` and ``n_products`` that hold it, and the
@@ -35,43 +34,40 @@ def term_weights(profiles: DataFrame, stop_words: DataFrame) -> DataFrame:
     """
     profiles = materialize(profiles)
     text = F.lower(F.concat_ws(" ", *ATTRIBUTES, *LABELS))
-    counts = materialize(
-        spread(profiles, *PROFILE)
-        .select(*PROFILE, F.explode(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0)).alias("term"))
-        .join(stop_words.select(F.col("word").alias("term")), "term", "anti")
-        .groupBy(*PROFILE, "term")
-        .count()
-    )
+    words = F.explode(F.regexp_extract_all(text, F.lit(TERM_PATTERN), 0))
+    terms = spread(profiles, *PROFILE).select(*PROFILE, words.alias("term"))
+    if stop_words is not None:
+        terms = terms.join(stop_words.select(F.col("word").alias("term")), "term", "anti")
+    counts = terms.groupBy(*PROFILE, "term").count()
     one_row_per_cluster = F.broadcast(profiles.groupBy(CLUSTER).agg(F.count("*").alias("all_profiles")))
-    vocabulary = materialize(
+    vocabulary = (
         counts.groupBy(*TERM)
         .agg(F.count("*").alias("n_profiles"), F.count_distinct("name_clean").alias("n_products"))
         .join(one_row_per_cluster, CLUSTER)
     )
     unscaled = F.expr("count * (ln((1 + all_profiles) / (1 + n_profiles)) + 1)")
     return (
-        join_lookup(counts, vocabulary, TERM)
+        join_lookup(counts, vocabulary, TERM, costly=True)
         .withColumn("length", F.sqrt(F.sum(unscaled * unscaled).over(Window.partitionBy(*PROFILE))))
         .withColumn("weight", unscaled / F.col("length"))
         .drop("all_profiles")
     )
 
 
-def _vectors(weights: DataFrame, max_postings: int) -> DataFrame:
-    """One row per profile, with its ``terms``, rarest first, and its ``vector`` of weights by term.
+def _vectors(weights: DataFrame) -> DataFrame:
+    """One row per profile, with an id, its ``terms``, rarest first, and its ``vector`` of weights by term.
 
     A term's ``reach`` is the length of the vector from that term on. The cosine of two profiles is at most
-    the product of their reaches at the rarest term that they share. A ``theme`` is a profile's common terms.
+    the product of their reaches at the rarest term that they share. The ids are only stable once stored.
     """
     commonest_first = Window.partitionBy(*PROFILE).orderBy(F.desc("n_profiles"), F.desc("term"))
     entry = F.struct("n_profiles", "term", "n_products", "count", "weight", "reach")
-    common = F.filter("terms", lambda term: term["n_profiles"] > max_postings)
     return (
         weights.withColumn("reach", F.sqrt(F.sum(F.col("weight") ** 2).over(commonest_first)))
         .groupBy(*PROFILE)
         .agg(F.sort_array(F.collect_list(entry)).alias("terms"), F.round(F.max("length"), 9).alias("length"))
         .withColumn("vector", F.map_from_arrays("terms.term", "terms.weight"))
-        .withColumn("theme", F.struct(common["term"].alias("terms"), common["count"].alias("counts")))
+        .withColumn("profile_id", F.monotonically_increasing_id())
     )
 
 
@@ -83,38 +79,51 @@ def _first(rows: DataFrame, within: list[str], order: list[str], how_many: int =
 def _postings(vectors: DataFrame, max_depth: int, max_postings: int) -> DataFrame:
     """The inverted index. A rare term lists all its profiles, and a common one the leaders of each theme.
 
-    To anyone who shares no rare term with them, the profiles of a theme differ only in length, and the
-    shortest are the most similar. So a profile can win through a common term only from an early ``place``.
+    A profile's theme at a term is its terms from that one on. To anyone who shares no rarer term with them, the
+    profiles of a theme differ only in length, and the shortest are the most similar. So a profile can win through
+    a common term only from an early ``place``. A site's name is in no theme of a commoner term, so the list of a
+    product type or a category doesn't grow with the number of sites.
     """
-    best_per_product = _first(vectors, [*PRODUCT, "theme"], ["length", *ATTRIBUTES])
-    leaders = _first(best_per_product, [CLUSTER, "theme"], ["length", "name_clean"], max_depth + 1)
-
-    def listed(profiles: DataFrame) -> DataFrame:
-        return profiles.select(*PRODUCT, "vector", "place", F.inline("terms"))
-
+    entries = vectors.select(*PRODUCT, "profile_id", "length", "terms", F.posexplode("terms")).select("*", "col.*")
+    theme = F.expr("struct(slice(terms.term, pos + 1, size(terms)), slice(terms.count, pos + 1, size(terms)))")
     is_common = F.col("n_profiles") > max_postings
-    postings = listed(vectors.withColumn("place", F.lit(1))).where(~is_common).union(listed(leaders).where(is_common))
-    return postings.selectExpr(*TERM, "place", "name_clean AS neighbour", "vector AS other", "reach AS other_reach")
+    themed = entries.where(is_common).select(*PRODUCT, "term", "profile_id", "length", "reach", theme.alias("theme"))
+    best_per_product = _first(themed, [*PRODUCT, "theme"], ["length", "profile_id"])
+    leaders = _first(best_per_product, [CLUSTER, "theme"], ["length", "name_clean"], max_depth + 1)
+    listed = [*TERM, "place", "name_clean AS neighbour", "profile_id AS other_id", "reach AS other_reach"]
+    return entries.where(~is_common).withColumn("place", F.lit(1)).selectExpr(listed).union(leaders.selectExpr(listed))
 
 
 def _probes(vectors: DataFrame) -> DataFrame:
     """The terms of the profiles that search. The rarest, just enough to fill a list, are ``opening``."""
     first_ample = F.array_position(F.transform("terms.n_products", lambda n: n > F.col("depth")), True)
     return (
-        vectors.select(*PRODUCT, "depth", "vector", first_ample.alias("n_opening"), F.posexplode("terms"))
+        vectors.select(*PRODUCT, "depth", "profile_id", first_ample.alias("n_opening"), F.posexplode("terms"))
         .withColumn("opening", F.expr("n_opening = 0 OR pos < n_opening"))
-        .select(*PRODUCT, "depth", "vector", "opening", "col.term", "col.reach")
+        .select(*PRODUCT, "depth", "profile_id", "opening", "col.term", "col.reach")
     )
 
 
-def _cosines(probes: DataFrame, postings: DataFrame) -> DataFrame:
-    """The full cosine with every listed profile of another product that might reach the probe's ``floor``."""
-    cosine = F.expr("aggregate(map_entries(vector), 0d, (sum, t) -> sum + t.value * nvl(other[t.key], 0))")
-    return (
-        join_lookup(spread(probes, *PRODUCT), postings, TERM)
+def _meet(probes: DataFrame, postings: DataFrame) -> DataFrame:
+    return join_lookup(spread(probes, *PRODUCT), postings, TERM, salt_by="profile_id", costly=True)
+
+
+def _cosines(probes: DataFrame, postings: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The cosine with every listed profile of another product that might reach the probe's ``floor``.
+
+    Profiles meet as ids, and only the distinct pairs that are left get their vectors.
+    """
+    pairs = (
+        _meet(probes, postings)
         .where("name_clean != neighbour AND place <= depth + 1 AND reach * other_reach >= floor")
-        .select(*PRODUCT, "depth", "neighbour", cosine.alias("similarity"))
+        .select(*PRODUCT, "depth", "profile_id", "neighbour", "other_id")
+        .distinct()
     )
+    others = vectors.selectExpr("profile_id AS other_id", "vector AS other")
+    scored = join_lookup(pairs, others, ["other_id"], salt_by="profile_id", costly=True)
+    scored = join_lookup(scored, vectors.select("profile_id", "vector"), ["profile_id"], salt_by="other_id")
+    cosine = F.expr("aggregate(map_entries(vector), 0d, (sum, t) -> sum + t.value * nvl(other[t.key], 0))")
+    return scored.select(*PRODUCT, "depth", "neighbour", cosine.alias("similarity"))
 
 
 def _best(cosines: DataFrame, max_depth: int) -> DataFrame:
@@ -131,10 +140,10 @@ def _best(cosines: DataFrame, max_depth: int) -> DataFrame:
 class ContentIndex:
     """Profile vectors, ready to be searched. ``max_postings`` changes the cost, never the result."""
 
-    def __init__(self, profiles: DataFrame, stop_words: DataFrame, max_postings: int = MAX_POSTINGS):
+    def __init__(self, profiles: DataFrame, stop_words: DataFrame | None, max_postings: int = MAX_POSTINGS):
         profiles = materialize(profiles)
         self._max_postings, self._first_profiles = max_postings, _first(profiles, PRODUCT, ATTRIBUTES)
-        self._vectors = materialize(_vectors(term_weights(profiles, stop_words), max_postings))
+        self._vectors = materialize(_vectors(term_weights(profiles, stop_words)))
 
     def nearest_products(self, depth: int = 5, wanted: DataFrame | None = None) -> DataFrame:
         """For each product, exactly the ``depth`` others most like its first profile, ties by name.
@@ -145,20 +154,14 @@ class ContentIndex:
         vectors = self._vectors
         asking = vectors.join(self._first_profiles, PROFILE, "semi")
         asking = asking.withColumn("depth", F.lit(depth)) if wanted is None else asking.join(wanted, PRODUCT)
-        probes, postings = in_parallel(
-            vectors.sparkSession,
-            [
-                lambda: materialize(_probes(asking)),
-                lambda: materialize(_postings(vectors, depth, self._max_postings)),
-            ],
-        )
+        probes, postings = _probes(asking), materialize(_postings(vectors, depth, self._max_postings))
         opening = probes.where("opening").withColumn("floor", F.lit(0.0))
-        first_lists = materialize(_best(_cosines(opening, postings), depth))
+        first_lists = materialize(_best(_cosines(opening, postings, vectors), depth))
 
         last_places = first_lists.where("neighbour_rank = depth")
         floors = last_places.select(*PRODUCT, (F.col("similarity") - BOUND_SLACK).alias("floor"))
         longest = postings.groupBy(*TERM).agg(F.max("other_reach").alias("longest_reach"))
         remaining = probes.where("NOT opening").join(floors, PRODUCT, "left").fillna(0.0, ["floor"])
         hopeful = join_lookup(remaining, longest, TERM).where("reach * longest_reach >= floor")
-        cosines = _cosines(hopeful, postings).unionByName(first_lists.drop("neighbour_rank"))
+        cosines = _cosines(hopeful, postings, vectors).unionByName(first_lists.drop("neighbour_rank"))
         return _best(cosines, depth).drop("depth")

@@ -19,6 +19,12 @@ MAX_BASKET = 256
 # Sampling keeps, on average, this many of the narrow customers that a pair at the threshold must share.
 SAMPLED_OVERLAP = 24
 
+# When shared customers are counted, a joined row is made to meet about this many customers at most.
+CUSTOMERS_PER_SLICE = 1000
+
+# Wide cells are joined in bands, within which sizes differ by less than this factor.
+BAND_RATIO = 1.2
+
 PAIR = ["a", "size_a", "b", "size_b"]
 
 # From the shared customers and the sizes of two offers to a score. It must rise with the first and fall
@@ -52,9 +58,10 @@ def _split_by_breadth(cells: DataFrame, max_basket: int) -> tuple[DataFrame, Dat
     can share no more customers than the ``wider`` of the narrowest one that they share.
     """
     breadths = cells.groupBy(*CUSTOMER).agg(F.count("*").alias("breadth"))
-    wide_customers = materialize(breadths.where(F.col("breadth") > max_basket))
+    wide_customers = breadths.where(F.col("breadth") > max_basket)
     if wide_customers.isEmpty():
         return cells, None
+    wide_customers = materialize(wide_customers)
     widest_first = Window.partitionBy("offer_id").orderBy(F.desc("breadth"), "customer_id")
     wide = join_lookup(cells, wide_customers, CUSTOMER).withColumn("wider", F.row_number().over(widest_first))
     return join_lookup(cells, wide_customers, CUSTOMER, "anti"), materialize(wide.drop("breadth"))
@@ -77,28 +84,53 @@ def _narrow_pairs(cells: DataFrame) -> DataFrame:
 
 
 def _add_shared(pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """Add to each pair's ``shared`` its common customers in ``cells``, looking up the smaller offer's."""
+    """Add to each stored pair's ``shared`` its common customers in ``cells``, looking up the smaller offer's.
+
+    A large offer's customers are cut into slices and its pairs repeated for each. Every joined row then has about
+    the same output, so salting the keys with many rows also evens out the output.
+    """
+    cells = materialize(cells)
+
+    def n_slices(n_customers: Column) -> Column:
+        return F.ceil(n_customers / CUSTOMERS_PER_SLICE)
+
     a_is_smaller = F.col("size_a") <= F.col("size_b")
     sides = pairs.withColumns(
         {
             "smaller": F.when(a_is_smaller, F.col("a")).otherwise(F.col("b")),
             "larger": F.when(a_is_smaller, F.col("b")).otherwise(F.col("a")),
         }
-    )
-    common = sides.join(cells.select(F.col("offer_id").alias("smaller"), "customer_id"), "smaller").join(
+    ).withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices(F.least("size_a", "size_b")) - 1)))
+    own_slice = F.pmod(F.xxhash64("customer_id"), n_slices(F.col("n_customers"))).alias("slice")
+    sliced = cells.select(F.col("offer_id").alias("smaller"), own_slice, "customer_id")
+    common = join_lookup(sides, sliced, ["smaller", "slice"], salt_by="larger").join(
         cells.select(F.col("offer_id").alias("larger"), "customer_id"), ["larger", "customer_id"]
     )
     found = common.withColumn("shared", F.lit(1)).select(*pairs.columns)
     return pairs.union(found).groupBy(*PAIR, "depth").agg(F.sum("shared").alias("shared"))
 
 
+def _meet_in_bands(probes: DataFrame, partners: DataFrame, measure: Measure) -> DataFrame:
+    """Join each probe to the partners of its customer in just those bands whose best could score its ``floor``.
+
+    A customer has few bands however wide, so the pairs in all the others are never formed.
+    """
+    band = F.struct(*[F.floor(F.log(BAND_RATIO, name)).alias(name) for name in ("size_b", "wider_b")])
+    partners = partners.withColumn("band", band)
+    bands = partners.groupBy(*CUSTOMER, "band").agg(F.min("size_b").alias("least"), F.max("wider_b").alias("most"))
+    shared = F.least("wider_a", "most")
+    in_reach = measure(shared, F.col("size_a"), F.greatest("least", shared)) >= F.col("floor")
+    aimed = join_lookup(probes, bands, CUSTOMER, salt_by="a").where(in_reach)
+    return join_lookup(spread(aimed, "a"), partners, [*CUSTOMER, "band"], salt_by="a", costly=True)
+
+
 def _promising_pairs(probes: DataFrame, partners: DataFrame, measure: Measure) -> DataFrame:
     """Pairs of wide cells of one customer that might score the probe's ``floor``, with nothing counted yet."""
     best_possible = measure(F.col("wider"), F.col("n_customers"), F.col("wider"))
-    hopeful = spread(_side(probes.where(best_possible >= F.col("floor")), "a"), "a")
+    hopeful = _side(probes.where(best_possible >= F.col("floor")), "a")
     partners = _side(partners.select(*CUSTOMER, "offer_id", "n_customers", "wider"), "b")
     return (
-        join_lookup(hopeful, partners, CUSTOMER)
+        _meet_in_bands(hopeful, partners, measure)
         .where("a != b")
         .where(_score(measure, F.least("wider_a", "wider_b")) >= F.col("floor"))
         .select(*PAIR, "depth", F.lit(0).alias("shared"))
@@ -153,7 +185,7 @@ def _with_wide_customers(narrow_pairs: DataFrame, wide: DataFrame, measure: Meas
 
 
 def _with_names(pairs: DataFrame, offers: DataFrame) -> DataFrame:
-    named = join_lookup(pairs, offers.select(*OFFER, F.col("offer_id").alias("a")), ["a"])
+    named = join_lookup(pairs, offers.select(*OFFER, F.col("offer_id").alias("a")), ["a"], costly=True)
     return join_lookup(named, offers.selectExpr("offer AS neighbour", "offer_id AS b"), ["b"])
 
 
@@ -172,14 +204,14 @@ def nearest_offers(
     if wanted is None:
         cells = matrix.cells.withColumn("depth", F.lit(depth))
     else:
-        depths = materialize(matrix.offers.join(wanted, OFFER).select("offer_id", "depth"))
+        depths = matrix.offers.join(wanted, OFFER).select("offer_id", "depth")
         cells = join_lookup(matrix.cells, depths, ["offer_id"], "left")
     narrow, wide = _split_by_breadth(cells, max_basket)
     pairs = _narrow_pairs(narrow)
     if wide is not None:
         pairs = _with_wide_customers(pairs, wide, measure, depth)
-    best = materialize(_best(pairs, measure, depth))
-    return _with_names(best, matrix.offers).select(*OFFER, "neighbour", "similarity", "neighbour_rank")
+    named = _with_names(_best(pairs, measure, depth), matrix.offers)
+    return named.select(*OFFER, "neighbour", "similarity", "neighbour_rank")
 
 
 def cosine_neighbours(matrix: OfferMatrix, depth: int = 10, max_basket: int = MAX_BASKET) -> DataFrame:

@@ -109,14 +109,13 @@ def _popularity_thresholds(offers: DataFrame, quantile: float) -> DataFrame:
 
 
 def _popular(offers: DataFrame, quantile: float) -> DataFrame:
-    offers = materialize(offers)
     one_row_per_cluster = F.broadcast(_popularity_thresholds(offers, quantile))
     return offers.join(one_row_per_cluster, CLUSTER).where("interactions >= threshold")
 
 
 def popular_offers(bought: DataFrame, quantile: float = POPULARITY_QUANTILE) -> DataFrame:
     """The offers in ``interactions`` whose count reaches the quantile of their cluster, ties included."""
-    return _popular(bought.groupBy(*OFFER).agg(F.count("*").alias("interactions")), quantile)
+    return _popular(materialize(bought.groupBy(*OFFER).agg(F.count("*").alias("interactions"))), quantile)
 
 
 def offer_matrix(bought: DataFrame, quantile: float = POPULARITY_QUANTILE) -> OfferMatrix:

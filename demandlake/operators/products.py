@@ -8,8 +8,6 @@ from demandlake.functions.nulls import all_present
 from demandlake.operators.joins import join_lookup
 from demandlake.operators.purchases import CLUSTER, PRODUCT
 from demandlake.operators.ranking import number_rows
-from demandlake.scratch import materialize
-from demandlake.session import in_parallel
 
 ATTRIBUTES = ["category", "new_location", "location_name", "segment_1", "product_type_clean"]
 LABELS = ["price_label", "frequency_label"]
@@ -29,14 +27,12 @@ def _measures(lines: DataFrame) -> DataFrame:
     )
 
 
-def _tercile_edges(products: DataFrame, measures: list[str]) -> DataFrame:
-    """One row per cluster with ``<measure>_1`` and ``<measure>_2``.
+def _tercile_edges(ranked: DataFrame, measures: list[str]) -> DataFrame:
+    """One row per cluster with ``<measure>_1`` and ``<measure>_2``, from each measure's ranked values.
 
     An interpolated quantile lies between two neighbouring values, so the lower of them cuts the products
     at the same place, without any rounding.
     """
-    values = products.unpivot(PRODUCT, measures, "measure", "value").where(all_present("value"))
-    ranked = number_rows(values, ["value", "name_clean"], within=[CLUSTER, "measure"])
 
     def edge(measure: str, third: int) -> Column:
         at_edge = F.expr(f"measure = '{measure}' AND position = (n_rows - 1) * {third} div 3")
@@ -47,8 +43,12 @@ def _tercile_edges(products: DataFrame, measures: list[str]) -> DataFrame:
 
 def tercile_labels(lines: DataFrame) -> DataFrame:
     """Label products low, medium or high by mean price and by orders. Equal values get equal labels."""
-    products = materialize(_measures(lines))
-    one_row_per_cluster = F.broadcast(_tercile_edges(products, ["mean_cents", "n_orders"]))
+    measures = ["mean_cents", "n_orders"]
+    measured = _measures(lines).withColumn("measured", F.struct("mean_price", *measures))
+    values = measured.unpivot([*PRODUCT, "measured"], measures, "measure", "value").where(all_present("value"))
+    ranked = number_rows(values, ["value", "name_clean"], within=[CLUSTER, "measure"])
+    products = ranked.where("measure = 'n_orders'").select(*PRODUCT, "measured.*")
+    one_row_per_cluster = F.broadcast(_tercile_edges(ranked, measures))
 
     def label(measure: str) -> Column:
         value = F.col(measure)
@@ -67,14 +67,8 @@ def tercile_labels(lines: DataFrame) -> DataFrame:
 def content_profiles(lines: DataFrame) -> DataFrame:
     """One row per product and complete set of attributes that it was sold with, with the product's labels."""
     complete = lines.where(all_present(*ATTRIBUTES)).groupBy(*PRODUCT, *ATTRIBUTES)
-    profiles, labels = in_parallel(
-        lines.sparkSession,
-        [
-            lambda: materialize(complete.agg(F.avg("price_euro").alias("mean_price"))),
-            lambda: materialize(tercile_labels(lines).select(*PRODUCT, *LABELS)),
-        ],
-    )
-    return join_lookup(profiles, labels, PRODUCT)
+    profiles = complete.agg(F.avg("price_euro").alias("mean_price"))
+    return join_lookup(profiles, tercile_labels(lines).select(*PRODUCT, *LABELS), PRODUCT, costly=True)
 
 
 def estimate_reach(lines: DataFrame) -> DataFrame:

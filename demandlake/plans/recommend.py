@@ -19,10 +19,10 @@ from demandlake.operators.products import ATTRIBUTES, content_profiles
 from demandlake.operators.purchases import CLUSTER, PRODUCT, as_one_cluster, named, purchases
 from demandlake.plans.clustering import ClusterSettings, cluster_cabinets
 from demandlake.plans.inputs import prepared_transactions
-from demandlake.scratch import materialize
+from demandlake.scratch import materialize, short_lived_scratch
 from demandlake.session import in_parallel
-from demandlake.sources.sinks import publish_csv
-from demandlake.sources.tables import read_table
+from demandlake.sources.sinks import publish_csv, read_published
+from demandlake.sources.tables import Data, optional_table
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ class Recommender:
     @cached_property
     def cabinets(self) -> DataFrame:
         summary = sales_summary(self._bought, CABINET)
-        return materialize(rank_cabinets(summary, self._settings.cabinet_share, within=[CLUSTER]))
+        return rank_cabinets(summary, self._settings.cabinet_share, within=[CLUSTER])
 
     @cached_property
     def matrix(self) -> offers.OfferMatrix:
@@ -100,6 +100,10 @@ class Recommender:
         by_customers, by_content = in_parallel(
             self._spark, [lambda: nearest_offers(self.matrix, k), lambda: self.content.nearest_products(k)]
         )
+        return self.as_lists(by_customers, by_content)
+
+    def as_lists(self, by_customers: DataFrame, by_content: DataFrame) -> DataFrame:
+        """Both kinds of neighbours side by side, for every product that is a popular offer."""
         popular = self.matrix.offers.selectExpr(CLUSTER, "offer AS name_clean")
         products = self._lines.select(*PRODUCT).distinct().join(popular, PRODUCT)
         return hybrid.neighbour_lists(products, by_customers, by_content)
@@ -109,7 +113,7 @@ class Recommender:
         if top_cabinets_only:
             stocked = stocked.join(self.cabinets.where("is_top"), CABINET, "semi")
         settings = self._settings
-        return materialize(assortment.top_tail_products(stocked, settings.top_product_share, settings.n_slots))
+        return assortment.top_tail_products(stocked, settings.top_product_share, settings.n_slots)
 
     def _merge(self, top_cabinets_only: bool) -> tuple[DataFrame, DataFrame]:
         top_tail, matrix = in_parallel(self._spark, [lambda: self._top_tail(top_cabinets_only), lambda: self.matrix])
@@ -132,7 +136,7 @@ class Recommender:
         steps = [lambda: self._merge(top_cabinets_only), lambda: self.content]
         (top_tail, merged), content = in_parallel(self._spark, steps)
         patience = self._settings.patience
-        wanted = materialize(
+        wanted = (
             merged.where("quota >= 1")
             .groupBy(CLUSTER, F.col("top_product").alias("name_clean"))
             .agg(assortment.widest_search(F.max("quota"), patience).alias("depth"))
@@ -169,9 +173,9 @@ def _skipped(
     return cabinets.select(*CABINET, reason.alias("reason")).where("reason IS NOT NULL")
 
 
-def prepared_purchases(spark: SparkSession, data_dir: str, settings=RecommendSettings()) -> DataFrame:
+def prepared_purchases(spark: SparkSession, data: Data, settings=RecommendSettings()) -> DataFrame:
     """The cleaned purchases with the columns that the job reads. Many steps scan them, so they are stored."""
-    bought = purchases(prepared_transactions(spark, data_dir, settings.start_date, settings.organizations))
+    bought = purchases(prepared_transactions(spark, data, settings.start_date, settings.organizations))
     keys = ["line_id", "order_id", "sold_at", "device_name", "barcode"]
     roles = [F.col(settings.product_column).alias("name_clean"), F.col(settings.customer_column).alias("customer_id")]
     return materialize(bought.select(*keys, *roles, *ATTRIBUTES, "price_euro", "total_count", "total_sum_euro"))
@@ -179,7 +183,7 @@ def prepared_purchases(spark: SparkSession, data_dir: str, settings=RecommendSet
 
 def recommend(
     bought: DataFrame,
-    stop_words: DataFrame,
+    stop_words: DataFrame | None = None,
     settings: RecommendSettings = RecommendSettings(),
     cluster_map: DataFrame | None = None,
 ) -> Recommendations:
@@ -208,23 +212,26 @@ def recommend(
 
 
 def _publish(result: Recommendations, output_dir: str) -> Recommendations:
-    writes = [partial(publish_csv, table, output_dir, name) for name, table in vars(result).items()]
-    in_parallel(result.recommendations.sparkSession, writes)
-    return result
+    """The tables as read back, so that they no longer need the run's intermediate ones."""
+    spark, tables = result.recommendations.sparkSession, vars(result)
+    in_parallel(spark, [partial(publish_csv, table, output_dir, name) for name, table in tables.items()])
+    return Recommendations(*[read_published(spark, output_dir, name, table.schema) for name, table in tables.items()])
 
 
 def run(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: RecommendSettings = RecommendSettings()
+    spark: SparkSession, data: Data, output_dir: str, settings: RecommendSettings = RecommendSettings()
 ) -> Recommendations:
     """Recommend products and bundles, learning from the whole fleet at once."""
-    bought, stop_words = prepared_purchases(spark, data_dir, settings), read_table(spark, data_dir, "stop_words")
-    return _publish(recommend(bought, stop_words, settings), output_dir)
+    with short_lived_scratch(spark):
+        bought, stop_words = prepared_purchases(spark, data, settings), optional_table(spark, data, "stop_words")
+        return _publish(recommend(bought, stop_words, settings), output_dir)
 
 
 def run_by_cluster(
-    spark: SparkSession, data_dir: str, output_dir: str, settings: ClusteredSettings = ClusteredSettings()
+    spark: SparkSession, data: Data, output_dir: str, settings: ClusteredSettings = ClusteredSettings()
 ) -> Recommendations:
     """Cluster the cabinets, then recommend products and bundles within each cluster."""
-    bought, stop_words = prepared_purchases(spark, data_dir, settings), read_table(spark, data_dir, "stop_words")
-    cluster_map = cluster_cabinets(bought, output_dir, settings)
-    return _publish(recommend(bought, stop_words, settings, cluster_map), output_dir)
+    with short_lived_scratch(spark):
+        bought, stop_words = prepared_purchases(spark, data, settings), optional_table(spark, data, "stop_words")
+        cluster_map = cluster_cabinets(bought, output_dir, settings)
+        return _publish(recommend(bought, stop_words, settings, cluster_map), output_dir)

@@ -5,6 +5,7 @@ from collections import defaultdict
 import pyarrow.compute as pc
 import pytest
 
+from demandlake import files, scratch
 from demandlake.operators import assortment, hybrid, offers
 from demandlake.operators.purchases import CLUSTER, as_one_cluster
 from demandlake.plans import recommend
@@ -159,3 +160,36 @@ def test_five_places_go_three_to_two(spark):
     columns = [CLUSTER, "name_clean", "item_list", "content_list"]
     blended = hybrid.hybrid_neighbours(spark.createDataFrame([(0, "p", [*"abcde"], [*"vwxyz"])], columns), k=5)
     assert [name for _, name in rows_of(blended, "neighbour_rank", "neighbour")] == [*"abcvw"]
+
+
+def test_a_run_stores_few_tables_and_frees_them(spark, tiny_dir, tmp_path, monkeypatch):
+    paths, original = [], scratch.scratch_path
+    monkeypatch.setattr(scratch, "scratch_path", lambda *arguments: paths.append(original(*arguments)) or paths[-1])
+    result = recommend.run(spark, tiny_dir, str(tmp_path))
+    assert 0 < sum("/step-" in path for path in paths) <= 16 and not any(files.exists(spark, path) for path in paths)
+    assert result.recommendations.count() > 0
+
+
+def test_each_reason_for_skipping_a_cabinet(spark):
+    earnings = {"few": [900.0] * 4, "even": [5.0] * 60, "lonely": [50.0] * 6, "unpaid": [0.0] * 6, "poor": [-1.0] * 6}
+    lines = [
+        {"device_name": cabinet, "name_clean": f"item {n:02}", "total_sum_euro": euros}
+        for cabinet, sums in earnings.items()
+        for n, euros in enumerate(sums)
+    ]
+    settings = recommend.RecommendSettings(cabinet_share=0.8, min_offers=11)
+    assert rows_of(recommend.recommend(transactions(spark, lines), settings=settings).skipped_cabinets) == [
+        ("even", "too many slots lost to rounding"),
+        ("few", "too few recent products"),
+        ("lonely", "too few new offers"),
+        ("poor", "revenue too low"),
+        ("unpaid", "no recent best sellers with revenue"),
+    ]
+
+
+def test_the_recent_assortment_starts_at_whole_days_before_the_last_sale(spark):
+    # Eleven whole days of life make a window of three, which starts at noon on the 9th.
+    sales = [("01 00:00", "old"), ("09 11:59", "early"), ("09 12:00", "cola"), ("12 12:00", "cola")]
+    lines = transactions(spark, [{"sold_at": f"2022-03-{moment}", "name_clean": name} for moment, name in sales])
+    recent = assortment.recent_assortment(as_one_cluster(lines))
+    assert rows_of(recent, "name_clean", "n_lines", "revenue") == [("cola", 2, 4.0)]

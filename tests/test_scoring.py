@@ -46,3 +46,26 @@ def test_logged_chances_may_be_short_long_tied_or_missing(spark):
     ]
     ranked = hours.logged_hours(table(spark, "hour_score_log", log * 2))
     assert rows_of(ranked, "score_id", "predicted_hour", "actual_rank") == [(0, 0, 2), (1, 0, 3), (2, 1, 2)]
+
+
+def test_weekly_surplus_and_cabinet_errors_by_hand(spark):
+    forecasts = {("m", "001"): 3.0, ("n", "001"): 6.0, ("m", "002"): 1.0, ("n", "002"): 2.0}
+    log = [{"model_name": name, "barcode": code, "predicted_units": units} for (name, code), units in forecasts.items()]
+    sold = transactions(spark, [{"total_count": 2}, {"barcode": "002", "total_count": 4}])
+    scored = scoring.score_log(forecast_log(spark, log), sold)
+    assert rows_of(scoring.weekly_surplus(scored)) == [("Lobby", day("2022-03-06"), 2, 5.0, 6, 1.0, 2.0)]
+    by_cabinet = scoring.cabinet_errors(scoring.weekly_errors(scored))
+    assert rows_of(by_cabinet, "model_name", "n_series", "mean_mae", "std_mae", "mean_mse", "std_mse", "mean_mape") == [
+        ("m", 2, 2.0, 1.0, 5.0, 4.0, 0.625),
+        ("n", 2, 3.0, 1.0, 10.0, 6.0, 1.25),
+    ]
+
+
+def test_the_classification_report_and_confusion_matrix_by_hand(spark):
+    outcomes = [("m", 8, 8), ("m", 8, 8), ("m", 8, 9), ("m", 9, 8), ("m", 9, 8)]
+    ranked = spark.createDataFrame(outcomes, "model_name string, actual_hour int, predicted_hour int")
+    assert rows_of(hours.confusion_matrix(ranked)) == [("m", 8, 8, 2), ("m", 8, 9, 1), ("m", 9, 8, 2), ("m", 9, 9, 0)]
+    assert rows_of(hours.classification_report(ranked)) == [
+        ("m", 8, 3, 1 / 2, 2 / 3, 4 / 7, 2 / 5, 2 / 7),
+        ("m", 9, 2, 0, 0, 0, 2 / 5, 2 / 7),
+    ]

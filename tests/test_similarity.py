@@ -3,14 +3,16 @@
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from demandlake.operators import copurchase, offers, products
+from demandlake.operators import content, copurchase, factors, offers, products
 from demandlake.operators.content import ContentIndex
 from demandlake.operators.purchases import CLUSTER, as_one_cluster, named, purchases
 from demandlake.queries import recommender
 from demandlake.queries import recommender_sql as sql
+from demandlake.schemas import ddl
 from demandlake.sources.tables import read_table, read_transactions
 from tests.support import assert_matches_sql, database, order_lines, rows_of, run_ahead, write_tables
 
@@ -141,3 +143,61 @@ def test_estimated_edges_cut_the_catalogue_in_thirds(spark, small_dir):
         values = exact[measure].dropna()
         assert n_products == len(values)
         assert (values < edge - 1e-9).mean() - 0.01 <= edge_no / 3 <= (values <= edge + 1e-9).mean() + 0.01
+
+
+def count_joined_rows(monkeypatch, module, join: str) -> list[int]:
+    """Note how many rows each call of the module's join makes, before any of them is filtered out."""
+    counts, original = [], getattr(module, join)
+
+    def counting(*arguments):
+        joined = original(*arguments)
+        counts.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(module, join, counting)
+    return counts
+
+
+def test_joined_rows_grow_slowly_with_a_catalogue_held_by_overlapping_wide_cards(spark, monkeypatch):
+    counts = count_joined_rows(monkeypatch, copurchase, "_meet_in_bands")
+    rng = random.Random(0)
+    cards_by_shelf = [rng.sample(range(24), 12) for _ in range(20)]
+    for n_offers in (1000, 4000):
+        bought = [(f"{n:04}", f"staff {card}") for n in range(n_offers) for card in cards_by_shelf[n % 20]]
+        bought += [(f"{n:04}", f"card {n} {own}") for n in range(n_offers) for own in range(rng.randrange(20))]
+        matrix = offers.offer_matrix(as_one_cluster(spark.createDataFrame(bought, ["offer", "customer_id"])), 0)
+        copurchase.nearest_offers(matrix, depth=3, max_basket=100)
+    assert 0 < counts[1] < 5 * counts[0]
+
+
+def test_joined_rows_grow_in_step_with_the_number_of_small_sites(spark, monkeypatch):
+    counts = count_joined_rows(monkeypatch, content, "_meet")
+    for n_sites in (20, 80):
+        sites = [f"hall{n}" for n in range(n_sites) for _ in range(12)] + [f"kiosk{n}" for n in range(10 * n_sites)]
+        rows = [(0, str(n), "meals", "north", site, "office", "soup", "low", "low") for n, site in enumerate(sites)]
+        profiles = spark.createDataFrame(rows, [*content.PROFILE, *products.LABELS])
+        ContentIndex(profiles, None, max_postings=10).nearest_products()
+    assert 0 < sum(counts[2:]) < 4.5 * sum(counts[:2])
+
+
+@pytest.mark.parametrize("n_factors", [5, 200])
+def test_latent_factors_are_the_leading_singular_vectors(staff_matrix, n_factors):
+    found = factors.latent_factors(staff_matrix, n_factors).toPandas().set_index("offer").sort_index()
+    cells = staff_matrix.cells.join(staff_matrix.offers.select("offer_id", "offer"), "offer_id").toPandas()
+    matrix, vectors = pd.crosstab(cells.offer, cells.customer_id).to_numpy(), np.stack(found.factors)
+    values = np.linalg.svd(matrix, compute_uv=False)[: min(n_factors, np.linalg.matrix_rank(matrix))]
+    assert (found.n_customers == matrix.sum(axis=1)).all()
+    assert vectors.T @ vectors / np.outer(values, values) == pytest.approx(np.eye(len(values)), abs=0.005)
+    assert (np.linalg.norm(matrix @ matrix.T @ vectors - values**2 * vectors, axis=0) < 0.03 * values**3).all()
+
+
+def test_term_weights_by_hand(spark):
+    rows = [(0, "a", "Hot Soup", "x", "the", "x", "soup", None, None), (0, "b", "hot", "x", "x", "x", "x", None, None)]
+    profiles = spark.createDataFrame(rows, ddl(dict.fromkeys([*content.PROFILE, *products.LABELS], "string")))
+    weights = content.term_weights(profiles, spark.createDataFrame([("the",)], "word string"))
+    soup = 2 * (np.log(3 / 2) + 1)
+    assert rows_of(weights, "name_clean", "term", "weight") == [
+        ("a", "hot", pytest.approx(1 / np.hypot(1, soup))),
+        ("a", "soup", pytest.approx(soup / np.hypot(1, soup))),
+        ("b", "hot", 1.0),
+    ]

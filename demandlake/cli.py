@@ -3,20 +3,22 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from dataclasses import MISSING, dataclass, fields
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from demandlake.plans import clustering, experiments, hours, pricing, recommend
+from demandlake.plans import clustering, experiments, hours, pricing, recommend, retraining, stocking
 from demandlake.plans.forecast import ForecastJob, ForecastSettings
 from demandlake.plans.ingest import CorrectedTransactions, ingest_exports
 from demandlake.queries import catalog
+from demandlake.schemas import TRANSACTIONS, ddl
 from demandlake.session import build_session
 from demandlake.sources.exports import read_export_files
-from demandlake.sources.sales_sheet import read_sales_sheet
-from demandlake.sources.tables import read_table, read_transactions
+from demandlake.sources.sales_sheet import header_map, read_sales_sheet, read_sheet
+from demandlake.sources.stored_table import read_stored
+from demandlake.sources.tables import Data, read_table, read_transactions, with_tables
 from demandlake.streaming.bundles import BundleCounts
 from demandlake.streaming.demand import DailyDemand, HourlyDemand
 from demandlake.streaming.lines import PreparedLines
@@ -70,18 +72,57 @@ class QueryOptions:
 
 
 @dataclass(frozen=True)
-class NoOptions:
+class RetrainingOptions(ForecastSettings, DeliveryOptions):
     pass
 
 
-def _forecast(spark: SparkSession, data_dir: str, output_dir: str, options: ForecastOptions) -> None:
+@dataclass(frozen=True)
+class SheetOptions:
+    """``headers`` are texts like ``Sold on=sold_at``."""
+
+    headers: Sequence[str] = ()
+    multi_line: bool = False
+
+
+@dataclass(frozen=True)
+class Sources:
+    """Tables to use in place of a data folder's: stored by ``ingest``, ``merge`` or ``follow``, or CSV sheets."""
+
+    stored_transactions: str | None = None
+    stored_prepared_lines: str | None = None
+    weather_sheet: str | None = None
+    holiday_sheet: str | None = None
+    headers: Sequence[str] = ()
+
+    def beside(self, spark: SparkSession, data_dir: str) -> Data:
+        stored = {"cabinet_transactions": self.stored_transactions, "prepared_lines": self.stored_prepared_lines}
+        sheets = {"weather_readings": self.weather_sheet, "holiday_calendar": self.holiday_sheet}
+        return with_tables(
+            data_dir,
+            **{name: read_stored(spark, path, ddl(TRANSACTIONS)) for name, path in stored.items() if path},
+            **{name: read_sheet(spark, path, name, header_map(self.headers)) for name, path in sheets.items() if path},
+        )
+
+
+def _forecast(spark: SparkSession, data: Data, output_dir: str, options: ForecastOptions) -> None:
     """Backtest the demand models (--mode train), or forecast with each series' best (--mode infer)."""
-    ForecastJob(spark, data_dir, output_dir, options).run(options.mode)
+    ForecastJob(spark, data, output_dir, options).run(options.mode)
 
 
-def _import_sheet(spark: SparkSession, sheet: str, data_dir: str, _: NoOptions) -> None:
+def _retrain(spark: SparkSession, data: Data, output_dir: str, options: RetrainingOptions) -> None:
+    """Merge a delivery into the stored transactions, retrain the demand models on them, and forecast."""
+    retraining.run(spark, data, output_dir, options.delivery, options, options.period)
+
+
+def _import_sheet(spark: SparkSession, sheet: str, data_dir: str, options: SheetOptions) -> None:
     """Start a data folder from a CSV sales sheet."""
-    read_sales_sheet(spark, sheet).write.parquet(f"{data_dir}/cabinet_transactions.parquet")
+    lines = read_sales_sheet(spark, sheet, header_map(options.headers), options.multi_line)
+    lines.write.parquet(f"{data_dir}/cabinet_transactions.parquet")
+
+
+def _plan(spark: SparkSession, sheet: str, output_dir: str, options: SheetOptions) -> None:
+    """From a CSV sales sheet alone, tell each cabinet what to stock next week, what to add and what to remove."""
+    stocking.plan_from_sheet(spark, sheet, output_dir, header_map(options.headers), options.multi_line)
 
 
 def _ingest(spark: SparkSession, delivered: str, output_dir: str, options: DeliveryOptions) -> None:
@@ -104,20 +145,23 @@ def _follow(spark: SparkSession, data_dir: str, output_dir: str, options: Follow
     table.follow(options.landing, options.files_per_batch, options.every).awaitTermination()
 
 
-def _query(spark: SparkSession, data_dir: str, output_dir: str, options: QueryOptions) -> None:
+def _query(spark: SparkSession, data: Data, output_dir: str, options: QueryOptions) -> None:
     """Write a ready-made query's result to a new Parquet folder; an unknown --name lists them all."""
-    catalog()[options.name](spark, data_dir).write.parquet(output_dir)
+    catalog()[options.name](spark, data).write.parquet(output_dir)
 
 
 class Command(NamedTuple):
-    run: Callable[[SparkSession, str, str, object], object]
+    run: Callable[[SparkSession, Data, str, object], object]
     settings: type
+    takes_sources: bool = True
 
 
 COMMANDS = {
-    "import-sheet": Command(_import_sheet, NoOptions),
-    "ingest": Command(_ingest, DeliveryOptions),
-    "merge": Command(_merge, DeliveryOptions),
+    "import-sheet": Command(_import_sheet, SheetOptions, takes_sources=False),
+    "plan": Command(_plan, SheetOptions, takes_sources=False),
+    "ingest": Command(_ingest, DeliveryOptions, takes_sources=False),
+    "merge": Command(_merge, DeliveryOptions, takes_sources=False),
+    "retrain": Command(_retrain, RetrainingOptions),
     "forecast": Command(_forecast, ForecastOptions),
     "experiment": Command(experiments.run, ForecastSettings),
     "hours": Command(hours.run, hours.HourSettings),
@@ -125,7 +169,7 @@ COMMANDS = {
     "recommend": Command(recommend.run, recommend.RecommendSettings),
     "recommend-by-cluster": Command(recommend.run_by_cluster, recommend.ClusteredSettings),
     "price": Command(pricing.run, pricing.PricingSettings),
-    "follow": Command(_follow, FollowOptions),
+    "follow": Command(_follow, FollowOptions, takes_sources=False),
     "query": Command(_query, QueryOptions),
 }
 
@@ -148,9 +192,9 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
         options.add_argument("input", help="the data folder, or the CSV files to load")
         options.add_argument("output", help="the folder for the results")
-        for field in fields(command.settings):
+        for field in fields(command.settings) + (fields(Sources) if command.takes_sources else ()):
             presence = {"required": True}
-            if hasattr(command.settings, field.name):
+            if field.default is not MISSING:
                 presence = {"default": field.default, "help": "default: %(default)s"}
             options.add_argument(f"--{field.name.replace('_', '-')}", **presence, **_OPTION_KINDS.get(field.type, {}))
     return parser
@@ -160,10 +204,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser = _parser()
     given = vars(parser.parse_args(arguments))
     command, source, output_dir = COMMANDS[given.pop("command")], given.pop("input"), given.pop("output")
+    sources = command.takes_sources and Sources(**{field.name: given.pop(field.name) for field in fields(Sources)})
     try:
         settings = command.settings(**given)
     except ValueError as error:
         parser.error(str(error))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("demandlake").setLevel(logging.INFO)
-    command.run(spark or build_session(), source, output_dir, settings)
+    spark = spark or build_session()
+    command.run(spark, sources.beside(spark, source) if sources else source, output_dir, settings)

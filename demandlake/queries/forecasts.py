@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlake.models import backtest, tuning
+from demandlake.models import arima, backtest, tuning
 from demandlake.models.demand import BoostedTrees, RandomForest, SlidingWindow
 from demandlake.operators.history import History, screened_history
-from demandlake.plans import experiments
+from demandlake.plans import experiments, retraining
 from demandlake.plans.forecast import ForecastJob, ForecastSettings
 from demandlake.plans.inputs import read_surroundings
-from demandlake.scratch import scratch_path
+from demandlake.scratch import output_path
 from demandlake.sources.tables import read_transactions
 
 
@@ -19,16 +19,21 @@ def _history(spark: SparkSession, data_dir: str) -> History:
 
 def forecast_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out forecasts of three models for the best cabinets, with weekly errors and confidence labels."""
-    return ForecastJob(spark, data_dir, scratch_path(spark, "forecast")).run("train")
+    return ForecastJob(spark, data_dir, output_path(spark, "forecast")).run("train")
 
 
 def forecast_next_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of those series followed by next week's forecast from the best model of each."""
-    job = ForecastJob(spark, data_dir, scratch_path(spark, "forecast"))
+    job = ForecastJob(spark, data_dir, output_path(spark, "forecast"))
     job.run("train")
     return job.run("infer")
 
 
+def forecast_retraining_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrected weekly history and next week's forecast, after merging in the delivered exports and retraining."""
+    return retraining.run(spark, data_dir, output_path(spark, "retraining"), "archive")
+
+
 def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out daily demand of every forecastable series, as forecast by a random forest."""
     return backtest.hold_out(_history(spark, data_dir), RandomForest())
@@ -44,6 +49,11 @@ def forecast_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.hold_out(_history(spark, data_dir), SlidingWindow())
 
 
+def forecast_seasonal_arima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out daily demand of every forecastable series, as forecast by its own seasonal ARIMA model."""
+    return arima.hold_out(screened_history(read_transactions(spark, data_dir)))
+
+
 def forecast_weekly_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out weekly totals of every forecastable series, as forecast by a random forest."""
     return backtest.hold_out(screened_history(read_transactions(spark, data_dir), grain="W"), RandomForest())
@@ -77,4 +87,4 @@ def forecast_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run-table entry of one random forest experiment: its parameters and mean errors."""
     settings = ForecastSettings(models=["RF"])
-    return experiments.run(spark, data_dir, scratch_path(spark, "experiments"), settings).drop("run_id")
+    return experiments.run(spark, data_dir, output_path(spark, "experiments"), settings).drop("run_id")

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlake.operators import assortment, content, copurchase, hybrid, offers, products
+from demandlake.operators import assortment, content, copurchase, factors, hybrid, offers, products
 from demandlake.operators.purchases import CLUSTER, as_one_cluster, named, purchases
-from demandlake.plans import recommend
-from demandlake.scratch import scratch_path
-from demandlake.sources.tables import read_table, read_transactions
+from demandlake.plans import neighbour_backtest, recommend
+from demandlake.scratch import output_path
+from demandlake.sources.tables import optional_table, read_transactions
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def _matrix(spark: SparkSession, data_dir: str) -> offers.OfferMatrix:
 
 
 def _recommender(spark: SparkSession, data_dir: str) -> recommend.Recommender:
-    return recommend.Recommender(_lines(spark, data_dir), read_table(spark, data_dir, "stop_words"))
+    return recommend.Recommender(_lines(spark, data_dir), optional_table(spark, data_dir, "stop_words"))
 
 
 def recommender_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +82,11 @@ def jaccard_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return copurchase.overlapping_offers(_matrix(spark, data_dir)).drop(CLUSTER)
 
 
+def offer_latent_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty numbers per popular offer that sum up who buys it, so that any two offers can be compared."""
+    return factors.latent_factors(_matrix(spark, data_dir))
+
+
 def product_tercile_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product as low, medium or high in price and in number of orders."""
     return products.tercile_labels(_lines(spark, data_dir)).drop(CLUSTER)
@@ -106,7 +111,7 @@ def content_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def content_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The TF-IDF weight of each word of each product profile."""
     profiles = products.content_profiles(_lines(spark, data_dir))
-    weights = content.term_weights(profiles, read_table(spark, data_dir, "stop_words"))
+    weights = content.term_weights(profiles, optional_table(spark, data_dir, "stop_words"))
     return weights.select("name_clean", *products.ATTRIBUTES, "term", "weight")
 
 
@@ -125,6 +130,11 @@ def recommendation_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     return hybrid.list_diversity(_recommender(spark, data_dir).neighbour_lists(hybrid.LIST_LENGTH)).drop(CLUSTER)
 
 
+def recommender_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each kind of neighbour, learnt from earlier days, names a product that a customer tried later."""
+    return neighbour_backtest.hit_rates(_lines(spark, data_dir), optional_table(spark, data_dir, "stop_words"))
+
+
 def top_tail_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cabinet's recent best sellers with their share of ten slots, beside its worst sellers."""
     return assortment.top_tail_products(assortment.recent_assortment(_lines(spark, data_dir))).drop(CLUSTER)
@@ -142,15 +152,15 @@ def quota_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_assortment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """New products and bundles for each well-selling cabinet, learnt from the whole fleet."""
-    return recommend.run(spark, data_dir, scratch_path(spark, "recommend")).recommendations
+    return recommend.run(spark, data_dir, output_path(spark, "recommend")).recommendations
 
 
 def cabinets_without_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cabinets that the fleet-wide run can't serve, each with the reason."""
     bought = recommend.prepared_purchases(spark, data_dir)
-    return recommend.recommend(bought, read_table(spark, data_dir, "stop_words")).skipped_cabinets
+    return recommend.recommend(bought, optional_table(spark, data_dir, "stop_words")).skipped_cabinets
 
 
 def recommend_by_cluster_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """New products and bundles for each well-selling cabinet, learnt within its cluster of similar cabinets."""
-    return recommend.run_by_cluster(spark, data_dir, scratch_path(spark, "recommend")).recommendations
+    return recommend.run_by_cluster(spark, data_dir, output_path(spark, "recommend-by-cluster")).recommendations

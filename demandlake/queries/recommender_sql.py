@@ -162,3 +162,29 @@ SELECT t.device_name, t.from_top::INT AS product_rank, t.name_clean AS top_produ
        t.cents / total AS weight, round_even(10 * t.cents / total, 0)::INT AS quota,
        b.name_clean AS tail_product, sum(quota) OVER (PARTITION BY t.device_name) >= 7 AS quota_ok
 FROM tops t JOIN ranked b ON b.device_name = t.device_name AND b.from_bottom = t.from_top WHERE total > 0"""
+
+_METHOD_NEIGHBOURS = f"""
+SELECT 'jaccard' AS method, offer AS name_clean, neighbour FROM ({JACCARD_NEIGHBOURS})
+UNION ALL SELECT 'cosine', offer, neighbour FROM ({COSINE_NEIGHBOURS})
+UNION ALL SELECT 'content', name_clean, neighbour FROM ({RANKED_BY_CONTENT} QUALIFY neighbour_rank <= 10)
+UNION ALL SELECT 'hybrid', name_clean, neighbour FROM ({HYBRID_NEIGHBOURS})"""
+
+RECOMMENDER_BACKTEST_JOB = f"""
+WITH dated AS MATERIALIZED (
+  SELECT *, sold_at::DATE - min(sold_at::DATE) OVER ()
+            < 85 * (max(sold_at::DATE) OVER () - min(sold_at::DATE) OVER () + 1) // 100 AS trains
+  FROM {_LINES} WHERE sold_at IS NOT NULL),
+neighbours AS MATERIALIZED (
+  WITH cabinet_transactions AS (SELECT * FROM dated WHERE trains) SELECT * FROM ({_METHOD_NEIGHBOURS})),
+suggested AS (
+  SELECT method, name_clean, flatten(list(string_split(neighbour, ' + ') || [neighbour])) AS names
+  FROM neighbours GROUP BY ALL),
+bought AS (SELECT customer_id, name_clean, bool_or(trains) AS known FROM dated GROUP BY ALL),
+cases AS (
+  SELECT name_clean, tried FROM bought
+  JOIN (SELECT customer_id, list(name_clean) AS tried FROM bought WHERE NOT known GROUP BY ALL) USING (customer_id)
+  WHERE known)
+SELECT method, count(tried) AS n_cases, count(names) AS n_covered,
+       count(*) FILTER (list_has_any(names, tried)) AS n_hits, n_hits / nullif(n_cases, 0) AS hit_rate
+FROM (SELECT unnest(['jaccard', 'cosine', 'content', 'hybrid']) AS method) LEFT JOIN cases ON true
+LEFT JOIN suggested USING (method, name_clean) GROUP BY method"""

@@ -1,14 +1,15 @@
 import json
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from demandlake.models import backtest, coarse_forest, regression_tree, tuning
+from demandlake.models import arima, backtest, tuning
 from demandlake.models.demand import BoostedTrees, FittedForecaster, RandomForest, SlidingWindow
-from demandlake.models.profiles import TrainingSet
+from demandlake.models.profiles import TrainingSet, descriptors
 from demandlake.operators.folds import FoldPolicy, assign_folds
 from demandlake.operators.history import screened_history
 from demandlake.plans import experiments
@@ -94,10 +95,14 @@ def test_weekly_forecasts_are_of_the_right_size(spark, small_dir):
     assert squared_errors(rows).mean() < 0.25 * (rows.actuals**2).mean()
 
 
+def history_in(spark, data_dir: str):
+    transactions = read_transactions(spark, data_dir)
+    return screened_history(transactions, read_surroundings(transactions, data_dir))
+
+
 @pytest.fixture(scope="module")
 def history(spark, tiny_dir):
-    transactions = read_transactions(spark, tiny_dir)
-    return screened_history(transactions, read_surroundings(transactions, tiny_dir))
+    return history_in(spark, tiny_dir)
 
 
 def with_units(history, units: str):
@@ -134,42 +139,77 @@ def test_forecasts_survive_saving_and_never_see_their_own_units(forecaster, refi
     assert original and reloaded == original and tampered == pytest.approx(original)
 
 
-def fit_to_paydays(history, forecaster) -> tuple[FittedForecaster, float]:
-    """Fit to demand that triples in the first half of a month; also give the share of the error left."""
-    paydays = with_units(history, "if(day_of_month < 16, 3, 1)")
-    fitted = forecaster.fit(TrainingSet(paydays.train), paydays.features)
+def fit_planted(history, units: str, forecaster) -> tuple[FittedForecaster, pd.Series]:
+    """Fit to planted demand; also give, for odd and even barcodes, the error left of that without the model."""
+    planted = with_units(history, units)
+    fitted = forecaster.fit(TrainingSet(planted.train), planted.features)
     with_model, usual_only = (
-        squared_errors(backtest.held_out_forecasts(one, paydays).toPandas()).mean()
+        backtest.held_out_forecasts(one, planted).withColumn("kind", F.expr(KIND)).toPandas()
         for one in (fitted, replace(fitted, model=None))
     )
-    return fitted, with_model / usual_only
-
-
-def test_trees_learn_an_effect_that_the_weekday_profile_lacks(spark, history):
-    models = [RandomForest(max_features=9, min_leaf_rows=5, min_split_share=share) for share in (0, 0.1)]
-    runs = [lambda m=model: fit_to_paydays(history, m) for model in [*models, BoostedTrees(min_leaf_rows=5)]]
-    assert max(error_left for _, error_left in in_parallel(spark, runs)) < 0.15
-
-
-def test_a_tree_respects_its_limits():
-    values = np.arange(32.0).reshape(1, -1)
+    errors = [squared_errors(rows).groupby(rows.kind).mean() for rows in (with_model, usual_only)]
+    return fitted, errors[0] / errors[1]
 
-    def leaf_sizes(**limits) -> list[int]:
-        loose = regression_tree.TreeLimits(max_depth=99, max_features=1, min_split_share=0, min_leaf_rows=1)
-        binned, rng = regression_tree.bin_features(values), np.random.default_rng(0)
-        tree = regression_tree.grow(binned, values[0], np.ones(32), loose._replace(**limits), rng)
-        return np.unique(regression_tree.predict(tree, values), return_counts=True)[1].tolist()
 
-    assert leaf_sizes() == [1] * 32 and leaf_sizes(max_depth=1) == [16] * 2
-    assert leaf_sizes(min_split_share=0.3) == leaf_sizes(min_leaf_rows=5) == [8] * 4
-    assert leaf_sizes(min_split_share=0.25) == [4] * 8
+KIND = "pmod(hash(barcode), 2)"
+PAYDAYS = "if(day_of_month < 16, 3, 1)"
 
 
-def test_examples_too_many_for_one_task_are_sharded(history, monkeypatch):
-    monkeypatch.setattr(coarse_forest, "MAX_EXAMPLES_PER_TASK", 100)
-    forest = RandomForest(n_trees=40, max_features=9, min_split_share=0.2, min_leaf_rows=2)
-    fitted, error_left = fit_to_paydays(history, forest)
-    assert len(fitted.model.getOrDefault("trees")) == 40 and error_left < 0.15
+def test_trees_learn_an_effect_that_the_weekday_profile_lacks(spark, history):
+    models = [RandomForest(max_features=9, min_leaf_rows=5, min_split_share=share) for share in (0, 0.1)]
+    models.append(BoostedTrees(n_trees=10, learning_rate=0.1, min_leaf_rows=5))
+    runs = [lambda m=model: fit_planted(history, PAYDAYS, m) for model in models]
+    assert max(error_left.max() for _, error_left in in_parallel(spark, runs)) < 0.15
+
+
+def test_default_trees_learn_opposite_responses_to_the_temperature(spark, small_dir):
+    history = history_in(spark, small_dir)
+    periods = history.periods.withColumn("temperature", F.expr("double(pmod(hash(sale_day), 30))"))
+    units = f"20 + if({KIND} = 0, 1, -1) * (temperature - 15)"
+    fit = partial(fit_planted, replace(history, periods=periods), units)
+    runs = [partial(fit, RandomForest()), partial(fit, BoostedTrees())]
+    for fitted, error_left in in_parallel(spark, runs):
+        assert fitted.model.getNumTrees == 100 and len(error_left) == 2 and error_left.max() < 0.25
+
+
+def test_the_window_holds_every_value_of_every_day_and_learns_from_them(history):
+    fitted, error_left = fit_planted(history, PAYDAYS, SlidingWindow())
+    own_day = len(history.features) + len(descriptors(history.features)) + 1
+    assert fitted.model.numFeatures == 14 * 14 + own_day and error_left.max() < 0.15
+
+
+def test_a_series_of_refunds_is_forecast_to_sell_nothing(spark, history):
+    refunded = with_units(history, f"if({KIND} = 0, -abs(units), units)")
+    for predicted in in_parallel(spark, [partial(backtest.hold_out, refunded, model) for model in FORECASTERS]):
+        (_, of_refunds), (_, of_sales) = rows_of(predicted.groupBy(F.expr(KIND)).max("predictions"), "*")
+        assert of_refunds == 0 < of_sales
+
+
+def test_a_forest_from_the_grid_is_grown_in_full_with_its_settings(history):
+    forest = RandomForest(**dict(zip(tuning.FOREST_GRID, (200, 110, 3, 0.4, 2, False))))
+    model = forest.fit(TrainingSet(history.train), history.features).model
+    assert (model.getNumTrees, model.getFeatureSubsetStrategy(), model.getBootstrap()) == (200, "3", False)
+    assert model.getMinInstancesPerNode() == 2 and 3 <= max(tree.numNodes for tree in model.trees) <= 2 * 5 - 1
+    with pytest.raises(ValueError, match="deeper than 30"):
+        RandomForest(max_depth=31)
+
+
+def test_arima_recovers_a_planted_model_and_continues_a_plain_pattern():
+    shocks = np.random.default_rng(0).normal(size=3000)
+    differences = np.convolve(np.convolve(shocks, [1, -0.6]), [1, 0, 0, 0, 0, 0, 0, -0.8])[:3000]
+    orders, coefficients = arima.fit_best(differences)
+    assert orders[[1, 3]].all() and coefficients == pytest.approx([0, -0.6, 0, -0.8], abs=0.06)
+    days = np.arange(70) + np.tile([5, 3, 4, 4, 9, 0, 1], 10)
+    assert arima.forecast(days[:50], 20)[0].tolist() == days[50:].tolist()
+    assert all(np.isfinite(arima.forecast(days[:length], 3)[0]).all() for length in range(20))
+
+
+def test_arima_beats_repeating_the_last_training_week(spark, small_dir):
+    days = fetch(small_dir, SCREENED_DAYS).sort_values("day_no").assign(slot=lambda rows: rows.day_no % 7)
+    repeated = days[days.split_name == "train"].groupby([*SERIES, "slot"]).units.last().rename("repeated")
+    tested = days[days.split_name == "test"].join(repeated, on=[*SERIES, "slot"])
+    predicted = forecasts.forecast_seasonal_arima(spark, small_dir).toPandas()
+    assert_beats_last_week(predicted, tested.assign(week_before=tested.repeated))
 
 
 def test_search_scores_equal_plain_cross_validation(history):

@@ -8,7 +8,7 @@ QUERIES = all_queries()
 WITH_SQL = [name for name, (_, sql) in QUERIES.items() if sql]
 
 # The queries that give rows even when there are no transactions, with the number of those rows.
-SUMMARIES = {"matrix_sparsity": 1, "forecast_run_log": 1, "cluster_count_comparison": 8}
+SUMMARIES = {"matrix_sparsity": 1, "forecast_run_log": 1, "cluster_count_comparison": 8, "recommender_backtest_job": 4}
 
 
 def _compare_all(request, spark, data_dir: str) -> dict:

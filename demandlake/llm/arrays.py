@@ -53,6 +53,11 @@ def binary_array(data: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
 
 
+def as_list(texts: pa.Array) -> list[bytes]:
+    """Several times faster than ``to_pylist`` for many short values."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def grams(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position as one number that sorts like them; zeros follow the end."""
     padded = np.concatenate([data, np.zeros(GRAM_BYTES, np.uint8)])

@@ -63,18 +63,22 @@ def cut_documents(
     settings: PackingSettings = PackingSettings(),
     by_word: bool = False,
 ) -> DataFrame:
-    """Tokenize (see ``Encoder``) and cut: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` per piece.
+    """Tokenize and cut: ``doc_id``, ``start``, ``length``, ``doc_tokens`` and ``ids`` per piece.
+
+    ``by_word`` remembers each word's ids; ``Encoder`` says which tokenizers allow that.
 
     ``ids`` holds little-endian unsigned 32-bit numbers, and each id of a document lies in exactly one piece. A null
     or empty text is just ``end_id``; a very long one gives full sequences and a rest. Rows with null or repeated
     ids are each cut on their own. Other columns are ignored, and no rows give none.
     """
     plans, capacity = cutting_plans(settings), settings.capacity
+    # Each worker process keeps its own copy of a broadcast between tasks, so later tasks reuse the words in it.
+    memo = docs.sparkSession.sparkContext.broadcast({} if by_word else None)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(tokenizer_json, end_id, by_word)
+            encoder = encoder or Encoder(tokenizer_json, end_id, memo.value)
             for rows in slices_by_size(byte_lengths(batch["text"]), _ENCODED_AT_ONCE):
                 ids, doc_tokens = encoder.encode(batch["text"][rows])
                 cuts = [(capacity,) * (n // capacity) + plans[n % capacity] for n in doc_tokens.tolist()]

@@ -1,49 +1,66 @@
 """Token ids of texts, from a ready-made tokenizer in the JSON format of the ``tokenizers`` library."""
 
-from array import array
-
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Encoding, Tokenizer
 
-from demandlake.llm.arrays import flat_bytes, split_words
+from demandlake.llm.arrays import as_list, binary_array, flat_bytes, split_words
 
 ID_TYPE = np.dtype("<u4")
 
-_WORDS_REMEMBERED = 400_000
+_WORDS_REMEMBERED = 800_000
+_WORDS_AT_ONCE = 128
 
 
 class Encoder:
     """Encodes whole texts without special tokens, truncation or padding, and ends each with ``end_id``.
 
-    ``by_word`` encodes each distinct word only once, which is many times faster. It gives the same ids only for a
-    tokenizer that drops white space and never looks across it.
+    Given a ``memo`` to keep recent words in, it encodes each distinct word only once, which is many times faster.
+    That gives the same ids only for a tokenizer that drops white space and never looks across it.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int, by_word: bool):
+    def __init__(self, tokenizer_json: str, end_id: int, memo: dict[str, pa.Table] | None = None):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id, self._by_word = end_id, by_word
-        self._known: dict[bytes, bytes] = {}
+        self._end_id, self._memo = end_id, memo
+
+    def _encoding(self, text: str) -> Encoding:
+        return self._tokenizer.encode(text, add_special_tokens=False)
+
+    def _text_ids(self, text: bytes) -> bytes:
+        return np.array(self._encoding(text.decode(errors="replace")).ids, ID_TYPE).tobytes()
 
-    def _ids(self, text: bytes) -> bytes:
-        return array("I", self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids).tobytes()
+    def _new_word_ids(self, words: pa.Array) -> pa.Array:
+        """Much of a short call's cost is the call, so words are encoded together and told apart by their offsets."""
+        ids, counts = [], [np.zeros(0, np.int64)]
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            some = [word.decode(errors="replace") for word in as_list(words[first : first + _WORDS_AT_ONCE])]
+            encoding, ends = self._encoding(" ".join(some)), np.cumsum([0, *(len(word) + 1 for word in some)])
+            ids += encoding.ids
+            counts.append(np.diff(np.searchsorted([start for start, _ in encoding.offsets], ends)))
+        return binary_array(np.array(ids, ID_TYPE), np.concatenate(counts) * ID_TYPE.itemsize)
 
-    def _word_ids(self, words: list[bytes]) -> list[bytes]:
-        known = self._known
-        if len(known) > _WORDS_REMEMBERED:
-            known.clear()
-        return [known.get(word) or known.setdefault(word, self._ids(word)) for word in words]
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, which then move to the front of the memo."""
+        known = self._memo.get("known") or pa.table({"word": words[:0], "ids": pa.array([], pa.binary())})
+        place = pc.index_in(known["word"], words)
+        old = place.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), old)
+        ids = pa.concat_arrays([*known["ids"].filter(place.is_valid()).chunks, self._new_word_ids(words.take(new))])
+        ids = ids.take(np.argsort(np.concatenate([old, new])))
+        unused = known[:_WORDS_REMEMBERED].filter(place[:_WORDS_REMEMBERED].is_null()).combine_chunks()
+        self._memo["known"] = pa.concat_tables([pa.table({"word": words, "ids": ids}), unused])
+        return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and how many each has."""
-        if self._by_word:
+        if self._memo is None:
+            data, offsets = flat_bytes(pa.array(map(self._text_ids, as_list(texts)), pa.large_binary()))
+        else:
             owner, code, words = split_words(texts)
-            data, offsets = flat_bytes(pa.array(self._word_ids(words.to_pylist()), pa.large_binary()).take(code))
+            data, offsets = flat_bytes(self._word_ids(words).take(code))
             offsets = offsets[np.searchsorted(owner, np.arange(len(texts) + 1))]
-        else:
-            data, offsets = flat_bytes(pa.array(map(self._ids, texts.to_pylist()), pa.large_binary()))
         offsets //= ID_TYPE.itemsize
-        ids = np.insert(data.view(np.uint32), offsets[1:], self._end_id)
-        return ids.astype(ID_TYPE, copy=False), np.diff(offsets) + 1
+        return np.insert(data.view(ID_TYPE), offsets[1:], self._end_id), np.diff(offsets) + 1

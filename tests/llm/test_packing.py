@@ -35,7 +35,7 @@ def plain_ids(tokenizer_json):
 
 @pytest.fixture(scope="module")
 def word_encoder(tokenizer_json) -> Encoder:
-    return Encoder(tokenizer_json, 2, by_word=True)
+    return Encoder(tokenizer_json, 2, memo={})
 
 
 @settings(max_examples=300, deadline=None)

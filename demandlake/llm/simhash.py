@@ -30,7 +30,9 @@ SHINGLE_WORDS = 3
 RADIUS = 3
 TILE_SIZE = 4096
 
-_MAX_SEGMENTS = 15
+# Segments times radius stay within this, which keeps the count patterns near any one to some tens of thousands.
+_MAX_SPREAD = 45
+
 _SHINGLES_AT_ONCE = 1 << 15
 _ROWS_AT_ONCE = 16
 _LINKS_HELD = 1 << 20
@@ -56,9 +58,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(unsigned.view(np.int64))
 
 
-def _segments(n_fingerprints: int, tile_size: int) -> list[range]:
+def _segments(n_fingerprints: int, radius: int, tile_size: int) -> list[range]:
     """The fewest bit ranges whose counts a random fingerprint shares with no more than a tile of others."""
-    for n_segments in range(1, _MAX_SEGMENTS + 1):
+    for n_segments in range(1, max(1, _MAX_SPREAD // max(radius, RADIUS)) + 1):
         segments = [range(*ends) for ends in pairwise(BITS * n // n_segments for n in range(n_segments + 1))]
         chance_of_equal_counts = prod(comb(2 * len(bits), len(bits)) / 4 ** len(bits) for bits in segments)
         if n_fingerprints * chance_of_equal_counts <= tile_size:
@@ -87,7 +89,7 @@ def tile_pairs(fingerprints: DataFrame, radius: int, tile_size: int) -> DataFram
     tiles as it takes to keep them near ``tile_size``.
     """
     n_fingerprints = fingerprints.count()
-    segments = _segments(n_fingerprints, tile_size)
+    segments = _segments(n_fingerprints, radius, tile_size)
     counted = salted(fingerprints.select("fingerprint", _population_counts(segments).alias("counts")), "fingerprint")
     n_tiles = group_totals(counted, ["counts"], F.ceil(F.count("*") / tile_size).alias("n_tiles"))
     tile = F.struct("counts", F.pmod(F.xxhash64("fingerprint"), "n_tiles").alias("number")).alias("tile")

@@ -16,6 +16,8 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlake import files
+
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/1\.[01]\r\n")
@@ -88,8 +90,11 @@ def pack_archives(pages: DataFrame, crawled_at: str, archive_bytes: int = 64 <<
 def write_archives(archives: DataFrame, folder: str) -> int:
     """Write each ``content`` as the file ``archive`` in a shared folder that Arrow can reach; returns their number.
 
-    A file gets its name only once it is complete, so a lost or repeated task leaves no partial archive.
+    The folder must be new or empty. A file gets its name only once it is complete, so a lost or repeated task
+    leaves no partial archive.
     """
+    if files.names_in(archives.sparkSession, folder):
+        raise FileExistsError(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = pyarrow.fs.FileSystem.from_uri(folder)

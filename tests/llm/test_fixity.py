@@ -52,6 +52,8 @@ def test_pages_survive_the_trip_through_files(spark, tmp_path):
     folders = {name: str(tmp_path / name) for name in ("here", "there")}
     n_files, _ = (warc.write_archives(archives, folder) for folder in folders.values())
 
+    with pytest.raises(FileExistsError):
+        warc.write_archives(archives, folders["here"])
     plain = b"".join(gzip.decompress(path.read_bytes()) for path in sorted((tmp_path / "here").iterdir()))
     records = list(warc.split_records(plain))
     assert [part.block.decode() for part in records] == [html or "" for *_, html in rows]

@@ -2,9 +2,11 @@
 
 from collections import deque
 from collections.abc import Callable, Mapping
+from functools import reduce
+from itertools import starmap
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.scratch import materialize
@@ -16,14 +18,12 @@ def sample_groups(rows: DataFrame, group: Column, limits: Mapping[object, int],
     The groups are counted first, so that only about twice their limits are shuffled however large they are.
     """
     sizes = dict(rows.groupBy(group).count().collect())
+    lot = F.pmod(F.xxhash64(identity), F.lit(1 << 52)) / (1 << 52)
 
-    def of_group(values: Mapping) -> Column:
-        return F.try_element_at(F.create_map(*(F.lit(part) for pair in values.items() for part in pair)), group)
+    def drawn(name, limit: int) -> DataFrame:
+        return rows.where((group == name) & (lot < (2 * limit + 50) / sizes.get(name, 1))).orderBy(lot).limit(limit)
 
-    lot = F.pmod(F.xxhash64(identity), F.lit(1 << 52)) / (1 << 52)
-    share = of_group({name: (2 * limit + 50) / sizes.get(name, 1) for name, limit in limits.items()})
-    drawn = rows.where(lot < share).withColumn("_place", F.row_number().over(Window.partitionBy(group).orderBy(lot)))
-    return drawn.where(F.col("_place") <= of_group(limits)).drop("_place")
+    return reduce(DataFrame.union, starmap(drawn, limits.items()))
 
 
 def labelled_sample(keyed: DataFrame, labels: DataFrame, limit: int) -> DataFrame:

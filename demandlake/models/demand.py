@@ -8,16 +8,16 @@ holidays and weather that only the whole fleet shows clearly, while soup and ice
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlake import files
-from demandlake.models.profiles import TrainingSet, centred, descriptors, with_profiles
+from demandlake.models.profiles import TrainingSet, as_doubles, centred, descriptors, tree_inputs, with_profiles
 from demandlake.models.training import in_fixed_order
 from demandlake.operators.joins import spread
 from demandlake.schemas import SERIES
@@ -43,32 +43,33 @@ class Forecaster(ABC):
         return FittedForecaster(self, list(features), training.profiles, self.learn(training, features))
 
 
-def _doubles(values: Sequence[str]) -> Column:
-    return F.expr(f"cast(array({', '.join(values)}) AS array<double>)")
-
-
 @dataclass(frozen=True)
 class TreeForecaster(Forecaster):
-    """Predicts a period from its own calendar, weather and holiday features, and from its series' traits."""
+    """Predicts a period from its own calendar, weather and holiday features, and from its series' traits.
+
+    Periods weigh as much as their usual units, and a leaf must weigh as much as ``min_leaf_rows`` average ones.
+    """
 
     n_trees: int = 100
+    max_depth: int = 5
+    min_leaf_rows: int = field(default=100, kw_only=True)
 
     @abstractmethod
-    def estimator(self) -> Estimator:
-        """The MLlib ensemble with these settings, for weighted examples."""
+    def estimator(self) -> RandomForestRegressor | GBTRegressor:
+        """The MLlib ensemble with those settings that don't depend on the examples."""
 
     def inputs(self, described: DataFrame, features: Sequence[str], wanted: Column) -> DataFrame:
-        vector = array_to_vector(_doubles([*features, *descriptors(features)]))
-        return described.where(wanted).withColumn("features", vector)
+        return described.where(wanted).withColumn("features", array_to_vector(tree_inputs(features)))
 
     def learn(self, training: TrainingSet, features: Sequence[str]) -> Transformer | None:
-        if not training.n_examples:
+        examples = training.pooled(features)
+        if not examples.n_periods:
             return None
-        # Binary fractions add up exactly, so equally good splits tie in the same way in every run.
-        targets = ["rint(units / usual * 256) / 256 AS label", "ceil(usual * 64) / 64 AS weight"]
-        examples = self.inputs(training.described, features, F.col("usual") > 0)
-        ordered = in_fixed_order(examples, [*SERIES, "step_no"], training.n_examples)
-        return self.estimator().fit(ordered.selectExpr("features", *targets))
+        estimator = self.estimator().setParams(weightCol="weight", seed=self.seed)
+        leaf_share = max(self.min_leaf_rows / examples.n_periods, estimator.getMinWeightFractionPerNode())
+        # MLlib refuses a share that leaves no room for two leaves, so a tree that can't split is asked for as such.
+        limit = {"minWeightFractionPerNode": leaf_share} if leaf_share < 0.5 else {"maxDepth": 0}
+        return estimator.setParams(**limit).fit(examples.rows)
 
 
 @dataclass(frozen=True)
@@ -80,26 +81,21 @@ class RandomForest(TreeForecaster):
     MLlib's limit is accepted only where no tree could reach it.
     """
 
-    max_depth: int = 5
     max_features: int = 8
     min_split_share: float = 0.0
-    min_leaf_rows: int = 100
     bootstrap: bool = True
 
     def __post_init__(self):
         if self.max_depth > MLLIB_MAX_DEPTH and (MLLIB_MAX_DEPTH + 2) * self.min_split_share / 2 <= 1:
             raise ValueError(f"MLlib can't grow trees deeper than {MLLIB_MAX_DEPTH}")
 
-    def estimator(self) -> Estimator:
+    def estimator(self) -> RandomForestRegressor:
         return RandomForestRegressor(
             numTrees=self.n_trees,
             maxDepth=min(self.max_depth, MLLIB_MAX_DEPTH),
             featureSubsetStrategy=str(self.max_features),
-            minInstancesPerNode=self.min_leaf_rows,
             minWeightFractionPerNode=self.min_split_share / 2,
             bootstrap=self.bootstrap,
-            weightCol="weight",
-            seed=self.seed,
         )
 
 
@@ -107,17 +103,9 @@ class RandomForest(TreeForecaster):
 class BoostedTrees(TreeForecaster):
     max_depth: int = 3
     learning_rate: float = 0.01
-    min_leaf_rows: int = 100
-
-    def estimator(self) -> Estimator:
-        return GBTRegressor(
-            maxIter=self.n_trees,
-            maxDepth=self.max_depth,
-            stepSize=self.learning_rate,
-            minInstancesPerNode=self.min_leaf_rows,
-            weightCol="weight",
-            seed=self.seed,
-        )
+
+    def estimator(self) -> GBTRegressor:
+        return GBTRegressor(maxIter=self.n_trees, maxDepth=self.max_depth, stepSize=self.learning_rate)
 
 
 @dataclass(frozen=True)
@@ -142,12 +130,12 @@ class SlidingWindow(Forecaster):
         before_the_series = F.array_prepend("known", 0.0)
         window = [F.lag("step", back + 1).over(by_day) for back in range(self.window_days)]
         closed = ["is_holiday * quiet_weekends"] if "is_holiday" in features else []
-        own = [F.col("known"), _doubles([*descriptors(features), *closed])]
+        own = [F.col("known"), as_doubles([*descriptors(features), *closed])]
         return (
             spread(described, *SERIES)
             .withColumn("first_wanted", F.min(F.when(wanted, F.col("sale_day"))).over(Window.partitionBy(*SERIES)))
             .where(F.datediff("first_wanted", "sale_day") <= self.window_days)
-            .withColumn("known", _doubles(centred(features)))
+            .withColumn("known", as_doubles(centred(features)))
             .withColumn("step", F.array_prepend("known", surprise))
             .withColumn("inputs", F.concat(*[F.coalesce(step, before_the_series) for step in window], *own))
             .where(wanted)

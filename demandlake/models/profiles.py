@@ -1,11 +1,14 @@
 """What tells series apart in a shared model: their usual demand and their own traits, from training periods only."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass
+from threading import Lock
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlake.models.training import in_fixed_order
 from demandlake.operators.features import MISSING_WEATHER
 from demandlake.schemas import SERIES
 from demandlake.scratch import materialize
@@ -25,6 +28,9 @@ STEADYING_UNITS = 40
 # The conditions that a series may respond to, each with the size of a change in it that the steadying units ignored.
 CONDITIONS = {"temperature": 15, "humidity": 25, "is_holiday": 0.7}
 
+# Trees see a change in demand to the nearest multiple of this share.
+DESCRIPTOR_STEP = 0.1
+
 _AFTER_TRAINING = -1
 
 
@@ -143,14 +149,48 @@ def centred(features: Sequence[str]) -> list[str]:
     return [_change(name) if name in CONDITIONS else name for name in features]
 
 
+def as_doubles(values: Sequence[str]) -> Column:
+    return F.expr(f"cast(array({', '.join(values)}) AS array<double>)")
+
+
+def tree_inputs(features: Sequence[str]) -> Column:
+    return as_doubles([*features, *(f"rint(({value}) / {DESCRIPTOR_STEP})" for value in descriptors(features))])
+
+
+@dataclass(frozen=True)
+class PooledExamples:
+    """Distinct input vectors, each with the relative demand and usual units of its share of ``n_periods``."""
+
+    rows: DataFrame
+    n_periods: int
+
+
+def _pool_examples(described: DataFrame, features: Sequence[str]) -> PooledExamples:
+    """Merge training periods that have equal inputs, since no tree can tell them apart.
+
+    Inputs depend only on the day, the country and a few rounded descriptors, so the examples soon stop growing with
+    the number of series. Binary fractions add up exactly, so equally good splits tie in the same way in every run.
+    """
+    targets = ["rint(sum(units) / sum(usual) * 1024) / 1024 AS label", "ceil(sum(usual) * 64) / 64 AS weight"]
+    by_inputs = described.where("usual > 0").groupBy(tree_inputs(features).alias("inputs"))
+    pooled = materialize(by_inputs.agg(*map(F.expr, targets), F.count("*").alias("n_periods")))
+    n_examples, n_periods = pooled.selectExpr("count(*)", "coalesce(sum(n_periods), 0)").first()
+    ordered = in_fixed_order(pooled, ["inputs"], n_examples)
+    return PooledExamples(ordered.select(array_to_vector("inputs").alias("features"), "label", "weight"), n_periods)
+
+
 class TrainingSet:
     """Training periods with their series' profiles. Models that are fitted side by side share its tables."""
 
     def __init__(self, periods: DataFrame):
         self.profiles = materialize(series_profiles(periods))
         self.described = with_profiles(periods, self.profiles)
-
-    @cached_property
-    def n_examples(self) -> int:
-        """The periods in which some demand is usual; only those have a relative demand to learn."""
-        return self.described.where("usual > 0").count()
+        self._pooled: dict[tuple[str, ...], PooledExamples] = {}
+        self._locks: dict[tuple[str, ...], Lock] = {}
+
+    def pooled(self, features: Sequence[str]) -> PooledExamples:
+        key = tuple(features)
+        with self._locks.setdefault(key, Lock()):
+            if key not in self._pooled:
+                self._pooled[key] = _pool_examples(self.described, features)
+            return self._pooled[key]

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from demandlake import files
 from demandlake.models.profiles import TrainingSet, as_doubles, centred, descriptors, tree_inputs, with_profiles
-from demandlake.models.training import in_fixed_order
 from demandlake.operators.joins import spread
 from demandlake.schemas import SERIES
 

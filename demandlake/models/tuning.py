@@ -15,7 +15,6 @@ from demandlake.models.profiles import TrainingSet
 from demandlake.operators.folds import FoldPolicy, assign_folds
 from demandlake.operators.history import History
 from demandlake.schemas import SERIES, ddl
-from demandlake.scratch import materialize
 from demandlake.session import in_parallel
 
 # The values tried for each setting of the random forest.

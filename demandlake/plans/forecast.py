@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from demandlake.functions.calendar import year_and_week
 from demandlake.models import backtest
-from demandlake.models.demand import FORECASTERS, BoostedTrees, FittedForecaster, Forecaster, RandomForest, SlidingWindow
+from demandlake.models.demand import (
+    FORECASTERS,
+    BoostedTrees,
+    FittedForecaster,
+    Forecaster,
+    RandomForest,
+    SlidingWindow,
+)
 from demandlake.models.profiles import TrainingSet
 from demandlake.operators import scoring, series
 from demandlake.operators.cabinets import (

@@ -5,6 +5,8 @@ holds the ``labels`` and ``benchmark`` tables. All but the last return the colum
 their names. Texts of any length are read whole, ids may be null or repeated, and no documents give no rows.
 """
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,23 @@ from demandlake.scratch import materialize
 # Short enough for any passage of over fifty ordinary words, and longer than a sentence that texts share by chance.
 PASSAGE_BYTES = 250
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
+
+def _in_small_batches(stage):
+    """Limit the text that goes to Python at once, unless the session has its own limit.
+
+    Spark's usual ten thousand rows are tens of megabytes of documents, and every task holds several copies of a batch.
+    """
+
+    @wraps(stage)
+    def limited(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set(BATCH_SETTING, spark.conf.get(BATCH_SETTING, str(BATCH_BYTES)))
+        return stage(spark, docs, sf_dir)
+
+    return limited
+
 
 def _boxed(docs: DataFrame) -> DataFrame:
     """What the operators read, and beside it the ``row`` without its text, out of reach of the columns they add."""
@@ -28,28 +47,33 @@ def _unboxed(boxed: DataFrame) -> DataFrame:
     return boxed.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+@_in_small_batches
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short (null and empty ones too), repeat themselves or are mostly boilerplate."""
     model = train_line_model(docs, read(spark, sf_dir, "labels"))
     return _unboxed(judge_documents(_boxed(docs), model).where("kept"))
 
 
+@_in_small_batches
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, repeated rows included, keep the one with the smallest id."""
     return drop_near_duplicates(docs)
 
 
+@_in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out every passage that occurs twice or more, update ``n_chars``, and drop documents with no text left."""
     shortened = _unboxed(remove_repeats(_boxed(docs), PASSAGE_BYTES)).where("text != ''")
     return shortened.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else shortened
 
 
+@_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose text holds a benchmark item, exactly or nearly; null and empty texts stay."""
     return _unboxed(benchmark_matches(_boxed(docs), read(spark, sf_dir, "benchmark")).where("NOT contaminated"))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay every row's tokens out in sequences; a null or empty text is just its end mark."""
     return sequence_layout(docs)

@@ -11,8 +11,8 @@ GRAM_BYTES = 8
 
 
 def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Consecutive slices that cover ``sizes``; each adds up to less than ``limit`` plus its first size."""
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit, prepend=-1))
+    """Consecutive slices that cover ``sizes``; each adds up to less than ``limit`` plus its last size."""
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes) // limit, prepend=-1))
     return (slice(start, end) for start, end in pairwise([*cuts.tolist(), len(sizes)]))
 
 

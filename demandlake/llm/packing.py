@@ -91,6 +91,7 @@ def cut_documents(
                     "ids": binary_array(ids, lengths * ID_TYPE.itemsize),
                 }
                 yield pa.record_batch(pieces)
+                pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), utf8().alias("text"))
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")

@@ -43,16 +43,15 @@ class Encoder:
         return binary_array(np.array(ids, ID_TYPE), np.concatenate(counts) * ID_TYPE.itemsize)
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
-        """The ids of distinct words, which then move to the front of the memo."""
+        """The ids of distinct words. The memo keeps those met first, mostly the frequent ones, and the latest."""
         known = self._memo.get("known") or pa.table({"word": words[:0], "ids": pa.array([], pa.binary())})
         place = pc.index_in(known["word"], words)
         old = place.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), old)
-        ids = pa.concat_arrays([*known["ids"].filter(place.is_valid()).chunks, self._new_word_ids(words.take(new))])
-        ids = ids.take(np.argsort(np.concatenate([old, new])))
-        unused = known[:_WORDS_REMEMBERED].filter(place[:_WORDS_REMEMBERED].is_null()).combine_chunks()
-        self._memo["known"] = pa.concat_tables([pa.table({"word": words, "ids": ids}), unused])
-        return ids
+        added = pa.table({"word": (unknown := words.take(new)), "ids": self._new_word_ids(unknown)})
+        self._memo["known"] = pa.concat_tables([known[:_WORDS_REMEMBERED], added])
+        ids = pa.concat_arrays([*known["ids"].filter(place.is_valid()).chunks, *added["ids"].chunks])
+        return ids.take(np.argsort(np.concatenate([old, new])))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts end to end, and how many each has."""
@@ -60,7 +59,7 @@ class Encoder:
             data, offsets = flat_bytes(pa.array(map(self._text_ids, as_list(texts)), pa.large_binary()))
         else:
             owner, code, words = split_words(texts)
-            data, offsets = flat_bytes(self._word_ids(words).take(code))
+            data, offsets = flat_bytes(self._word_ids(words.cast(pa.binary())).take(code))
             offsets = offsets[np.searchsorted(owner, np.arange(len(texts) + 1))]
         offsets //= ID_TYPE.itemsize
         return np.insert(data.view(ID_TYPE), offsets[1:], self._end_id), np.diff(offsets) + 1

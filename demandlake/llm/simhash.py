@@ -150,8 +150,9 @@ def _group_fingerprints(
     distinct = materialize(group_totals(rows, ["fingerprint"], F.min(nulls_last).alias("first")))
 
     pairs = tile_pairs(distinct, radius, tile_size)
-    roots = connected_components(pairs.mapInArrow(partial(_compare_tiles, radius=radius), "node long, other long"))
-    rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    # Which links a task keeps depends on the order of its input, so they are stored before anything shuffles them.
+    links = materialize(pairs.mapInArrow(partial(_compare_tiles, radius=radius), "node long, other long"))
+    rooted = distinct.join(connected_components(links).withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = salted(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "fingerprint")
     firsts = group_totals(rooted, ["root"], F.min("first").alias("first"))
     return rows, join_totals(rooted.drop("first"), firsts, ["root"])

@@ -189,7 +189,7 @@ def test_a_forest_from_the_grid_is_grown_in_full_with_its_settings(history):
     forest = RandomForest(**dict(zip(tuning.FOREST_GRID, (200, 110, 3, 0.4, 2, False))))
     model = forest.fit(TrainingSet(history.train), history.features).model
     assert (model.getNumTrees, model.getFeatureSubsetStrategy(), model.getBootstrap()) == (200, "3", False)
-    assert model.getMinInstancesPerNode() == 2 and 3 <= max(tree.numNodes for tree in model.trees) <= 2 * 5 - 1
+    assert model.getMinWeightFractionPerNode() == 0.2 and 3 <= max(tree.numNodes for tree in model.trees) <= 2 * 5 - 1
     with pytest.raises(ValueError, match="deeper than 30"):
         RandomForest(max_depth=31)
 

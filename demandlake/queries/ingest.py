@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlake import files
 from demandlake.operators.guards import duplicate_rows
 from demandlake.operators.joins import join_lookup
 from demandlake.operators.prepare import audit_name_rules
@@ -22,8 +23,9 @@ def ingest_transaction_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     has_break = F.col("raw_line").rlike(r"[\r\n]")
     delivered = scratch_path(spark, "delivered")
     archive.where(~has_break).write.partitionBy("file_name").text(delivered)
-    landed = spark.read.schema("value string, file_name string").text(delivered)
-    lines = landed.selectExpr("file_name", "value AS raw_line").union(archive.where(has_break))
+    landed, lines = spark.read.schema("value string, file_name string").text(delivered), archive.where(has_break)
+    if len(files.input_files(landed)):
+        lines = lines.union(landed.select("file_name", "value"))
     return ingest_exports(lines, output_path(spark, "ingested"), "archive").table
 
 

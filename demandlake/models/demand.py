@@ -95,6 +95,8 @@ class RandomForest(TreeForecaster):
             featureSubsetStrategy=str(self.max_features),
             minWeightFractionPerNode=self.min_split_share / 2,
             bootstrap=self.bootstrap,
+            # Thousands of coarse trees grow faster a few hundred at a time, since those stay in the CPU's cache.
+            maxMemoryInMB=1 if self.min_split_share else 256,
         )
 
 

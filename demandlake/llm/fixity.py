@@ -7,18 +7,19 @@ only the trees need to meet. The audit compares the roots and opens only the nod
 """
 
 import hashlib
+import io
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from demandlake.llm.columns import with_fields
-from demandlake.llm.warc import split_records
+from demandlake.llm.warc import Archive, Record, open_archive
 from demandlake.scratch import materialize
 
 # Different first bytes keep a leaf from ever passing for a node (RFC 6962).
@@ -37,6 +38,10 @@ _TREE = pa.schema(
         "sound": pa.bool_(),
     }
 )
+_OWNER = ["replica", "archive"]
+_SPLIT = pa.struct({"start": pa.int64(), "end": pa.int64(), "nodes": pa.list_(pa.struct(list(_TREE)[len(_OWNER) :]))})
+
+SPLIT_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -56,32 +61,43 @@ class TreeShape:
             return 0
         return position // (self.fan_out if level else self.range_bytes)
 
+    def branch_bytes(self) -> int:
+        """The offsets under one child of the root."""
+        return self.range_bytes * self.fan_out ** (self.height - 2) if self.height > 1 else 1
+
+
+def _node(shape: TreeShape, level: int, position: int, parts: Iterable[bytes], **details) -> dict:
+    digest = hashlib.sha256(_NODE if level else _LEAF)
+    for part in parts:
+        digest.update(part)
+    place = {"level": level, "position": position, "parent": shape.parent(level, position)}
+    return {**place, "digest": digest.digest(), **details}
+
 
-def _tree(content: bytes, shape: TreeShape) -> Iterator[dict]:
-    def node(level: int, position: int, hashed: bytes, **details) -> dict:
-        place = {"level": level, "position": position, "parent": shape.parent(level, position)}
-        return {**place, "digest": hashlib.sha256(hashed).digest(), **details}
-
-    def over(level: int, position: int, children: list[dict]) -> dict:
-        hashed = b"".join(struct.pack(">q", child["position"]) + child["digest"] for child in children)
-        length, sound = sum(child["length"] for child in children), all(child["sound"] for child in children)
-        return node(level, position, _NODE + hashed, length=length, sound=sound)
-
-    nodes = [
-        node(
-            0,
-            record.offset,
-            _LEAF + content[record.offset : record.offset + record.length],
-            length=record.length,
-            target_uri=record.fields and record.fields.get("warc-target-uri"),
-            sound=record.is_sound(),
-        )
-        for record in split_records(content)
-    ]
-    for level in range(1, shape.height + 1):
-        yield from nodes
-        nodes = [over(level, parent, list(children)) for parent, children in groupby(nodes, lambda n: n["parent"])]
-    yield from nodes or [over(shape.height, 0, [])]
+def _node_over(shape: TreeShape, level: int, position: int, children: list[dict]) -> dict:
+    parts = (struct.pack(">q", child["position"]) + child["digest"] for child in children)
+    length, sound = sum(child["length"] for child in children), all(child["sound"] for child in children)
+    return _node(shape, level, position, parts, length=length, sound=sound)
+
+
+def _levels(archive: Archive, start: int, stop: int, shape: TreeShape) -> list[list[dict]]:
+    """The nodes of each level below the root, over the records from ``start`` on that begin before ``stop``."""
+
+    def leaf(record: Record) -> dict:
+        parts = archive.chunks(record.offset, record.offset + record.length)
+        uri = record.fields and record.fields.get("warc-target-uri")
+        return _node(shape, 0, record.offset, parts, length=record.length, target_uri=uri, sound=record.is_sound())
+
+    levels = [list(map(leaf, archive.records(start, stop)))]
+    for level in range(1, shape.height):
+        families = groupby(levels[-1], lambda node: node["parent"])
+        levels.append([_node_over(shape, level, parent, list(children)) for parent, children in families])
+    return levels
+
+
+def _tree(content: bytes, shape: TreeShape) -> list[dict]:
+    levels = _levels(Archive(io.BytesIO(content)), 0, len(content), shape)
+    return [*chain(*levels), _node_over(shape, shape.height, 0, levels[-1])]
 
 
 def merkle_trees(archives: DataFrame, shape: TreeShape = TreeShape()) -> DataFrame:
@@ -93,13 +109,84 @@ def merkle_trees(archives: DataFrame, shape: TreeShape = TreeShape()) -> DataFra
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for owner, content in zip(batch.select(["replica", "archive"]).to_pylist(), batch["content"]):
+            for owner, content in zip(batch.select(_OWNER).to_pylist(), batch["content"]):
                 yield pa.RecordBatch.from_pylist([owner | node for node in _tree(content.as_py(), shape)], _TREE)
 
-    names = [F.coalesce(name, F.lit("")).alias(name) for name in ("replica", "archive")]
+    names = [F.coalesce(name, F.lit("")).alias(name) for name in _OWNER]
     return archives.select(*names, "content").where("content IS NOT NULL").mapInArrow(grow, from_arrow_schema(_TREE))
 
 
+def _hash_split(path: str, low: int, high: int, start: int | None, shape: TreeShape) -> dict:
+    """The nodes of one split, and where its records start and end. An unknown ``start`` is guessed."""
+    with open_archive(path) as archive:
+        if archive.size < high:
+            raise OSError(f"{path} has shrunk since it was listed")
+        if start is None:
+            first = archive.first_record(low, high)
+            start = first.offset if first else high
+        levels = _levels(archive, start, high, shape)
+    extent = {"start": start, "end": start + sum(leaf["length"] for leaf in levels[0])} if levels[0] else {}
+    return {**extent, "nodes": list(chain(*levels))}
+
+
+def _hash_splits(splits: DataFrame, shape: TreeShape) -> DataFrame:
+    """Read stored splits, about one to a task: going by their rows' few bytes, Spark would give all to one."""
+
+    def hash_each(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for split in chain.from_iterable(batch.to_pylist() for batch in batches):
+            yield pa.array([_hash_split(**split, shape=shape)], _SPLIT)
+
+    hashed = F.arrow_udf(hash_each, from_arrow_type(_SPLIT))(F.struct("path", "low", "high", "start"))
+    return with_fields(splits.repartition(max(1, splits.count()), "path", "low"), hashed)
+
+
+def _misread(hashed: DataFrame) -> DataFrame:
+    """The splits that don't take up where those before them left off, with that place as their ``start``."""
+    before = Window.partitionBy(*_OWNER, "path").orderBy("low").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        hashed.withColumn("due", F.coalesce(F.last("end", ignorenulls=True).over(before), F.lit(0)))
+        .where("NOT start <=> if(due < high, due, NULL)")
+        .select(*_OWNER, "path", "low", "high", F.col("due").alias("start"))
+    )
+
+
+def file_trees(files: DataFrame, shape: TreeShape = TreeShape(), split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The same nodes as ``merkle_trees`` for the files of ``read_replicas``, however large; Arrow must reach them.
+
+    Each task hashes the branches over ``split_bytes`` of a file, rounded up to whole branches. It has to guess where
+    its first record starts, and damage or an archived archive can mislead it. So the splits' ends are compared, and
+    those that don't meet are read again from the right place.
+
+    Repeated rows count once, a null name is the empty name, and a row without a path or length has no tree. Other
+    columns are ignored, and no rows give none. A file that has shrunk since it was listed is an error.
+    """
+    if split_bytes < 1:
+        raise ValueError("split_bytes must be positive")
+
+    def root(branches: pa.Table) -> pa.Table:
+        children = branches.sort_by("position").to_pylist()
+        owner = {name: children[0][name] for name in _OWNER}
+        return pa.Table.from_pylist([owner | _node_over(shape, shape.height, 0, children)], _TREE)
+
+    step = F.lit(-(-split_bytes // shape.branch_bytes()) * shape.branch_bytes())
+    splits = (
+        files.select(*_OWNER, "path", "length")
+        .where("path IS NOT NULL AND length > 0")
+        .fillna("", _OWNER)
+        .distinct()
+        .withColumn("low", F.explode(F.sequence(F.lit(0), F.col("length") - 1, step)))
+        .withColumns({"high": F.least(F.col("low") + step, "length"), "start": F.expr("if(low = 0, low, NULL)")})
+        .drop("length")
+    )
+    hashed = materialize(_hash_splits(materialize(splits), shape))
+    while not (again := materialize(_misread(hashed))).isEmpty():
+        standing = hashed.join(again, [*_OWNER, "path", "low"], "left_anti")
+        hashed = materialize(standing.unionByName(_hash_splits(again, shape)))
+    nodes = hashed.select(*_OWNER, "path", F.inline("nodes"))
+    branches = nodes.where(F.col("level") == shape.height - 1).groupBy(*_OWNER, "path")
+    return nodes.drop("path").unionByName(branches.applyInArrow(root, from_arrow_schema(_TREE)))
+
+
 def _compared(nodes: DataFrame, n_replicas: int) -> DataFrame:
     """Per node of one level: the replicas' distinct ``versions``, and whether they all hold one sound version."""
     version = F.struct("replica", "digest", "length", "target_uri", "sound")

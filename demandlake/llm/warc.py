@@ -3,12 +3,14 @@
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
-from functools import reduce
-from typing import NamedTuple
+from contextlib import contextmanager
+from functools import lru_cache, reduce
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,10 +22,14 @@ from demandlake import files
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
-_RECORD_START = re.compile(re.escape(_GZIP_MAGIC) + rb"|WARC/1\.[01]\r\n")
-_HEADER = re.compile(rb"WARC/1\.[01]\r\n((?:[^\r\n]+\r\n)*+)\r\n")
-_FIELD = re.compile(r"^([\w-]+):[ \t]*(.*?)[ \t]*\r$", re.MULTILINE)
-_INFLATED_AT_ONCE = 1 << 14
+_VERSIONS = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
+_RECORD_START = re.compile(b"|".join(map(re.escape, (_GZIP_MAGIC, *_VERSIONS))))
+_CHUNK_BYTES = 1 << 14
+_BLOCK_BYTES = 2 << 20
+_BLOCKS_KEPT = 4
+
+# A header line that runs on for longer is taken for damage.
+_MAX_LINE_BYTES = 64 << 20
 
 
 class Record(NamedTuple):
@@ -111,56 +117,113 @@ def write_archives(archives: DataFrame, folder: str) -> int:
 
 
 def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """``replica``, ``archive`` and ``content`` of the WARC files in each named folder.
+    """``replica``, ``archive``, ``path``, ``length`` and ``content`` of the non-empty WARC files in each named folder.
 
-    A task holds one file at a time, which Spark allows up to 2 GB; the format's customary size is half of that.
+    A file is read only if ``content`` is used, which Spark allows up to 2 GB.
     """
     reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    name = F.substring_index("path", "/", -1).alias("archive")
-    replicas = (reader.load(path).select(F.lit(key).alias("replica"), name, "content") for key, path in folders.items())
+    columns = [F.substring_index("path", "/", -1).alias("archive"), "path", "length", "content"]
+    replicas = (reader.load(path).select(F.lit(key).alias("replica"), *columns) for key, path in folders.items())
     return reduce(DataFrame.union, replicas)
 
 
-def _plain_record(content: bytes, offset: int) -> Record | None:
-    header = _HEADER.match(content, offset)
-    if not header:
-        return None
-    fields = {name.lower(): value for name, value in _FIELD.findall(header[1].decode(errors="replace"))}
-    if not re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")):
-        return None
-    end = header.end() + int(fields["content-length"])
-    if not content.startswith(_BLANK_LINE, end):
+class Archive:
+    """A seekable WARC file, plain or gzipped by record, of which one record at a time is held in memory."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self.size = file, file.seek(0, io.SEEK_END)
+
+    def _read(self, offset: int, size: int) -> bytes:
+        self._file.seek(min(offset, self.size))
+        return self._file.read(size)
+
+    def chunks(self, start: int, stop: int) -> Iterator[bytes]:
+        return (self._read(low, min(_CHUNK_BYTES, stop - low)) for low in range(start, stop, _CHUNK_BYTES))
+
+    def _plain_record(self, offset: int) -> Record | None:
+        if self._read(offset, len(_VERSIONS[0])) not in _VERSIONS:
+            return None
+        fields = {}
+        while (line := self._file.readline(_MAX_LINE_BYTES)) != b"\r\n":
+            if not line.endswith(b"\r\n"):
+                return None
+            name, _, value = line.decode(errors="replace").partition(":")
+            fields[name.lower()] = value.strip(" \t\r\n")
+        if not re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")):
+            return None
+        start, size = self._file.tell(), int(fields["content-length"])
+        if self._read(start + size, len(_BLANK_LINE)) != _BLANK_LINE:
+            return None
+        return Record(offset, start + size + len(_BLANK_LINE) - offset, fields, self._read(start, size))
+
+    def _zipped_record(self, offset: int) -> Record | None:
+        inflater, plain, end = zlib.decompressobj(wbits=31), io.BytesIO(), offset
+        for chunk in self.chunks(offset, self.size):
+            try:
+                plain.write(inflater.decompress(chunk))
+            except zlib.error:
+                return None
+            end += len(chunk)
+            if inflater.eof:
+                record = Archive(plain)._plain_record(0)
+                return record and record._replace(offset=offset, length=end - len(inflater.unused_data) - offset)
         return None
-    return Record(offset, end + len(_BLANK_LINE) - offset, fields, content[header.end() : end])
-
-
-def _record_at(content: bytes, offset: int) -> Record | None:
-    if not content.startswith(_GZIP_MAGIC, offset):
-        return _plain_record(content, offset)
-    inflater, parts, end = zlib.decompressobj(wbits=31), [], offset
-    try:
-        while not inflater.eof and end < len(content):
-            parts.append(inflater.decompress(content[end : end + _INFLATED_AT_ONCE]))
-            end = min(end + _INFLATED_AT_ONCE, len(content))
-    except zlib.error:
+
+    def first_record(self, start: int, stop: int) -> Record | None:
+        """The first whole record that begins in this range, even if it is only part of another one's block."""
+        for low in range(start, stop, _CHUNK_BYTES):
+            for mark in _RECORD_START.finditer(self._read(low, _CHUNK_BYTES + len(_VERSIONS[0]))):
+                read = self._zipped_record if mark[0] == _GZIP_MAGIC else self._plain_record
+                if low + mark.start() < stop and (record := read(low + mark.start())):
+                    return record
         return None
-    record = _plain_record(b"".join(parts), 0) if inflater.eof else None
-    return record and record._replace(offset=offset, length=end - len(inflater.unused_data) - offset)
 
+    def records(self, start: int, stop: int) -> Iterator[Record]:
+        """The consecutive stretches from ``start`` on that begin before ``stop``.
 
-def split_records(content: bytes) -> Iterator[Record]:
-    """Every byte of an archive, plain or gzipped by record, in exactly one ``Record``.
+        After damage, reading resumes at the next place where a whole record can be read.
+        """
+        while start < min(stop, self.size):
+            record = self.first_record(start, self.size)
+            if not record or record.offset > start:
+                record = Record(start, (record.offset if record else self.size) - start, None, None)
+            yield record
+            start += record.length
 
-    After damage, reading resumes at the next place where a whole record can be read.
-    """
-    offset = 0
-    while offset < len(content):
-        candidates = (_record_at(content, start.start()) for start in _RECORD_START.finditer(content, offset))
-        record = next(filter(None, candidates), None)
-        resumed = record.offset if record else len(content)
-        if resumed > offset:
-            yield Record(offset, resumed - offset, None, None)
-        if not record:
-            return
-        yield record
-        offset = record.offset + record.length
+
+class _InBlocks(io.RawIOBase):
+    """A file fetched in large blocks. The latest are kept, since reading a record goes over it more than once."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._size, self._place = file.size(), 0
+        self._block = lru_cache(_BLOCKS_KEPT)(lambda number: file.read_at(_BLOCK_BYTES, number * _BLOCK_BYTES))
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._place = offset + {io.SEEK_SET: 0, io.SEEK_CUR: self._place, io.SEEK_END: self._size}[whence]
+        return self._place
+
+    def readinto(self, buffer: memoryview) -> int:
+        number, skip = divmod(self._place, _BLOCK_BYTES)
+        data = self._block(number)[skip : skip + len(buffer)]
+        buffer[: len(data)] = data
+        self._place += len(data)
+        return len(data)
+
+
+@contextmanager
+def open_archive(path: str) -> Iterator[Archive]:
+    """A file that Arrow can reach, by the path under which Spark lists it."""
+    store, place = pyarrow.fs.FileSystem.from_uri(quote(path, safe=":/@"))
+    with store.open_input_file(place) as file:
+        yield Archive(io.BufferedReader(_InBlocks(file), 4 * _CHUNK_BYTES))
+
+
+def split_records(content: bytes) -> Iterator[Record]:
+    """Every byte of an archive in exactly one ``Record``."""
+    return Archive(io.BytesIO(content)).records(0, len(content))

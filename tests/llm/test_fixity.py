@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from demandlake.llm import warc
-from demandlake.llm.fixity import TreeShape, audit_replicas, disputed_nodes, merkle_trees
+from demandlake.llm.fixity import TreeShape, audit_replicas, disputed_nodes, file_trees, merkle_trees
 from tests.llm.corpus import prose, tuples, with_clashing_columns
 
 WHEN = "2024-01-01T00:00:00Z"
@@ -103,6 +103,33 @@ def test_only_the_branch_above_the_damage_is_opened(spark):
         assert agreed.count(False) == 1 and len(agreed) <= SHAPE.fan_out
 
 
+@pytest.mark.parametrize("shape", [TreeShape(500, 4, 3), TreeShape(height=1)])
+def test_files_hashed_in_splits_give_the_trees_of_whole_files(spark, tmp_path, shape):
+    few = b"".join(RECORDS[:9])
+    contents = {
+        "plain é 100%.warc": few,
+        "zipped.warc.gz": flipped(b"".join(gzip.compress(member, mtime=0) for member in RECORDS[:12]), 2100),
+        "archived archive.warc": RECORDS[20] + record(21, few.decode()) + RECORDS[22],
+        "long record.warc": RECORDS[0] + record(1, prose(1, 900)) + RECORDS[2],
+        "zeroed.warc": few[:2300] + bytes(2500) + few[4800:],
+        "no records.warc": bytes(2500),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    files = warc.read_replicas(spark, {"a": str(tmp_path)})
+    in_splits = file_trees(with_clashing_columns(files.union(files).drop("content")), shape, split_bytes=2000)
+    assert tuples(in_splits) == tuples(merkle_trees(files, shape))
+
+
+def test_a_file_that_shrinks_after_listing_is_an_error(spark, tmp_path):
+    (tmp_path / "a.warc").write_bytes(RECORDS[0])
+    listing = "replica string, archive string, path string, length long"
+    listed = spark.createDataFrame([(None, None, f"file:{tmp_path}/a.warc", 9999), ("a", "b", None, None)], listing)
+    assert file_trees(listed.where("path IS NULL")).collect() == []
+    with pytest.raises(Exception, match="has shrunk"):
+        file_trees(listed)
+
+
 def test_no_rows_give_none(spark):
     assert warc.pack_archives(spark.createDataFrame([], PAGES), WHEN).collect() == []
     assert audit_replicas(trees_of(spark, []), ["a", "b"], SHAPE).collect() == []

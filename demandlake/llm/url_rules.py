@@ -58,9 +58,45 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW) -> DataFrame:
+def _with_normal_escapes(url: Column) -> Column:
+    """Decode escaped letters, digits and ``-._~``, and write every other escape in capitals."""
+    escape = "%[0-9A-Fa-f]{2}"
+
+    def rewritten(part: Column) -> Column:
+        character = F.char(F.conv(F.substring(part, 2, 2), 16, 10).cast("int"))
+        head = F.when(character.rlike("[A-Za-z0-9._~-]"), character).otherwise(F.upper(F.substring(part, 1, 3)))
+        return F.when(part.rlike(f"^{escape}"), F.concat(head, F.substr(part, F.lit(4)))).otherwise(part)
+
+    return F.array_join(F.transform(F.split(url, f"(?={escape})"), rewritten), "")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def follow(folder: Column, segment: Column) -> Column:
+        parent, child = F.regexp_replace(folder, r"/[^/]*+\z", ""), F.concat(folder, F.lit("/"), segment)
+        return F.when(segment == "..", parent).when(segment.isin("", "."), folder).otherwise(child)
+
+    closing_slash = F.when(path.rlike(r"(^|/\.{0,2})\z"), "/").otherwise("")
+    resolved = F.concat(F.aggregate(F.split(path, "/"), F.lit(""), follow), closing_slash)
+    return F.when(path.rlike(r"^\z|/[./]"), resolved).otherwise(path)
+
+
+def normal_host_and_path(url: Column) -> tuple[Column, Column]:
+    """``host_and_path`` in the one spelling that all forms of an address share (RFC 3986, section 6.2).
+
+    Surrounding spaces, tabs and line breaks go, and needless escapes are decoded. The host loses its user name,
+    port and trailing dots. The path has no ``.``, ``..`` or doubled slashes, and is ``/`` where it is missing.
+    """
+    url = _with_normal_escapes(F.trim(F.translate(url, "\t\r\n", "")))
+    host, path = host_and_path(url)
+    host = F.regexp_replace(host, r"(?s)^.*@|(?<!\.)\.*+(:[0-9]*+)?\z", "")
+    return host, F.when(url.contains("://"), _without_dot_segments(path)).otherwise("")
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW, normalize: bool = False) -> DataFrame:
     """Add each ``url``'s ``host`` and ``path``, the deciding ``rule`` and its ``priority``, and the ``verdict``.
 
+    ``normalize`` judges the ``normal_host_and_path``, so that a port or an odd spelling doesn't get around a rule.
+
     Of the rules that fit, the highest priority decides, then the longest, then one that blocks, then the first in
     the alphabet. Where none fits, as for null and empty URLs, rule and priority are null and the verdict is
     ``default``. URLs of any length are read whole, and each row is judged alone, repeated or not, with no shuffle.
@@ -74,6 +110,6 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW)
     def decide(urls: pa.Array) -> pa.Array:
         return decisions.take(automaton.first_match(urls).fill_null(len(decisions) - 1))
 
-    host, path = host_and_path(F.col("url"))
+    host, path = (normal_host_and_path if normalize else host_and_path)(F.col("url"))
     parsed = with_fields(pages, F.struct(host.alias("host"), path.alias("path")))
     return with_fields(parsed, over_texts(decide, _DECISION, F.concat(F.lit("."), "host", "path").cast("binary")))

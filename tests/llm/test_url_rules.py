@@ -93,3 +93,24 @@ def test_malformed_rules_are_refused():
 
 def test_no_rows_give_none(spark):
     assert judge_urls(spark.createDataFrame([], "url string"), queries.SITE_RULES).collect() == []
+
+
+def test_other_spellings_of_an_address_meet_the_same_rule(spark):
+    blocked = ("example.com", "/en/a", BLOCK)
+    expected = {
+        "http://example.com/en/a": blocked,
+        " HTTP://some@one@Example.COM.:8080/en/a?b#c ": blocked,
+        "http://%45xample.com/%65n/\na": blocked,
+        "http://example.com/../fr/%2e%2E//en/./a": blocked,
+        "http://example.com/en/" + "a/" * 50_000: ("example.com", "/en/" + "a/" * 50_000, BLOCK),
+        "http://example.com@other.test/en/": ("other.test", "/en/", ALLOW),
+        "http://example.com/en%2fa%c3%a9%2565%zz%": ("example.com", "/en%2Fa%C3%A9%2565%zz%", ALLOW),
+        "http://example.com/en/..": ("example.com", "/", ALLOW),
+        "http://example.com/.en/.../": ("example.com", "/.en/.../", ALLOW),
+        "http://[::1]:80": ("[::1]", "/", ALLOW),
+        "example.com/en/": ("", "", ALLOW),
+        None: ("", "", ALLOW),
+    }
+    pages = spark.createDataFrame([(url,) for url in expected], "url string")
+    judged = judge_urls(pages, [UrlRule(BLOCK, "example.com", "/en/")], normalize=True)
+    assert {row.url: (row.host, row.path, row.verdict) for row in judged.collect()} == expected

@@ -24,14 +24,20 @@ _ASSERTIONS = {
     "const": (None, lambda value, only: canonical(value) == canonical(only)),
     "minimum": ("number", lambda value, limit: value >= limit),
     "maximum": ("number", lambda value, limit: value <= limit),
+    "exclusiveMinimum": ("number", lambda value, limit: value > limit),
+    "exclusiveMaximum": ("number", lambda value, limit: value < limit),
     "minLength": ("string", lambda value, limit: len(value) >= limit),
     "maxLength": ("string", lambda value, limit: len(value) <= limit),
     "pattern": ("string", lambda value, pattern: re.search(pattern, value)),
     "minItems": ("array", lambda value, limit: len(value) >= limit),
     "maxItems": ("array", lambda value, limit: len(value) <= limit),
+    "uniqueItems": ("array", lambda value, wanted: not wanted or len(set(map(canonical, value))) == len(value)),
     "required": ("object", lambda value, names: value.keys() >= set(names)),
 }
-_OTHER_KEYWORDS = {"properties", "additionalProperties", "items", "anyOf", "title", "description", "default"}
+_MEMBER_SCHEMAS = {"items", "additionalProperties"}
+_COMBINATIONS = {"allOf", "anyOf", "oneOf"}
+_ANNOTATIONS = {"$schema", "$comment", "title", "description", "default", "examples", "deprecated", "format"}
+_KEYWORDS = {"properties", "$ref", "$defs", *_ASSERTIONS, *_MEMBER_SCHEMAS, *_COMBINATIONS, *_ANNOTATIONS}
 
 
 def _listed(names: str | list[str]) -> list[str]:
@@ -72,16 +78,31 @@ def canonical(value) -> str:
     return json.dumps(_normal(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def check_schema(schema: dict | bool) -> None:
-    """Refuse a schema that ``violations`` would only partly enforce."""
-    if isinstance(schema, bool):
-        return
-    unknown = schema.keys() - _ASSERTIONS.keys() - _OTHER_KEYWORDS | set(_listed(schema.get("type", []))) - set(_TYPES)
-    if unknown:
-        raise ValueError(f"unsupported in a tool schema: {', '.join(sorted(unknown))}")
-    nested = [schema.get("items", True), schema.get("additionalProperties", True), *schema.get("anyOf", [])]
-    for part in [*nested, *schema.get("properties", {}).values()]:
-        check_schema(part)
+def checked_schema(whole: dict | bool) -> dict | bool:
+    """The schema with each ``$ref`` to its ``$defs`` written out, as ``violations`` needs it.
+
+    Refuses one that would be only partly enforced: with unknown keywords, or references that dangle or go in circles.
+    """
+
+    def checked(schema: dict | bool, opened: tuple[str, ...]) -> dict | bool:
+        if isinstance(schema, bool):
+            return schema
+        if unknown := schema.keys() - _KEYWORDS | set(_listed(schema.get("type", []))) - set(_TYPES):
+            raise ValueError(f"unsupported in a tool schema: {', '.join(sorted(unknown))}")
+        result = {
+            **{name: schema[name] for name in schema.keys() & _ASSERTIONS.keys()},
+            **{name: checked(schema[name], opened) for name in schema.keys() & _MEMBER_SCHEMAS},
+            **{name: [checked(part, opened) for part in schema[name]] for name in schema.keys() & _COMBINATIONS},
+            "properties": {name: checked(part, opened) for name, part in schema.get("properties", {}).items()},
+        }
+        if "$ref" in schema:
+            name = schema["$ref"].removeprefix("#/$defs/")
+            if name in opened or name not in whole.get("$defs", {}):
+                raise ValueError(f"unsupported in a tool schema: the reference to {schema['$ref']}")
+            result.setdefault("allOf", []).append(checked(whole["$defs"][name], (*opened, name)))
+        return result
+
+    return checked(whole, ())
 
 
 def violations(value, schema: dict | bool, exempt: Callable[[object], bool], path: str = "$") -> Iterator[str]:
@@ -96,6 +117,10 @@ def violations(value, schema: dict | bool, exempt: Callable[[object], bool], pat
             yield f"{path}: {keyword}"
     if all(any(violations(value, option, exempt)) for option in schema.get("anyOf", [True])):
         yield f"{path}: anyOf"
+    if "oneOf" in schema and sum(not any(violations(value, option, exempt)) for option in schema["oneOf"]) != 1:
+        yield f"{path}: oneOf"
+    for part in schema.get("allOf", ()):
+        yield from violations(value, part, exempt, path)
     if isinstance(value, dict):
         for name, member in value.items():
             own = schema.get("properties", {}).get(name, schema.get("additionalProperties", True))

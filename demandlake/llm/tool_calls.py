@@ -156,12 +156,11 @@ def link_tool_calls(turns: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
     ``turn`` is a value like any other, sorting first. Texts of any length are kept whole, other columns are ignored,
     and no rows give none.
     """
-    for schema in schemas.values():
-        json_values.check_schema(schema)
+    schemas = {tool: json_values.checked_schema(schema) for tool, schema in schemas.items()}
     text, is_result = F.coalesce("text", F.lit("")).alias("text"), F.col("role").eqNullSafe("tool")
     place = ["conv_id", "turn", F.lit(0).cast("long").alias("step")]
 
-    calls = materialize(_calls(turns, dict(schemas)))
+    calls = materialize(_calls(turns, schemas))
     results = turns.where(is_result).select(*place, F.col("tool_call_id").alias("call_id"), text)
     caller = F.struct("conv_id", "turn", "step", F.xxhash64("json").alias("hash")).alias("caller")
     references = calls.select(caller, "conv_id", "turn", "step", F.explode("needs").alias("call_id"))

@@ -81,7 +81,7 @@ def test_violations_name_the_place_and_the_keyword(text, expected):
 
 def test_a_schema_that_cannot_be_enforced_is_refused():
     with pytest.raises(ValueError, match="multipleOf"):
-        json_values.check_schema({"properties": {"x": {"multipleOf": 2}}})
+        json_values.checked_schema({"properties": {"x": {"multipleOf": 2}}})
 
 
 @settings(deadline=None)
@@ -150,3 +150,32 @@ def test_a_huge_conversation_with_one_reused_id_stays_linear_and_comes_in_parts(
 
 def test_no_rows_give_none(spark):
     assert transcripts(linked(spark, [])).collect() == []
+
+
+ROUTE = {
+    "$defs": {"stop": {"type": "string", "minLength": 1, "format": "hostname"}},
+    "properties": {
+        "stops": {"items": {"$ref": "#/$defs/stop"}, "uniqueItems": True},
+        "home": {"$ref": "#/$defs/stop", "allOf": [{"maxLength": 3}]},
+        "hours": {"oneOf": [{"exclusiveMinimum": 0}, {"type": "integer", "exclusiveMaximum": 2}]},
+    },
+}
+
+
+@pytest.mark.parametrize(
+    "arguments, expected",
+    [
+        ({"stops": ["a", "b"], "home": "abc", "hours": 2}, []),
+        ({"stops": ["a", "", "a"], "hours": 0}, ["$.stops: uniqueItems", "$.stops[1]: minLength"]),
+        ({"home": "abcd", "hours": 1}, ["$.home: maxLength", "$.hours: oneOf"]),
+        ({"home": 7, "hours": -0.5}, ["$.home: type", "$.hours: oneOf"]),
+    ],
+)
+def test_shared_definitions_and_combined_schemas_are_enforced(arguments, expected):
+    assert list(json_values.violations(arguments, json_values.checked_schema(ROUTE), lambda _: False)) == expected
+
+
+@pytest.mark.parametrize("target", ["#/$defs/list", "#/$defs/absent", "http://schemas.test/list"])
+def test_circular_and_dangling_schema_references_are_refused(target):
+    with pytest.raises(ValueError, match="the reference to"):
+        json_values.checked_schema({"$defs": {"list": {"items": {"$ref": "#/$defs/list"}}}, "$ref": target})

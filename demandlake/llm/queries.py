@@ -24,6 +24,7 @@ SITE_RULES = (
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+PADDING = 0
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -77,17 +78,25 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(_texts(spark, data_dir)).select("doc_id", "licenses", "findings")
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
+    return packing.cut_documents(docs, tokenizer, END_OF_DOCUMENT, by_word=True)
+
+
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids.
 
     The tokenizer is read from ``tokenizer_dir``, or else from the folder that ``TOKENIZER_DIR`` names.
     """
-    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
-    pieces = packing.cut_documents(docs, tokenizer, END_OF_DOCUMENT, by_word=True)
-    checksum = F.crc32("ids").alias("ids_crc32")
+    pieces, checksum = _pieces(docs, tokenizer_dir), F.crc32("ids").alias("ids_crc32")
     return packing.assign_sequences(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
 
 
+def token_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The padded sequences themselves that ``sequence_layout`` describes (see ``build_sequences``)."""
+    return packing.build_sequences(packing.assign_sequences(_pieces(docs, tokenizer_dir)), PADDING)
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``sequence_layout`` of all documents."""
     return sequence_layout(_texts(spark, data_dir))

@@ -5,17 +5,21 @@ holds the ``labels`` and ``benchmark`` tables. All but the last return the colum
 their names. Texts of any length are read whole, ids may be null or repeated, and no documents give no rows.
 """
 
+import argparse
+import uuid
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlake import files
 from demandlake.llm.decontamination import benchmark_matches
 from demandlake.llm.line_quality import judge_documents, train_line_model
-from demandlake.llm.queries import read, sequence_layout
+from demandlake.llm.queries import read, sequence_layout, token_sequences
 from demandlake.llm.repeats import remove_repeats
 from demandlake.llm.simhash import drop_near_duplicates
-from demandlake.scratch import materialize
+from demandlake.scratch import materialize, short_lived_scratch
+from demandlake.session import build_session
 
 # Short enough for any passage of over fifty ordinary words, and longer than a sentence that texts share by chance.
 PASSAGE_BYTES = 250
@@ -94,3 +98,48 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+@_in_small_batches
+def _fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return token_sequences(docs)
+
+
+def _claim(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Note which data an output folder is for, so that no run resumes from the stages of other data."""
+    note = f"{output_dir}/_source"
+    if not files.names_in(spark, output_dir):
+        files.write_text(spark, note, sf_dir)
+    elif not files.exists(spark, note) or files.read_text(spark, note) != sf_dir:
+        raise FileExistsError(f"{output_dir} holds something other than a run on {sf_dir}")
+
+
+def publish(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Keep each cleaning stage's documents in ``output_dir``, and then the padded token ``sequences`` to train on.
+
+    A stage's folder gets its name only once it is complete, so a run that is started again goes on after the last
+    finished stage. That assumes unchanged data: give new data a new output folder. Returns the tables by name.
+    """
+    _claim(spark, sf_dir, output_dir)
+    docs, published = read(spark, sf_dir, "documents"), {}
+    for name, stage in [*STAGES[:-1], ("sequences", _fill_sequences)]:
+        finished, unfinished = f"{output_dir}/{name}", f"{output_dir}/_unfinished-{uuid.uuid4().hex}"
+        if not files.exists(spark, finished):
+            with short_lived_scratch(spark), files.temporary_folder(spark, unfinished):
+                stage(spark, docs, sf_dir).write.parquet(f"{unfinished}/{name}")
+                files.move(spark, f"{unfinished}/{name}", finished)
+        docs = published[name] = spark.read.parquet(finished)
+    return published
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder, or that of an unfinished run")
+    given = parser.parse_args()
+    for name, rows in publish(build_session(), given.input, given.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()

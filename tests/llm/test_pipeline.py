@@ -1,5 +1,7 @@
 """The pipeline's stages on a made-up corpus with one planted case for each."""
 
+import zlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,28 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert tuples(corpus_pipeline.run(spark, data_dir)) == tuples(expected)
 
 
+def test_a_stopped_run_resumes_and_publishes_the_sequences_of_the_layout(spark, data_dir, tmp_path, monkeypatch):
+    def crash(spark, docs, data_dir):
+        return docs.withColumn("text", F.raise_error(F.lit("stopped on purpose")).cast("string"))
+
+    first, *others = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, *((name, crash) for name, _ in others)])
+    with pytest.raises(Exception, match="stopped on purpose"):
+        corpus_pipeline.publish(spark, data_dir, str(tmp_path))
+    assert [name for name in STAGES if (tmp_path / name).exists()] == [first[0]]
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], crash), *others])
+    published = corpus_pipeline.publish(spark, data_dir, str(tmp_path))
+    clean = published["benchmark_decontamination"]
+    sequences = dict(tuples(published["sequences"], "sequence_id", "ids"))
+    assert tuples(clean, "doc_id") == [(1,), (4,), (7,), (8,)]
+    for piece in queries.sequence_layout(clean).collect():
+        assert zlib.crc32(sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.publish(spark, f"{data_dir}/other", str(tmp_path))
+
+
 TWIN = prose("twin")
 ODD_ROWS = [(1, TWIN), (1, TWIN), (1, f"{prose(2)} {ITEM}"), (None, prose("huge", 200_000)), (3, None), (4, "")]
 

@@ -1,5 +1,6 @@
 """Arrow and numpy helpers for working on many texts at once inside a task."""
 
+import re
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -64,6 +65,11 @@ def grams(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data), ">u8", padded, strides=(1,)).astype(np.uint64)
 
 
+def blanking_table(kept: bytes) -> bytes:
+    """A translation table that lower-cases A-Z and makes a space of every byte outside the character class ``kept``."""
+    return bytes(byte if re.match(kept, bytes([byte])) else ord(" ") for byte in bytes(range(256)).lower())
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Split at ASCII white space. Gives each word's text and code, in order, and the word behind each code."""
     lists = pc.ascii_split_whitespace(texts.cast(pa.large_binary()).view(pa.large_string()))

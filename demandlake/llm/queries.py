@@ -6,12 +6,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.llm import cotraining, packing
+from demandlake.llm import cotraining, importance, packing
 from demandlake.llm.decontamination import benchmark_matches
+from demandlake.llm.divergence import source_divergence
 from demandlake.llm.licenses import scan_licenses
 from demandlake.llm.line_quality import judge_documents, train_line_model
 from demandlake.llm.repeats import remove_repeats
 from demandlake.llm.simhash import near_duplicate_groups
+from demandlake.llm.toxicity import score_toxicity, train_toxicity_model
 from demandlake.llm.url_rules import ALLOW, BLOCK, UNWANTED_SITES, UrlRule, judge_urls
 
 SITE_RULES = (
@@ -111,3 +113,21 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min("matches.distance").alias("least_distance"),
         "matches",
     )
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance to the other sources of its language, and the 200 terms that it overuses most."""
+    return source_divergence(read(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic. The labels of the ``held_out`` fifth are left for testing."""
+    docs, held_out = _texts(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_toxicity_model(docs, read(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark, and its ``rank`` if it is in the quarter that is drawn by that."""
+    weights = importance.importance_weights(_texts(spark, data_dir), read(spark, data_dir, "benchmark"))
+    return importance.draw(weights).select("key.doc_id", "n_features", "weight", "score", "rank")

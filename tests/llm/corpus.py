@@ -12,7 +12,7 @@ CLASHING = (
     "key doc spans outcome fields salt salts fingerprint component_id root node first counts start size anchor "
     "bytes n_bytes kept_bytes removed_spans kept n_words quality label content metadata quality_score licenses "
     "findings host path rule verdict length offset ids shard sequence_id matches contaminated distance step json "
-    "problems call_id level digest position status"
+    "problems call_id level digest position status score predicted weight rank row term count item value part"
 ).split()
 
 

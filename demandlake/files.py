@@ -1,6 +1,6 @@
 """The few file operations that jobs need, through Hadoop so that they work on any cluster file system."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from its root. Spark's catalog takes relative ones to lie in the warehouse."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, located = _locate(spark, path)
     return file_system.exists(located)
@@ -79,11 +85,17 @@ def make_session_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(created)
 
 
+def make_removable_folder(spark: SparkSession, path: str) -> Callable[[], object]:
+    """Create a new folder and return the way to remove it again; fails if the path is taken."""
+    file_system, created = _make_new_folder(spark, path)
+    return lambda: file_system.delete(created, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, path: str) -> Iterator[None]:
     """Create a new folder that goes away when the block ends; fails if the path is taken."""
-    file_system, created = _make_new_folder(spark, path)
+    remove = make_removable_folder(spark, path)
     try:
         yield
     finally:
-        file_system.delete(created, True)
+        remove()

@@ -31,12 +31,26 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(counts.select("_key_hash", slices.alias("_slices")).where("_slices > 1"))
 
 
+def _join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, where: Column | None) -> DataFrame:
+    if where is None:
+        return rows.join(lookup, keys, how)
+    theirs = {key: f"_lookup_{key}" for key in keys}
+    equal = [F.col(key) == F.col(their_key) for key, their_key in theirs.items()]
+    return rows.join(lookup.withColumnsRenamed(theirs), [*equal, where], how).drop(*theirs.values())
+
+
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot_keys: DataFrame, salt_by: str | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str,
+    hot_keys: DataFrame,
+    salt_by: str | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """A shuffle join in which each hot key's rows are cut into slices, and its lookup rows repeated for each."""
     if hot_keys.isEmpty():
-        return rows.join(lookup, keys, how)
+        return _join(rows, lookup, keys, how, where)
     slices = F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -47,7 +61,7 @@ def _salted_join(
     lookup = lookup.withColumns({key: F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys})
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), slices - 1)))
     lot = F.xxhash64(salt_by) if salt_by else F.spark_partition_id()
-    return salted(rows, F.pmod(lot, slices)).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return _join(salted(rows, F.pmod(lot, slices)), repeated, [*keys, "_salt"], how, where).drop("_salt")
 
 
 def join_lookup(
@@ -57,6 +71,7 @@ def join_lookup(
     how: str = "inner",
     salt_by: str | None = None,
     costly: bool = False,
+    where: Column | None = None,
 ) -> DataFrame:
     """Join ``rows`` (inner, left, semi or anti) to a stored table, or a filter, projection or aggregate of one.
 
@@ -66,12 +81,14 @@ def join_lookup(
 
     The salt is a row's source partition, which spreads even identical rows, but Spark moves no later filter
     below it. Where filters will follow, name a column that varies from row to row as ``salt_by``.
+
+    ``where`` is a further condition that rows with equal keys must meet in order to match, such as a range.
     """
     keys = list(keys)
     if _is_small(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
+        return _join(rows, F.broadcast(lookup), keys, how, where)
     rows = materialize(rows) if costly else rows
-    return _salted_join(rows, lookup, keys, how, _hot_keys(rows, keys), salt_by)
+    return _salted_join(rows, lookup, keys, how, _hot_keys(rows, keys), salt_by, where)
 
 
 def add_lookups(rows: DataFrame, lookups: Iterable[DataFrame]) -> DataFrame:

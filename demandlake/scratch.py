@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakSet
@@ -49,17 +49,43 @@ def output_path(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
-    """Clear the intermediate tables made in this block when it ends, so that jobs and streams don't pile them up."""
-    folder = scratch_path(spark, "block")
+def _writing_to(folder: str) -> Iterator[None]:
     token = _block_folder.set(folder)
     try:
-        with files.temporary_folder(spark, folder):
-            yield
+        yield
     finally:
         _block_folder.reset(token)
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Clear the intermediate tables made in this block when it ends, so that jobs and streams don't pile them up."""
+    folder = scratch_path(spark, "block")
+    with files.temporary_folder(spark, folder), _writing_to(folder):
+        yield
+
+
+class Relay:
+    """A chain of steps in which each needs only the table that the step before it left, as in a loop.
+
+    A step's intermediate tables are cleared when it ends, and its result when the next one has ended.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._remove_last = spark, lambda: None
+
+    def store(self, step: Callable[[], DataFrame]) -> DataFrame:
+        folder = scratch_path(self._spark, "relay")
+        remove = files.make_removable_folder(self._spark, folder)
+        with short_lived_scratch(self._spark):
+            rows = step().select("*")
+            with _writing_to(folder):
+                stored = materialize(rows)
+        self._remove_last()
+        self._remove_last = remove
+        return stored
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back from shared storage; rows already stored stay as they are.
 

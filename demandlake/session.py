@@ -1,8 +1,9 @@
 """Starting a Spark session, and running independent Spark jobs side by side."""
 
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -31,6 +32,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting this value during the block, unless the session has a value of its own."""
+    if spark.conf.get(name, None) is not None:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name)
+
+
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Run steps that each start their own Spark jobs at the same time; return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

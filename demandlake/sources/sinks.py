@@ -1,12 +1,15 @@
-"""Publishing job results as CSV."""
+"""Publishing job results, so that readers see either the earlier output or the complete new one."""
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from demandlake import files
+from demandlake.session import in_parallel
 from demandlake.sources.tables import CSV_DIALECT
 
 
@@ -15,22 +18,35 @@ def new_run_id() -> str:
     return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def publish_csv(rows: DataFrame, output_dir: str, name: str) -> None:
-    """Make ``<output_dir>/<name>`` hold exactly these rows, as CSV with a header.
+def publish(spark: SparkSession, output_dir: str, name: str, write: Callable[[str], None]) -> None:
+    """Make ``<output_dir>/<name>`` hold exactly what ``write`` puts into the new folder that it is given.
 
     The new files are complete before they take the place of the earlier ones, so a failed run leaves the
     last good output. Replaced output is kept under ``_replaced``.
     """
-    spark, run_id = rows.sparkSession, new_run_id()
+    run_id = new_run_id()
     staged, target = f"{output_dir}/_staged/{name}-{run_id}", f"{output_dir}/{name}"
-    rows.hint("rebalance").write.options(**CSV_DIALECT).csv(staged, header=True)
+    write(staged)
     if files.exists(spark, target):
         files.move(spark, target, f"{output_dir}/_replaced/{name}-{run_id}")
     files.move(spark, staged, target)
 
 
+def publish_csv(rows: DataFrame, output_dir: str, name: str) -> None:
+    """``publish`` the rows as CSV with a header."""
+    writer = rows.hint("rebalance").write.options(**CSV_DIALECT, header=True)
+    publish(rows.sparkSession, output_dir, name, writer.csv)
+
+
 def read_published(spark: SparkSession, output_dir: str, name: str, schema: str | StructType) -> DataFrame:
     """What ``publish_csv`` wrote. Text comes back exactly, even if it is empty or holds line breaks."""
     reader = spark.read.options(**CSV_DIALECT).schema(schema)
     # Spark's default null marker would also turn the quoted empty text into a null.
     return reader.csv(f"{output_dir}/{name}", header=True, multiLine=True, nullValue="\0", mode="FAILFAST")
+
+
+def publish_all(output_dir: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Publish each table as CSV under its name. They come back as read, so they need no intermediate table."""
+    spark = next(iter(tables.values())).sparkSession
+    in_parallel(spark, [partial(publish_csv, rows, output_dir, name) for name, rows in tables.items()])
+    return {name: read_published(spark, output_dir, name, rows.schema) for name, rows in tables.items()}

@@ -109,6 +109,19 @@ def test_a_block_clears_its_own_intermediate_tables_and_no_others(spark):
     assert lasting.count() == 3 and not any(files.exists(spark, path) for path in paths)
 
 
+def test_a_relay_keeps_only_the_result_of_its_last_step(spark):
+    relay, inner = scratch.Relay(spark), []
+
+    def doubled(rows):
+        inner.append(materialize(rows.union(rows)))
+        return inner[-1]
+
+    first = relay.store(lambda: doubled(spark.range(3)))
+    last = relay.store(lambda: doubled(first))
+    assert last.count() == 12
+    assert not any(files.exists(spark, path) for rows in (first, *inner) for path in rows.inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     on_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

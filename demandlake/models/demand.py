@@ -8,7 +8,7 @@ holidays and weather that only the whole fleet shows clearly, while soup and ice
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlake import files
-from demandlake.models.profiles import TrainingSet, as_doubles, centred, descriptors, tree_inputs, with_profiles
-from demandlake.operators.joins import spread
+from demandlake.models.horizon_regression import inner_products, train_in_rounds
+from demandlake.models.origins import WindowLayout
+from demandlake.models.profiles import PooledExamples, TrainingSet, is_validation, tree_inputs, with_profiles
 from demandlake.schemas import SERIES
 
 MLLIB_MAX_DEPTH = 30
@@ -32,7 +33,7 @@ class Forecaster(ABC):
 
     @abstractmethod
     def inputs(self, described: DataFrame, features: Sequence[str], wanted: Column) -> DataFrame:
-        """Of periods that have their profiles, the ``wanted`` ones with the model's input vector, ``features``."""
+        """Of periods that have their profiles, the ``wanted`` ones with the columns that the model reads."""
 
     @abstractmethod
     def learn(self, training: TrainingSet, features: Sequence[str]) -> Transformer | None:
@@ -41,6 +42,28 @@ class Forecaster(ABC):
     def fit(self, training: TrainingSet, features: Sequence[str]) -> "FittedForecaster":
         return FittedForecaster(self, list(features), training.profiles, self.learn(training, features))
 
+    def on_all_periods(self) -> "Forecaster":
+        """The same settings for a final fit, in which no period is left out."""
+        return self
+
+
+@dataclass(frozen=True, kw_only=True)
+class StopsEarly(Forecaster):
+    """Holds back the latest ``validation_share`` of each series' training periods, and stops when it fails on them.
+
+    With ``refit`` it then learns again from all training periods, for as many rounds as were worth it.
+    """
+
+    validation_share: float = 0.15
+    refit: bool = False
+
+    def __post_init__(self):
+        if not 0 < self.validation_share < 1:
+            raise ValueError("the validation share must lie between 0 and 1")
+
+    def on_all_periods(self) -> Forecaster:
+        return replace(self, refit=True)
+
 
 @dataclass(frozen=True)
 class TreeForecaster(Forecaster):
@@ -60,11 +83,10 @@ class TreeForecaster(Forecaster):
     def inputs(self, described: DataFrame, features: Sequence[str], wanted: Column) -> DataFrame:
         return described.where(wanted).withColumn("features", array_to_vector(tree_inputs(features)))
 
-    def learn(self, training: TrainingSet, features: Sequence[str]) -> Transformer | None:
-        examples = training.pooled(features)
+    def grow(self, examples: PooledExamples, **params) -> Transformer | None:
         if not examples.n_periods:
             return None
-        estimator = self.estimator().setParams(weightCol="weight", seed=self.seed)
+        estimator = self.estimator().setParams(seed=self.seed, **params)
         leaf_share = max(self.min_leaf_rows / examples.n_periods, estimator.getMinWeightFractionPerNode())
         # MLlib refuses a share that leaves no room for two leaves, so a tree that can't split is asked for as such.
         limit = {"minWeightFractionPerNode": leaf_share} if leaf_share < 0.5 else {"maxDepth": 0}
@@ -73,11 +95,12 @@ class TreeForecaster(Forecaster):
 
 @dataclass(frozen=True)
 class RandomForest(TreeForecaster):
-    """``min_split_share`` is the share of the training weight that a node needs in order to be split.
+    """``min_split_share`` is the share of the training rows that a node needs in order to be split.
 
-    MLlib limits children rather than parents, so each child must hold half of that share. No smaller node is ever
-    split, but neither is a large one split very unevenly. The share also bounds a tree's depth; a depth beyond
-    MLlib's limit is accepted only where no tree could reach it.
+    Where it is set, every row weighs the same. MLlib limits children rather than parents, so each child must hold half
+    of that share, or ``min_leaf_rows`` if that is more. No smaller node is ever split, but neither is a large one split
+    very unevenly. The share also bounds a tree's depth; a depth beyond MLlib's limit is accepted only where no tree
+    could reach it.
     """
 
     max_features: int = 8
@@ -95,53 +118,48 @@ class RandomForest(TreeForecaster):
             featureSubsetStrategy=str(self.max_features),
             minWeightFractionPerNode=self.min_split_share / 2,
             bootstrap=self.bootstrap,
+            weightCol="n_periods" if self.min_split_share else "weight",
             # Thousands of coarse trees grow faster a few hundred at a time, since those stay in the CPU's cache.
             maxMemoryInMB=1 if self.min_split_share else 256,
         )
 
+    def learn(self, training: TrainingSet, features: Sequence[str]) -> Transformer | None:
+        return self.grow(training.pooled(features))
+
 
 @dataclass(frozen=True)
-class BoostedTrees(TreeForecaster):
+class BoostedTrees(TreeForecaster, StopsEarly):
+    """Adds up to ``n_trees``, for as long as each lowers the error on the validation periods."""
+
     max_depth: int = 3
-    learning_rate: float = 0.01
+    learning_rate: float = 0.1
 
     def estimator(self) -> GBTRegressor:
-        return GBTRegressor(maxIter=self.n_trees, maxDepth=self.max_depth, stepSize=self.learning_rate)
+        return GBTRegressor(
+            maxIter=self.n_trees, maxDepth=self.max_depth, stepSize=self.learning_rate, weightCol="weight"
+        )
+
+    def learn(self, training: TrainingSet, features: Sequence[str]) -> Transformer | None:
+        examples = training.pooled(features, self.validation_share)
+        if not examples.n_held_back:
+            return None
+        model = self.grow(examples, validationIndicatorCol="is_validation", validationTol=0.0)
+        return self.grow(training.pooled(features), maxIter=model.getNumTrees) if model and self.refit else model
 
 
 @dataclass(frozen=True)
 class SlidingWindow(Forecaster):
-    """A ridge regression that corrects a day's usual demand by the ``window_days`` before it.
+    """A ridge regression that corrects a day's usual demand by the ``window_days`` just before it.
 
-    Each of those days brings all its features and its units, as a surprise: how far they were from the usual.
-    The day itself brings its features and its series' traits, all known in advance. A day whose units aren't
-    known yet is taken to be as surprising as the known days before it.
+    It forecasts one day ahead; ``DirectWindow`` looks further.
     """
 
     window_days: int = 14
     ridge: float = 1.0
 
     def inputs(self, described: DataFrame, features: Sequence[str], wanted: Column) -> DataFrame:
-        if "week_day" not in features:
-            raise ValueError("the sliding-window model needs daily series")
-        by_day = Window.partitionBy(*SERIES).orderBy("sale_day")
-        # One unit is added so that a single sale on a day that is usually dead isn't an enormous surprise.
-        seen = F.expr("(units - usual) / (usual + 1)")
-        surprise = F.coalesce(seen, F.avg(seen).over(by_day.rowsBetween(-self.window_days, -1)), F.lit(0.0))
-        before_the_series = F.array_prepend("known", 0.0)
-        window = [F.lag("step", back + 1).over(by_day) for back in range(self.window_days)]
-        closed = ["is_holiday * quiet_weekends"] if "is_holiday" in features else []
-        own = [F.col("known"), as_doubles([*descriptors(features), *closed])]
-        return (
-            spread(described, *SERIES)
-            .withColumn("first_wanted", F.min(F.when(wanted, F.col("sale_day"))).over(Window.partitionBy(*SERIES)))
-            .where(F.datediff("first_wanted", "sale_day") <= self.window_days)
-            .withColumn("known", as_doubles(centred(features)))
-            .withColumn("step", F.array_prepend("known", surprise))
-            .withColumn("inputs", F.concat(*[F.coalesce(step, before_the_series) for step in window], *own))
-            .where(wanted)
-            .withColumn("features", array_to_vector("inputs"))
-        )
+        days = WindowLayout(features, self.window_days).with_past(described, wanted)
+        return days.withColumn("features", array_to_vector(F.concat("past", "own")))
 
     def learn(self, training: TrainingSet, features: Sequence[str]) -> Transformer | None:
         is_example = (F.col("step_no") > self.window_days) & (F.col("usual") > 0)
@@ -152,7 +170,49 @@ class SlidingWindow(Forecaster):
         return regression.fit(examples.selectExpr("features", "units / usual AS label", "usual"))
 
 
-FORECASTERS = {"RF": RandomForest, "GBT": BoostedTrees, "WINDOW": SlidingWindow}
+@dataclass(frozen=True)
+class DirectWindow(StopsEarly):
+    """Corrects the usual demand of each of the ``days_ahead`` after an origin by the ``window_days`` that end there.
+
+    Every horizon has its own regression, so no day between the origin and the forecast is guessed or filled in.
+    Training stops after ``patience`` rounds without a lower validation error.
+    """
+
+    window_days: int = 14
+    days_ahead: int = 7
+    patience: int = 5
+    max_rounds: int = 500
+
+    def __post_init__(self):
+        super().__post_init__()
+        if min(self.window_days, self.days_ahead, self.patience, self.max_rounds) < 1:
+            raise ValueError("the window, the days ahead, the patience and the rounds must be at least 1")
+
+    def layout(self, features: Sequence[str]) -> WindowLayout:
+        return WindowLayout(features, self.window_days, self.days_ahead)
+
+    def inputs(self, described: DataFrame, features: Sequence[str], wanted: Column) -> DataFrame:
+        """Days without units are forecast from the last known day, and past days as they were: on the Sunday before."""
+        last_known = F.last(F.when(F.isnotnull("units"), F.col("sale_day")), ignorenulls=True)
+        since_known = F.datediff("sale_day", last_known.over(Window.partitionBy(*SERIES).orderBy("sale_day")))
+        horizon = F.when(F.isnull("units"), since_known).otherwise(F.col("week_day") % self.days_ahead + 1)
+        layout = self.layout(features)
+        return layout.from_origin(layout.with_past(described, wanted, horizon=horizon))
+
+    def learn(self, training: TrainingSet, features: Sequence[str]) -> Transformer | None:
+        layout = self.layout(features)
+        days = layout.with_past(training.described, (F.col("step_no") > self.window_days) & (F.col("usual") > 0))
+        examples = days.selectExpr("*", "units / usual AS label", "usual AS weight")
+        examples = examples.withColumn("is_validation", is_validation(self.validation_share))
+        products = inner_products(examples, F.concat("past", "own"), layout.width)
+        return train_in_rounds(
+            *products, layout.input_places(), layout.emphasis(), self.patience, self.max_rounds, self.refit
+        )
+
+
+# The models that the forecasting job chooses among, and all that can be saved.
+FORECASTERS = {"RF": RandomForest, "GBT": BoostedTrees, "WINDOW": DirectWindow}
+_KINDS = {**FORECASTERS, "NEXT_DAY": SlidingWindow}
 
 
 @dataclass(frozen=True)
@@ -168,12 +228,16 @@ class FittedForecaster:
         Predictions are never negative, and without a model they are the usual units.
         """
         inputs = self.forecaster.inputs(with_profiles(periods, self.profiles), self.features, wanted)
+        return self.relative_demand(inputs).select(*periods.columns, F.expr("prediction * usual AS predictions"))
+
+    def relative_demand(self, inputs: DataFrame) -> DataFrame:
+        """Add the ``prediction``, a multiple of the usual units, to rows that have the model's inputs."""
         predicted = inputs.withColumn("prediction", F.lit(1.0)) if self.model is None else self.model.transform(inputs)
-        return predicted.select(*periods.columns, F.expr("greatest(prediction, 0) * usual AS predictions"))
+        return predicted.withColumn("prediction", F.greatest("prediction", F.lit(0.0)))
 
     def save(self, path: str) -> None:
         """Write everything that ``load`` needs to a new folder."""
-        name = next(name for name, kind in FORECASTERS.items() if isinstance(self.forecaster, kind))
+        name = next(name for name, kind in _KINDS.items() if isinstance(self.forecaster, kind))
         PipelineModel([] if self.model is None else [self.model]).save(f"{path}/model")
         self.profiles.write.parquet(f"{path}/profiles")
         about = {"name": name, "settings": asdict(self.forecaster), "features": self.features}
@@ -183,5 +247,5 @@ class FittedForecaster:
     def load(cls, spark: SparkSession, path: str) -> "FittedForecaster":
         about = json.loads(files.read_text(spark, f"{path}/forecaster.json"))
         stages = PipelineModel.load(f"{path}/model").stages
-        forecaster = FORECASTERS[about["name"]](**about["settings"])
+        forecaster = _KINDS[about["name"]](**about["settings"])
         return cls(forecaster, about["features"], spark.read.parquet(f"{path}/profiles"), next(iter(stages), None))

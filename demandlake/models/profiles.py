@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlake.functions.exact import floor_share
 from demandlake.models.training import in_fixed_order
 from demandlake.operators.features import MISSING_WEATHER
 from demandlake.schemas import SERIES
@@ -157,26 +158,37 @@ def tree_inputs(features: Sequence[str]) -> Column:
     return as_doubles([*features, *(f"rint(({value}) / {DESCRIPTOR_STEP})" for value in descriptors(features))])
 
 
+def is_validation(validation_share: float) -> Column:
+    """For periods that have their profiles: true from the latest ``validation_share`` of the training periods on."""
+    return F.col("step_no") > floor_share(F.col("last_step"), 1 - validation_share)
+
+
 @dataclass(frozen=True)
 class PooledExamples:
-    """Distinct input vectors, each with the relative demand and usual units of its share of ``n_periods``."""
+    """Distinct input vectors, each with the relative demand, usual units and number of the periods that share it.
+
+    ``n_periods`` are for fitting, and ``n_held_back`` more are in the rows marked ``is_validation``.
+    """
 
     rows: DataFrame
     n_periods: int
+    n_held_back: int
 
 
-def _pool_examples(described: DataFrame, features: Sequence[str]) -> PooledExamples:
+def _pool_examples(described: DataFrame, features: Sequence[str], validation_share: float) -> PooledExamples:
     """Merge training periods that have equal inputs, since no tree can tell them apart.
 
     Inputs depend only on the day, the country and a few rounded descriptors, so the examples soon stop growing with
     the number of series. Binary fractions add up exactly, so equally good splits tie in the same way in every run.
     """
     targets = ["rint(sum(units) / sum(usual) * 1024) / 1024 AS label", "ceil(sum(usual) * 64) / 64 AS weight"]
-    by_inputs = described.where("usual > 0").groupBy(tree_inputs(features).alias("inputs"))
+    keys = {"inputs": tree_inputs(features), "is_validation": is_validation(validation_share)}
+    by_inputs = described.where("usual > 0").withColumns(keys).groupBy(*keys)
     pooled = materialize(by_inputs.agg(*map(F.expr, targets), F.count("*").alias("n_periods")))
-    n_examples, n_periods = pooled.selectExpr("count(*)", "coalesce(sum(n_periods), 0)").first()
-    ordered = in_fixed_order(pooled, ["inputs"], n_examples)
-    return PooledExamples(ordered.select(array_to_vector("inputs").alias("features"), "label", "weight"), n_periods)
+    sums = [f"coalesce(sum(n_periods) FILTER (WHERE {part}), 0)" for part in ("NOT is_validation", "is_validation")]
+    n_examples, *n_periods = pooled.selectExpr("count(*)", *sums).first()
+    ordered = in_fixed_order(pooled, list(keys), n_examples)
+    return PooledExamples(ordered.withColumn("features", array_to_vector("inputs")).drop("inputs"), *n_periods)
 
 
 class TrainingSet:
@@ -185,12 +197,12 @@ class TrainingSet:
     def __init__(self, periods: DataFrame):
         self.profiles = materialize(series_profiles(periods))
         self.described = with_profiles(periods, self.profiles)
-        self._pooled: dict[tuple[str, ...], PooledExamples] = {}
-        self._locks: dict[tuple[str, ...], Lock] = {}
+        self._pooled: dict[tuple, PooledExamples] = {}
+        self._locks: dict[tuple, Lock] = {}
 
-    def pooled(self, features: Sequence[str]) -> PooledExamples:
-        key = tuple(features)
+    def pooled(self, features: Sequence[str], validation_share: float = 0) -> PooledExamples:
+        key = (*features, validation_share)
         with self._locks.setdefault(key, Lock()):
             if key not in self._pooled:
-                self._pooled[key] = _pool_examples(self.described, features)
+                self._pooled[key] = _pool_examples(self.described, features, validation_share)
             return self._pooled[key]

@@ -14,10 +14,10 @@ from demandlake.models import backtest
 from demandlake.models.demand import (
     FORECASTERS,
     BoostedTrees,
+    DirectWindow,
     FittedForecaster,
     Forecaster,
     RandomForest,
-    SlidingWindow,
 )
 from demandlake.models.profiles import TrainingSet
 from demandlake.operators import scoring, series
@@ -87,8 +87,8 @@ class ForecastSettings:
     boosted_trees: int = BoostedTrees.n_trees
     boosted_depth: int = BoostedTrees.max_depth
     learning_rate: float = BoostedTrees.learning_rate
-    window_days: int = SlidingWindow.window_days
-    ridge: float = SlidingWindow.ridge
+    window_days: int = DirectWindow.window_days
+    validation_share: float = DirectWindow.validation_share
     seed: int = 0
 
     def __post_init__(self):
@@ -98,10 +98,11 @@ class ForecastSettings:
             raise ValueError("the WINDOW model needs the daily grain")
 
     def forecasters(self) -> dict[str, Forecaster]:
+        stopping = {"validation_share": self.validation_share}
         return {
             "RF": RandomForest(self.seed, self.forest_trees, self.forest_depth),
-            "GBT": BoostedTrees(self.seed, self.boosted_trees, self.boosted_depth, self.learning_rate),
-            "WINDOW": SlidingWindow(self.seed, self.window_days, self.ridge),
+            "GBT": BoostedTrees(self.seed, self.boosted_trees, self.boosted_depth, self.learning_rate, **stopping),
+            "WINDOW": DirectWindow(self.seed, self.window_days, max(7, self.horizon_days), **stopping),
         }
 
 
@@ -115,6 +116,9 @@ class Backtest:
 class ForecastJob:
     """Forecasts for the series that pass the screen in the best-earning cabinets.
 
+    The window model is tested as it is used: each week is forecast from the Sunday before it, like the trees' weeks
+    without any of its own sales.
+
     In weekly results ``sale_day`` is the Sunday that ends the week. ``forecasters`` holds each model's
     settings by name, and may be given tuned ones before a run.
     """
@@ -190,7 +194,7 @@ class ForecastJob:
             return periods.join(winners, SERIES, "left").fillna(names[0], ["model_name"])
 
         history, is_future = self.history, F.col("units").isNull()
-        variants = {name: (self.forecasters[name], history.features) for name in names}
+        variants = {name: (self.forecasters[name].on_all_periods(), history.features) for name in names}
         models, future = in_parallel(
             self.spark,
             [

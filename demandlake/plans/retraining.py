@@ -29,6 +29,12 @@ def _by_week(forecast: DataFrame, changed_lines: DataFrame) -> DataFrame:
     )
 
 
+def delivery_name(exports: DataFrame) -> str:
+    """A name that follows from the delivered lines: the same when they come again, and new when any has changed."""
+    digest = F.hex(F.bit_xor(F.xxhash64(*exports.columns)))
+    return exports.agg(F.concat_ws("-", F.lit("exports"), F.count("*"), digest)).first()[0]
+
+
 def run(
     spark: SparkSession,
     data: Data,

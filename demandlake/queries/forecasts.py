@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from demandlake.models import arima, backtest, tuning
 from demandlake.models.demand import BoostedTrees, RandomForest, SlidingWindow
 from demandlake.operators.history import History, screened_history
-from demandlake.plans import experiments, retraining
+from demandlake.plans import experiments, horizons, retraining
 from demandlake.plans.forecast import ForecastJob, ForecastSettings
 from demandlake.plans.inputs import read_surroundings
 from demandlake.scratch import output_path
-from demandlake.sources.tables import read_transactions
+from demandlake.sources.tables import read_table, read_transactions
 
 
 def _history(spark: SparkSession, data_dir: str) -> History:
@@ -31,7 +31,8 @@ def forecast_next_week_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_retraining_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected weekly history and next week's forecast, after merging in the delivered exports and retraining."""
-    return retraining.run(spark, data_dir, output_path(spark, "retraining"), "archive")
+    delivery = retraining.delivery_name(read_table(spark, data_dir, "transaction_exports"))
+    return retraining.run(spark, data_dir, output_path(spark, "retraining"), delivery)
 
 
 def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,17 @@ def forecast_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.hold_out(_history(spark, data_dir), SlidingWindow())
 
 
+def forecast_horizon_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of one to seven days ahead from every hold-out day, with the errors of each horizon."""
+    return horizons.backtest_horizons(spark, data_dir, output_path(spark, "horizons"))["horizon_forecasts"]
+
+
+def forecast_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A low and a high demand for each hold-out day, beside its actuals, and for each day of next week."""
+    published = horizons.forecast_intervals(spark, data_dir, output_path(spark, "intervals"))
+    return published["tested_intervals"].unionByName(published["next_intervals"], allowMissingColumns=True)
+
+
 def forecast_seasonal_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out daily demand of every forecastable series, as forecast by its own seasonal ARIMA model."""
     return arima.hold_out(screened_history(read_transactions(spark, data_dir)))

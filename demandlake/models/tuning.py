@@ -1,21 +1,19 @@
-"""Cross-validated search over the settings of a tree forecaster."""
+"""Cross-validated search over the settings of a tree forecaster, by Spark ML's ``CrossValidator``."""
 
-import itertools
 import random
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import dataclass
 from statistics import fmean
 
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.models.demand import RandomForest, TreeForecaster
-from demandlake.models.profiles import TrainingSet
+from demandlake.models.demand import FittedForecaster, RandomForest, TreeForecaster
+from demandlake.models.estimator import ForecastEstimator, ForecastEvaluator
 from demandlake.operators.folds import FoldPolicy, assign_folds
 from demandlake.operators.history import History
 from demandlake.schemas import SERIES, ddl
-from demandlake.session import in_parallel
 
 # The values tried for each setting of the random forest.
 FOREST_GRID = {
@@ -29,33 +27,39 @@ FOREST_GRID = {
 
 SEARCHES = ("randomized", "exhaustive")
 
+# How many candidates are fitted at once.
+PARALLELISM = 5
+
 _SQL_TYPES = {bool: "boolean", int: "int", float: "double"}
 
 
 @dataclass(frozen=True)
 class SearchResult:
-    """A row per setting tried, and the forecaster set up with the best; None if there was no data."""
+    """A row per setting tried, and the model with the best, fitted to all rows; None if there was no data."""
 
     scores: DataFrame
-    best: TreeForecaster | None
+    model: FittedForecaster | None
+
+    @property
+    def best(self) -> TreeForecaster | None:
+        return self.model and self.model.forecaster
 
 
-def settings_to_try(grid: Mapping[str, Sequence], search: str, n_settings: int, seed: int) -> list[dict]:
+def settings_to_try(
+    estimator: ForecastEstimator, grid: Mapping[str, Sequence], search: str, n_settings: int, seed: int
+) -> list[dict]:
+    """The estimator's param maps for all of ``grid``, or for ``n_settings`` distinct draws from it."""
     if search not in SEARCHES:
         raise ValueError(f"unknown search {search!r}; choose from {', '.join(SEARCHES)}")
-    settings = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
+    builder = ParamGridBuilder()
+    for name, values in grid.items():
+        builder.addGrid(estimator.getParam(name), list(values))
+    settings = builder.build()
     if search == "exhaustive":
         return settings
     return random.Random(seed).sample(settings, min(n_settings, len(settings)))
 
 
-def _held_out_errors(rows: DataFrame, fold: int, candidates: list[TreeForecaster], features: Sequence[str]):
-    """Each candidate's mean squared error on one fold. Large forests take much memory, so they take turns."""
-    training, is_tested = TrainingSet(rows.where(F.col("fold") != fold)), F.col("fold") == fold
-    predictions = (candidate.fit(training, features).predict(rows, is_tested) for candidate in candidates)
-    return [predicted.selectExpr("nvl(avg(pow(units - predictions, 2)), 0)").first()[0] for predicted in predictions]
-
-
 def search_settings(
     history: History,
     forecaster: TreeForecaster = RandomForest(),
@@ -63,26 +67,38 @@ def search_settings(
     policy: FoldPolicy = FoldPolicy(),
     search: str = "randomized",
     n_settings: int = 10,
+    measure: str = "mse",
+    parallelism: int = PARALLELISM,
 ) -> SearchResult:
-    """Score settings from ``grid`` by mean squared error, all on the same folds of the history's rows."""
+    """Score settings from ``grid`` by an error ``measure``, all on the same folds of the history's rows.
+
+    The scores are in ``fold_<measure>`` and ``mean_<measure>``. Of equally good settings the first is best.
+    """
     spark = history.periods.sparkSession
-    tried = settings_to_try(grid, search, n_settings, policy.seed)
-    columns = {name: _SQL_TYPES[type(values[0])] for name, values in grid.items()}
-    schema = f"setting_no int, {ddl(columns)}, n_rows bigint, fold_mse array<double>, mean_mse double, is_best boolean"
+    estimator, evaluator = ForecastEstimator(forecaster, history.features), ForecastEvaluator(measure)
+    tried = settings_to_try(estimator, grid, search, n_settings, policy.seed)
+    settings = {name: _SQL_TYPES[type(values[0])] for name, values in grid.items()}
+    results = {f"fold_{measure}": "array<double>", f"mean_{measure}": "double", "is_best": "boolean"}
+    schema = ddl({"setting_no": "int", **settings, "n_rows": "bigint", **results})
     n_rows = history.periods.count()
     if not n_rows:
         return SearchResult(spark.createDataFrame([], schema), None)
 
+    validator = CrossValidator(
+        estimator=estimator,
+        estimatorParamMaps=tried,
+        evaluator=evaluator,
+        numFolds=policy.n_folds,
+        foldCol="fold",
+        parallelism=parallelism,
+    )
     folded = assign_folds(history.periods, [*SERIES, history.grain.period], policy, label="units")
-    candidates = [replace(forecaster, **setting) for setting in tried]
-    folds = [
-        partial(_held_out_errors, folded.where(F.col("repeat_no") == repeat), fold, candidates, history.features)
-        for repeat in range(policy.repeats)
-        for fold in range(policy.n_folds)
-    ]
-    errors = [list(fold_mse) for fold_mse in zip(*in_parallel(spark, folds))]
+    repeats = [folded.where(F.col("repeat_no") == repeat) for repeat in range(policy.repeats)]
+    winners = {fitted.forecaster: fitted for fitted in (validator.fit(rows).bestModel.fitted for rows in repeats)}
+    errors = [evaluator.scores[candidate] for candidate in range(len(tried))]
     best = min(range(len(tried)), key=lambda n: fmean(errors[n]))
+    model = winners.get(estimator.forecaster(tried[best])) or estimator.fit(history.periods, tried[best]).fitted
     scores = [
         (n + 1, *setting.values(), n_rows, errors[n], fmean(errors[n]), n == best) for n, setting in enumerate(tried)
     ]
-    return SearchResult(spark.createDataFrame(scores, schema), candidates[best])
+    return SearchResult(spark.createDataFrame(scores, schema), model)

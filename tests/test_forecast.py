@@ -5,10 +5,12 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from demandlake.models import arima, backtest, tuning
-from demandlake.models.demand import BoostedTrees, FittedForecaster, RandomForest, SlidingWindow
+from demandlake.models.demand import BoostedTrees, DirectWindow, FittedForecaster, RandomForest, SlidingWindow
+from demandlake.models.estimator import ForecastEstimator
 from demandlake.models.profiles import TrainingSet, descriptors
 from demandlake.operators.folds import FoldPolicy, assign_folds
 from demandlake.operators.history import screened_history
@@ -109,7 +111,8 @@ def with_units(history, units: str):
     return replace(history, periods=history.periods.withColumn("units", F.expr(units).cast("bigint")))
 
 
-FORECASTERS = [RandomForest(), RandomForest(min_split_share=0.1), BoostedTrees(n_trees=3), SlidingWindow()]
+WINDOWS = [SlidingWindow(), DirectWindow()]
+FORECASTERS = [RandomForest(), RandomForest(min_split_share=0.1), BoostedTrees(n_trees=3), *WINDOWS]
 
 
 @pytest.fixture(scope="module")
@@ -118,7 +121,8 @@ def refits(request, spark, history, tmp_path_factory):
     root = tmp_path_factory.mktemp("models")
 
     def run(forecaster) -> list:
-        unseen = "step_no = n_steps" if isinstance(forecaster, SlidingWindow) else "step_no > n_steps * 85 div 100"
+        last_seen = {SlidingWindow: "n_steps - 1", DirectWindow: "n_steps - 7"}
+        unseen = f"step_no > greatest({last_seen.get(type(forecaster), 0)}, n_steps * 85 div 100)"
         tampered = with_units(history, f"if({unseen}, 1000, units)")
         fitted = forecaster.fit(TrainingSet(history.train), history.features)
         path = f"{root}/{FORECASTERS.index(forecaster)}"
@@ -168,8 +172,24 @@ def test_default_trees_learn_opposite_responses_to_the_temperature(spark, small_
     units = f"20 + if({KIND} = 0, 1, -1) * (temperature - 15)"
     fit = partial(fit_planted, replace(history, periods=periods), units)
     runs = [partial(fit, RandomForest()), partial(fit, BoostedTrees())]
-    for fitted, error_left in in_parallel(spark, runs):
-        assert fitted.model.getNumTrees == 100 and len(error_left) == 2 and error_left.max() < 0.25
+    (forest, _), (boosted, _) = results = in_parallel(spark, runs)
+    assert all(len(error_left) == 2 and error_left.max() < 0.25 for _, error_left in results)
+    assert forest.model.getNumTrees == 100 and boosted.model.getNumTrees >= 10
+
+
+def test_boosting_stops_at_once_on_noise_and_a_final_fit_grows_as_many_trees_from_all_days(spark, history):
+    noise, boosting = "pmod(hash(device_name, barcode, sale_day), 20)", BoostedTrees(min_leaf_rows=5)
+    fits = [partial(fit_planted, history, noise, model) for model in (boosting, boosting.on_all_periods())]
+    (stopped, _), (final, _) = in_parallel(spark, fits)
+    assert stopped.model.getMaxIter() == 100 and final.model.getNumTrees == stopped.model.getNumTrees <= 2
+    assert stopped.model.isSet("validationIndicatorCol") and not final.model.isSet("validationIndicatorCol")
+
+
+def test_validation_periods_are_the_latest_training_periods_of_each_series(history):
+    steady = TrainingSet(with_units(history, "5").train)
+    examples = steady.pooled(history.features, validation_share=0.2)
+    lengths = [n for (n,) in rows_of(steady.profiles, "last_step")]
+    assert examples.n_periods == sum(n * 4 // 5 for n in lengths) == sum(lengths) - examples.n_held_back
 
 
 def test_the_window_holds_every_value_of_every_day_and_learns_from_them(history):
@@ -190,6 +210,10 @@ def test_a_forest_from_the_grid_is_grown_in_full_with_its_settings(history):
     model = forest.fit(TrainingSet(history.train), history.features).model
     assert (model.getNumTrees, model.getFeatureSubsetStrategy(), model.getBootstrap()) == (200, "3", False)
     assert model.getMinWeightFractionPerNode() == 0.2 and 3 <= max(tree.numNodes for tree in model.trees) <= 2 * 5 - 1
+    examples = TrainingSet(history.train).pooled(history.features)
+    leaves = model.setLeafCol("leaves").transform(examples.rows)
+    per_leaf = leaves.select("n_periods", F.posexplode(vector_to_array("leaves"))).groupBy("pos", "col")
+    assert min(n_rows for *_, n_rows in per_leaf.sum("n_periods").collect()) >= 0.2 * examples.n_periods
     with pytest.raises(ValueError, match="deeper than 30"):
         RandomForest(max_depth=31)
 
@@ -226,12 +250,22 @@ def test_search_scores_equal_plain_cross_validation(history):
     assert best.fold_mse[0] == pytest.approx(predicted.selectExpr("avg(pow(units - predictions, 2))").first()[0])
 
 
+def test_a_search_by_another_measure_over_repeated_folds_delivers_a_fitted_model(history):
+    policy, grid = FoldPolicy("repeated_k_fold", n_folds=2, n_repeats=2), {"max_depth": (0, 4)}
+    planted, forest = with_units(history, PAYDAYS), RandomForest(n_trees=3, min_leaf_rows=5)
+    result = tuning.search_settings(planted, forest, grid, policy, "exhaustive", measure="mae")
+    (_, stump_errors, _), (_, errors, is_best) = rows_of(result.scores, "max_depth", "fold_mae", "is_best")
+    assert is_best and len(set(errors)) == 4 and max(errors) < min(stump_errors)
+    assert result.model.model.getMaxDepth() == 4
+
+
 def test_a_randomized_search_draws_distinct_settings_from_the_grid():
-    drawn = tuning.settings_to_try(tuning.FOREST_GRID, "randomized", 10, seed=0)
-    assert len({tuple(setting.values()) for setting in drawn}) == 10
-    assert all(value in tuning.FOREST_GRID[name] for setting in drawn for name, value in setting.items())
+    estimator = ForecastEstimator(RandomForest(), [])
+    drawn = tuning.settings_to_try(estimator, tuning.FOREST_GRID, "randomized", 10, seed=0)
+    assert len({estimator.forecaster(setting) for setting in drawn}) == 10
+    assert all(value in tuning.FOREST_GRID[param.name] for setting in drawn for param, value in setting.items())
     with pytest.raises(ValueError, match="unknown search"):
-        tuning.settings_to_try(tuning.FOREST_GRID, "annealing", 10, seed=0)
+        tuning.settings_to_try(estimator, tuning.FOREST_GRID, "annealing", 10, seed=0)
 
 
 @pytest.fixture(scope="module")

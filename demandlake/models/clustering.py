@@ -1,87 +1,51 @@
 """Clustering cabinets: feature rows are clustered, and each cabinet goes where most of its rows went."""
 
-import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.models.training import in_fixed_order, prime_lapack
-from demandlake.operators.cabinet_features import CODED, FEATURE_KEYS, SCALED
-from demandlake.operators.encoding import min_max_scaled
+from demandlake.models.mixture import Mixture, fit_mixture
+from demandlake.models.training import K_MEANS_SOLVER, in_fixed_order
+from demandlake.operators.cabinet_features import FEATURE_KEYS
 from demandlake.operators.purchases import CLUSTER
 from demandlake.scratch import materialize
 from demandlake.session import in_parallel
 
-log = logging.getLogger(__name__)
-
 METHODS = ("mixture", "nearest_centre")
 
-# A mixture has converged when a step improves the log-likelihood by less than this per row.
-TOLERANCE_PER_ROW = 1e-3
-
-# The most steps that a mixture gets, and then the earlier points at which a fit that degenerates is stopped.
-MIXTURE_STEPS = (100, 20, 5, 1)
-
 
 class FeatureSpace:
-    """Encoded cluster features as vectors, ready for any number of clusterings.
-
-    ``rows`` has the encoded values just as they are in ``features``, which the mixture is fitted to. In ``balanced``
-    the name codes are scaled to 0..1 too, or they alone would decide every distance.
-    """
+    """Stored ``cluster_vectors``, ready for any number of clusterings."""
 
-    def __init__(self, encoded: DataFrame):
-        encoded = materialize(encoded)
-        self.spark, self.n_rows = encoded.sparkSession, encoded.count()
-
-        def vector(codes: Iterable[str | Column]) -> Column:
-            return array_to_vector(F.concat(F.array(*SCALED.values(), *codes), "one_hot"))
-
-        self.rows = in_fixed_order(encoded, FEATURE_KEYS, self.n_rows).select(
-            "device_name",
-            vector(CODED.values()).alias("features"),
-            vector(min_max_scaled(encoded, list(CODED.values())).values()).alias("balanced"),
-        )
+    def __init__(self, vectors: DataFrame):
+        self.rows = materialize(vectors)
+        self.spark, self.n_rows = vectors.sparkSession, self.rows.count()
 
     def assign(self, method: str, n_clusters: int, seed: int) -> DataFrame:
-        """The feature rows with the component that each belongs to as ``prediction``.
-
-        Rows that are too few to be told apart all belong to component 0.
-        """
+        """The feature rows with the component that each belongs to as ``prediction``."""
         if method not in METHODS:
             raise ValueError(f"unknown clustering method {method!r}; choose from {', '.join(METHODS)}")
-        fit = self.fit_mixture if method == "mixture" else self.fit_centres
-        model = fit(n_clusters, seed) if self.n_rows > 1 else None
-        return self.rows.withColumn("prediction", F.lit(0)) if model is None else model.transform(self.rows)
+        if not self.n_rows:
+            return self.rows.withColumn("prediction", F.lit(0))
+        if method == "nearest_centre":
+            return self.fit_centres(n_clusters, seed).transform(self.rows)
+        mixture = self.fit_mixture(n_clusters, seed)
+        return self.rows.withColumn("prediction", mixture.likeliest(vector_to_array("features")))
 
     def fit_centres(self, n_clusters: int, seed: int) -> KMeansModel:
-        return KMeans(featuresCol="balanced", k=n_clusters, seed=seed).fit(self.rows)
-
-    def fit_mixture(self, n_clusters: int, seed: int) -> GaussianMixtureModel | None:
-        """MLlib copes with the singular covariances of one-hot flags by leaving out directions without variance.
-
-        It has no guard against a component that shrinks to one point or takes every row. If that happens, the same
-        fit is stopped earlier; None means that even its first step degenerates.
-        """
-        prime_lapack(self.spark)
-        mixture = GaussianMixture(k=n_clusters, seed=seed, tol=TOLERANCE_PER_ROW * self.n_rows)
-        for n_steps in MIXTURE_STEPS:
-            try:
-                model = mixture.setMaxIter(n_steps).fit(self.rows)
-                if max(model.summary.clusterSizes) < self.n_rows:
-                    return model
-            except (PySparkException, Py4JJavaError) as error:
-                if not any(sign in str(error) for sign in ("no non-zero singular values", "NotConvergedException")):
-                    raise
-            log.warning("a mixture of %d degenerates on these %d rows in %d steps", n_clusters, self.n_rows, n_steps)
-        return None
+        k_means = KMeans(k=n_clusters, seed=seed, solver=K_MEANS_SOLVER)
+        return k_means.fit(in_fixed_order(self.rows, FEATURE_KEYS, self.n_rows))
+
+    def fit_mixture(self, n_clusters: int, seed: int) -> Mixture:
+        """Started from ``fit_centres``. It has fewer components only if there are fewer distinct rows."""
+        centres = np.array(self.fit_centres(n_clusters, seed).clusterCenters())
+        return fit_mixture(self.rows.select(vector_to_array("features").alias("point")), centres)
 
 
 def vote(assigned: DataFrame, n_clusters: int) -> DataFrame:
@@ -103,7 +67,7 @@ def _rate(space: FeatureSpace, method: str, n_clusters: int, seed: int) -> dict:
         "smallest_cluster": min(sizes, default=0),
         "largest_cluster": max(sizes, default=0),
         "vote_agreement": sum(agreeing for *_, agreeing in clusters) / space.n_rows if sizes else None,
-        "silhouette": ClusteringEvaluator(featuresCol="balanced").evaluate(assigned) if len(sizes) > 1 else None,
+        "silhouette": ClusteringEvaluator().evaluate(assigned) if len(sizes) > 1 else None,
     }
 
 

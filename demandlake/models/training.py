@@ -1,13 +1,9 @@
-"""Preparing rows, and the JVM, for MLlib fits."""
+"""Preparing rows for MLlib fits."""
 
 import math
 from collections.abc import Sequence
-from threading import Lock
 
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 # How many tasks a fit of moderate size is spread over. Like the seed, it is part of what determines a model.
 TASKS_SETTING = "spark.demandlake.training.tasks"
@@ -17,8 +13,8 @@ DEFAULT_TASKS = 8
 MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 500_000
 
-_lapack_lock = Lock()
-_lapack_primed: set[str] = set()
+# The block solver fails if there are fewer distinct rows than centres.
+K_MEANS_SOLVER = "row"
 
 
 def in_fixed_order(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
@@ -30,16 +26,3 @@ def in_fixed_order(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFra
     wanted = int(rows.sparkSession.conf.get(TASKS_SETTING, str(DEFAULT_TASKS)))
     n_tasks = max(2, min(wanted, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     return rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
-
-
-def prime_lapack(spark: SparkSession) -> None:
-    """Have LAPACK measure its machine constants now, from one thread, by decomposing a tiny matrix.
-
-    The Java fallback does so on first use without a lock, and two tasks that get there together can leave it
-    with wrong constants for good. This covers local mode; executors should have a native LAPACK installed.
-    """
-    with _lapack_lock:
-        if spark.sparkContext.applicationId not in _lapack_primed:
-            points = spark.range(0, 3, 1, 1).select(array_to_vector(F.expr("array(id, sqrt(id))")).alias("point"))
-            PCA(k=1, inputCol="point").fit(points)
-            _lapack_primed.add(spark.sparkContext.applicationId)

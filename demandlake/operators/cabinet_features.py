@@ -1,12 +1,13 @@
 """Describing cabinets in numbers, by their best products, as input to clustering."""
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlake.functions.calendar import elapsed_days
 from demandlake.functions.exact import euros, floor_share, total_cents, total_units
 from demandlake.functions.nulls import all_present
-from demandlake.operators.encoding import min_max_scaled, one_hot, with_codes
+from demandlake.operators.encoding import min_max_scaled, one_hot, with_codes, with_sparse_flags
 from demandlake.schemas import SERIES
 from demandlake.scratch import materialize
 
@@ -71,15 +72,32 @@ def cluster_features(lines: DataFrame, share: float = BEST_SELLER_SHARE) -> Data
     )
 
 
-def encode_cluster_features(features: DataFrame) -> DataFrame:
-    """Scale the measures to 0..1, number the names, and flag category, country and segment."""
+def _scaled_and_coded(features: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     features = materialize(features)
     scaled = min_max_scaled(features, list(SCALED))
     scaled["mean_price"] = F.round(scaled["mean_price"], 9)
     coded, n_values = with_codes(features, [*CODED, *FLAGGED])
+    return coded.withColumns({name: scaled[source] for source, name in SCALED.items()}), n_values
+
+
+def encode_cluster_features(features: DataFrame) -> DataFrame:
+    """Scale the measures to 0..1, number the names, and flag category, country and segment."""
+    coded, n_values = _scaled_and_coded(features)
     return coded.select(
         *FEATURE_KEYS,
-        *[scaled[source].alias(name) for source, name in SCALED.items()],
+        *SCALED.values(),
         *[F.col(f"{source}_code").alias(name) for source, name in CODED.items()],
         F.concat(*[one_hot(f"{name}_code", n_values[name]) for name in FLAGGED]).alias("one_hot"),
     )
+
+
+def cluster_vectors(features: DataFrame) -> DataFrame:
+    """All values of ``encode_cluster_features`` as one vector, ``features``, which is sparse where that saves room.
+
+    The codes are scaled to 0..1 like the rest, or they alone would decide every distance.
+    """
+    coded, n_values = _scaled_and_coded(features)
+    codes = {name: F.col(f"{source}_code") / max(n_values[source] - 1, 1) for source, name in CODED.items()}
+    flagged = with_sparse_flags(coded.withColumns(codes), {name: n_values[name] for name in FLAGGED})
+    parts = [*SCALED.values(), *codes, *(f"{name}_flags" for name in FLAGGED)]
+    return VectorAssembler(inputCols=parts, outputCol="features").transform(flagged).select(*FEATURE_KEYS, "features")

@@ -1,8 +1,9 @@
 """Turning columns into model inputs. Vocabularies stay in tables, so they may be of any size."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +41,11 @@ def with_codes(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict
 def one_hot(code: str, n_values: int) -> Column:
     """An array of ``n_values`` zeros with a 1 at the code's place."""
     return F.expr(f"concat(array_repeat(0, {code}), array(1), array_repeat(0, {n_values} - {code} - 1))")
+
+
+def with_sparse_flags(coded: DataFrame, n_values: Mapping[str, int]) -> DataFrame:
+    """Add ``<column>_flags``, a sparse one-hot vector, for these columns of ``with_codes``. It runs no job."""
+    for name, n in n_values.items():
+        coded = coded.withMetadata(f"{name}_code", {"ml_attr": {"type": "nominal", "num_vals": max(n, 1)}})
+    codes, flags = ([f"{name}_{suffix}" for name in n_values] for suffix in ("code", "flags"))
+    return OneHotEncoder(inputCols=codes, outputCols=flags, dropLast=False).fit(coded).transform(coded)

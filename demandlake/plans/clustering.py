@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlake.models.clustering import FeatureSpace, vote
-from demandlake.operators.cabinet_features import BEST_SELLER_SHARE, cluster_features, encode_cluster_features
+from demandlake.operators.cabinet_features import BEST_SELLER_SHARE, cluster_features, cluster_vectors
 from demandlake.operators.prepare import START_DATE
 from demandlake.operators.purchases import CLUSTER, purchases
 from demandlake.plans.inputs import prepared_transactions
@@ -27,7 +27,7 @@ class ClusterSettings:
 
 
 def feature_space(bought: DataFrame, best_seller_share: float = BEST_SELLER_SHARE) -> FeatureSpace:
-    return FeatureSpace(encode_cluster_features(cluster_features(bought, best_seller_share)))
+    return FeatureSpace(cluster_vectors(cluster_features(bought, best_seller_share)))
 
 
 def cluster_cabinets(bought: DataFrame, output_dir: str, settings: ClusterSettings = ClusterSettings()) -> DataFrame:

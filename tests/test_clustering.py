@@ -1,7 +1,9 @@
 import numpy as np
+import pytest
 
-from demandlake.models.clustering import FeatureSpace, compare_clusterings, vote
-from demandlake.operators.cabinet_features import CODED, SCALED, cluster_features
+from demandlake.models.clustering import compare_clusterings, vote
+from demandlake.models.mixture import fit_mixture
+from demandlake.operators.cabinet_features import CODED, FEATURE_KEYS, SCALED, cluster_features, cluster_vectors
 from demandlake.operators.encoding import min_max_scaled
 from demandlake.plans.clustering import feature_space
 from demandlake.queries import clusters
@@ -50,15 +52,58 @@ def test_the_comparison_finds_two_planted_kinds_of_cabinet(spark):
     assert compared.count() == 4 and best == [(2, 6, 6, 1.0)]
 
 
-def test_the_mixture_is_fitted_to_exactly_the_encoded_values_with_seed_zero(spark, tiny_dir):
-    encoded = clusters.cluster_features_encoded(spark, tiny_dir)
-    space = FeatureSpace(encoded)
-    model = space.fit_mixture(3, seed=0)
-    values = [(*row[:-1], *row[-1]) for row in rows_of(encoded, *SCALED.values(), *CODED.values(), "one_hot")]
-    fitted_on = model.summary.predictions.select(model.getFeaturesCol(), "prediction").collect()
-    assert sorted(tuple(vector) for vector, _ in fitted_on) == sorted(values) and model.getSeed() == 0
-    assigned = rows_of(space.assign("mixture", 3, seed=0), "prediction")
-    assert assigned == sorted((component,) for _, component in fitted_on) and len(set(assigned)) >= 2
+def test_the_sparse_vectors_hold_every_encoded_value(spark, tiny_dir):
+    encoded = clusters.cluster_features_encoded(spark, tiny_dir).toPandas().sort_values(FEATURE_KEYS)
+    vectors = cluster_vectors(clusters.cluster_features(spark, tiny_dir)).toPandas().sort_values(FEATURE_KEYS).features
+    codes = encoded[list(CODED.values())]
+    expected = np.hstack([encoded[list(SCALED.values())], codes / codes.max(), np.stack(encoded.one_hot)])
+    assert np.array_equal([vector.toArray() for vector in vectors], expected)
+    assert max(len(vector.values) for vector in vectors) <= 10
+
+
+@pytest.fixture(scope="module")
+def collinear() -> tuple[np.ndarray, np.ndarray]:
+    """A narrow cluster inside a wide one and a third apart, with a constant, a sum and flags that add up to one."""
+    rng, kind = np.random.default_rng(0), np.arange(900) % 3
+    x, y = (rng.normal(size=(900, 2)) * np.array([0.05, 1, 0.3])[kind, None] + np.array([0, 0.5, 9])[kind, None]).T
+    return np.column_stack([x, np.full(900, 7.0), y, 2 * x - y, kind == 2, kind != 2]), kind
+
+
+def points_table(spark, points: np.ndarray):
+    return spark.createDataFrame([(row,) for row in points.tolist()], "point array<double>").coalesce(3)
+
+
+def test_a_mixture_on_collinear_columns_converges_to_what_plain_steps_give(spark, collinear):
+    points, kind = collinear
+    mixture = fit_mixture(points_table(spark, points), points[:3])
+    assert mixture.columns.tolist() == [0, 2, 4]
+    assert (mixture.log_densities(points).argmax(axis=1) == kind).mean() > 0.98
+
+    kept, likelihoods = points[:, mixture.columns], [-np.inf]
+    weights = np.eye(3)[((points[:, None] - points[:3]) ** 2).sum(axis=2).argmin(axis=1)]
+    while len(likelihoods) < 2 or likelihoods[-1] - likelihoods[-2] >= 1e-3:
+        densities = []
+        for own in weights.T:
+            away = kept - np.average(kept, axis=0, weights=own)
+            covariance = np.cov(kept.T, aweights=own, bias=True) + 1e-6 * np.eye(3)
+            bell = np.exp(-(away @ np.linalg.inv(covariance) * away).sum(axis=1) / 2)
+            densities.append(own.mean() * bell / np.sqrt(np.linalg.det(2 * np.pi * covariance)))
+        weights = (densities / np.sum(densities, axis=0)).T
+        likelihoods.append(np.log(np.sum(densities, axis=0)).mean())
+    assert mixture.shares == pytest.approx(weights.mean(axis=0), abs=1e-6)
+    assert mixture.means == pytest.approx(weights.T @ kept / weights.sum(axis=0)[:, None], abs=1e-6)
+
+
+def test_components_of_one_row_or_none_do_not_degenerate(spark):
+    points = np.array([[0.0, 1], [0, 1], [5, 0]])
+    mixture = fit_mixture(points_table(spark, points), np.array([[0.0, 1], [99, 99], [5, 0]]))
+    assert mixture.log_densities(points).argmax(axis=1).tolist() == [0, 0, 2]
+    assert fit_mixture(points_table(spark, points[:1]), points[:1]).log_densities(points[:1]).tolist() == [[0]]
+
+
+def test_a_mixture_that_has_not_converged_is_never_returned(spark, collinear):
+    with pytest.raises(ArithmeticError, match="not converged"):
+        fit_mixture(points_table(spark, collinear[0]), collinear[0][:3], max_steps=2)
 
 
 def test_cluster_features_by_hand(spark):

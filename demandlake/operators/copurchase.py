@@ -16,9 +16,6 @@ from demandlake.scratch import materialize
 
 MAX_BASKET = 256
 
-# Sampling keeps, on average, this many of the narrow customers that a pair at the threshold must share.
-SAMPLED_OVERLAP = 24
-
 # When shared customers are counted, a joined row is made to meet about this many customers at most.
 CUSTOMERS_PER_SLICE = 1000
 
@@ -51,7 +48,7 @@ def _side(cells: DataFrame, side: str) -> DataFrame:
     return cells.withColumnsRenamed(names)
 
 
-def _split_by_breadth(cells: DataFrame, max_basket: int) -> tuple[DataFrame, DataFrame | None]:
+def split_by_breadth(cells: DataFrame, max_basket: int) -> tuple[DataFrame, DataFrame | None]:
     """The cells of narrow customers, and those of wide ones if there are any.
 
     In a wide cell, ``wider`` counts the offer's customers who are at least as wide as this one. Two offers
@@ -83,7 +80,7 @@ def _narrow_pairs(cells: DataFrame) -> DataFrame:
     )
 
 
-def _add_shared(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+def add_shared(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """Add to each stored pair's ``shared`` its common customers in ``cells``, looking up the smaller offer's.
 
     A large offer's customers are cut into slices and its pairs repeated for each. Every joined row then has about
@@ -107,7 +104,7 @@ def _add_shared(pairs: DataFrame, cells: DataFrame) -> DataFrame:
         cells.select(F.col("offer_id").alias("larger"), "customer_id"), ["larger", "customer_id"]
     )
     found = common.withColumn("shared", F.lit(1)).select(*pairs.columns)
-    return pairs.union(found).groupBy(*PAIR, "depth").agg(F.sum("shared").alias("shared"))
+    return pairs.union(found).groupBy(pairs.drop("shared").columns).agg(F.sum("shared").alias("shared"))
 
 
 def _meet_in_bands(probes: DataFrame, partners: DataFrame, measure: Measure) -> DataFrame:
@@ -169,7 +166,7 @@ def _with_wide_customers(narrow_pairs: DataFrame, wide: DataFrame, measure: Meas
         .select(*PAIR, "depth", F.lit(0).alias("shared"))
     )
     listed = narrow_pairs.union(sharing_one).groupBy(*PAIR, "depth").agg(F.sum("shared").alias("shared"))
-    known = materialize(_add_shared(materialize(listed), wide))
+    known = materialize(add_shared(materialize(listed), wide))
 
     last_places = _best(known, measure, max_depth).where("neighbour_rank = depth")
     floors = materialize(last_places.selectExpr("a AS offer_id", "similarity AS floor"))
@@ -181,10 +178,10 @@ def _with_wide_customers(narrow_pairs: DataFrame, wide: DataFrame, measure: Meas
         materialize(wide.where("wider > 1").join(leaders, "offer_id", "semi")),
         measure,
     )
-    return known.union(_add_shared(materialize(sharing_more.join(known, ["a", "b"], "anti")), wide))
+    return known.union(add_shared(materialize(sharing_more.join(known, ["a", "b"], "anti")), wide))
 
 
-def _with_names(pairs: DataFrame, offers: DataFrame) -> DataFrame:
+def with_names(pairs: DataFrame, offers: DataFrame) -> DataFrame:
     named = join_lookup(pairs, offers.select(*OFFER, F.col("offer_id").alias("a")), ["a"], costly=True)
     return join_lookup(named, offers.selectExpr("offer AS neighbour", "offer_id AS b"), ["b"])
 
@@ -206,11 +203,11 @@ def nearest_offers(
     else:
         depths = matrix.offers.join(wanted, OFFER).select("offer_id", "depth")
         cells = join_lookup(matrix.cells, depths, ["offer_id"], "left")
-    narrow, wide = _split_by_breadth(cells, max_basket)
+    narrow, wide = split_by_breadth(cells, max_basket)
     pairs = _narrow_pairs(narrow)
     if wide is not None:
         pairs = _with_wide_customers(pairs, wide, measure, depth)
-    named = _with_names(_best(pairs, measure, depth), matrix.offers)
+    named = with_names(_best(pairs, measure, depth), matrix.offers)
     return named.select(*OFFER, "neighbour", "similarity", "neighbour_rank")
 
 
@@ -223,50 +220,3 @@ def cosine_neighbours(matrix: OfferMatrix, depth: int = 10, max_basket: int = MA
         F.round(1 - F.col("similarity"), 9).alias("distance"),
         F.avg("neighbour_rank").over(equally_near).alias("neighbour_rank"),
     )
-
-
-def _sampled_pairs(narrow: DataFrame, offers: DataFrame, threshold: float, seed: int) -> DataFrame:
-    """Pairs whose overlap in a sample of narrow customers suggests that they reach the threshold.
-
-    All offers sample by the same hash, each at the rate that its size calls for, so large offers shrink to
-    a few dozen customers and small ones stay whole. A pair passes with half the hits that are expected.
-    """
-    least_overlap = F.greatest(F.col("n_customers") * threshold - F.col("n_wide"), F.lit(1))
-    rate = F.least(SAMPLED_OVERLAP / least_overlap, F.lit(1.0))
-    rates = offers.select("offer_id", "n_wide", rate.alias("rate"))
-    lot = F.pmod(F.xxhash64(F.lit(seed), "customer_id"), F.lit(1 << 52)) / (1 << 52)
-    sample = join_lookup(narrow, rates, ["offer_id"]).where(lot < F.col("rate"))
-    sizes_fit = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    pairs = _narrow_pairs(sample).where(sizes_fit & (F.col("a") < F.col("b")))
-    for side in "ab":
-        pairs = join_lookup(pairs, rates.toDF(side, f"n_wide_{side}", f"rate_{side}"), [side])
-    needed = (F.col("size_a") + F.col("size_b")) * threshold / (1 + threshold)
-    expected_hits = (needed - F.least("n_wide_a", "n_wide_b")) * F.least("rate_a", "rate_b")
-    return pairs.where(F.col("shared") >= expected_hits / 2).select(*PAIR, "depth", F.lit(0).alias("shared"))
-
-
-def overlapping_offers(
-    matrix: OfferMatrix, threshold: float = 0.2, seed: int = 0, max_basket: int = MAX_BASKET
-) -> DataFrame:
-    """Pairs of offers with a Jaccard similarity of at least ``threshold``, found by sampling customers.
-
-    Each such pair is found with a chance above 99%. Candidates are counted in full, so similarities are
-    exact and no pair below the threshold is reported.
-    """
-    cells = materialize(matrix.cells)
-    narrow, wide = _split_by_breadth(cells.withColumn("depth", F.lit(0)), max_basket)
-    if wide is None:
-        candidates = _sampled_pairs(narrow, matrix.offers.withColumn("n_wide", F.lit(0)), threshold, seed)
-    else:
-        n_wide = wide.groupBy("offer_id").agg(F.count("*").alias("n_wide"))
-        offers = materialize(matrix.offers.join(n_wide, "offer_id", "left").fillna(0, ["n_wide"]))
-        hopeful = wide.where(F.col("wider") / F.col("n_customers") >= threshold)
-        wide_pairs = _promising_pairs(hopeful.withColumn("floor", F.lit(threshold)), hopeful, jaccard)
-        sampled = _sampled_pairs(narrow, offers, threshold, seed)
-        candidates = sampled.union(wide_pairs.where("a < b")).distinct()
-    counted = _add_shared(materialize(candidates), cells)
-    found = counted.withColumn("similarity", _score(jaccard, F.col("shared")))
-    named = _with_names(found.where(F.col("similarity") >= threshold), matrix.offers)
-    return named.select(*OFFER, "neighbour", "similarity").withColumnsRenamed(
-        {"offer": "offer_a", "neighbour": "offer_b"}
-    )

@@ -5,21 +5,17 @@ subspace iteration (Halko et al., 2011) in which every vector stays in a table:
 and a sum, and only a small square matrix of inner products is ever brought together.
 """
 
-import logging
-from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandlake.functions.matrices import as_arrays, as_matrix, sum_over_batches
 from demandlake.operators.joins import join_lookup
 from demandlake.operators.offers import OfferMatrix
-from demandlake.scratch import materialize
-from demandlake.session import send_with_tasks
-
-send_with_tasks(__name__)
-log = logging.getLogger(__name__)
+from demandlake.scratch import Relay, materialize
 
 N_FACTORS = 20
 
@@ -30,33 +26,33 @@ SPARE_FACTORS = 40
 RANK_TOLERANCE = 1e-10
 
 
-def _as_matrix(vectors: pa.Array) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
-
-
 def _times(vectors: str, matrix: np.ndarray) -> Column:
     def multiply(rows: pa.Array) -> pa.Array:
-        product = _as_matrix(rows) @ matrix
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * matrix.shape[1], product.ravel())
+        return as_arrays(as_matrix(rows) @ matrix)
 
     return F.arrow_udf(multiply, "array<double>")(vectors)
 
 
-def _inner_products(rows: DataFrame, vector: Column) -> np.ndarray:
-    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (_as_matrix(batch[0]) for batch in batches)
-        total = np.ravel(sum((block.T @ block for block in blocks), 0.0))
-        yield pa.record_batch({"place": np.arange(len(total)), "value": total})
+def _inner_products(rows: DataFrame, vector: Column, width: int) -> np.ndarray:
+    def of_batch(batch: pa.RecordBatch) -> np.ndarray:
+        block = as_matrix(batch[0])
+        return block.T @ block
 
-    sums = rows.select(vector).mapInArrow(partial_sums, "place long, value double").groupBy("place").sum("value")
-    values = np.array([value for _, value in sorted(sums.collect())])
-    return values.reshape(-1, round(len(values) ** 0.5))
+    return sum_over_batches(rows.select(vector), of_batch, (width, width))
 
 
 def _summed(cells: DataFrame, vectors: DataFrame, source: str, target: str, width: int) -> DataFrame:
     """For each ``target``, the sum of the vectors of the ``source`` that it has a cell with."""
     total = F.expr(f"array({', '.join(f'sum(vector[{place}])' for place in range(width))}) AS vector")
-    return materialize(join_lookup(cells, vectors, [source], salt_by=target).groupBy(target).agg(total))
+    return join_lookup(cells, vectors, [source], salt_by=target).groupBy(target).agg(total)
+
+
+def _with_image(cells: DataFrame, basis: DataFrame, width: int) -> DataFrame:
+    """Each offer's ``vector`` of the basis, and its ``image`` under the matrix times its transpose."""
+    basis = materialize(basis)
+    by_customer = materialize(_summed(cells, basis, "offer_id", "customer_id", width))
+    image = _summed(cells, by_customer, "customer_id", "offer_id", width).withColumnRenamed("vector", "image")
+    return basis.join(image, "offer_id")
 
 
 def _best_directions(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,29 +73,25 @@ def _best_directions(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def latent_factors(
-    matrix: OfferMatrix, n_factors: int = N_FACTORS, tolerance: float = 0.02, max_steps: int = 50, seed: int = 0
+    matrix: OfferMatrix, n_factors: int = N_FACTORS, tolerance: float = 0.02, max_steps: int = 500, seed: int = 0
 ) -> DataFrame:
     """``offer``, ``n_customers`` and ``factors``: its entries in the leading left singular vectors, each times its
     singular value. A matrix of lower rank gives fewer factors, and an empty one no rows.
 
-    It stops once every vector u with value s has A Aᵀ u within ``tolerance`` of s² u, relative to s².
+    It stops once every vector u with value s has A Aᵀ u within ``tolerance`` of s² u, relative to s². If that takes
+    more than ``max_steps``, it raises ``ArithmeticError``.
     """
     offers = matrix.offers.select("offer_id", "offer", "n_customers")
     if offers.isEmpty():
         return offers.select("offer", "n_customers", F.array().cast("array<double>").alias("factors"))
     cells, width = materialize(matrix.cells.select("offer_id", "customer_id")), n_factors + SPARE_FACTORS
     lots = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda n: F.xxhash64(F.lit(seed), "offer", n) / 2.0**63)
-    following = offers.select("offer_id", lots.alias("vector"))
+    following, relay = offers.select("offer_id", lots.alias("vector")), Relay(offers.sparkSession)
     for _ in range(max_steps):
-        basis = materialize(following)
-        by_customer = _summed(cells, basis, "offer_id", "customer_id", width)
-        image = _summed(cells, by_customer, "customer_id", "offer_id", width).withColumnRenamed("vector", "image")
-        products = _inner_products(basis.join(image, "offer_id"), F.concat("vector", "image"))
-        squares, mixes, errors = _best_directions(products)
+        basis = relay.store(partial(_with_image, cells, following, width))
+        squares, mixes, errors = _best_directions(_inner_products(basis, F.concat("vector", "image"), 2 * width))
         if errors[:n_factors].max() <= tolerance:
-            break
-        following, width = image.select("offer_id", _times("image", mixes / squares).alias("vector")), len(squares)
-    else:
-        log.warning("the factors are still off by %.3f after %d steps", errors[:n_factors].max(), max_steps)
-    factors = _times("vector", (mixes * np.sqrt(squares))[:, :n_factors])
-    return offers.join(basis, "offer_id").select("offer", "n_customers", factors.alias("factors"))
+            factors = _times("vector", (mixes * np.sqrt(squares))[:, :n_factors])
+            return offers.join(basis, "offer_id").select("offer", "n_customers", factors.alias("factors"))
+        following, width = basis.select("offer_id", _times("image", mixes / squares).alias("vector")), len(squares)
+    raise ArithmeticError(f"the factors have not converged in {max_steps} steps")

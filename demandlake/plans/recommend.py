@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlake.operators import assortment, hybrid, offers
+from demandlake.operators import assortment, hybrid, minhash, offers
 from demandlake.operators.assortment import CABINET
 from demandlake.operators.cabinets import rank_cabinets, sales_summary
 from demandlake.operators.content import ContentIndex
@@ -21,7 +21,7 @@ from demandlake.plans.clustering import ClusterSettings, cluster_cabinets
 from demandlake.plans.inputs import prepared_transactions
 from demandlake.scratch import materialize, short_lived_scratch
 from demandlake.session import in_parallel
-from demandlake.sources.sinks import publish_csv, read_published
+from demandlake.sources.sinks import publish_all
 from demandlake.sources.tables import Data, optional_table
 
 
@@ -31,6 +31,9 @@ class RecommendSettings:
 
     A best seller absorbs those among its ``merge_depth`` nearest offers. A search for candidates is widened
     ``patience`` times before its product gives up its slots.
+
+    With ``min_similarity``, co-purchase neighbours are only those at least that similar, found by MinHash. That suits
+    a catalogue too large for the exact search.
     """
 
     start_date: date = START_DATE
@@ -45,6 +48,7 @@ class RecommendSettings:
     merge_depth: int = 3
     patience: int = assortment.PATIENCE
     min_offers: int = 3
+    min_similarity: float | None = None
 
 
 @dataclass(frozen=True)
@@ -95,10 +99,23 @@ class Recommender:
     def stocked(self) -> DataFrame:
         return materialize(assortment.recent_assortment(self._lines, self._settings.recent_share))
 
+    @cached_property
+    def _overlapping(self) -> DataFrame:
+        return minhash.similar_pairs(self.matrix, minhash.Banding(self._settings.min_similarity))
+
+    def by_customers(self, depth: int, wanted: DataFrame | None = None) -> DataFrame:
+        """The co-purchase neighbours of all offers, or of the ``wanted`` ones, each to its own ``depth``."""
+        if self._settings.min_similarity is None:
+            return nearest_offers(self.matrix, depth, wanted=wanted)
+        nearest = minhash.nearest_among(self._overlapping, self.matrix, depth)
+        if wanted is None:
+            return nearest
+        return nearest.join(wanted, offers.OFFER).where("neighbour_rank <= depth").drop("depth")
+
     def neighbour_lists(self, k: int) -> DataFrame:
         """The ``k`` nearest of each kind, for every product that is a popular offer."""
         by_customers, by_content = in_parallel(
-            self._spark, [lambda: nearest_offers(self.matrix, k), lambda: self.content.nearest_products(k)]
+            self._spark, [lambda: self.by_customers(k), lambda: self.content.nearest_products(k)]
         )
         return self.as_lists(by_customers, by_content)
 
@@ -116,11 +133,11 @@ class Recommender:
         return assortment.top_tail_products(stocked, settings.top_product_share, settings.n_slots)
 
     def _merge(self, top_cabinets_only: bool) -> tuple[DataFrame, DataFrame]:
-        top_tail, matrix = in_parallel(self._spark, [lambda: self._top_tail(top_cabinets_only), lambda: self.matrix])
+        top_tail, _ = in_parallel(self._spark, [lambda: self._top_tail(top_cabinets_only), lambda: self.matrix])
         depth = self._settings.merge_depth
         wanted = top_tail.selectExpr(CLUSTER, "top_product AS offer", f"{depth} AS depth").distinct()
-        similar = nearest_offers(matrix, depth, wanted=wanted)
-        return top_tail, materialize(assortment.merge_similar_products(top_tail, matrix.offers, similar))
+        similar = self.by_customers(depth, wanted)
+        return top_tail, materialize(assortment.merge_similar_products(top_tail, self.matrix.offers, similar))
 
     def merged_top_products(self) -> DataFrame:
         """The merged best sellers of all cabinets."""
@@ -145,7 +162,7 @@ class Recommender:
         by_customers, by_content = in_parallel(
             self._spark,
             [
-                lambda: nearest_offers(self.matrix, deepest, wanted=wanted.toDF(CLUSTER, "offer", "depth")),
+                lambda: self.by_customers(deepest, wanted.toDF(CLUSTER, "offer", "depth")),
                 lambda: content.nearest_products(deepest, wanted),
             ],
         )
@@ -213,9 +230,7 @@ def recommend(
 
 def _publish(result: Recommendations, output_dir: str) -> Recommendations:
     """The tables as read back, so that they no longer need the run's intermediate ones."""
-    spark, tables = result.recommendations.sparkSession, vars(result)
-    in_parallel(spark, [partial(publish_csv, table, output_dir, name) for name, table in tables.items()])
-    return Recommendations(*[read_published(spark, output_dir, name, table.schema) for name, table in tables.items()])
+    return Recommendations(**publish_all(output_dir, **vars(result)))
 
 
 def run(

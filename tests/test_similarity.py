@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from demandlake.operators import content, copurchase, factors, offers, products
+from demandlake.operators import content, copurchase, factors, minhash, offers, products
 from demandlake.operators.content import ContentIndex
 from demandlake.operators.purchases import CLUSTER, as_one_cluster, named, purchases
 from demandlake.queries import recommender
@@ -83,7 +83,7 @@ def _true_pairs(data_dir: str, overlaps: str) -> set:
 
 
 def test_overlapping_pairs_are_true_and_nearly_complete(spark, small_dir, staff_matrix, staff_dir):
-    with_staff = copurchase.overlapping_offers(staff_matrix, max_basket=10).drop(CLUSTER)
+    with_staff = minhash.overlapping_offers(staff_matrix, minhash.Banding(max_basket=10)).drop(CLUSTER)
     for found, true in [
         (recommender.jaccard_pairs_approx(spark, small_dir), _true_pairs(small_dir, sql.OFFER_OVERLAPS)),
         (with_staff, _true_pairs(staff_dir, with_all_offers(sql.OFFER_OVERLAPS))),
@@ -92,13 +92,13 @@ def test_overlapping_pairs_are_true_and_nearly_complete(spark, small_dir, staff_
         assert set(pairs) <= true and len(set(pairs)) == len(pairs) >= 0.99 * len(true) > 30
 
 
-def test_large_offers_right_at_the_threshold_are_found_from_samples(spark):
+def test_large_offers_right_at_the_threshold_are_found_from_their_signatures(spark):
     # 100 pairs of offers with 1500 customers each, of whom 500 are shared.
     customers = spark.range(100 * 2500).selectExpr("string(id) AS customer_id", "id div 2500 AS pair", "id % 2500 AS n")
     sides = [("a", "n < 1500"), ("b", "n >= 1000")]
     first, second = [customers.where(rule).withColumn("offer", F.concat("pair", F.lit(side))) for side, rule in sides]
     matrix = offers.offer_matrix(as_one_cluster(first.union(second)))
-    found = rows_of(copurchase.overlapping_offers(matrix), "similarity")
+    found = rows_of(minhash.overlapping_offers(matrix), "similarity")
     assert set(found) == {(0.2,)} and len(found) >= 98
 
 
@@ -170,6 +170,31 @@ def test_joined_rows_grow_slowly_with_a_catalogue_held_by_overlapping_wide_cards
     assert 0 < counts[1] < 5 * counts[0]
 
 
+def test_minhash_joins_rows_in_step_with_a_catalogue_that_wide_cards_hold_at_random(spark, monkeypatch):
+    """Nearly any two offers share staff cards, but each is really like its twin alone."""
+    counts, rng = count_joined_rows(monkeypatch, minhash, "meet_in_buckets"), random.Random(0)
+    for n_offers in (500, 2000):
+        bought = [(f"{n:04}", f"staff {card}") for n in range(n_offers) for card in rng.sample(range(8), 4)]
+        bought += [(f"{n:04}", f"twins {n // 2} {own}") for n in range(n_offers) for own in range(10)]
+        bought += [(f"{n:04}", f"card {n} {own}") for n in range(n_offers) for own in range(rng.randint(5, 15))]
+        matrix = offers.offer_matrix(as_one_cluster(spark.createDataFrame(bought, ["offer", "customer_id"])), 0)
+        found = rows_of(minhash.overlapping_offers(matrix, minhash.Banding(max_basket=100)), "offer_a", "offer_b")
+        assert all(int(a) // 2 == int(b) // 2 for a, b in found) and len(found) >= 0.99 * n_offers / 2
+    assert 0 < counts[1] < 4.5 * counts[0]
+
+
+def test_splitting_crowded_buckets_changes_no_pair(staff_matrix, monkeypatch):
+    whole = rows_of(minhash.similar_pairs(staff_matrix))
+    monkeypatch.setattr(minhash, "SLICE_CUSTOMERS", 5)
+    assert rows_of(minhash.similar_pairs(staff_matrix, minhash.Banding(tile_offers=16))) == whole
+
+
+def test_minhash_neighbours_are_the_exact_ones_down_to_the_threshold(spark, small_dir):
+    exact = database(small_dir).sql(f"FROM ({sql.JACCARD_NEIGHBOURS}) WHERE similarity >= 0.2").fetchall()
+    found = rows_of(recommender.jaccard_neighbours_approx(spark, small_dir))
+    assert len(exact) >= len(found) >= len(set(found) & set(exact)) >= 0.98 * len(exact) > 30
+
+
 def test_joined_rows_grow_in_step_with_the_number_of_small_sites(spark, monkeypatch):
     counts = count_joined_rows(monkeypatch, content, "_meet")
     for n_sites in (20, 80):
@@ -191,6 +216,11 @@ def test_latent_factors_are_the_leading_singular_vectors(staff_matrix, n_factors
     assert (np.linalg.norm(matrix @ matrix.T @ vectors - values**2 * vectors, axis=0) < 0.03 * values**3).all()
 
 
+def test_factors_that_have_not_converged_are_never_returned(staff_matrix):
+    with pytest.raises(ArithmeticError, match="not converged"):
+        factors.latent_factors(staff_matrix, max_steps=1)
+
+
 def test_term_weights_by_hand(spark):
     rows = [(0, "a", "Hot Soup", "x", "the", "x", "soup", None, None), (0, "b", "hot", "x", "x", "x", "x", None, None)]
     profiles = spark.createDataFrame(rows, ddl(dict.fromkeys([*content.PROFILE, *products.LABELS], "string")))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlake.operators import assortment, content, copurchase, factors, hybrid, offers, products
+from demandlake.operators import assortment, content, copurchase, factors, hybrid, minhash, offers, products
 from demandlake.operators.purchases import CLUSTER, as_one_cluster, named, purchases
-from demandlake.plans import neighbour_backtest, recommend
+from demandlake.operators.vector_index import with_nearest
+from demandlake.plans import customers, neighbour_backtest, recommend
 from demandlake.scratch import output_path
 from demandlake.sources.tables import optional_table, read_transactions
 
@@ -78,8 +79,14 @@ def cosine_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_pairs_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of popular offers that share at least a fifth of their customers, found by sampling."""
-    return copurchase.overlapping_offers(_matrix(spark, data_dir)).drop(CLUSTER)
+    """Pairs of popular offers that share at least a fifth of their customers, found by MinHash."""
+    return minhash.overlapping_offers(_matrix(spark, data_dir)).drop(CLUSTER)
+
+
+def jaccard_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each popular offer, up to ten others that share at least a fifth of their customers, found by MinHash."""
+    matrix = _matrix(spark, data_dir)
+    return minhash.nearest_among(minhash.similar_pairs(matrix), matrix).drop(CLUSTER)
 
 
 def offer_latent_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +94,11 @@ def offer_latent_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.latent_factors(_matrix(spark, data_dir))
 
 
+def latent_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each popular offer, the ten nearest others by their latent factors, found through a vector index."""
+    return with_nearest(offer_latent_factors(spark, data_dir), "offer", "factors")
+
+
 def product_tercile_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product as low, medium or high in price and in number of orders."""
     return products.tercile_labels(_lines(spark, data_dir)).drop(CLUSTER)
@@ -155,6 +167,11 @@ def recommend_assortment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.run(spark, data_dir, output_path(spark, "recommend")).recommendations
 
 
+def customer_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every known customer, up to ten products or bundles with something new to them."""
+    return customers.run(spark, data_dir, output_path(spark, "customers"))
+
+
 def cabinets_without_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cabinets that the fleet-wide run can't serve, each with the reason."""
     bought = recommend.prepared_purchases(spark, data_dir)

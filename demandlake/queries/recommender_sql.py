@@ -1,6 +1,7 @@
 """The recommender queries in DuckDB SQL. Neighbours are found by comparing everything with everything."""
 
 from demandlake.queries.cabinets_sql import ACTIVE_DAYS, CENTS
+from demandlake.queries.ingest_sql import on_prepared_rows
 
 PURCHASES = """
 SELECT * FROM cabinet_transactions
@@ -139,6 +140,19 @@ SELECT name_clean, neighbour,
        ['both', 'item', 'content'][kind] AS source
 FROM kept"""
 
+CUSTOMER_RECOMMENDATIONS_JOB = on_prepared_rows(f"""
+WITH owned AS MATERIALIZED (SELECT DISTINCT customer_id, name_clean FROM {_LINES}),
+proposed AS (
+  SELECT customer_id, neighbour AS offer, count(*) AS votes, min(neighbour_rank) AS best_rank,
+         first(name_clean ORDER BY neighbour_rank, name_clean) AS because_of
+  FROM owned JOIN ({HYBRID_NEIGHBOURS}) USING (name_clean) GROUP BY customer_id, neighbour)
+SELECT customer_id,
+       (row_number() OVER (PARTITION BY customer_id ORDER BY votes DESC, best_rank, offer))::INT AS rec_rank,
+       offer, votes, best_rank, because_of
+FROM proposed JOIN (SELECT customer_id, list(name_clean) AS products FROM owned GROUP BY ALL) USING (customer_id)
+WHERE NOT list_contains(products, offer) AND NOT list_has_all(products, string_split(offer, ' + '))
+QUALIFY rec_rank <= 10""")
+
 RECOMMENDATION_DIVERSITY = f"""
 WITH entries AS (
   SELECT 'collaborative' AS strategy, offer AS name_clean, neighbour FROM ({JACCARD_NEIGHBOURS})

@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlake.functions.calendar import date_literal, monday_week_number
+from demandlake.functions.calendar import monday_week_number
 from demandlake.functions.nulls import all_present
-from demandlake.operators.joins import join_lookup
+from demandlake.operators.name_history import name_history, with_period
 from demandlake.scratch import materialize
 
 START_DATE = date(2021, 6, 1)
@@ -16,38 +16,11 @@ START_DATE = date(2021, 6, 1)
 DEVICE_DAY = ["device_id", "sale_date"]
 
 
-def _rule_days(rules: DataFrame, sales: DataFrame) -> DataFrame:
-    """One row per rule and business day that it covers, within the days that ``sales`` spans.
-
-    Spelling the days out turns a range join into an equi-join, in which a busy device spreads over its days.
-    """
-    first, last = map(date_literal, sales.agg(F.min("sale_date"), F.max("sale_date")).first())
-    start, stop = F.greatest("from_date", first), F.least("until_date", last)
-    offsets = F.explode(F.sequence(F.lit(0), F.datediff(stop, start)))
-    return (
-        rules.where(first.isNotNull() & (start <= stop))
-        .withColumn("offset", offsets)
-        .select(
-            "device_id",
-            F.date_add(start, "offset").alias("sale_date"),
-            "rule_no",
-            F.col("device_name").alias("ruled_name"),
-        )
-    )
-
-
-def _winning_rules(rule_days: DataFrame) -> DataFrame:
-    return rule_days.groupBy(*DEVICE_DAY).agg(
-        F.max("rule_no").alias("winning_rule"), F.max_by("ruled_name", "rule_no").alias("ruled_name")
-    )
-
-
 def correct_device_names(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     """Give each row the name of the latest rule that covers its device and business day, if any."""
-    names = materialize(_winning_rules(_rule_days(rules, transactions)).drop("winning_rule"))
     return (
-        join_lookup(transactions, names, DEVICE_DAY, "left", salt_by="line_id")
-        .withColumn("device_name", F.coalesce("ruled_name", "device_name"))
+        with_period(transactions, name_history(rules), salt_by="line_id")
+        .withColumn("device_name", F.coalesce("period.device_name", "device_name"))
         .select(*transactions.columns)
     )
 
@@ -75,6 +48,20 @@ def prepare(
     return corrected.withColumn("device_name", F.concat("device_name", F.lit("-"), "new_location"))
 
 
+def _matched_rows(sales: DataFrame, rules: DataFrame) -> DataFrame:
+    """A rule matches its device's rows through its last day, less those through the day before its first."""
+    ends = rules.where("from_date <= until_date").selectExpr(
+        "rule_no", "device_id", "stack(2, unix_date(from_date) - 1, -1, unix_date(until_date), 1) AS (day, sign)"
+    )
+    running = (
+        sales.select("device_id", F.unix_date("sale_date").alias("day"), "n_rows")
+        .union(ends.select("device_id", "day", F.lit(0)))
+        .groupBy("device_id", "day")
+        .agg(F.sum(F.sum("n_rows")).over(Window.partitionBy("device_id").orderBy("day")).alias("so_far"))
+    )
+    return ends.join(running, ["device_id", "day"]).groupBy("rule_no").agg(F.expr("sum(sign * so_far) AS matched_rows"))
+
+
 def audit_name_rules(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule, the rows that it matches, that it wins against other rules, and that it really renames."""
     sales = materialize(
@@ -82,22 +69,9 @@ def audit_name_rules(transactions: DataFrame, rules: DataFrame) -> DataFrame:
         .groupBy(*DEVICE_DAY, "device_name")
         .agg(F.count("*").alias("n_rows"))
     )
-    rule_days = _rule_days(rules, sales)
-    decided_days = (
-        sales.join(_winning_rules(rule_days), DEVICE_DAY)
-        .groupBy(*DEVICE_DAY, "winning_rule")
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.expr("sum(if(device_name <=> ruled_name, 0, n_rows))").alias("n_renamed"),
-        )
-    )
-    counts = (
-        rule_days.join(decided_days, DEVICE_DAY)
-        .groupBy("rule_no")
-        .agg(
-            F.sum("n_rows").alias("matched_rows"),
-            F.expr("sum(if(rule_no = winning_rule, n_rows, 0))").alias("won_rows"),
-            F.expr("sum(if(rule_no = winning_rule, n_renamed, 0))").alias("changed_rows"),
-        )
+    won = with_period(sales, name_history(rules)).groupBy("period.rule_no").agg(
+        F.sum("n_rows").alias("won_rows"),
+        F.expr("sum(if(device_name <=> period.device_name, 0, n_rows)) AS changed_rows"),
     )
-    return rules.select("rule_no", "device_id").join(counts, "rule_no", "left").fillna(0)
+    matched = rules.select("rule_no", "device_id").join(_matched_rows(sales, rules), "rule_no", "left")
+    return matched.join(won, "rule_no", "left").fillna(0)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from demandlake import files
 from demandlake.operators.guards import duplicate_rows
 from demandlake.operators.joins import join_lookup
+from demandlake.operators.name_history import history_with_lines
 from demandlake.operators.prepare import audit_name_rules
 from demandlake.plans.ingest import CorrectedTransactions, ingest_exports
 from demandlake.plans.inputs import prepared_transactions
@@ -54,6 +55,11 @@ def device_name_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_name_rules(read_transactions(spark, data_dir), read_table(spark, data_dir, "device_name_rules"))
 
 
+def device_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each device's names over time, as periods without overlaps, with the transactions in each."""
+    return history_with_lines(read_transactions(spark, data_dir), read_table(spark, data_dir, "device_name_rules"))
+
+
 def duplicate_row_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction rows that came more than once. Whole rows are compared only where a line id repeats."""
     transactions = read_transactions(spark, data_dir)

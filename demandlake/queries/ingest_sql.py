@@ -33,6 +33,26 @@ SELECT rule_no, device_id, count(won) AS matched_rows, count(*) FILTER (won) AS
        count(*) FILTER (won AND differs) AS changed_rows
 FROM device_name_rules LEFT JOIN matches USING (rule_no) GROUP BY ALL"""
 
+DEVICE_NAME_HISTORY = """
+WITH edges AS (
+  SELECT device_id, from_date AS first_day FROM device_name_rules
+  UNION SELECT device_id, until_date + 1 FROM device_name_rules),
+pieces AS (
+  SELECT *, lead(first_day) OVER (PARTITION BY device_id ORDER BY first_day) - 1 AS last_day,
+         (SELECT max(rule_no) FROM device_name_rules r
+          WHERE r.device_id = e.device_id AND first_day BETWEEN from_date AND until_date) AS rule_no
+  FROM edges e),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY first_day)
+            - row_number() OVER (PARTITION BY device_id, rule_no ORDER BY first_day) AS run
+  FROM pieces),
+periods AS (
+  SELECT device_id, min(first_day) AS valid_from, max(last_day) AS valid_until, rule_no, device_name
+  FROM runs JOIN device_name_rules USING (device_id, rule_no) GROUP BY device_id, rule_no, device_name, run)
+SELECT *, (SELECT count(*) FROM cabinet_transactions t
+           WHERE t.device_id = p.device_id AND sale_date BETWEEN valid_from AND valid_until) AS n_lines
+FROM periods p"""
+
 DUPLICATE_ROW_CHECK = f"""
 SELECT line_id, device_name, barcode, sold_at, count(*) AS copies
 FROM cabinet_transactions GROUP BY {_COLUMNS} HAVING count(*) > 1"""

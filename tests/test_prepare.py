@@ -1,7 +1,13 @@
+import random
+from itertools import groupby
+
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from demandlake.operators import cabinets
 from demandlake.operators.guards import DataQualityError, require_same_total, require_unique
+from demandlake.operators.name_history import N_LANES, Span, history_with_lines, in_lanes, name_history, winning_spans
 from demandlake.operators.prepare import audit_name_rules, prepare
 from tests.support import day, rows_of, table, transactions
 
@@ -33,6 +39,41 @@ def test_audit_of_endless_reversed_and_confirming_rules(spark, march):
     assert rows_of(audit) == [(0, 6, 5, 5), (1, 0, 0, 0), (2, 1, 1, 0)]
 
 
+def day_by_day(spans: list[Span]) -> list[Span]:
+    winners = {n: span for span in sorted(spans, key=lambda s: s.rule_no) for n in range(span.first, span.last + 1)}
+    runs = groupby(enumerate(sorted(winners)), lambda placed: (placed[1] - placed[0], winners[placed[1]]))
+    won_days = [(winner, [n for _, n in run]) for (_, winner), run in runs]
+    return [winner._replace(first=days[0], last=days[-1]) for winner, days in won_days]
+
+
+@given(st.lists(st.tuples(st.integers(0, 20), st.integers(0, 8))))
+def test_the_sweep_equals_deciding_every_day(extents):
+    spans = [Span("unit", first, first + length, n, "same name") for n, (first, length) in enumerate(extents)]
+    assert list(winning_spans(sorted(spans))) == day_by_day(spans)
+
+
+def test_rules_of_one_device_spread_over_many_tasks_give_one_history(spark):
+    rng = random.Random(3)
+    starts = [(rng.choice("aaab"), rng.randrange(3000)) for _ in range(600)]
+    spans = [Span(unit, first, first + rng.randrange(-5, 60), n, str(n % 3)) for n, (unit, first) in enumerate(starts)]
+    dated = ["date_from_unix_date(int(first)) AS from_date", "date_from_unix_date(int(last)) AS until_date"]
+    history = name_history(spark.createDataFrame(spans).selectExpr("*", "name AS device_name", *dated))
+    found = history.selectExpr("device_id", "unix_date(valid_from)", "unix_date(valid_until)", "rule_no", "device_name")
+    of_a, of_b = (day_by_day([span for span in spans if span.device_id == unit]) for unit in "ab")
+    assert rows_of(found, "*") == of_a + of_b
+
+
+def test_an_endless_rule_overruled_in_its_middle_costs_few_rows(spark, march, nothing_fits_a_broadcast):
+    endless = rules(spark, ("2020-01-01", "9999-12-31", "Old"), ("2022-03-02", "2022-03-03", "New"))
+    sales = march.union(transactions(spark, [{"sold_at": "9999-12-31"}, {"sold_at": None}, {"device_id": None}]))
+    assert rows_of(history_with_lines(sales, endless), "valid_from", "valid_until", "device_name", "n_lines") == [
+        (day("2020-01-01"), day("2022-03-01"), "Old", 1),
+        (day("2022-03-02"), day("2022-03-03"), "New", 2),
+        (day("2022-03-04"), day("9999-12-31"), "Old", 4),
+    ]
+    assert in_lanes(name_history(endless)).count() == 2 * N_LANES + 1
+
+
 def test_start_date_organizations_and_missing_parts(spark):
     lines = transactions(
         spark,

@@ -1,4 +1,4 @@
-"""The pricing job: how each price of the best cabinets' high-demand products has done."""
+"""The pricing jobs: how each price of the best cabinets' high-demand products has done, and how demand responds."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -7,15 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlake.models.elasticity import price_elasticities
 from demandlake.operators import bandits
 from demandlake.operators.cabinets import TOP_CABINET_SHARE, forecastable_cabinets, sales_summary
 from demandlake.operators.joins import join_lookup
+from demandlake.operators.prepare import START_DATE
 from demandlake.operators.pricing import ARM, price_arms, revenue_share
 from demandlake.operators.series import MIN_ACTIVE_DAYS
 from demandlake.plans.inputs import prepared_transactions
 from demandlake.schemas import SERIES
-from demandlake.scratch import materialize
-from demandlake.sources.sinks import publish_csv
+from demandlake.scratch import materialize, short_lived_scratch
+from demandlake.sources.sinks import publish_all, publish_csv
 from demandlake.sources.tables import Data
 
 SAMPLERS = {
@@ -73,3 +75,18 @@ def run(
     prices = materialize(rate_prices(transactions, settings))
     publish_csv(prices, output_dir, "prices")
     return prices
+
+
+@dataclass(frozen=True)
+class ElasticitySettings:
+    start_date: date = START_DATE
+    organizations: Sequence[str] | None = None
+
+
+def estimate_elasticities(
+    spark: SparkSession, data: Data, output_dir: str, settings: ElasticitySettings = ElasticitySettings()
+) -> DataFrame:
+    """Estimate how strongly each category's daily demand responds to price, and publish ``elasticities``."""
+    with short_lived_scratch(spark):
+        transactions = prepared_transactions(spark, data, settings.start_date, settings.organizations)
+        return publish_all(output_dir, elasticities=price_elasticities(transactions))["elasticities"]

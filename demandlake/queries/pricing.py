@@ -41,3 +41,8 @@ def price_thompson_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each price's share of its product's revenue since 2022, in the top cabinets."""
     return pricing_job.run(spark, data_dir, output_path(spark, "pricing"))
+
+
+def price_elasticity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each category, by how many percent daily demand changes when the price rises by one."""
+    return pricing_job.estimate_elasticities(spark, data_dir, output_path(spark, "elasticity"))

@@ -9,7 +9,18 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from demandlake.plans import clustering, experiments, hours, pricing, recommend, retraining, stocking
+from demandlake.plans import (
+    clustering,
+    customers,
+    experiments,
+    horizons,
+    hours,
+    pricing,
+    recommend,
+    retraining,
+    sales_store,
+    stocking,
+)
 from demandlake.plans.forecast import ForecastJob, ForecastSettings
 from demandlake.plans.ingest import CorrectedTransactions, ingest_exports
 from demandlake.queries import catalog
@@ -84,10 +95,17 @@ class SheetOptions:
     multi_line: bool = False
 
 
+@dataclass(frozen=True)
+class StoreOptions:
+    headers: Sequence[str] = ()
+    n_buckets: int | None = None
+
+
 @dataclass(frozen=True)
 class Sources:
-    """Tables to use in place of a data folder's: stored by ``ingest``, ``merge`` or ``follow``, or CSV sheets."""
+    """Tables to use in place of a data folder's: stored by another command, or CSV sheets."""
 
+    sales_store: str | None = None
     stored_transactions: str | None = None
     stored_prepared_lines: str | None = None
     weather_sheet: str | None = None
@@ -97,8 +115,9 @@ class Sources:
     def beside(self, spark: SparkSession, data_dir: str) -> Data:
         stored = {"cabinet_transactions": self.stored_transactions, "prepared_lines": self.stored_prepared_lines}
         sheets = {"weather_readings": self.weather_sheet, "holiday_calendar": self.holiday_sheet}
+        by_month = {"cabinet_transactions": sales_store.read_sales(spark, self.sales_store)} if self.sales_store else {}
         return with_tables(
-            data_dir,
+            with_tables(data_dir, **by_month),
             **{name: read_stored(spark, path, ddl(TRANSACTIONS)) for name, path in stored.items() if path},
             **{name: read_sheet(spark, path, name, header_map(self.headers)) for name, path in sheets.items() if path},
         )
@@ -120,6 +139,11 @@ def _import_sheet(spark: SparkSession, sheet: str, data_dir: str, options: Sheet
     lines.write.parquet(f"{data_dir}/cabinet_transactions.parquet")
 
 
+def _store(spark: SparkSession, sheet: str, output_dir: str, options: StoreOptions) -> None:
+    """Load one large CSV sales sheet into a table kept by month and series, and report monthly sales."""
+    sales_store.load_sales_file(spark, sheet, output_dir, header_map(options.headers), options.n_buckets)
+
+
 def _plan(spark: SparkSession, sheet: str, output_dir: str, options: SheetOptions) -> None:
     """From a CSV sales sheet alone, tell each cabinet what to stock next week, what to add and what to remove."""
     stocking.plan_from_sheet(spark, sheet, output_dir, header_map(options.headers), options.multi_line)
@@ -158,17 +182,22 @@ class Command(NamedTuple):
 
 COMMANDS = {
     "import-sheet": Command(_import_sheet, SheetOptions, takes_sources=False),
+    "store": Command(_store, StoreOptions, takes_sources=False),
     "plan": Command(_plan, SheetOptions, takes_sources=False),
     "ingest": Command(_ingest, DeliveryOptions, takes_sources=False),
     "merge": Command(_merge, DeliveryOptions, takes_sources=False),
     "retrain": Command(_retrain, RetrainingOptions),
     "forecast": Command(_forecast, ForecastOptions),
+    "horizons": Command(horizons.backtest_horizons, horizons.HorizonSettings),
+    "intervals": Command(horizons.forecast_intervals, horizons.IntervalSettings),
     "experiment": Command(experiments.run, ForecastSettings),
     "hours": Command(hours.run, hours.HourSettings),
     "cluster": Command(clustering.run, clustering.ClusterSettings),
     "recommend": Command(recommend.run, recommend.RecommendSettings),
     "recommend-by-cluster": Command(recommend.run_by_cluster, recommend.ClusteredSettings),
+    "recommend-to-customers": Command(customers.run, customers.CustomerSettings),
     "price": Command(pricing.run, pricing.PricingSettings),
+    "elasticity": Command(pricing.estimate_elasticities, pricing.ElasticitySettings),
     "follow": Command(_follow, FollowOptions, takes_sources=False),
     "query": Command(_query, QueryOptions),
 }
@@ -176,7 +205,9 @@ COMMANDS = {
 _OPTION_KINDS = {
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
+    float | None: {"type": float},
     date: {"type": date.fromisoformat},
     date | None: {"type": date.fromisoformat},
     Sequence[str]: {"nargs": "+"},

@@ -14,6 +14,8 @@ BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 # A key is hot once it holds more than one in this many rows, so there are fewer hot keys than this.
 KEY_SLICES = 2000
 
+TILE = ["slice_a", "slice_b"]
+
 
 def _is_small(lookup: DataFrame) -> bool:
     paths, size = files.input_files(lookup), 0
@@ -106,6 +108,18 @@ def add_lookups(rows: DataFrame, lookups: Iterable[DataFrame]) -> DataFrame:
     return joined
 
 
+def in_tiles(rows: DataFrame, side: str, lot: Column) -> DataFrame:
+    """Split the work of a key whose two sides, ``a`` and ``b``, may both be large, into ``slices_a`` by ``slices_b``.
+
+    A row goes to the slice of its own side that ``lot`` picks, once for each slice of the other side. So any two rows
+    of different sides meet in exactly one ``TILE``.
+    """
+    other = {"a": "b", "b": "a"}[side]
+    own_slice, all_others = F.pmod(lot, f"slices_{side}"), F.sequence(F.lit(0), F.col(f"slices_{other}") - 1)
+    tiled = rows.select("*", own_slice.alias(f"slice_{side}"), F.explode(all_others).alias(f"slice_{other}"))
+    return tiled.drop("slices_a", "slices_b")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` over at least all cores, ahead of a step that multiplies rows or work.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlake.operators.copurchase import MAX_BASKET, PAIR, add_shared, jaccard, split_by_breadth, with_names
-from demandlake.operators.joins import add_lookups, join_lookup, spread
+from demandlake.operators.joins import TILE, add_lookups, in_tiles, join_lookup, spread
 from demandlake.operators.offers import CUSTOMER, OFFER, OfferMatrix
 from demandlake.scratch import materialize
 
@@ -112,19 +112,13 @@ def meet_in_buckets(signed: DataFrame, banding: Banding) -> DataFrame:
     members = entries.groupBy("bucket").agg(F.count("*").alias("n_a"), F.count_if("as_smaller").alias("n_b"))
     entries = materialize(join_lookup(entries, materialize(members.where("n_a > 1 AND n_b > 0")), ["bucket"]))
 
-    def side(rows: DataFrame, own: str, other: str) -> DataFrame:
-        n_own, n_other = (F.ceil(F.col(f"n_{name}") / banding.tile_offers) for name in (own, other))
-        return rows.select(
-            "bucket",
-            F.pmod(F.xxhash64("offer_id"), n_own).alias(f"slice_{own}"),
-            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(f"slice_{other}"),
-            F.col("offer_id").alias(own),
-            size.alias(f"size_{own}"),
-            wider.alias(f"wider_{own}"),
-        )
-
-    tile = ["bucket", "slice_a", "slice_b"]
-    larger, smaller = side(entries, "a", "b"), side(entries.where("as_smaller"), "b", "a")
+    def side(rows: DataFrame, own: str) -> DataFrame:
+        slices = [F.ceil(F.col(f"n_{name}") / banding.tile_offers).alias(f"slices_{name}") for name in "ab"]
+        named = [F.col("offer_id").alias(own), size.alias(f"size_{own}"), wider.alias(f"wider_{own}")]
+        return in_tiles(rows.select("bucket", *named, *slices), own, F.xxhash64(own))
+
+    tile = ["bucket", *TILE]
+    larger, smaller = side(entries, "a"), side(entries.where("as_smaller"), "b")
     return spread(larger, *tile).join(spread(smaller, *tile).hint("merge"), tile)
 
 

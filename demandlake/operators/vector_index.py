@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from demandlake.functions.matrices import as_matrix
 from demandlake.models.training import K_MEANS_SOLVER, in_fixed_order
-from demandlake.operators.joins import join_lookup, spread
+from demandlake.operators.joins import TILE, in_tiles, join_lookup, spread
 from demandlake.operators.ranking import with_ordered_id
 from demandlake.scratch import materialize
 from demandlake.session import send_with_tasks
@@ -162,20 +162,15 @@ class VectorIndex:
         aimed = materialize(queries.withColumn("lists", self._nearest_lists(n_probes, self._sizes, self.depth + 1)))
         probes = aimed.select("id", "vector", F.explode("lists").alias("list"))
         n_slices = F.ceil(F.count("*") / self._tile_vectors)
-        of_probes = probes.groupBy("list").agg(n_slices.alias("n_a"))
-        of_members = self.members.groupBy("list").agg(n_slices.alias("n_b"))
+        of_probes = probes.groupBy("list").agg(n_slices.alias("slices_a"))
+        of_members = self.members.groupBy("list").agg(n_slices.alias("slices_b"))
         one_row_per_list = F.broadcast(materialize(of_probes.join(of_members, "list")))
-        tile = ["list", "slice_a", "slice_b"]
 
-        def tiled(rows: DataFrame, own: str, other: str):
-            sliced = rows.join(one_row_per_list, "list").select(
-                *rows.columns,
-                F.pmod(F.xxhash64("id"), f"n_{own}").alias(f"slice_{own}"),
-                F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)).alias(f"slice_{other}"),
-            )
-            return spread(sliced, *tile).groupBy(*tile)
+        def tiled(rows: DataFrame, side: str):
+            sliced = in_tiles(rows.join(one_row_per_list, "list"), side, F.xxhash64("id"))
+            return spread(sliced, "list", *TILE).groupBy("list", *TILE)
 
-        tiles, depth = tiled(probes, "a", "b").cogroup(tiled(self.members, "b", "a")), self.depth
+        tiles, depth = tiled(probes, "a").cogroup(tiled(self.members, "b")), self.depth
         found = tiles.applyInArrow(lambda asked, filed: _exact_nearest(asked, filed, depth), from_arrow_schema(_FOUND))
         return _best(found.drop("list"), depth)
 

@@ -51,7 +51,7 @@ _ROW_OVERHEAD_BYTES = 64
 _LETTERS = np.frombuffer(blanking_table(rb"[a-z\x80-\xff]"), np.uint8)
 
 _NUMBERS = pa.list_(pa.int64())
-_RUNS = pa.schema({"lang": pa.binary(), "block": pa.binary(), "source": pa.binary(), "ends": _NUMBERS, "counts": _NUMBERS})
+_RUNS = pa.schema(dict.fromkeys(["lang", "block", "source"], pa.binary()) | {"ends": _NUMBERS, "counts": _NUMBERS})
 _SUMS = pa.schema({"lang": pa.binary(), "source": pa.binary(), "item": pa.binary(), "value": pa.int64()})
 
 

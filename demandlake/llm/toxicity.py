@@ -94,7 +94,7 @@ def log_count_ratios(
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """One ``key`` for each distinct labelled text, so that a much copied page is a single witness, and its ``label``."""
+    """One ``key`` and ``label`` for each distinct labelled text, so that a much copied page is a single witness."""
     votes = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.avg("toxic").alias("vote"))
     return (
         docs.select(document_key().alias("key"))
@@ -117,7 +117,8 @@ def _scaled_features(batches: Iterator[pa.RecordBatch], slots: np.ndarray, ratio
     known, vector_type = _mask(slots), to_arrow_type(VectorUDT())
     for batch in batches:
         for rows in slices_by_size(byte_lengths(batch["text"]), CHUNK_BYTES):
-            held = (slots.searchsorted(gram_slots(text.as_py(), known)).astype(np.int32) for text in batch["text"][rows])
+            texts = batch["text"][rows].to_pylist()
+            held = (slots.searchsorted(gram_slots(text, known)).astype(np.int32) for text in texts)
             sparse = [{"type": 0, "size": len(slots), "indices": own, "values": ratios[own]} for own in held]
             yield batch[rows].drop_columns("text").append_column("features", pa.array(sparse, vector_type))
 

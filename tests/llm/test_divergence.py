@@ -24,7 +24,7 @@ def corpus(spark, rows):
 
 def by_brute_force(rows, min_documents=3, top_terms=200) -> list[tuple]:
     def terms_of(text):
-        return [term.decode() for term in re.findall(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").encode().lower())]
+        return re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
 
     def shares(counts, kept):
         mass = sum(counts[term] + 1 for term in kept)
@@ -42,7 +42,8 @@ def by_brute_force(rows, min_documents=3, top_terms=200) -> list[tuple]:
         for source, p in by_source.items():
             others = {other: q for other, q in by_source.items() if other != source}
             pairs = [(other, sum((p[t] - q[t]) ** 2 // q[t] for t in kept)) for other, q in others.items()]
-            terms = [(t, (p[t] - overall[t]) ** 2 // overall[t]) for t in kept if counts[source][t] and p[t] > overall[t]]
+            overused = [t for t in kept if counts[source][t] and p[t] > overall[t]]
+            terms = [(t, (p[t] - overall[t]) ** 2 // overall[t]) for t in overused]
             for part, items, limit in [("pair", pairs, None), ("term", terms, top_terms)]:
                 ranked = sorted(items, key=lambda item: (-item[1], item[0].encode()))[:limit]
                 result += [(lang, source, part, *item, rank) for rank, item in enumerate(ranked, 1)]
@@ -87,7 +88,7 @@ def test_sorting_the_vocabulary_leaves_few_runs(spark):
 
 def test_shares_of_huge_counts_are_exact(spark):
     count, mass = 7 * 10**12 + 1, 9 * 10**12 + 7
-    in_spark = spark.range(1).select(F.lit(count).alias("n"), F.lit(mass).alias("m")).select(divergence._share("n", "m"))
+    in_spark = spark.sql(f"SELECT {count} AS n, {mass} AS m").select(divergence._share("n", "m"))
     assert in_spark.first()[0] == divergence._run_shares(np.array([count]), mass)[0] == 1 + 10**9 * (count + 1) // mass
 
 

@@ -6,24 +6,31 @@ which in some part of a true match have fewer errors than there are pieces, and
 within the budget is missed.
 """
 
-from collections.abc import Iterator
-from functools import reduce
-from itertools import accumulate
+import pickle
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, reduce
+from itertools import accumulate, batched, chain
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.llm.arrays import GRAM_BYTES, expand, grams, slices_by_size
-from demandlake.llm.columns import document_key, over_texts, spare_name, utf8, with_fields
+from demandlake.llm.columns import CHUNK_BYTES, document_key, spare_name, utf8, with_fields
 from demandlake.llm.myers import SHORT_PATTERN_BYTES, ShortPatterns, best_distance
 from demandlake.operators.joins import join_lookup
 from demandlake.scratch import materialize
 
 ERROR_PERCENT = 10
-MIN_ITEM_BYTES = 20
+
+# A task indexes this much of the benchmark at a time, and is sent at most this many such blocks, compressed.
 BLOCK_BYTES = 4 << 20
+BLOCKS_PER_SCAN = 64
+
+# With several blocks, a task holds this much text while it goes through them.
+_HELD_TEXT_BYTES = 64 << 20
 
 _HITS_AT_ONCE = 1 << 15
 _SIEVE_BITS = 22
@@ -31,7 +38,7 @@ _SIEVE_BITS = 22
 # 2**64 divided by the golden ratio, the usual multiplier for spreading bits.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_MATCHES = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int64()}))
+_HITS = pa.schema({"row": pa.int64(), "item_id": pa.int64(), "distance": pa.int64()})
 
 
 def normalized(text: bytes) -> bytes:
@@ -40,16 +47,36 @@ def normalized(text: bytes) -> bytes:
 
 
 def error_budget(n_bytes: int, error_percent: int = ERROR_PERCENT) -> int:
-    """The edits allowed for an item: its share, but never so many that a piece is under eight bytes."""
-    return min(n_bytes * error_percent // 100, n_bytes // GRAM_BYTES - 1)
+    """The edits allowed for an item: its share, rounded down."""
+    return n_bytes * error_percent // 100
 
 
 def _sieve_slot(leading: np.ndarray) -> np.ndarray:
     return (leading * _MULTIPLIER >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
 
 
+class _Beginnings:
+    """Pieces by their first ``width`` bytes, behind a sieve that rules out most positions at one glance."""
+
+    def __init__(self, width: int, pieces: np.ndarray, first_grams: np.ndarray):
+        self._shift = np.uint64(8 * (GRAM_BYTES - width))
+        order = np.argsort(first_grams)
+        self._pieces, self._leading = pieces[order], first_grams[order] >> self._shift
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[_sieve_slot(self._leading)] = True
+
+    def hits(self, text_grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Every piece and position at which its beginning occurs, a bounded number at a time."""
+        seen = text_grams >> self._shift
+        places = np.flatnonzero(self._sieve[_sieve_slot(seen)])
+        first, after = (np.searchsorted(self._leading, seen[places], side) for side in ("left", "right"))
+        for some in slices_by_size(after - first, _HITS_AT_ONCE):
+            hit, nth = expand(after[some] - first[some])
+            yield self._pieces[first[some][hit] + nth], places[some][hit]
+
+
 class PieceIndex:
-    """A block of normalized items, with their pieces sorted by their first eight bytes."""
+    """A block of normalized items, none empty, with their pieces by their first eight bytes, or all if fewer."""
 
     def __init__(self, items: list[tuple[int | None, bytes]], error_percent: int):
         self._items = [(item_id, text, error_budget(len(text), error_percent)) for item_id, text in items]
@@ -65,21 +92,16 @@ class PieceIndex:
         self._grams = grams(np.frombuffer(b"".join(text for _, text in items), np.uint8))
 
         pieces = np.array(pieces, np.int32)
-        source = np.cumsum([0, *(len(text) for _, text in items)])[pieces[:, 0]] + pieces[:, 1]
-        order = np.argsort(self._grams[source])
-        self._source, self._leading = source[order], self._grams[source[order]]
-        self._item, self._start, self._size, self._part, self._part_start, self._part_budget = pieces[order].T.copy()
-        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[_sieve_slot(self._leading)] = True
+        self._item, self._start, self._size, self._part, self._part_start, self._part_budget = pieces.T.copy()
+        self._source = np.cumsum([0, *(len(text) for _, text in items)])[self._item] + self._start
+        widths = np.minimum(self._size, GRAM_BYTES)
+        by_width = {width: np.flatnonzero(widths == width) for width in np.unique(widths).tolist()}
+        self._beginnings = [_Beginnings(width, own, self._grams[self._source[own]]) for width, own in by_width.items()]
 
     def _exact_hits(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Every piece and position at which it occurs, a bounded number at a time."""
         seen = grams(data)
-        places = np.flatnonzero(self._sieve[_sieve_slot(seen)])
-        first, after = (np.searchsorted(self._leading, seen[places], side) for side in ("left", "right"))
-        for some in slices_by_size(after - first, _HITS_AT_ONCE):
-            hit, nth = expand(after[some] - first[some])
-            piece, at = first[some][hit] + nth, places[some][hit]
+        for piece, at in chain.from_iterable(beginnings.hits(seen) for beginnings in self._beginnings):
             for compared in range(GRAM_BYTES, self._size[piece].max(initial=0), GRAM_BYTES):
                 skip = np.minimum(compared, self._size[piece] - GRAM_BYTES)
                 same = seen.take(at + skip, mode="clip") == self._grams[self._source[piece] + skip]
@@ -98,71 +120,101 @@ class PieceIndex:
                 found.add((text, item, start // len(self._items[item][1])))
         return found
 
-    def matches(self, texts: pa.Array) -> pa.Array:
-        """For each text, the id and least distance of every item that it holds within the item's budget."""
-        texts = [normalized(text) for text in texts.to_pylist()]
+    def matches(self, texts: list[bytes]) -> list[dict[int | None, int]]:
+        """For each normalized text, the least distance by id of every item that it holds within the item's budget."""
         joined, offsets = b"".join(texts), list(accumulate(map(len, texts), initial=0))
         found = [{} for _ in texts]
         for text, item, stretch in self._candidates(np.frombuffer(joined, np.uint8), offsets):
             item_id, pattern, budget = self._items[item]
             low = max(offsets[text], stretch * len(pattern) - budget)
             high = min(offsets[text + 1], (stretch + 2) * len(pattern) + budget)
-            distance = best_distance(pattern, joined[low:high])
-            if distance <= budget:
+            if found[text].get(item_id) != 0 and (distance := best_distance(pattern, joined[low:high])) <= budget:
                 found[text][item_id] = min(distance, found[text].get(item_id, distance))
-        return pa.array([list(items.items()) for items in found], _MATCHES)
+        return found
 
+    def hits(self, texts: list[bytes]) -> pa.RecordBatch:
+        """The ``matches`` of any amount of text, as one ``row`` number, ``item_id`` and ``distance`` each."""
+        chunks = slices_by_size(np.array(list(map(len, texts))), CHUNK_BYTES)
+        matches = enumerate(chain.from_iterable(self.matches(texts[chunk]) for chunk in chunks))
+        listed = pa.array([(row, *match) for row, items in matches for match in items.items()], pa.struct(_HITS))
+        return pa.RecordBatch.from_struct_array(listed)
 
-def _blocks(benchmark: DataFrame, min_item_bytes: int, block_bytes: int) -> Iterator[list[tuple[int | None, bytes]]]:
-    """The normalized items that are long enough, streamed in blocks that end on reaching ``block_bytes``."""
+
+def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[bytes]:
+    """The normalized items that aren't empty, streamed as compressed blocks that end on reaching ``block_bytes``."""
     block, n_bytes = [], 0
     for item_id, text in benchmark.select("item_id", utf8()).toLocalIterator():
-        if len(text := normalized(bytes(text))) >= min_item_bytes:
+        if text := normalized(bytes(text)):
             block.append((item_id, text))
             n_bytes += len(text)
         if n_bytes >= block_bytes:
-            yield block
+            yield zstandard.compress(pickle.dumps(block))
             block, n_bytes = [], 0
     if block:
-        yield block
+        yield zstandard.compress(pickle.dumps(block))
+
+
+def _held_texts(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[tuple[pa.Array, list[bytes]]]:
+    """Keys and normalized texts, of as many batches at a time as it takes to reach ``n_bytes``."""
+    keys, texts, held = [], [], 0
+    for batch in batches:
+        keys.append(batch["key"])
+        texts += (normalized(text.as_py()) for text in batch["text"])
+        if (held := held + batch.nbytes) >= n_bytes:
+            yield pa.concat_arrays(keys), texts
+            keys, texts, held = [], [], 0
+    if keys:
+        yield pa.concat_arrays(keys), texts
+
+
+def _scan(texts: DataFrame, blocks: Sequence[bytes], error_percent: int) -> DataFrame:
+    """``key``, ``item_id`` and ``distance`` for all these blocks, reading and normalizing every text once."""
+    sent = texts.sparkSession.sparkContext.broadcast(blocks)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexed = lru_cache(1)(lambda block: PieceIndex(pickle.loads(zstandard.decompress(block)), error_percent))
+        for keys, held in _held_texts(batches, _HELD_TEXT_BYTES if len(sent.value) > 1 else 0):
+            for block in sent.value:
+                hits = indexed(block).hits(held)
+                yield hits.set_column(0, "key", keys.take(hits["row"]))
+
+    return texts.mapInArrow(search, texts.selectExpr("key", "0L AS item_id", "0L AS distance").schema.toNullable())
+
+
+def leaks(
+    docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR_PERCENT, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Stored: the ``key`` (see ``document_key``) and ``matches`` of just the documents that hold an item."""
+    if not 0 <= error_percent < 100 or block_bytes < 1:
+        raise ValueError("need 0 <= error_percent < 100 and block_bytes >= 1")
+    texts = docs.select(document_key().alias("key"), utf8().alias("text"))
+    scans = batched(_blocks(benchmark, block_bytes), BLOCKS_PER_SCAN)
+    hits = [materialize(_scan(texts, blocks, error_percent)) for blocks in scans]
+    return materialize(
+        reduce(DataFrame.union, hits or [_scan(texts.limit(0), [], error_percent)])
+        .groupBy("key", "item_id")
+        .agg(F.min("distance").alias("distance"))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_list(F.struct("item_id", "distance"))).alias("matches"))
+    )
 
 
 def benchmark_matches(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    error_percent: int = ERROR_PERCENT,
-    min_item_bytes: int = MIN_ITEM_BYTES,
-    block_bytes: int = BLOCK_BYTES,
+    docs: DataFrame, benchmark: DataFrame, error_percent: int = ERROR_PERCENT, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Each row of ``docs`` with ``contaminated`` and ``matches``: the ``item_id`` and ``distance`` of items it holds.
 
     A document holds an item if, both ``normalized``, some stretch of it is within the item's ``error_budget`` of
-    edits to UTF-8 bytes. Items under ``min_item_bytes``, null and empty ones included, are too common to prove
-    anything and match nothing. The benchmark may be of any size: tasks get ``block_bytes`` of it at a time, and all
-    documents are read once per block without being shuffled.
+    edits to UTF-8 bytes. Null and blank items match nothing. All others count, so leave out those that are too short
+    to prove anything. The benchmark may be of any size: the documents are read, without being shuffled, once for
+    every ``BLOCKS_PER_SCAN`` blocks of ``block_bytes``.
 
     Null and empty documents are clean, and texts of any length are searched whole. Rows with null or repeated ids are
     each judged on their own text; items that share an id give their least distance. The two columns replace any so
     named. No documents give no rows, and an empty benchmark leaves all clean.
     """
-    if min_item_bytes < GRAM_BYTES or error_percent < 0 or block_bytes < 1:
-        raise ValueError(f"need min_item_bytes >= {GRAM_BYTES}, error_percent >= 0 and block_bytes >= 1")
     key, found = spare_name(docs, "key"), spare_name(docs, "found")
-    keyed = docs.withColumn(key, document_key())
-    no_matches = F.array().cast("array<struct<item_id: long, distance: long>>")
-
-    def hits(block: list[tuple[int | None, bytes]]) -> DataFrame:
-        matches = over_texts(PieceIndex(block, error_percent).matches, _MATCHES, utf8())
-        listed = keyed.select(key, matches.alias(found)).select(key, F.inline_outer(found))
-        return materialize(listed.where("distance IS NOT NULL"))
-
-    no_hits = keyed.limit(0).select(key, F.inline(no_matches))
-    by_document = (
-        reduce(DataFrame.union, map(hits, _blocks(benchmark, min_item_bytes, block_bytes)), no_hits)
-        .groupBy(key, "item_id")
-        .agg(F.min("distance").alias("distance"))
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list(F.struct("item_id", "distance"))).alias(found))
-    )
-    verdict = F.struct(F.isnotnull(found).alias("contaminated"), F.coalesce(found, no_matches).alias("matches"))
-    return with_fields(join_lookup(keyed, materialize(by_document), [key], "left"), verdict).drop(key, found)
+    leaked = leaks(docs, benchmark, error_percent, block_bytes).toDF(key, found)
+    verdict = F.struct(F.isnotnull(found).alias("contaminated"), F.coalesce(found, F.array()).alias("matches"))
+    joined = join_lookup(docs.withColumn(key, document_key()), leaked, [key], "left")
+    return with_fields(joined, verdict).drop(key, found)

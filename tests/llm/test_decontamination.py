@@ -3,12 +3,12 @@
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from demandlake.llm.decontamination import PieceIndex, benchmark_matches, error_budget, normalized
+from demandlake.llm import decontamination
+from demandlake.llm.decontamination import PieceIndex, benchmark_matches, normalized
 from demandlake.llm.myers import ShortPatterns, best_distance
 from tests.llm.corpus import documents, prose, tuples, with_clashing_columns
 
@@ -46,25 +46,28 @@ def test_bit_parallel_distance_is_the_edit_distance(pattern, text):
 @pytest.mark.parametrize("error_percent", [0, 2, 10, 30])
 def test_every_match_within_the_budget_is_found_and_no_other(error_percent):
     rng = random.Random(error_percent)
-    originals = [prose(f"item {n}", n_words) for n, n_words in enumerate([3, 5, 9, 20, 45])] + ["ab" * 30]
+    originals = [prose(f"item {n}", n_words) for n, n_words in enumerate([3, 5, 9, 20, 45])]
+    originals += ["ab" * 30, "xyz 12 fgh", "wxy"]
     patterns = [normalized(text.encode()) for text in originals]
     texts = []
     for n in range(240):
-        budget = error_budget(len(patterns[n % 6]), error_percent)
-        leak = edited(originals[n % 6], max(0, budget + rng.randint(-2, 2)), rng)
+        budget = len(patterns[n % 8]) * error_percent // 100
+        leak = edited(originals[n % 8], max(0, budget + rng.randint(-2, 2)), rng)
         texts.append((prose(n, rng.choice([0, 9])) + leak + prose(-n, rng.choice([0, 9]))).encode())
-    found = PieceIndex(list(enumerate(patterns)), error_percent).matches(pa.array(texts)).to_pylist()
+    found = PieceIndex(list(enumerate(patterns)), error_percent).matches(list(map(normalized, texts)))
     for text, matches in zip(texts, found):
         distances = {n: plain_distance(pattern, normalized(text)) for n, pattern in enumerate(patterns)}
-        within = {n: far for n, far in distances.items() if far <= error_budget(len(patterns[n]), error_percent)}
-        assert {match["item_id"]: match["distance"] for match in matches} == within
+        within = {n: far for n, far in distances.items() if 100 * far <= len(patterns[n]) * error_percent}
+        assert matches == within
     assert 60 < sum(map(bool, found)) < 240
 
 
 @pytest.mark.parametrize("block_bytes", [300, 1 << 20])
-def test_odd_rows_in_one_block_or_several(spark, block_bytes):
+def test_odd_rows_in_one_block_or_several_take_one_scan(spark, block_bytes, monkeypatch):
+    scans, scan = [], decontamination._scan
+    monkeypatch.setattr(decontamination, "_scan", lambda *given: scans.append(len(given[1])) or scan(*given))
     first, second, unnamed = prose("first", 30), prose("second", 30), prose("unnamed", 30)
-    benchmark = items(spark, [(1, first), (1, first), (2, second), (None, unnamed), (3, None), (4, ""), (5, "the of")])
+    benchmark = items(spark, [(1, first), (1, first), (2, second), (None, unnamed), (3, None), (4, ""), (5, "2 + 2")])
     rows = [
         (1, f"{prose(1)} {first.upper().replace(' ', '  ')} {second[:50]}q{second[50:]}"),
         (2, prose(2, 400_000) + second),
@@ -75,13 +78,15 @@ def test_odd_rows_in_one_block_or_several(spark, block_bytes):
         (4, first[90:]),
         (5, None),
         (6, ""),
-        (7, "the of"),
+        (7, "is 2 + 2?"),
     ]
     docs = with_clashing_columns(documents(spark, rows))
     judged = benchmark_matches(docs, benchmark, block_bytes=block_bytes)
     found = [(row.doc_id, row.contaminated, list(map(tuple, row.matches))) for row in judged.drop("text").collect()]
     leaks = [(1, True, [(1, 0), (2, 1)]), (2, True, [(2, 0)]), *[(None, True, [(None, 0)])] * 2]
-    assert sorted(found, key=repr) == sorted(leaks + [(n, False, []) for n in range(2, 8)], key=repr)
+    leaks.append((7, True, [(5, 0)]))
+    assert sorted(found, key=repr) == sorted(leaks + [(n, False, []) for n in range(2, 7)], key=repr)
+    assert len(scans) == 1 and (scans[0] > 1) == (block_bytes == 300)
 
 
 def test_many_leaks_are_joined_without_a_broadcast(spark, nothing_fits_a_broadcast):

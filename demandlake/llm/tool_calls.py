@@ -2,27 +2,27 @@
 
 Logs hold results in order of arrival, often turns after their calls, and a call may take another call's result as
 an argument, written ``{"$result": "<call id>"}``. For training, each call has to come after the calls that it
-needs, and each result right after its call. Calls, results and references meet in hash joins on the conversation and
-call id, so no task ever holds a whole conversation, and ordinary turns aren't shuffled at all.
+needs, and each result right after its call. Calls, results and references meet in hash joins on the conversation, call id
+and turn, so no task ever holds a whole conversation, and ordinary turns aren't shuffled at all.
 """
 
-import heapq
-from collections import defaultdict
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from demandlake.llm import json_values
-from demandlake.llm.salting import group_totals, per_salt, salted
+from demandlake.llm.call_order import call_steps, moves
+from demandlake.operators.joins import join_lookup
 from demandlake.operators.ranking import number_rows
 from demandlake.scratch import materialize
 
 REFERENCE = "$result"
-MESSAGE_ORDER = ("turn", "step", "json")
+MESSAGE_ORDER = ("turn", "step", "logged_turn", "json")
 
+_PLACE = ("conv_id", "turn", "step", "logged_turn")
 _CALLS = pa.list_(
     pa.struct(
         {
@@ -32,6 +32,7 @@ _CALLS = pa.list_(
             "json": pa.string(),
             "problems": pa.list_(pa.string()),
             "needs": pa.list_(pa.string()),
+            "after": pa.list_(pa.int64()),
         }
     )
 )
@@ -62,33 +63,18 @@ def _checked_call(call: dict, schemas: Mapping[str, dict]) -> dict:
     return {"call_id": call["id"], "tool": call["name"], "json": message, "problems": problems, "needs": needs}
 
 
-def topological_order(needs: list[set[int]]) -> list[int]:
-    """Kahn's algorithm, taking the earliest ready node first. Nodes in or behind a cycle are left out."""
-    needed_by, waiting = defaultdict(list), [len(wanted) for wanted in needs]
-    for node, wanted in enumerate(needs):
-        for other in wanted:
-            needed_by[other].append(node)
-    ready, order = [node for node, count in enumerate(waiting) if count == 0], []
-    while ready:
-        order.append(heapq.heappop(ready))
-        for node in needed_by[order[-1]]:
-            waiting[node] -= 1
-            if waiting[node] == 0:
-                heapq.heappush(ready, node)
-    return order
-
-
 def _ordered_calls(calls: list[dict], schemas: Mapping[str, dict]) -> list[dict]:
-    """One turn's calls, checked and given the odd steps; ``needs`` keeps the ids that other turns must supply."""
+    """One turn's calls, checked and given their steps.
+
+    ``after`` has the steps that a call needs, and ``needs`` keeps the ids that other turns must supply.
+    """
     calls = [_checked_call(call, schemas) for call in calls]
     place_of = {call["call_id"]: place for place, call in reversed(list(enumerate(calls)))}
-    order = topological_order([{place_of[need] for need in call["needs"] if need in place_of} for call in calls])
-    stuck = sorted(set(range(len(calls))).difference(order))
-    for place in stuck:
-        calls[place]["problems"].append("circular_reference")
-    for rank, place in enumerate(order + stuck):
-        outside = sorted(need for need in calls[place]["needs"] if need not in place_of)
-        calls[place] |= {"step": 2 * rank + 1, "needs": outside}
+    within = [{place_of[need] for need in call["needs"] if need in place_of} for call in calls]
+    steps = call_steps(within)
+    for call, (step, circular), needed in zip(calls, steps, within):
+        call["problems"] += ["circular_reference"] * circular
+        call |= {"step": step, "needs": sorted(call["needs"] - set(place_of)), "after": [steps[n][0] for n in needed]}
     return calls
 
 
@@ -115,42 +101,61 @@ def _problems(**conditions: Column) -> Column:
     return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
 
 
+def _node(name: str, turn: str = "turn", step: str = "step") -> Column:
+    return F.struct("conv_id", F.col(turn).alias("turn"), F.col(step).alias("step")).alias(name)
+
+
 def _with_links(calls: DataFrame, results: DataFrame, references: DataFrame) -> list[DataFrame]:
-    """Give each row its id's ``first_call``, ``n_calls`` and ``n_results``; a null id has none of them.
+    """Give each row the call that its id is ``linked`` to in its turn, that call's ``n_results``, and the ``n_calls``
+    of the id in the turn. A null id has none of them.
 
-    The joins are to one summary row per id, so an id that a log reuses all the time multiplies nothing.
+    The joins are to one summary row per id and turn, so an id that a log reuses all the time multiplies nothing.
     """
-    link = F.struct("conv_id", "call_id").alias("link")
-    sides = [salted(side.select("*", link), "turn", "step") for side in (calls, results, references)]
-    call = F.struct("turn", "step", "tool").alias("call")
-    mentions = (
-        sides[0].select("link", "salt", call)
-        .unionByName(sides[1].select("link", "salt", F.lit(1).alias("result")), allowMissingColumns=True)
-        .unionByName(sides[2].select("link", "salt"), allowMissingColumns=True)
-    )
-    named = F.isnotnull("link.call_id")
-    totals = [
-        F.min(F.when(named, F.col("call"))).alias("first_call"),
-        F.count_if(named & F.isnotnull("call")).alias("n_calls"),
-        F.count_if(named & F.isnotnull("result")).alias("n_results"),
-    ]
-    directory = materialize(per_salt(group_totals(mentions, ["link"], *totals))).hint("shuffle_hash")
-    return [side.join(directory, ["link", "salt"]) for side in sides]
+    mention = F.struct("conv_id", "call_id", "turn").alias("mention")
+    call, named = F.struct("turn", "step", "tool").alias("call"), F.isnotnull("mention.call_id")
+    same_id = ["mention.conv_id", "mention.call_id"]
+    by_turn = Window.partitionBy(*same_id).orderBy("mention.turn")
+    latest = F.last("first_call", ignorenulls=True).over(by_turn.rowsBetween(Window.unboundedPreceding, 0))
+    earliest = F.min("first_call").over(by_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    directory = materialize(
+        calls.select(mention, call)
+        .unionByName(results.select(mention, F.lit(1).alias("result")), allowMissingColumns=True)
+        .unionByName(references.select(mention), allowMissingColumns=True)
+        .groupBy("mention")
+        .agg(
+            F.min(F.when(named, F.col("call"))).alias("first_call"),
+            F.count_if(named & F.isnotnull("call")).alias("n_calls"),
+            F.count_if(named & F.isnotnull("result")).alias("n_results"),
+        )
+        .withColumn("linked", F.coalesce(latest, earliest))
+        .withColumn("n_results", F.sum("n_results").over(Window.partitionBy(*same_id, "linked")))
+        .drop("first_call")
+    ).hint("shuffle_hash")
+    return [side.select("*", mention).join(directory, "mention") for side in (calls, results, references)]
+
+
+def _moved(messages: DataFrame, places: DataFrame) -> DataFrame:
+    """Give messages that have the ``turn`` and ``step`` of a call those of its ``move``, if it has one."""
+    found = join_lookup(messages.select("*", _node("node")), places, ["node"], "left")
+    return found.withColumns({name: F.coalesce(f"move.{name}", name) for name in ("turn", "step")})
 
 
 def link_tool_calls(turns: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
-    """One row per message: ``conv_id``, ``turn``, ``step``, ``kind``, ``call_id``, ``json`` and ``problems``.
+    """One row per message: ``conv_id``, ``turn``, ``step``, ``logged_turn``, ``kind``, ``call_id``, ``json`` and
+    ``problems``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` (a list of ``id``, ``name`` and JSON
     ``arguments``) and, where the role is ``tool``, ``tool_call_id``. ``schemas`` has each tool's JSON Schema.
 
     Sorted by ``MESSAGE_ORDER``, a conversation is in topological order: a turn's ``text`` is step 0, and then each
-    ``call`` follows those that it needs and is followed by its ``result``, which takes the call's turn.
+    ``call`` follows those that it needs and is followed by its ``result``, which takes the call's turn. A call that
+    needs one of a later turn is postponed to that turn. An id may be reused: it stands for its latest call so far,
+    and before any, for its first.
 
     Nothing is dropped; faults are listed in ``problems``. A call may have ``unknown_tool``, ``unreadable_arguments``,
-    ``bad_argument``, ``circular_reference``, ``unknown_reference``, ``forward_reference`` (to a later turn),
-    ``repeated_id`` or ``unanswered``. A result may be an ``orphan``, which stays at its own turn, or a
-    ``repeated_result``. Repeated rows are repeated messages, and results go to the first call of their id.
+    ``bad_argument``, ``circular_reference``, ``unknown_reference``, ``repeated_id`` (within its turn) or
+    ``unanswered``. A result may be an ``orphan``, which stays at its own turn, or a ``repeated_result``; those come in
+    order of arrival. Repeated rows are repeated messages, and of one turn's calls with one id the first is meant.
 
     A null text is empty, null arguments are ``{}``, a null call id links to nothing, and a null ``conv_id`` or
     ``turn`` is a value like any other, sorting first. Texts of any length are kept whole, other columns are ignored,
@@ -158,34 +163,36 @@ def link_tool_calls(turns: DataFrame, schemas: Mapping[str, dict]) -> DataFrame:
     """
     schemas = {tool: json_values.checked_schema(schema) for tool, schema in schemas.items()}
     text, is_result = F.coalesce("text", F.lit("")).alias("text"), F.col("role").eqNullSafe("tool")
-    place = ["conv_id", "turn", F.lit(0).cast("long").alias("step")]
+    place = ["conv_id", "turn", F.lit(0).cast("long").alias("step"), F.col("turn").alias("logged_turn")]
 
-    calls = materialize(_calls(turns, schemas))
+    stored = materialize(_calls(turns, schemas).withColumn("logged_turn", F.col("turn")))
     results = turns.where(is_result).select(*place, F.col("tool_call_id").alias("call_id"), text)
     caller = F.struct("conv_id", "turn", "step", F.xxhash64("json").alias("hash")).alias("caller")
-    references = calls.select(caller, "conv_id", "turn", "step", F.explode("needs").alias("call_id"))
-    calls, results, references = _with_links(calls, results, references)
-
-    reference_problem = F.when(F.col("n_calls") == 0, "unknown_reference").when(
-        F.struct(F.col("first_call.turn").alias("turn")) >= F.struct("turn"), "forward_reference"
+    references = stored.select(caller, "conv_id", "turn", "step", F.explode("needs").alias("call_id"))
+    calls, results, references = _with_links(stored, results, references)
+
+    orphan = F.isnull("linked")
+    within_turns = stored.withColumn("after", F.explode("after")).select(_node("node"), _node("need", step="after"))
+    across_turns = references.where(~orphan).select(_node("node"), _node("need", "linked.turn", "linked.step"))
+    places = moves(stored.select(_node("node")), materialize(within_turns.union(across_turns)))
+
+    dangling = materialize(references.where(orphan).select("caller", F.lit(True).alias("dangles")).distinct())
+    call_problems = _problems(
+        circular_reference=F.col("move.circular"),
+        unknown_reference=F.col("dangles"),
+        repeated_id=F.col("n_calls") > 1,
+        unanswered=F.col("n_results") == 0,
     )
-    unmet = references.where(reference_problem.isNotNull()).groupBy("caller")
-    calls = calls.select("*", caller).join(unmet.agg(F.collect_set(reference_problem).alias("unmet")), "caller", "left")
-    call_problems = F.concat(
-        "problems",
-        F.coalesce("unmet", F.array()),
-        _problems(repeated_id=F.col("n_calls") > 1, unanswered=F.col("n_results") == 0),
+    calls = _moved(join_lookup(calls.select("*", caller), dangling, ["caller"], "left"), places).select(
+        *_PLACE, F.lit("call"), "call_id", "json", F.sort_array(F.array_union("problems", call_problems))
     )
-    calls = calls.select("conv_id", "turn", "step", F.lit("call"), "call_id", "json", F.sort_array(call_problems))
 
-    orphan = F.isnull("first_call")
-    results = results.select(
-        "conv_id",
-        F.when(orphan, F.col("turn")).otherwise(F.col("first_call.turn")),
-        F.when(orphan, F.col("step")).otherwise(F.col("first_call.step") + 1),
+    at_call = results.withColumns({name: F.expr(f"nvl2(linked, linked.{name}, {name})") for name in ("turn", "step")})
+    results = _moved(at_call, places).withColumn("step", F.col("step") + (~orphan).cast("int")).select(
+        *_PLACE,
         F.lit("result"),
         "call_id",
-        _as_json(role=F.lit("tool"), tool_call_id=F.col("call_id"), name=F.col("first_call.tool"), content=text),
+        _as_json(role=F.lit("tool"), tool_call_id=F.col("call_id"), name=F.col("linked.tool"), content=text),
         _problems(orphan=orphan, repeated_result=F.col("n_results") > 1),
     )
 

@@ -1,6 +1,7 @@
 """Linking, ordering and checking tool calls. The chat turns are made up for the tests."""
 
 import json
+import random
 from itertools import permutations
 
 import pytest
@@ -8,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from demandlake.llm import json_values
-from demandlake.llm.tool_calls import MESSAGE_ORDER, link_tool_calls, topological_order, transcripts
+from demandlake.llm.call_order import topological_order
+from demandlake.llm.tool_calls import MESSAGE_ORDER, link_tool_calls, transcripts
 from tests.llm.corpus import tuples, with_clashing_columns
 
 TURNS = (
@@ -125,7 +127,8 @@ def test_faults_are_reported_and_nothing_is_dropped(spark):
     expected = [
         (1, 0, "call", "a", ["circular_reference"]),
         (1, 0, "call", "b", ["circular_reference"]),
-        (1, 0, "call", "c", ["forward_reference"]),
+        (1, 1, "call", "c", ["circular_reference"]),
+        (1, 1, "call", "later", ["circular_reference"]),
         (1, 0, "call", "d", ["unknown_reference"]),
         (1, 0, "call", "e", ["unknown_tool", "unreadable_arguments"]),
         (1, 1, "call", "f", ["bad_argument $: required", "unanswered"]),
@@ -140,11 +143,13 @@ def test_faults_are_reported_and_nothing_is_dropped(spark):
 
 
 def test_a_huge_conversation_with_one_reused_id_stays_linear_and_comes_in_parts(spark):
-    rows = [row for n in range(0, 3000, 2) for row in (calling(1, n, add("same")), answering(1, n + 1, "same"))]
+    rows = [calling(1, n, add("same")) for n in range(0, 3000, 2)]
+    rows += [answering(1, n + 1, "same", str(n)) for n in range(0, 3000, 2)]
     messages = linked(spark, rows)
     parts = transcripts(messages, max_messages=700).orderBy("part").collect()
     in_order = [json.loads(row.json) for row in messages.orderBy(*MESSAGE_ORDER).collect()]
-    assert len(parts) == 5 and len(in_order) == 3000
+    assert len(parts) == 5 and len(in_order) == 3000 and all(part.valid for part in parts)
+    assert [message["content"] for message in in_order[1::2]] == [str(n) for n in range(0, 3000, 2)]
     assert [message for part in parts for message in json.loads(part.json)["messages"]] == in_order
 
 
@@ -179,3 +184,55 @@ def test_shared_definitions_and_combined_schemas_are_enforced(arguments, expecte
 def test_circular_and_dangling_schema_references_are_refused(target):
     with pytest.raises(ValueError, match="the reference to"):
         json_values.checked_schema({"$defs": {"list": {"items": {"$ref": "#/$defs/list"}}}, "$ref": target})
+
+
+def random_log(conv_id: int, rng: random.Random) -> list[tuple]:
+    ids, log = "abcdef", []
+    for turn in range(10):
+        calls = [add(own, rng.choice([None, None, *ids])) for own in rng.sample(ids, rng.randint(1, 2))]
+        log.append(rng.choice([calling(conv_id, turn, *calls), answering(conv_id, turn, rng.choice(ids))]))
+    return log
+
+
+def plain_order(log: list[tuple]) -> list[tuple] | None:
+    """Kind, id and logged turn of one conversation's messages, in order; None if its calls form a cycle."""
+    calls = {(row[1], own): json.loads(given)["x"] for row in log for own, _, given in row[4] or ()}
+
+    def meant(call_id: str, turn: int) -> tuple | None:
+        named = [call for call in calls if call[1] == call_id]
+        return max((call for call in named if call[0] <= turn), default=min(named, default=None))
+
+    def in_order(waiting: list[tuple]) -> list[tuple]:
+        ready = next((call for call in waiting if needs[call] not in waiting), None)
+        return [ready, *in_order([call for call in waiting if call != ready])] if ready else []
+
+    def home(call: tuple) -> int:
+        return max(call[0], home(needs[call])) if needs[call] else call[0]
+
+    needs = {call: meant(x["$result"], call[0]) if x != 1 else None for call, x in calls.items()}
+    if len(in_order(list(calls))) < len(calls):
+        return None
+    as_logged = [call for row in log for call in in_order([call for call in calls if call[0] == row[1]])]
+    results, messages = [(meant(row[5], row[1]), ("result", row[5], row[1])) for row in log if row[5]], []
+    for _, turn, *_ in log:
+        messages += [result for call, result in results if call is None and result[2] == turn]
+        for call in in_order([call for call in as_logged if home(call) == turn]):
+            messages += [("call", call[1], call[0]), *(result for own, result in results if own == call)]
+    return messages
+
+
+def test_random_logs_with_reused_ids_and_needs_across_turns_equal_a_plain_linker(spark):
+    rng = random.Random(0)
+    logs = [random_log(conv_id, rng) for conv_id in range(400)]
+    messages = linked(spark, [row for log in logs for row in log]).orderBy("conv_id", *MESSAGE_ORDER).collect()
+    n_postponed = 0
+    for conv_id, log in enumerate(logs):
+        own, expected = [row for row in messages if row.conv_id == conv_id], plain_order(log)
+        assert any("circular_reference" in row.problems for row in own) == (expected is None)
+        if expected:
+            assert [(row.kind, row.call_id, row.logged_turn) for row in own] == expected
+            answered = {(row.turn, row.step - 1) for row in own if row.kind == "result"}
+            calls = [row for row in own if row.kind == "call"]
+            assert all(("unanswered" in row.problems) != ((row.turn, row.step) in answered) for row in calls)
+            n_postponed += sum(row.turn > row.logged_turn for row in calls)
+    assert n_postponed > 50

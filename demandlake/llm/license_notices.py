@@ -77,16 +77,32 @@ _GRANTS = {
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
 }
 
+# The titles that the full texts of licenses begin with.
+_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "MPL-2.0": "Mozilla Public License Version 2.0 1. Definitions",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "CC0-1.0": "Creative Commons Legal Code CC0 1.0 Universal",
+}
+
+# What stands before an identifier in source files and package descriptions.
+_TAGS = ("SPDX-License-Identifier:", "License:")
+
 TEMPLATES = (
     *(Template(license, f"under {name}") for license, names in _NAMES.items() for name in names),
-    *(Template(license, text) for license, text in _GRANTS.items()),
+    *(Template(license, text) for texts in (_GRANTS, _TITLES) for license, text in texts.items()),
+    *(Template(license, f"{tag} {license}") for license in _NAMES | _GRANTS for tag in _TAGS),
 )
 
-# Parts of words, one of which stands in or next to every notice.
-CUES = ("licen", "copyright", "reserved", "permission", "redistribut", "unencumbered", "cc by", "cc-by", "cc0")
-
 # Words that make a notice mean another license, or none, when they are added or left out. So do all numbers.
 DECISIVE_WORDS = frozenset(
-    "mit apache bsd isc mozilla gnu lesser library affero cc by nc nd sa attribution noncommercial noderivatives "
-    "noderivs sharealike no not never neither".split()
+    "mit apache bsd isc mozilla mpl gnu gpl lgpl agpl lesser library affero later unlicense cc cc0 by nc nd sa "
+    "attribution noncommercial noderivatives noderivs sharealike under no not never neither".split()
 )
+
+# Words that deny a notice when they stand just before it in its sentence. The "t" is what "isn't" ends in.
+DENIALS = frozenset("not t cannot never neither nor longer formerly previously".split())

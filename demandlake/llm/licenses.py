@@ -1,16 +1,19 @@
 """Finding license notices by conditional compression, and confirming them word by word.
 
 A block of text that contains a template compresses much better when zstandard is given that template as a raw
-dictionary, even if some words differ. So the text around every cue word is compressed once with each template, the
-templates are ranked by the bytes that they save, and only the best few are compared with the block in full.
+dictionary, even if some words differ. So every candidate block is compressed once with each template, the templates
+are ranked by the bytes that they save, and only the best few are compared with the block in full.
+
+Candidates follow from the templates. One that may differ in k words is cut into k + 1 parts, so one part stays intact
+in any notice. Each part gives a cue of two words, and only blocks that hold a cue can hold a notice.
 """
 
 import re
-from bisect import bisect
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from difflib import SequenceMatcher
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,14 +24,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from demandlake.llm.columns import utf8, with_fields
-from demandlake.llm.license_notices import CUES, DECISIVE_WORDS, TEMPLATES, Template
+from demandlake.llm.license_notices import DECISIVE_WORDS, DENIALS, TEMPLATES, Template
 
-_WORD = re.compile(r"\d+(?:\.\d+)+|\w+")
+_WORD = re.compile(r"[vV](?=\d)|\d+(?:\.\d+)+|\w+")
+_CLAUSE_END = re.compile(r"[.!?;,]|\n\s*\n")
 _BLOCKS_REMEMBERED = 2048
 
 # The words on either side of a cue in its own small block. In a long block, chance would drown a one-line notice.
 _NEAR_WORDS = 12
 
+# How many words before a notice may deny it.
+_DENIAL_WORDS = 3
+
 # With these settings literals aren't entropy-coded, so a saving is what the dictionary matched and nothing else.
 _COMPRESSION = {"strategy": zstandard.STRATEGY_FAST, "target_length": 1, "min_match": 5, "hash_log": 13}
 
@@ -51,9 +58,9 @@ class ScanSettings:
     """The ``n_winners`` best templates are compared in full, and may differ in ``max_changed_share`` of their words."""
 
     templates: Sequence[Template] = TEMPLATES
-    cues: Sequence[str] = CUES
     decisive_words: frozenset[str] = DECISIVE_WORDS
-    n_winners: int = 8
+    denials: frozenset[str] = DENIALS
+    n_winners: int = 24
     max_changed_share: float = 0.15
 
 
@@ -72,7 +79,23 @@ class _Notice(NamedTuple):
 
 
 def _plain(word: str) -> str:
-    return word.lower().replace("licence", "license")
+    """One spelling for all that mean the same, as in "licence v3.0" and "License, version 3"."""
+    word = word.lower().replace("licence", "license").removesuffix(".0")
+    return "version" if word == "v" else word
+
+
+def _spellings(word: str) -> str:
+    """A pattern for the words that are this one when made ``_plain``."""
+    if word == "version":
+        return "v(?:ersion)?"
+    return re.escape(word).replace("license", "licen[cs]e") + r"(?:\.0)?" * word[0].isdigit()
+
+
+def _cues(wording: Sequence[str], n_changes: int) -> set[tuple[str, ...]]:
+    """From each of ``n_changes + 1`` parts, its longest two neighbouring words, or its only one."""
+    cuts = [len(wording) * part // (n_changes + 1) for part in range(n_changes + 2)]
+    parts = [tuple(wording[low:high]) for low, high in pairwise(cuts) if low < high]
+    return {max(pairwise(part), key=lambda pair: len("".join(pair)), default=part) for part in parts}
 
 
 def _padded(words: Sequence[str]) -> bytes:
@@ -94,10 +117,8 @@ class LicenseScanner:
         self._wordings = [[_plain(word) for word in _WORD.findall(text)] for _, text in settings.templates]
         self._unprimed, self._primed = _compressor([]), [_compressor(wording) for wording in self._wordings]
         self._full_savings = [max(1, *self._savings(own, [self._primed[n]])) for n, own in enumerate(self._wordings)]
-        self._cue = re.compile("|".join(map(re.escape, settings.cues)), re.IGNORECASE)
-        texts = [text for _, text in settings.templates]
-        # Twice the distances in the templates leaves room for indentation, comment marks and changed words.
-        self._reach = 2 * max((len(part) for text in texts for part in self._cue.split(text)), default=0)
+        self._cues = set().union(*(_cues(own, int(settings.max_changed_share * len(own))) for own in self._wordings))
+        self._cue_pattern = "|".join(r"\W*".join(map(_spellings, cue)) for cue in sorted(self._cues))
         self._stride = 2 * max(map(len, self._wordings), default=1)
         self._notices = lru_cache(_BLOCKS_REMEMBERED)(self._find_notices)
 
@@ -118,6 +139,8 @@ class LicenseScanner:
         """Align a template around its longest exact run in the block, and accept it if the differences are harmless."""
         wording, settings = self._wordings[index], self._settings
         allowed = int(settings.max_changed_share * len(wording))
+        if len(set(wording).difference(words)) > allowed:
+            return None
         in_wording, in_block, size = SequenceMatcher(None, wording, words, autojunk=False).find_longest_match()
         if size * (allowed + 1) < len(wording) - allowed:
             return None
@@ -138,50 +161,46 @@ class LicenseScanner:
         """Confirm the block's winners and take the one that agrees best; then search the rest of the block."""
         words, notices = list(words), []
         while True:
-            winners = self.ranking(words)[: self._settings.n_winners]
+            winners = sorted(self.ranking(words)[: self._settings.n_winners], key=lambda winner: winner[1])
             confirmed = [notice for winner in winners if (notice := self._confirm(words, *winner))]
             if not confirmed:
                 return notices
             notices.append(best := max(confirmed, key=_Notice.agreement))
             words[best.start : best.end] = ["|"] * (best.end - best.start)
 
-    def _stretches(self, text: str) -> list[list[int]]:
-        stretches = []
-        for cue in self._cue.finditer(text):
-            if stretches and cue.start() - self._reach <= stretches[-1][1]:
-                stretches[-1][1] = cue.end() + self._reach
-            else:
-                stretches.append([max(0, cue.start() - self._reach), cue.end() + self._reach])
-        return stretches
-
-    def _blocks(self, text: str, spans: list[re.Match]) -> Iterator[slice]:
-        """The candidate blocks among a stretch's words: overlapping long ones, and a short one around each cue."""
-        for first in range(0, max(1, len(spans) - self._stride), self._stride):
-            yield slice(first, first + 2 * self._stride)
-        for cue in self._cue.finditer(text, spans[0].start(), spans[-1].end()) if spans else ():
-            word = bisect(spans, cue.start(), key=re.Match.end)
-            yield slice(max(0, word - _NEAR_WORDS), word + _NEAR_WORDS + 1)
+    def candidate_blocks(self, words: Sequence[str]) -> list[tuple[int, int]]:
+        """Where blocks begin and end: the two overlapping long ones that hold a cue, and a short one around it."""
+        blocks = set()
+        for place, pair in enumerate(pairwise([*words, ""])):
+            if pair in self._cues or pair[:1] in self._cues:
+                first = place - place % self._stride
+                blocks |= {(start, start + 2 * self._stride) for start in (first, max(0, first - self._stride))}
+                blocks.add((max(0, place - _NEAR_WORDS), place + _NEAR_WORDS + 1))
+        return sorted(blocks)
+
+    def _is_denied(self, text: str, spans: list[re.Match], start: int) -> bool:
+        before = text[spans[max(0, start - _DENIAL_WORDS)].start() : spans[start].start()]
+        return not self._settings.denials.isdisjoint(_WORD.findall(_CLAUSE_END.split(before)[-1].lower()))
 
     def scan(self, text: str) -> list[_Notice]:
         """The text's notices in order, placed by character."""
-        found = []
-        for low, high in self._stretches(text):
-            spans = list(_WORD.finditer(text, low, high))
-            words, taken = tuple(_plain(span[0]) for span in spans), set()
-            notices = [
-                notice._replace(start=block.start + notice.start, end=block.start + notice.end)
-                for block in self._blocks(text, spans)
-                for notice in self._notices(words[block])
-            ]
-            for notice in sorted(notices, key=_Notice.agreement, reverse=True):
-                if taken.isdisjoint(places := range(notice.start, notice.end)):
-                    taken.update(places)
+        spans = list(_WORD.finditer(text))
+        words, taken, found = tuple(_plain(span[0]) for span in spans), set(), []
+        notices = [
+            notice._replace(start=low + notice.start, end=low + notice.end)
+            for low, high in self.candidate_blocks(words)
+            for notice in self._notices(words[low:high])
+        ]
+        for notice in sorted(notices, key=_Notice.agreement, reverse=True):
+            if taken.isdisjoint(places := range(notice.start, notice.end)):
+                taken.update(places)
+                if not self._is_denied(text, spans, notice.start):
                     found.append(notice._replace(start=spans[places[0]].start(), end=spans[places[-1]].end()))
         return sorted(found, key=lambda notice: notice.start)
 
     def scan_all(self, texts: pa.Array) -> pa.Array:
         findings = [[] for _ in range(len(texts))]
-        has_cue = pc.match_substring_regex(texts.view(pa.string()), self._cue.pattern, ignore_case=True)
+        has_cue = pc.match_substring_regex(texts.view(pa.string()), self._cue_pattern, ignore_case=True)
         for row in pc.indices_nonzero(has_cue).to_pylist():
             findings[row] = self.scan(texts[row].as_py().decode(errors="replace"))
         return pa.array(findings, _FINDINGS)
@@ -192,8 +211,9 @@ def scan_licenses(docs: DataFrame, settings: ScanSettings = ScanSettings()) -> D
 
     A finding has the ``license``, its ``start`` and ``end`` in characters, the ``saved_bytes``, and the template's
     ``missing_words`` and the text's ``added_words``. Case, punctuation and line breaks don't count. A notice that
-    differs in a number or a decisive word isn't confirmed; of two that overlap, the one that agrees in more words is.
-    The scan reports wording: it doesn't tell a notice that applies from one that is quoted.
+    differs in a number or a decisive word isn't confirmed, nor is one that its sentence denies just before it. Of two
+    that overlap, the one that agrees in more words counts, and of equally good templates the one listed first. The
+    scan reports wording: it doesn't tell a notice that applies from one that is quoted.
 
     Null and empty texts have no findings, and texts of any length are searched whole. Each row is scanned alone,
     whatever its id and however often it is repeated, with no shuffle; no rows give none.

@@ -1,11 +1,13 @@
 """License notices planted in made-up prose."""
 
 import textwrap
+from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from demandlake.llm import queries
-from demandlake.llm.license_notices import TEMPLATES
+from demandlake.llm.license_notices import TEMPLATES, Template
 from demandlake.llm.licenses import LicenseScanner, ScanSettings, scan_licenses
 from tests.llm.corpus import documents, prose, tuples, with_clashing_columns
 
@@ -35,9 +37,11 @@ def test_each_notice_is_told_from_its_relatives_even_in_a_comment(template):
     assert licenses_in(template.text) == [template.license]
 
 
-def test_ranking_by_compression_finds_what_comparing_with_every_template_does():
+def test_cues_and_compression_find_what_comparing_every_block_with_every_template_does():
     text = " ".join(f"{template.text} {prose(n, n % 7)}" for n, template in enumerate(TEMPLATES))
-    exhaustive = LicenseScanner(ScanSettings(n_winners=len(TEMPLATES))).scan(text)
+    thorough = LicenseScanner(ScanSettings(n_winners=len(TEMPLATES)))
+    thorough.candidate_blocks = lambda words: [(start, start + 220) for start in range(0, len(words), 110)]
+    exhaustive = thorough.scan(text)
     assert licenses_in(text) == [notice.license for notice in exhaustive] == [license for license, _ in TEMPLATES]
 
 
@@ -55,6 +59,9 @@ def test_harmless_changes_of_wording_are_listed():
         "Licensed under CC BY-NC 2.5.",
         LONGEST["MIT"].replace("is hereby", "is not hereby"),
         LONGEST["MIT"][:200],
+        "This work is not licensed under the MIT License.",
+        "It isn't available under CC BY 4.0, and is no longer distributed under the Apache License 2.0.",
+        '"Secondary License" means either the GNU Lesser General Public License, Version 2.1, or a later version.',
         "A driving license gives permission to drive, and some seats are reserved.",
     ],
 )
@@ -62,6 +69,32 @@ def test_other_versions_denials_and_mere_mentions_are_not_confirmed(text):
     assert licenses_in(text) == []
 
 
+@pytest.mark.parametrize(
+    "text, license",
+    [
+        ("// SPDX-License-Identifier: MIT", "MIT"),
+        ("# SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0-or-later"),
+        ("Name: tool\nLicense: MIT\nAuthor: nobody", "MIT"),
+        ("Licensed under the GNU General Public License v3.0", "GPL-3.0"),
+        ("Creative Commons Legal Code\n\nCC0 1.0 Universal\n\n    CREATIVE COMMONS CORPORATION IS NOT", "CC0-1.0"),
+        ("     GNU LESSER GENERAL PUBLIC LICENSE\n       Version 3, 29 June 2007\n\n Copyright (C)", "LGPL-3.0"),
+        ("Like it or not. Released under the MIT License.", "MIT"),
+    ],
+)
+def test_tags_short_versions_and_the_titles_of_full_texts_are_found(text, license):
+    assert licenses_in(text) == [license]
+    assert [found["license"] for found in LicenseScanner().scan_all(pa.array([text.encode()]))[0].as_py()] == [license]
+
+
+def test_a_callers_template_is_found_whichever_words_change_and_the_first_of_equal_ones_wins():
+    wording = "take this thing and do with it just what you want to as long as you buy me a tea".split()
+    scanner = LicenseScanner(ScanSettings([Template(name, " ".join(wording)) for name in ("Tea", "Other")]))
+    for changed in combinations(range(len(wording)), 2):
+        text = " ".join(word for place, word in enumerate(wording) if place not in changed)
+        [findings] = scanner.scan_all(pa.array([f"{prose(1)} {text} {prose(2)}".encode()])).to_pylist()
+        assert [found["license"] for found in findings] == ["Tea"]
+
+
 def test_the_corpus_scan_finds_just_what_a_plain_search_does(spark, small_dir):
     docs = queries.read(spark, small_dir, "documents").collect()
     expected = [(doc.doc_id, [name for name, notice in CORPUS_NOTICES.items() if notice in doc.text]) for doc in docs]

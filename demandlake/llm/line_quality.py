@@ -4,9 +4,11 @@ Labelling a document's lines together lets a short line count as content between
 the middle of a menu. Two plain rules come first: a document must be long enough, and must not mostly repeat itself.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain, pairwise
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +33,20 @@ _PRIOR_WEIGHTS = {
     "stutters": -6.0,
     "duplicate": -3.0,
     "length": 3.0,
-    "at_edge": -0.2,
+    "ends_sentence": 1.0,
+    "among_labels": -3.0,
     "constant": 0.0,
 }
 PRIOR = ChainCrf(tuple(_PRIOR_WEIGHTS.values()), ((0.5, -0.5), (-0.5, 0.5)))
 
 _SEQUENCE_LINES = 32
-_RUN_LINES = 3
+
+# A line of so few words that doesn't end a sentence is like the label of a link or button.
+_LABEL_WORDS = 5
+
+# A made-up header or footer has up to this many such lines.
+_MENU_LINES = 6
+
 _SEQUENCES = pa.list_(pa.list_(pa.float64()))
 
 _VERDICT = pa.struct(
@@ -63,12 +72,15 @@ class QualityRules:
 
 
 def _features(lines: Lines) -> np.ndarray:
-    place = np.arange(len(lines.text))
-    at_edge = (place == lines.bounds[lines.text]) | (place + 1 == lines.bounds[lines.text + 1])
+    like_label = (lines.counts["words"] <= _LABEL_WORDS) & ~lines.ends_sentence
+    before_another = np.flatnonzero(like_label[:-1] & like_label[1:] & (lines.text[:-1] == lines.text[1:]))
+    among_labels = np.zeros(len(like_label))
+    among_labels[before_another] = among_labels[before_another + 1] = 1
     length = 1 - 1 / np.sqrt(lines.counts["words"])
     # The style of a long line says more than that of a short one, which leans on its neighbours.
     evidence = style(lines.counts) * np.log1p(lines.counts["words"])[:, None] / 2
-    return np.column_stack([evidence, lines.counts["duplicates"], length, at_edge, np.ones(len(place))])
+    shape = [length, lines.ends_sentence, among_labels, np.ones(len(length))]
+    return np.column_stack([evidence, lines.counts["duplicates"], *shape])
 
 
 def _sequences(texts: pa.Array) -> pa.Array:
@@ -80,11 +92,42 @@ def _sequences(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(starts, lines.bounds), stretches)
 
 
+def _menus(how_many: int, rng: np.random.Generator) -> list[np.ndarray]:
+    """The features of headers or footers: a few lines of a few words. Only their shape counts, not their letters."""
+
+    def label() -> str:
+        words = ("".join(rng.choice(list(ascii_lowercase), rng.integers(3, 10))) for _ in range(rng.integers(1, 5)))
+        return " ".join(words).capitalize()
+
+    labels = [label() for _ in range(200)]
+    texts = ["\n".join(rng.choice(labels, rng.integers(_MENU_LINES + 1), replace=False)) for _ in range(how_many)]
+    lines = Lines(pa.array(texts, pa.binary()))
+    return np.split(_features(lines), lines.bounds[1:-1])
+
+
+def _pages(stretches: list[tuple[np.ndarray, bool]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The line features and labels of a page for each stretch, between a header and a footer.
+
+    A bad stretch that follows a good one joins its page, as comments or advertising would.
+    """
+    menus = iter(_menus(2 * len(stretches), np.random.default_rng(0)))
+    duplicate, bodies, after_good = list(_PRIOR_WEIGHTS).index("duplicate"), [], False
+    for features, good in stretches:
+        if good or not after_good:
+            bodies.append([])
+        bodies[-1].append((features, good))
+        after_good = good
+    for body in bodies:
+        parts = [(next(menus), False), *body, (next(menus), False)]
+        is_content = [good & (features[:, duplicate] == 0) for features, good in parts]
+        yield np.concatenate([features for features, _ in parts]), np.concatenate(is_content)
+
+
 def train_line_model(docs: DataFrame, labels: DataFrame, max_sequences: int = 2000, penalty: float = 1.0) -> ChainCrf:
     """Fit the line labeller from document labels (see ``labelled_sample``).
 
     The lines of a bad document count as boilerplate, and so do those of a good one that repeat an earlier line. Since
-    such labels hardly change within a document, short runs of lines from different ones are spliced into mixed pages.
+    such labels hardly change within a document, the lines are set into pages with a made-up header and footer.
 
     Training takes at most ``max_sequences`` stretches of up to 32 lines, drawn from as many documents, so its memory
     doesn't grow with the corpus or with a text's length. Without any labelled line, the model is ``PRIOR``.
@@ -99,14 +142,12 @@ def train_line_model(docs: DataFrame, labels: DataFrame, max_sequences: int = 20
         .limit(max_sequences)
         .collect()
     )
+    if not stretches:
+        return PRIOR
     width = len(PRIOR.weights)
-    features = np.array([value for stretch in stretches for value in stretch.features]).reshape(-1, width)
-    owner, position = expand(np.array([len(stretch.features) // width for stretch in stretches], np.int64))
-    is_duplicate = features[:, list(_PRIOR_WEIGHTS).index("duplicate")] > 0
-    is_content = np.array([stretch.good for stretch in stretches], bool)[owner] & ~is_duplicate
-    run = np.cumsum(position % _RUN_LINES == 0) - 1
-    spliced = np.argsort(np.random.default_rng(0).permutation(len(run))[run], kind="stable")
-    return fit_crf(features[spliced], is_content[spliced], np.arange(len(run)) % _SEQUENCE_LINES, PRIOR, penalty)
+    features, labels = zip(*_pages([(np.reshape(own.features, (-1, width)), own.good) for own in stretches]))
+    _, position = expand(np.array(list(map(len, labels))))
+    return fit_crf(np.concatenate(features), np.concatenate(labels), position, PRIOR, penalty)
 
 
 def _verdicts(texts: pa.Array, model: ChainCrf, rules: QualityRules) -> pa.Array:

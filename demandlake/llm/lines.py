@@ -33,6 +33,9 @@ STYLE = (
     ("stutters", "words"),
 )
 
+# A mark that ends a sentence or leads into the next line, and any closing quotes or brackets after it.
+_SENTENCE_END = "(?:[.!?:]|…|。|！|？)(?:[\"')\\]]|’|”|»)*\\s*$"
+
 
 def _seen_before(code: np.ndarray) -> np.ndarray:
     """Which of codes numbered in order of first appearance aren't first appearances."""
@@ -57,6 +60,7 @@ class Lines:
     ``text`` and ``number`` place each line, ``bounds`` delimits each text's lines, and ``counts`` has per line:
     ``words``, their code points (``chars``) and those of each kind, ``repeat_words`` (in a three-word window that
     recurs in the text), ``stutters`` (equal to the word before) and ``duplicates`` (1 if equal to an earlier line).
+    ``ends_sentence`` says whether a line ends as a sentence does.
     """
 
     def __init__(self, texts: pa.Array):
@@ -84,6 +88,7 @@ class Lines:
         self.text = text[worded]
         self.number = worded - split.offsets.to_numpy()[self.text]
         self.bounds = np.searchsorted(self.text, np.arange(len(texts) + 1))
+        self.ends_sentence = pc.match_substring_regex(lines, _SENTENCE_END).to_numpy(zero_copy_only=False)[worded]
         self.counts = {name: values[worded] for name, values in counts.items()}
 
     def per_text(self, values: np.ndarray) -> np.ndarray:

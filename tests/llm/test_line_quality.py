@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from demandlake.llm import queries
+from demandlake.llm import line_quality, queries
 from demandlake.llm.crf import ChainCrf, negative_log_likelihood
 from demandlake.llm.line_quality import PRIOR, judge_documents, train_line_model
 from demandlake.llm.lines import Lines
@@ -95,6 +95,37 @@ def test_held_out_documents_that_pass_the_base_rules_are_judged_as_labelled(spar
     assert tuples(outcomes) == [(0, False), (1, True)]
 
 
+# Navigation lines made up for the tests.
+MENU = (
+    "Home/About us/Our products/Latest news/Contact the team/Sign in/Create an account/Privacy policy/Terms of use/"
+    "Accept all cookies/Cookie settings/Careers/Press room/Help centre/Site map/Follow us/Back to top/Gift cards/"
+    "Store finder/Track your order/Returns and refunds/Student discount/Change language/Download the app"
+).split("/")
+
+
+def test_a_menu_is_dropped_and_a_header_and_footer_are_marked_line_by_line(spark, small_dir):
+    docs, labels = (queries.read(spark, small_dir, table) for table in ("documents", "labels"))
+    paragraphs = [prose(n, 50).replace("\n", " ") for n in range(3)]
+    pages = documents(spark, ["\n".join(MENU), "\n".join([*MENU[:4], *paragraphs, *MENU[7:10]])])
+    for model in (PRIOR, train_line_model(docs, labels)):
+        judged = tuples(judge_documents(pages, model), "doc_id", "base_failed", "kept", "boilerplate_lines")
+        assert judged == [(0, False, False, list(range(24))), (1, False, True, [0, 1, 2, 3, 7, 8, 9])]
+
+
+def test_the_verdict_is_that_of_the_best_of_all_labellings(spark):
+    rng, expected = np.random.default_rng(1), []
+    choices = [*MENU[:6], *(junk(n, 30).replace("\n", " ") for n in range(3)), *(prose(n, 12) for n in range(6))]
+    texts = ["\n".join(rng.choice(choices, 7, replace=False)) for _ in range(30)]
+    for doc_id, text in enumerate(texts):
+        scores = line_quality._features(Lines(pa.array([text.encode()]))) @ PRIOR.weights
+        labellings = product([0, 1], repeat=len(scores))
+        best = max(labellings, key=lambda labels: score_of(labels, scores, np.array(PRIOR.transitions)))
+        sizes = np.array([len(line.replace(" ", "")) for line in text.split("\n")])
+        expected.append((doc_id, len(text.split()) >= 50 and bool(2 * sizes @ best >= sizes.sum())))
+    assert tuples(judge_documents(documents(spark, texts)), "doc_id", "kept") == sorted(expected, key=repr)
+    assert {kept for _, kept in expected} == {False, True}
+
+
 def test_odd_rows(spark):
     fifty, distinct = " ".join(f"word{chr(97 + n % 26) * (1 + n // 26)}" for n in range(50)), prose(9, 400).split()
     rows_and_verdicts = [

@@ -22,6 +22,7 @@ from xxhash import xxh64_intdigest
 from demandlake.llm.columns import document_key, over_texts, spare_name, utf8
 from demandlake.llm.components import connected_components, spanning_links
 from demandlake.llm.salting import group_totals, join_totals, salted
+from demandlake.operators.joins import join_lookup
 from demandlake.scratch import materialize
 
 BITS = 64
@@ -180,7 +181,14 @@ def drop_near_duplicates(
 
     Null ids come last, and between rows with one id a hash of the text decides.
     """
-    _, groups = _group_fingerprints(docs, shingle_words, radius, tile_size)
-    key = spare_name(docs, "key")
-    staying = groups.where("fingerprint = root").select(F.col("first.key").alias(key))
-    return docs.withColumn(key, document_key()).dropDuplicates([key]).join(staying, key, "left_semi").drop(key)
+    rows, groups = _group_fingerprints(docs, shingle_words, radius, tile_size)
+    key, stays = spare_name(docs, "key"), spare_name(docs, "stays")
+    firsts = groups.where("fingerprint = root").select("first.key", F.lit(True).alias("stays"))
+    # Most rows are alone in their group. Only the others are looked up, so texts cross one shuffle at most.
+    judged = rows.groupBy("key").count().join(firsts, "key", "left").where("stays IS NULL OR count > 1")
+    judged = materialize(judged.select("key", "stays").toDF(key, stays))
+    marked = join_lookup(docs.withColumn(key, document_key()), judged.fillna(False), [key], "left")
+    kept = marked.where(F.isnull(stays))
+    if not judged.where(F.col(stays)).isEmpty():
+        kept = kept.union(marked.where(F.col(stays)).dropDuplicates([key]))
+    return kept.drop(key, stays)

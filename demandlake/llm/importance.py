@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from demandlake.functions.exact import floor_share, whole_quotient
 from demandlake.llm.arrays import as_list, blanking_table, byte_lengths, flat_bytes, slices_by_size
 from demandlake.llm.columns import CHUNK_BYTES, document_key, over_texts, spare_name, utf8
-from demandlake.operators.joins import join_lookup
+from demandlake.operators.joins import KEY_SLICES, join_lookup
 from demandlake.operators.ranking import number_rows
 from demandlake.scratch import materialize
 from demandlake.session import in_parallel
@@ -157,16 +157,19 @@ class SegmentedCorpus:
         def totals(rows: DataFrame, packed: str, *kept: str) -> DataFrame:
             return rows.select(*kept, over_texts(add_up, _TOTAL, F.col(packed)).alias("total")).select(*kept, "total.*")
 
+        of_segments = materialize(totals(self.distinct_segments, "buckets", "digest", "occurrences"))
+        n_uses = of_segments.agg(F.sum("occurrences")).first()[0] or 0
+        # Fewer than KEY_SLICES segments can be this common. All others grow with the corpus, and are never broadcast.
+        common = F.broadcast(of_segments.where(F.col("occurrences") > n_uses // KEY_SLICES))
+        uses = self.outlines.select("row", F.explode("digests").alias("digest"))
+        of_others = uses.join(common.select("digest"), "digest", "anti").join(of_segments.hint("merge"), "digest")
+        sums = [F.sum(name).alias(f"{name}_within") for name in _TOTAL.names]
+        within = uses.join(common, "digest").union(of_others).groupBy("row").agg(*sums)
+
         carried = self.outlines.drop(*_OUTLINE.names).columns
-        of_segments = materialize(totals(self.distinct_segments, "buckets", "digest"))
-        uses = self.outlines.select(*carried, F.explode("digests").alias("digest"))
-        return (
-            join_lookup(uses, of_segments, ["digest"], salt_by="row")
-            .drop("digest")
-            .unionByName(totals(self.outlines, "seams", *carried))
-            .groupBy(*carried)
-            .agg(F.sum("gain").alias("gain"), F.sum("n_features").alias("n_features"))
-        )
+        with_seams = [F.expr(f"{name} + nvl({name}_within, 0) AS {name}") for name in _TOTAL.names]
+        of_seams = totals(self.outlines, "seams", *carried)
+        return of_seams.join(within.hint("merge"), "row", "left").select(*carried, *with_seams)
 
 
 def bucket_gains(in_corpus: np.ndarray, in_target: np.ndarray) -> np.ndarray:

@@ -82,15 +82,16 @@ def log_count_ratios(
     if not totals.all():
         return np.empty(0, np.uint32), np.empty(0)
     shares = totals / totals.sum()
-    # Even if all its texts are of the rarer class, a slot needs this many of them.
-    fewest = max(1, min_evidence / (-2 * math.log(shares.min())))
-    slots = np.flatnonzero(counts.sum(axis=0) >= fewest)
-    seen = counts[:, slots]
-    evidence = 2 * (seen * np.log(np.maximum(seen, 1) / (seen.sum(axis=0) * shares))).sum(axis=0)
-    strongest = np.argsort(-evidence, kind="stable")[:max_features]
-    kept = np.sort(strongest[evidence[strongest] >= min_evidence])
-    other, toxic = (seen[:, kept] + SMOOTHING * shares) / totals
-    return slots[kept].astype(np.uint32), np.log(toxic / other)
+
+    def g_statistic(seen: np.ndarray) -> np.ndarray:
+        expected = np.maximum(seen.sum(axis=0), 1) * shares
+        return 2 * (seen * np.log(np.maximum(seen, 1) / expected)).sum(axis=0)
+
+    evidence = np.concatenate([g_statistic(block) for block in np.array_split(counts, 64, axis=1)])
+    telling = np.flatnonzero(evidence >= min_evidence)
+    slots = np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:max_features]])
+    other, toxic = (counts[:, slots] + SMOOTHING * shares) / totals
+    return slots.astype(np.uint32), np.log(toxic / other)
 
 
 def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -147,7 +148,8 @@ def train_toxicity_model(
     sample = materialize(sample_groups(labelled, F.lit("all"), {"all": max_examples}, F.col("key.text_hash")))
     described = _with_texts(docs, sample).mapInArrow(partial(_scaled_features, slots=slots, ratios=ratios), _EXAMPLES)
     n_examples = min(n_texts, max_examples)
-    examples = in_fixed_order(described.dropDuplicates(["text_hash"]), ["text_hash"], n_examples)
+    # MLlib plans its input several times over, so the examples are stored first.
+    examples = materialize(in_fixed_order(described, ["text_hash"], n_examples).dropDuplicates(["text_hash"]))
     # Standardizing would undo the scaling by the ratios.
     fitted = LogisticRegression(regParam=penalty / n_examples, standardization=False, tol=1e-4).fit(examples)
     return ToxicityModel(slots, fitted.coefficients.toArray() * ratios, fitted.intercept)

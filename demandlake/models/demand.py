@@ -20,6 +20,7 @@ from demandlake import files
 from demandlake.models.horizon_regression import inner_products, train_in_rounds
 from demandlake.models.origins import WindowLayout
 from demandlake.models.profiles import PooledExamples, TrainingSet, is_validation, tree_inputs, with_profiles
+from demandlake.models.training import best_round
 from demandlake.schemas import SERIES
 
 MLLIB_MAX_DEPTH = 30
@@ -49,17 +50,19 @@ class Forecaster(ABC):
 
 @dataclass(frozen=True, kw_only=True)
 class StopsEarly(Forecaster):
-    """Holds back the latest ``validation_share`` of each series' training periods, and stops when it fails on them.
+    """Holds back the latest ``validation_share`` of each series' training periods to tell when training should stop.
 
-    With ``refit`` it then learns again from all training periods, for as many rounds as were worth it.
+    It keeps the best round before ``patience`` rounds without a lower error on them. With ``refit`` it then learns
+    again from all training periods, for that many rounds.
     """
 
     validation_share: float = 0.15
+    patience: int = 5
     refit: bool = False
 
     def __post_init__(self):
-        if not 0 < self.validation_share < 1:
-            raise ValueError("the validation share must lie between 0 and 1")
+        if not 0 < self.validation_share < 1 or self.patience < 1:
+            raise ValueError("the validation share must lie between 0 and 1, and the patience be at least 1")
 
     def on_all_periods(self) -> Forecaster:
         return replace(self, refit=True)
@@ -124,12 +127,16 @@ class RandomForest(TreeForecaster):
         )
 
     def learn(self, training: TrainingSet, features: Sequence[str]) -> Transformer | None:
-        return self.grow(training.pooled(features))
+        return self.grow(training.pooled(features, leaf_share=self.min_split_share / 2))
 
 
 @dataclass(frozen=True)
 class BoostedTrees(TreeForecaster, StopsEarly):
-    """Adds up to ``n_trees``, for as long as each lowers the error on the validation periods."""
+    """Adds a tree a round, up to ``n_trees``.
+
+    MLlib's own validation stops at the first tree that doesn't help, often long before an effect is learnt. So ever
+    longer runs are tried until one outlasts the patience.
+    """
 
     max_depth: int = 3
     learning_rate: float = 0.1
@@ -141,10 +148,19 @@ class BoostedTrees(TreeForecaster, StopsEarly):
 
     def learn(self, training: TrainingSet, features: Sequence[str]) -> Transformer | None:
         examples = training.pooled(features, self.validation_share)
-        if not examples.n_held_back:
+        if not (examples.n_periods and examples.n_held_back):
             return None
-        model = self.grow(examples, validationIndicatorCol="is_validation", validationTol=0.0)
-        return self.grow(training.pooled(features), maxIter=model.getNumTrees) if model and self.refit else model
+        fitting, n_grown = replace(examples, rows=examples.rows.where("NOT is_validation")), 3 * self.patience
+        while True:
+            model = self.grow(fitting, maxIter=min(n_grown, self.n_trees))
+            errors = model.evaluateEachIteration(examples.rows.where("is_validation"), "squared")
+            n_kept = best_round(errors, self.patience)
+            if n_grown >= min(n_kept + self.patience, self.n_trees):
+                break
+            n_grown *= 3
+        if n_kept == len(errors) and not self.refit:
+            return model
+        return self.grow(training.pooled(features) if self.refit else fitting, maxIter=n_kept)
 
 
 @dataclass(frozen=True)
@@ -175,18 +191,16 @@ class DirectWindow(StopsEarly):
     """Corrects the usual demand of each of the ``days_ahead`` after an origin by the ``window_days`` that end there.
 
     Every horizon has its own regression, so no day between the origin and the forecast is guessed or filled in.
-    Training stops after ``patience`` rounds without a lower validation error.
     """
 
     window_days: int = 14
     days_ahead: int = 7
-    patience: int = 5
     max_rounds: int = 500
 
     def __post_init__(self):
         super().__post_init__()
-        if min(self.window_days, self.days_ahead, self.patience, self.max_rounds) < 1:
-            raise ValueError("the window, the days ahead, the patience and the rounds must be at least 1")
+        if min(self.window_days, self.days_ahead, self.max_rounds) < 1:
+            raise ValueError("the window, the days ahead and the rounds must be at least 1")
 
     def layout(self, features: Sequence[str]) -> WindowLayout:
         return WindowLayout(features, self.window_days, self.days_ahead)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.functions.matrices import as_matrix, sum_over_batches
+from demandlake.models.training import best_round
 
 # A variance below this share of the mean square is rounding noise.
 CONSTANT_TOLERANCE = 1e-11
@@ -99,14 +100,13 @@ def train_in_rounds(
     """
     if not (fitting[-2, -2] and validation[-2, -2]):
         return None
-    held_back, errors, kept_round = _per_horizon(validation, places), [], 0
-    for coefficients in islice(_rounds(fitting, places, emphasis), max_rounds):
+    held_back, errors = _per_horizon(validation, places), []
+
+    def validate(coefficients: np.ndarray) -> float:
         misses = np.column_stack([coefficients, -np.ones(len(places))])
         errors.append(round(float(np.einsum("hi,hij,hj->h", misses, held_back, misses).mean()), 9))
-        if not kept_round or errors[-1] < errors[kept_round - 1]:
-            kept, kept_round = coefficients, len(errors)
-        elif len(errors) - kept_round >= patience:
-            break
-    if refit:
-        kept = next(islice(_rounds(fitting + validation, places, emphasis), kept_round - 1, None))
+        return errors[-1]
+
+    kept_round = best_round(map(validate, islice(_rounds(fitting, places, emphasis), max_rounds)), patience)
+    kept = next(islice(_rounds(fitting + validation if refit else fitting, places, emphasis), kept_round - 1, None))
     return HorizonModel()._set(coefficients=kept.tolist(), validation_errors=errors, kept_round=kept_round)

@@ -154,8 +154,12 @@ def as_doubles(values: Sequence[str]) -> Column:
     return F.expr(f"cast(array({', '.join(values)}) AS array<double>)")
 
 
+def _tree_values(features: Sequence[str]) -> list[str]:
+    return [*features, *(f"rint(({value}) / {DESCRIPTOR_STEP})" for value in descriptors(features))]
+
+
 def tree_inputs(features: Sequence[str]) -> Column:
-    return as_doubles([*features, *(f"rint(({value}) / {DESCRIPTOR_STEP})" for value in descriptors(features))])
+    return as_doubles(_tree_values(features))
 
 
 def is_validation(validation_share: float) -> Column:
@@ -175,15 +179,29 @@ class PooledExamples:
     n_held_back: int
 
 
-def _pool_examples(described: DataFrame, features: Sequence[str], validation_share: float) -> PooledExamples:
+def _without_rare_extremes(periods: DataFrame, features: Sequence[str], leaf_share: float) -> Column:
+    """``tree_inputs`` for leaves of at least this share of the periods. No split can cut off less than that at either
+    end of an input, so the values out there may as well be equal, and far fewer distinct inputs remain."""
+    values = [F.expr(value).cast("double") for value in _tree_values(features)]
+    ends = periods.agg(*[F.percentile(value, [leaf_share, 1 - leaf_share]) for value in values]).first()
+    if ends[0] is None:
+        return tree_inputs(features)
+    return F.array([F.least(F.greatest(value, F.lit(low)), F.lit(high)) for value, (low, high) in zip(values, ends)])
+
+
+def _pool_examples(
+    described: DataFrame, features: Sequence[str], validation_share: float, leaf_share: float
+) -> PooledExamples:
     """Merge training periods that have equal inputs, since no tree can tell them apart.
 
     Inputs depend only on the day, the country and a few rounded descriptors, so the examples soon stop growing with
     the number of series. Binary fractions add up exactly, so equally good splits tie in the same way in every run.
     """
     targets = ["rint(sum(units) / sum(usual) * 1024) / 1024 AS label", "ceil(sum(usual) * 64) / 64 AS weight"]
-    keys = {"inputs": tree_inputs(features), "is_validation": is_validation(validation_share)}
-    by_inputs = described.where("usual > 0").withColumns(keys).groupBy(*keys)
+    periods = described.where("usual > 0")
+    inputs = _without_rare_extremes(periods, features, leaf_share) if leaf_share else tree_inputs(features)
+    keys = {"inputs": inputs, "is_validation": is_validation(validation_share)}
+    by_inputs = periods.withColumns(keys).groupBy(*keys)
     pooled = materialize(by_inputs.agg(*map(F.expr, targets), F.count("*").alias("n_periods")))
     sums = [f"coalesce(sum(n_periods) FILTER (WHERE {part}), 0)" for part in ("NOT is_validation", "is_validation")]
     n_examples, *n_periods = pooled.selectExpr("count(*)", *sums).first()
@@ -200,9 +218,9 @@ class TrainingSet:
         self._pooled: dict[tuple, PooledExamples] = {}
         self._locks: dict[tuple, Lock] = {}
 
-    def pooled(self, features: Sequence[str], validation_share: float = 0) -> PooledExamples:
-        key = (*features, validation_share)
+    def pooled(self, features: Sequence[str], validation_share: float = 0, leaf_share: float = 0) -> PooledExamples:
+        key = (*features, validation_share, leaf_share)
         with self._locks.setdefault(key, Lock()):
             if key not in self._pooled:
-                self._pooled[key] = _pool_examples(self.described, features, validation_share)
+                self._pooled[key] = _pool_examples(self.described, features, validation_share, leaf_share)
             return self._pooled[key]

@@ -1,7 +1,7 @@
-"""Preparing rows for MLlib fits."""
+"""Preparing rows for MLlib fits, and telling when to stop training."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -26,3 +26,15 @@ def in_fixed_order(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFra
     wanted = int(rows.sparkSession.conf.get(TASKS_SETTING, str(DEFAULT_TASKS)))
     n_tasks = max(2, min(wanted, math.ceil(n_rows / MIN_ROWS_PER_TASK)), math.ceil(n_rows / MAX_ROWS_PER_TASK))
     return rows.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
+
+
+def best_round(errors: Iterable[float], patience: int) -> int:
+    """The round, from 1, with the lowest error. No more are read after ``patience`` rounds without a lower one."""
+    best, lowest = 0, math.inf
+    for number, error in enumerate(errors, 1):
+        # The last digits depend on the order in which tasks finish.
+        if round(error, 9) < lowest:
+            best, lowest = number, round(error, 9)
+        elif number - best >= patience:
+            break
+    return best

@@ -28,7 +28,7 @@ FOREST_GRID = {
 SEARCHES = ("randomized", "exhaustive")
 
 # How many candidates are fitted at once.
-PARALLELISM = 5
+PARALLELISM = 8
 
 _SQL_TYPES = {bool: "boolean", int: "int", float: "double"}
 

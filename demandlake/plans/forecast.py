@@ -89,6 +89,7 @@ class ForecastSettings:
     learning_rate: float = BoostedTrees.learning_rate
     window_days: int = DirectWindow.window_days
     validation_share: float = DirectWindow.validation_share
+    patience: int = DirectWindow.patience
     seed: int = 0
 
     def __post_init__(self):
@@ -98,7 +99,7 @@ class ForecastSettings:
             raise ValueError("the WINDOW model needs the daily grain")
 
     def forecasters(self) -> dict[str, Forecaster]:
-        stopping = {"validation_share": self.validation_share}
+        stopping = {"validation_share": self.validation_share, "patience": self.patience}
         return {
             "RF": RandomForest(self.seed, self.forest_trees, self.forest_depth),
             "GBT": BoostedTrees(self.seed, self.boosted_trees, self.boosted_depth, self.learning_rate, **stopping),
@@ -116,8 +117,8 @@ class Backtest:
 class ForecastJob:
     """Forecasts for the series that pass the screen in the best-earning cabinets.
 
-    The window model is tested as it is used: each week is forecast from the Sunday before it, like the trees' weeks
-    without any of its own sales.
+    The window model is tested as it is used: each week is forecast from the Sunday before it. So no model sees any
+    sales of the week that it is judged on.
 
     In weekly results ``sale_day`` is the Sunday that ends the week. ``forecasters`` holds each model's
     settings by name, and may be given tuned ones before a run.

@@ -12,6 +12,7 @@ from demandlake.models import arima, backtest, tuning
 from demandlake.models.demand import BoostedTrees, DirectWindow, FittedForecaster, RandomForest, SlidingWindow
 from demandlake.models.estimator import ForecastEstimator
 from demandlake.models.profiles import TrainingSet, descriptors
+from demandlake.models.training import best_round
 from demandlake.operators.folds import FoldPolicy, assign_folds
 from demandlake.operators.history import screened_history
 from demandlake.plans import experiments
@@ -56,7 +57,8 @@ def assert_beats_last_week(predicted: pd.DataFrame, days: pd.DataFrame) -> None:
     assert np.isfinite(rows.predictions).all() and (rows.predictions >= 0).all()
     series = [one for _, one in rows.groupby(SERIES)]
     better = [squared_errors(one).mean() < ((one.units - one.week_before) ** 2).mean() for one in series]
-    assert np.mean(better) > 0.8 and np.mean([one.actuals.cov(one.predictions) > 0 for one in series]) > 0.8
+    correlated = [len(one) > 1 and one.actuals.cov(one.predictions) > 0 for one in series]
+    assert np.mean(better) > 0.8 and np.mean(correlated) > 0.8
 
 
 @pytest.fixture(scope="module")
@@ -172,17 +174,29 @@ def test_default_trees_learn_opposite_responses_to_the_temperature(spark, small_
     units = f"20 + if({KIND} = 0, 1, -1) * (temperature - 15)"
     fit = partial(fit_planted, replace(history, periods=periods), units)
     runs = [partial(fit, RandomForest()), partial(fit, BoostedTrees())]
-    (forest, _), (boosted, _) = results = in_parallel(spark, runs)
+    (forest, _), _ = results = in_parallel(spark, runs)
     assert all(len(error_left) == 2 and error_left.max() < 0.25 for _, error_left in results)
-    assert forest.model.getNumTrees == 100 and boosted.model.getNumTrees >= 10
+    assert forest.model.getNumTrees == 100
 
 
-def test_boosting_stops_at_once_on_noise_and_a_final_fit_grows_as_many_trees_from_all_days(spark, history):
+def test_boosting_goes_on_while_an_effect_is_left_that_one_tree_cannot_hold(spark, small_dir):
+    zigzag = "100 + 20 * (day_of_month div 3 % 2) + 2 * day_of_month"
+    history = history_in(spark, small_dir)
+    fits = [partial(fit_planted, history, zigzag, BoostedTrees(n_trees=n_trees)) for n_trees in (1, 20)]
+    (_, error_of_one), (boosted, error_left) = in_parallel(spark, fits)
+    assert boosted.model.getNumTrees > 15 and (error_left < 0.6 * error_of_one).all()
+
+
+def test_boosting_stops_soon_on_noise_and_a_final_fit_grows_as_many_trees_from_all_days(spark, history):
     noise, boosting = "pmod(hash(device_name, barcode, sale_day), 20)", BoostedTrees(min_leaf_rows=5)
     fits = [partial(fit_planted, history, noise, model) for model in (boosting, boosting.on_all_periods())]
     (stopped, _), (final, _) = in_parallel(spark, fits)
-    assert stopped.model.getMaxIter() == 100 and final.model.getNumTrees == stopped.model.getNumTrees <= 2
-    assert stopped.model.isSet("validationIndicatorCol") and not final.model.isSet("validationIndicatorCol")
+    assert final.model.getNumTrees == stopped.model.getNumTrees <= 5
+    assert final.model.featureImportances != stopped.model.featureImportances
+
+
+def test_the_best_round_is_the_first_lowest_before_the_patience_runs_out():
+    assert [best_round([5, 4, 4, 6, 3, 3, 3, 3, 1], patience) for patience in (2, 3, 4)] == [2, 5, 9]
 
 
 def test_validation_periods_are_the_latest_training_periods_of_each_series(history):

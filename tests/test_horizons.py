@@ -18,7 +18,7 @@ from tests.support import rows_of
 from tests.test_forecast import SCREENED_DAYS, assert_beats_last_week, fetch, history_in, squared_errors, with_units
 
 # A slow wave with its own phase in every series: only the window can tell where a series is on it.
-WAVES = "30 + 20 * sin(step_no / 4 + pmod(hash(barcode), 100))"
+WAVES = "300 + 20 * sin(step_no / 4 + pmod(hash(barcode), 100))"
 
 
 @pytest.fixture(scope="module")

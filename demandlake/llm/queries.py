@@ -61,11 +61,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict: by the site ``rule`` that fits, or else by a ``fallback`` pattern for unwanted hosts."""
-    judged = judge_urls(read(spark, data_dir, "pages").select("page_id", "url"), SITE_RULES + UNWANTED_SITES)
-    by_site_rule = F.col("priority") >= 0
-    rule, fallback = F.when(by_site_rule, F.col("rule")), F.when(~by_site_rule, F.col("rule"))
-    return judged.select("page_id", "host", "path", rule.alias("rule"), "verdict", fallback.alias("fallback"))
+    """Every page's verdict: by the site ``rule`` that fits its URL as written, or else by a ``fallback``.
+
+    That is a site rule, or a pattern for unwanted hosts, that fits the URL once it is normalized.
+    """
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    normalized = judge_urls(pages, SITE_RULES + UNWANTED_SITES, normalize=True)
+    judged = judge_urls(normalized.selectExpr("page_id", "url", "rule AS fallback", "verdict AS otherwise"), SITE_RULES)
+    verdict, fallback = "nvl2(rule, verdict, otherwise) AS verdict", "nvl2(rule, NULL, fallback) AS fallback"
+    return judged.selectExpr("page_id", "host", "path", "rule", verdict, fallback)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

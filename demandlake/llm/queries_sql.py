@@ -1,32 +1,5 @@
 """DuckDB SQL for the results in ``queries`` that SQL can state; the tests compare the two."""
 
-URL_VERDICTS = r"""
-WITH parsed AS (
-    SELECT row_number() OVER () AS n, page_id,
-           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
-                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
-           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
-    FROM pages),
-site_rules(verdict, host, path) AS (
-    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
-           ('block', 'net', '/es/'), ('block', 'net', '/fr/')),
-unwanted AS (
-    SELECT unnest(['*casino*', '*poker*', '*-bets*', '*betting*', 'adult-*', '*porn*', 'xxx*', '*pills*', '*viagra*',
-                   'spam-*', 'ads', 'ads-*', 'adserver*']) || '.*' AS pattern),
-ruled AS (
-    SELECT n, arg_max(r.host || r.path, length(r.host || r.path)) AS rule,
-           arg_max(verdict, length(r.host || r.path)) AS verdict
-    FROM parsed p JOIN site_rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
-    GROUP BY n),
-fallen_back AS (
-    SELECT n, first(pattern ORDER BY length(pattern) DESC, pattern) AS fallback, 'block' AS verdict
-    FROM parsed JOIN unwanted ON '.' || host LIKE '%.' || replace(pattern, '*', '%')
-    WHERE n NOT IN (SELECT n FROM ruled)
-    GROUP BY n)
-SELECT page_id, host, path, rule, coalesce(ruled.verdict, fallen_back.verdict, 'allow') AS verdict, fallback
-FROM parsed LEFT JOIN ruled USING (n) LEFT JOIN fallen_back USING (n)
-"""
-
 SOURCE_AUDIT = r"""
 WITH docs AS (
     SELECT row_number() OVER () AS n, coalesce(lang, '') AS lang, coalesce(source, '') AS source,

@@ -45,17 +45,40 @@ class UrlRule:
 
 
 # Words that mark the hosts of gambling, adult, pill, spam and tracking sites.
-_UNWANTED_HOSTS = "*casino* *poker* *-bets* *betting* adult-* *porn* xxx* *pills* *viagra* spam-* ads ads-* adserver*"
+UNWANTED_WORDS = "casino poker bets betting adult porn xxx pills viagra spam ads adserver".split()
 
-# A fallback for URLs that no rule of ordinary priority fits.
-UNWANTED_SITES = tuple(UrlRule(BLOCK, f"{label}.*", priority=-1) for label in _UNWANTED_HOSTS.split())
+# A fallback for URLs that no rule of ordinary priority fits: such a word, whole, in any label but the last.
+UNWANTED_SITES = tuple(
+    UrlRule(BLOCK, f"{before}{word}{after}.*", priority=-1)
+    for word in UNWANTED_WORDS
+    for before in ("", "*-")
+    for after in ("", "-*")
+)
+
+
+class RuleSet:
+    """Rules in one automaton, strongest first: by priority, then length, then one that blocks, then the alphabet."""
+
+    def __init__(self, rules: Sequence[UrlRule], default: str):
+        ranked = sorted(rules, key=lambda rule: (-rule.priority, -len(str(rule)), rule.verdict != BLOCK, str(rule)))
+        self._automaton = GlobAutomaton([glob for rule in ranked for glob in rule.globs()])
+        outcomes = [(str(rule), rule.priority, rule.verdict) for rule in ranked for _ in rule.globs()]
+        self._decisions = pa.array([*outcomes, (None, None, default)], _DECISION)
+
+    def decide(self, urls: pa.Array) -> pa.Array:
+        """``rule``, ``priority`` and ``verdict`` for each ``canonical_url``."""
+        return self._decisions.take(self._automaton.first_match(urls).fill_null(len(self._decisions) - 1))
+
+
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """After the first ``://``: the host up to ``/``, ``?`` or ``#``, with A-Z lower-cased, and the path up to ``?``
     or ``#``. Ports and user names stay in the host. Both are empty for null, or where there is no ``://``."""
     host, path = (F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
+    return ascii_lower(host), path
 
 
 def _with_normal_escapes(url: Column) -> Column:
@@ -92,6 +115,16 @@ def normal_host_and_path(url: Column) -> tuple[Column, Column]:
     return host, F.when(url.contains("://"), _without_dot_segments(path)).otherwise("")
 
 
+def with_host_and_path(pages: DataFrame, normalize: bool) -> DataFrame:
+    host, path = (normal_host_and_path if normalize else host_and_path)(F.col("url"))
+    return with_fields(pages, F.struct(host.alias("host"), path.alias("path")))
+
+
+def canonical_url() -> Column:
+    """What the automaton reads of a row ``with_host_and_path``."""
+    return F.concat(F.lit("."), "host", "path").cast("binary")
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW, normalize: bool = False) -> DataFrame:
     """Add each ``url``'s ``host`` and ``path``, the deciding ``rule`` and its ``priority``, and the ``verdict``.
 
@@ -101,15 +134,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW,
     the alphabet. Where none fits, as for null and empty URLs, rule and priority are null and the verdict is
     ``default``. URLs of any length are read whole, and each row is judged alone, repeated or not, with no shuffle.
     The new columns replace any so named, and no rows give none.
-    """
-    ranked = sorted(rules, key=lambda rule: (-rule.priority, -len(str(rule)), rule.verdict != BLOCK, str(rule)))
-    automaton = GlobAutomaton([glob for rule in ranked for glob in rule.globs()])
-    outcomes = [(str(rule), rule.priority, rule.verdict) for rule in ranked for _ in rule.globs()]
-    decisions = pa.array([*outcomes, (None, None, default)], _DECISION)
 
-    def decide(urls: pa.Array) -> pa.Array:
-        return decisions.take(automaton.first_match(urls).fill_null(len(decisions) - 1))
-
-    host, path = (normal_host_and_path if normalize else host_and_path)(F.col("url"))
-    parsed = with_fields(pages, F.struct(host.alias("host"), path.alias("path")))
-    return with_fields(parsed, over_texts(decide, _DECISION, F.concat(F.lit("."), "host", "path").cast("binary")))
+    The time per URL grows with the rules, so beyond a few hundred use ``url_lists.judge_urls_by_table``.
+    """
+    decisions = over_texts(RuleSet(rules, default).decide, _DECISION, canonical_url())
+    return with_fields(with_host_and_path(pages, normalize), decisions)

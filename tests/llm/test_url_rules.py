@@ -1,17 +1,19 @@
-"""The automaton against regular expressions, and the verdicts against SQL. The URLs are made up."""
+"""The automaton against regular expressions, and the verdicts against plain Python. The URLs are made up."""
 
+import random
 import re
+from urllib.parse import unquote
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from demandlake.llm import queries, queries_sql
+from demandlake.llm import queries
 from demandlake.llm.shift_and import GlobAutomaton, escape
-from demandlake.llm.url_rules import ALLOW, BLOCK, UrlRule, judge_urls
+from demandlake.llm.url_lists import judge_urls_by_table
+from demandlake.llm.url_rules import ALLOW, BLOCK, UNWANTED_WORDS, UrlRule, judge_urls
 from tests.llm.corpus import tuples, with_clashing_columns
 
 AS_REGEX = {"a": "a", "é": "é", "/": "/", "?": "[^/]", "*b": "[^/]*b", "**a": ".*a", "\\*": r"\*", "a*/": "a[^/]*/"}
@@ -28,6 +30,10 @@ ODD_URLS = [
     "http://a.www.example.com/en/#/fr/",
     "http://notexample.com/en/",
     "http://example.com:80/en/",
+    "http://example.com./en/x",
+    "http://a.net/%65s/x",
+    "http://oilspills.org/",
+    "http://cheap-pills.org:8080/",
     "http://ÉX.NET/fr/é",
     "http://net/es/",
     "http://net/es",
@@ -58,12 +64,44 @@ def test_patterns_run_across_many_machine_words():
     assert found.to_pylist() == [*range(300), None]
 
 
-def test_verdicts_match_their_sql_on_ordinary_and_odd_urls(spark, small_dir, tmp_path):
+def plain_verdict(url: str | None) -> tuple:
+    def longest_fit(host: str, path: str) -> UrlRule | None:
+        fits = [r for r in queries.SITE_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        return max(fits, key=lambda rule: len(str(rule)), default=None)
+
+    host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
+    host = host.encode().lower().decode()
+    if rule := longest_fit(host, path):
+        return host, path, str(rule), rule.verdict
+    normal_host = host.partition(":")[0].rstrip(".")
+    if rule := longest_fit(normal_host, unquote(path) or "/"):
+        return host, path, None, rule.verdict
+    words = re.split("[.-]", normal_host.rpartition(".")[0])
+    return host, path, None, ALLOW if set(words).isdisjoint(UNWANTED_WORDS) else BLOCK
+
+
+def test_verdicts_equal_a_plain_reading_on_ordinary_and_odd_urls(spark, small_dir, tmp_path):
     urls = pq.read_table(f"{small_dir}/pages.parquet")["url"].to_pylist() + ODD_URLS * 2
     pages = pa.table({"page_id": [n % 100 or None for n in range(len(urls))], "url": urls})
     pq.write_table(pages, tmp_path / "pages.parquet")
-    expected = duckdb.connect().register("pages", pages).sql(queries_sql.URL_VERDICTS).fetchall()
-    assert tuples(queries.url_verdicts(spark, str(tmp_path))) == sorted(expected, key=repr)
+    expected = [(page["page_id"], *plain_verdict(page["url"])) for page in pages.to_pylist()]
+    assert tuples(queries.url_verdicts(spark, str(tmp_path)).drop("fallback")) == sorted(expected, key=repr)
+
+
+def test_a_table_of_rules_in_many_automata_decides_like_one(spark):
+    rng, labels = random.Random(0), ["a", "b", "Ab", "org"]
+
+    def address(choices: list[str]) -> tuple[str, str]:
+        return ".".join(rng.choices(choices, k=rng.randint(1, 3))), rng.choice(["", "/", "/x", "/x/y"])
+
+    rules = [(rng.choice([ALLOW, BLOCK]), *address(labels * 4 + ["*b", "?"]), rng.randrange(2)) for _ in range(60)]
+    urls = [f"http://{''.join(address([*labels, 'other']))}" for _ in range(300)] + [None, "", ODD_URLS[-1]]
+    pages = with_clashing_columns(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"))
+    table = spark.createDataFrame([*rules, *rules, (BLOCK, None, None, None)], ["verdict", "host", "path", "priority"])
+    columns = ["page_id", "host", "path", "rule", "priority", "verdict", "key"]
+    expected = tuples(judge_urls(pages, [UrlRule(*rule) for rule in rules], normalize=True), *columns)
+    assert tuples(judge_urls_by_table(pages, table, automaton_rules=3, tile_urls=20), *columns) == expected
+    assert tuples(judge_urls_by_table(pages, table.limit(0)).select("verdict").distinct()) == [(ALLOW,)]
 
 
 def test_priority_then_length_then_blocking_decide(spark):

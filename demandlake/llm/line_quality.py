@@ -72,14 +72,15 @@ class QualityRules:
 
 
 def _features(lines: Lines) -> np.ndarray:
-    like_label = (lines.counts["words"] <= _LABEL_WORDS) & ~lines.ends_sentence
+    ends_sentence = lines.end_sentences()
+    like_label = (lines.counts["words"] <= _LABEL_WORDS) & ~ends_sentence
     before_another = np.flatnonzero(like_label[:-1] & like_label[1:] & (lines.text[:-1] == lines.text[1:]))
     among_labels = np.zeros(len(like_label))
     among_labels[before_another] = among_labels[before_another + 1] = 1
     length = 1 - 1 / np.sqrt(lines.counts["words"])
     # The style of a long line says more than that of a short one, which leans on its neighbours.
     evidence = style(lines.counts) * np.log1p(lines.counts["words"])[:, None] / 2
-    shape = [length, lines.ends_sentence, among_labels, np.ones(len(length))]
+    shape = [length, ends_sentence, among_labels, np.ones(len(length))]
     return np.column_stack([evidence, lines.counts["duplicates"], *shape])
 
 

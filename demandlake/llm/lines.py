@@ -60,7 +60,6 @@ class Lines:
     ``text`` and ``number`` place each line, ``bounds`` delimits each text's lines, and ``counts`` has per line:
     ``words``, their code points (``chars``) and those of each kind, ``repeat_words`` (in a three-word window that
     recurs in the text), ``stutters`` (equal to the word before) and ``duplicates`` (1 if equal to an earlier line).
-    ``ends_sentence`` says whether a line ends as a sentence does.
     """
 
     def __init__(self, texts: pa.Array):
@@ -88,9 +87,13 @@ class Lines:
         self.text = text[worded]
         self.number = worded - split.offsets.to_numpy()[self.text]
         self.bounds = np.searchsorted(self.text, np.arange(len(texts) + 1))
-        self.ends_sentence = pc.match_substring_regex(lines, _SENTENCE_END).to_numpy(zero_copy_only=False)[worded]
+        self._lines, self._worded = lines, worded
         self.counts = {name: values[worded] for name, values in counts.items()}
 
+    def end_sentences(self) -> np.ndarray:
+        """Which lines end as a sentence does."""
+        return pc.match_substring_regex(self._lines, _SENTENCE_END).to_numpy(zero_copy_only=False)[self._worded]
+
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Each text's sum of a whole number per line."""
         return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[self.bounds])

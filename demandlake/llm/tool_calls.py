@@ -2,8 +2,8 @@
 
 Logs hold results in order of arrival, often turns after their calls, and a call may take another call's result as
 an argument, written ``{"$result": "<call id>"}``. For training, each call has to come after the calls that it
-needs, and each result right after its call. Calls, results and references meet in hash joins on the conversation, call id
-and turn, so no task ever holds a whole conversation, and ordinary turns aren't shuffled at all.
+needs, and each result right after its call. Calls, results and references meet in hash joins on the conversation, call
+id and turn, so no task ever holds a whole conversation, and ordinary turns aren't shuffled at all.
 """
 
 from collections.abc import Mapping

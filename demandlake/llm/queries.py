@@ -11,7 +11,7 @@ from demandlake.llm.decontamination import benchmark_matches
 from demandlake.llm.divergence import source_divergence
 from demandlake.llm.licenses import scan_licenses
 from demandlake.llm.line_quality import judge_documents, train_line_model
-from demandlake.llm.repeats import remove_repeats
+from demandlake.llm.repeats import PASSAGE_BYTES, remove_repeats
 from demandlake.llm.simhash import near_duplicate_groups
 from demandlake.llm.toxicity import score_toxicity, train_toxicity_model
 from demandlake.llm.url_rules import ALLOW, BLOCK, UNWANTED_SITES, UrlRule, judge_urls
@@ -50,13 +50,19 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in passages that occur twice or more, and a digest of what is left."""
-    return remove_repeats(_texts(spark, data_dir)).select(
+    """How much of each document lies in 400-byte strings that occur twice or more, and a digest of what is left.
+
+    A passage of fifty words can be shorter than that. So the cleaned ``text`` has lost all repeats of 250 bytes.
+    """
+    return remove_repeats(_texts(spark, data_dir), passage_bytes=PASSAGE_BYTES).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.col("n_passage_bytes") > 0).alias("has_repeated_passage"),
+        "n_passage_bytes",
+        "text",
     )
 
 

@@ -26,13 +26,20 @@ from pyspark.sql.pandas.types import from_arrow_type
 from demandlake.llm.anchors import anchored_pieces
 from demandlake.llm.arrays import codes, flat_bytes, slices_by_size
 from demandlake.llm.columns import CHUNK_BYTES, document_key, over_texts, spare_name, utf8, with_fields
-from demandlake.llm.salting import group_totals, join_totals, salted
+from demandlake.llm.salting import group_totals, per_salt, salted
 from demandlake.llm.suffix_sort import repeated_windows
 from demandlake.scratch import materialize
+from demandlake.session import default_setting
 
 MIN_BYTES = 400
 SHARD_PIECES = 512
 
+# Short enough for any passage of over fifty ordinary words, and longer than a sentence that texts share by chance.
+PASSAGE_BYTES = 250
+
+# Every step stores its result, so its shuffle files can go as soon as it ends.
+_CLEAR_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Each time a crowded piece is cut again, a window chooses its anchor among this many times fewer grams.
 _NARROWING = 7
 
@@ -43,6 +50,7 @@ _OUTCOME = pa.struct(
         "n_bytes": pa.int64(),
         "removed_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
         "kept_bytes": pa.binary(),
+        "n_passage_bytes": pa.int64(),
     }
 )
 
@@ -77,8 +85,11 @@ def _places(texts: pa.Array, length: int, n_grams: int) -> pa.Array:
 def _in_company(pieces: DataFrame) -> tuple[DataFrame, int]:
     """The stored pieces that may hold a repeat, each with the ``crowd`` under its anchor; and about their number."""
     pieces = salted(pieces, "doc", "start")
-    crowds = materialize(group_totals(pieces, ["anchor"], F.sum("weight").alias("crowd")).where("crowd > 1"))
-    return join_totals(pieces, crowds, ["anchor"]), crowds.agg(F.sum("crowd")).first()[0] or 0
+    crowds = group_totals(pieces, ["anchor"], F.sum("weight").alias("crowd")).where("crowd > 1")
+    # Stored with its salts, so that Spark chooses the join by the size that it really has.
+    crowds = materialize(per_salt(crowds.withColumn("share", F.col("crowd") / F.bit_count("salts"))))
+    n_pieces = round(crowds.agg(F.sum("share")).first()[0] or 0)
+    return pieces.join(crowds, ["anchor", "salt"]).drop("salt", "share"), n_pieces
 
 
 def _with_bytes(places: DataFrame, docs: DataFrame) -> DataFrame:
@@ -169,48 +180,79 @@ def _repeated_spans(docs: DataFrame, length: int, shard_pieces: int) -> DataFram
         pieces, n_pieces = _in_company(finer)
 
 
-def _outcome(text: bytes, spans: list[dict] | None) -> dict:
-    """What is left of a text without its sorted spans; ``text`` is given only where it changes."""
+def _kept_parts(text: bytes, spans: list[dict], length: int) -> tuple[list[dict], list[bytes]]:
+    """The maximal runs under those of the sorted spans that were found at this ``length``, and what lies between."""
     removed = []
-    for span in spans or ():
-        if removed and span["start"] <= removed[-1]["end"]:
-            removed[-1]["end"] = max(removed[-1]["end"], span["end"])
+    for start, end in ((span["start"], span["end"]) for span in spans if span["length"] == length):
+        if removed and start <= removed[-1]["end"]:
+            removed[-1]["end"] = max(removed[-1]["end"], end)
         else:
-            removed.append(span)
+            removed.append({"start": start, "end": end})
     edges = [0, *(edge for span in removed for edge in (span["start"], span["end"])), len(text)]
-    parts = [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
-    readable = "".join(part.decode(errors="ignore") for part in parts) if removed else None
-    return {"text": readable, "n_bytes": len(text), "removed_spans": removed, "kept_bytes": b"".join(parts)}
-
-
-def _outcomes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for packed, spans in batches:
-        for rows, texts in _decompressed(packed):
-            yield pa.array(list(map(_outcome, texts, spans[rows].to_pylist())), _OUTCOME)
+    return removed, [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
+
+
+def _readable(parts: list[bytes]) -> str:
+    """The parts without cut characters, and with a space wherever two words would otherwise be glued together."""
+    joined = []
+    for part in filter(None, (part.decode(errors="ignore") for part in parts)):
+        glued = joined and not joined[-1][-1].isspace() and not part[0].isspace()
+        joined.append(f" {part}" if glued else part)
+    return "".join(joined)
+
+
+def _outcome(text: bytes, spans: list[dict] | None, min_bytes: int, passage_bytes: int) -> dict:
+    """What is left of a text at both lengths; ``text`` is given only where something is cut."""
+    (removed, kept), (_, readable) = (_kept_parts(text, spans or [], length) for length in (min_bytes, passage_bytes))
+    return {
+        "text": _readable(readable) if spans else None,
+        "n_bytes": len(text),
+        "removed_spans": removed,
+        "kept_bytes": b"".join(kept),
+        "n_passage_bytes": len(text) - sum(map(len, readable)),
+    }
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_pieces: int = SHARD_PIECES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_pieces: int = SHARD_PIECES, passage_bytes: int | None = None
+) -> DataFrame:
     """Remove each byte under a string of ``min_bytes`` that also starts anywhere else, in any document or its own.
 
     Every occurrence goes, overlapping ones too, judged on the UTF-8 bytes of the input. Each row of ``docs`` comes
-    back with its ``text`` shortened, and with ``n_bytes`` (before), ``removed_spans`` (maximal, end exclusive) and
-    ``kept_bytes`` in place of any columns so named. A character cut in two leaves ``text`` but not ``kept_bytes``.
+    back with ``n_bytes`` (before), ``removed_spans`` (maximal, end exclusive) and ``kept_bytes``, the exact rest.
 
-    A null text counts and returns as empty, and texts of any length are read whole. Repeated rows are repeats of
-    each other; rows whose ``doc_id`` is null or shared are each judged on their own text. No rows give none.
-    ``shard_pieces`` is the most pieces sorted under one anchor, which bounds memory and never changes the result.
+    Its ``text`` is shortened for reading, by ``n_passage_bytes``: a character cut in two goes, and a space keeps words
+    apart. With ``passage_bytes``, the text loses the repeats of that length instead, at the cost of a second search.
+
+    The new columns replace any so named. A null text counts and returns as empty, and texts of any length are read
+    whole. Repeated rows are repeats of each other; rows whose ``doc_id`` is null or shared are each judged on their
+    own text. No rows give none. ``shard_pieces`` is the most pieces sorted under one anchor, which bounds memory and
+    never changes the result.
     """
-    if min_bytes < 2 or shard_pieces < 2:
-        raise ValueError("min_bytes and shard_pieces must be at least 2")
+    passage_bytes = passage_bytes or min_bytes
+    if min(min_bytes, passage_bytes, shard_pieces) < 2:
+        raise ValueError("min_bytes, passage_bytes and shard_pieces must be at least 2")
     doc, spans, outcome = (spare_name(docs, name) for name in ("doc", "spans", "outcome"))
-    span = F.struct("start", (F.col("start") + F.col("size")).alias("end"))
+    with default_setting(docs.sparkSession, _CLEAR_SHUFFLES, "true"):
+        found = [
+            _repeated_spans(docs, length, shard_pieces).withColumn("length", F.lit(length))
+            for length in sorted({min_bytes, passage_bytes})
+        ]
+    span = F.struct("start", (F.col("start") + F.col("size")).alias("end"), "length")
     by_document = (
-        _repeated_spans(docs, min_bytes, shard_pieces)
+        reduce(DataFrame.union, found)
         .groupBy(F.col("doc").alias(doc))
         .agg(F.sort_array(F.collect_list(span)).alias(spans))
     )
+
+    def outcomes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        cut = partial(_outcome, min_bytes=min_bytes, passage_bytes=passage_bytes)
+        for packed, listed in batches:
+            for rows, texts in _decompressed(packed):
+                yield pa.array(list(map(cut, texts, listed[rows].to_pylist())), _OUTCOME)
+
     # Marked so that a later filter on the text doesn't make Spark cut every document twice.
-    cut_out = F.arrow_udf(_outcomes, from_arrow_type(_OUTCOME)).asNondeterministic()
+    cut_out = F.arrow_udf(outcomes, from_arrow_type(_OUTCOME)).asNondeterministic()
     judged = (
         docs.withColumns({doc: document_key(), "text": _compressed_text()})
         .join(by_document, doc, "left")

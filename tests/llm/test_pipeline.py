@@ -12,6 +12,7 @@ from tests.llm.corpus import junk, prose, tuples, with_clashing_columns
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 STAGES = dict(corpus_pipeline.STAGES)
 ITEM, PASSAGE, LONG_TEXT = prose("item", 25), prose("passage", 90), prose("long", 3000)
+LONG_ITEM = prose("long item", 70)
 
 PLANTED = {
     1: prose(1),
@@ -24,6 +25,8 @@ PLANTED = {
     8: f"[{PASSAGE}]{prose(8)}",
     9: PASSAGE,
     10: f"{prose(10)} {ITEM.replace('a', 'e', 2)}",
+    11: f"{prose(11)} {LONG_ITEM} The answer is forty two.",
+    12: f"{LONG_ITEM}\n{prose(12)}",
 }
 
 
@@ -37,7 +40,7 @@ def data_dir(spark, tmp_path_factory) -> str:
     tables = {
         "documents": table(spark, PLANTED.items()),
         "labels": spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int"),
-        "benchmark": spark.createDataFrame([(0, ITEM)], "item_id long, text string"),
+        "benchmark": spark.createDataFrame([(0, ITEM), (1, LONG_ITEM)], "item_id long, text string"),
     }
     for name, rows in tables.items():
         rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
@@ -45,9 +48,11 @@ def data_dir(spark, tmp_path_factory) -> str:
 
 
 def test_every_stage_takes_effect(spark, data_dir):
-    surviving = {1: PLANTED[1], 4: LONG_TEXT, 7: f"{prose(7)}<>", 8: f"[]{prose(8)}"}
+    spark.conf.unset(corpus_pipeline.BATCH_SETTING)
+    surviving = {1: PLANTED[1], 4: LONG_TEXT, 7: f"{prose(7)}< >", 8: f"[ ]{prose(8)}"}
     expected = queries.sequence_layout(table(spark, surviving.items()))
     assert tuples(corpus_pipeline.run(spark, data_dir)) == tuples(expected)
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING, None) is None
 
 
 def test_a_stopped_run_resumes_and_publishes_the_sequences_of_the_layout(spark, data_dir, tmp_path, monkeypatch):

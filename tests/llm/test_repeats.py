@@ -109,7 +109,20 @@ def test_very_long_texts_are_read_to_their_ends(spark):
 
 def test_halves_of_cut_characters_do_not_join_into_a_new_one(spark):
     cleaned = remove_repeats(documents(spark, ["<é0123456789è>", "[ĩ0123456789ê]", "(èabcdefghijé)"]), 11)
-    assert tuples(cleaned, "text", "kept_bytes")[1:] == [("<>", b"<\xc3\xa8>"), ("[]", b"[\xc4\xaa]")]
+    assert tuples(cleaned, "text", "kept_bytes")[1:] == [("< >", b"<\xc3\xa8>"), ("[ ]", b"[\xc4\xaa]")]
+
+
+def test_the_text_loses_a_passage_too_short_for_the_exact_columns_and_no_words_are_glued(spark):
+    short = " ".join("".join(random.Random(n).choices("abcdefgh", k=5)) for n in range(60))
+    long = prose("long passage", 90)
+    docs = documents(spark, [f"the{short}The end <{long}>", f"a\n{short} b", f"[{long}]", prose(3)])
+    cleaned = remove_repeats(docs, 400, passage_bytes=250)
+    assert len(short) < 400 and tuples(cleaned, "doc_id", "text", "n_passage_bytes", "kept_bytes") == [
+        (0, "the The end < >", len((short + long).encode()), f"the{short}The end <>".encode()),
+        (1, "a\n b", len(short), f"a\n{short} b".encode()),
+        (2, "[ ]", len(long.encode()), b"[]"),
+        (3, prose(3), 0, prose(3).encode()),
+    ]
 
 
 def test_other_columns_pass_through_whatever_their_names(spark):

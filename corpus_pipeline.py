@@ -7,22 +7,21 @@ their names. Texts of any length are read whole, ids may be null or repeated, an
 
 import argparse
 import uuid
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake import files
-from demandlake.llm.decontamination import benchmark_matches
+from demandlake.llm.columns import document_key
+from demandlake.llm.decontamination import leaks
 from demandlake.llm.line_quality import judge_documents, train_line_model
 from demandlake.llm.queries import read, sequence_layout, token_sequences
-from demandlake.llm.repeats import remove_repeats
+from demandlake.llm.repeats import PASSAGE_BYTES, remove_repeats
 from demandlake.llm.simhash import drop_near_duplicates
-from demandlake.scratch import materialize, short_lived_scratch
-from demandlake.session import build_session
-
-# Short enough for any passage of over fifty ordinary words, and longer than a sentence that texts share by chance.
-PASSAGE_BYTES = 250
+from demandlake.operators.joins import join_lookup
+from demandlake.scratch import Relay, materialize, short_lived_scratch
+from demandlake.session import build_session, default_setting
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
@@ -32,6 +31,7 @@ def _in_small_batches(stage):
     """Limit the text that goes to Python at once, unless the session has its own limit.
 
     Spark's usual ten thousand rows are tens of megabytes of documents, and every task holds several copies of a batch.
+    A stage's result is computed later, so the limit has to outlast the call; ``run`` and ``publish`` take it back.
     """
 
     @wraps(stage)
@@ -73,8 +73,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 @_in_small_batches
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row whose text holds a benchmark item, exactly or nearly; null and empty texts stay."""
-    return _unboxed(benchmark_matches(_boxed(docs), read(spark, sf_dir, "benchmark")).where("NOT contaminated"))
+    """Drop every row whose text holds a benchmark item, exactly or nearly; null and empty texts stay.
+
+    An item that leaked into two documents has by now been cut out as a repeated passage, while its answer may still be
+    there. So a row also goes if a text with its ``doc_id`` in the folder's ``documents`` holds an item.
+    """
+    now, uncut = (rows.select("doc_id", "text") for rows in (docs, read(spark, sf_dir, "documents")))
+    leaked = leaks(now.union(uncut), read(spark, sf_dir, "benchmark")).select("key")
+    leaked_ids = materialize(uncut.select(document_key().alias("key")).join(leaked, "key", "semi").select("key.doc_id"))
+    same_ids = join_lookup(now.select("doc_id", document_key().alias("key")), leaked_ids, ["doc_id"], "semi")
+    leaving = materialize(leaked.union(same_ids.select("key")).distinct())
+    return _unboxed(join_lookup(_boxed(docs).withColumn("key", document_key()), leaving, ["key"], "anti"))
 
 
 @_in_small_batches
@@ -94,13 +103,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to shared storage and read again."""
-    docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    docs, relay = read(spark, sf_dir, "documents"), Relay(spark)
+    with default_setting(spark, BATCH_SETTING, str(BATCH_BYTES)):
+        for _, stage in STAGES:
+            docs = relay.store(partial(stage, spark, docs, sf_dir))
     return docs
 
 
-@_in_small_batches
 def _fill_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return token_sequences(docs)
 
@@ -125,7 +134,8 @@ def publish(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, Data
     for name, stage in [*STAGES[:-1], ("sequences", _fill_sequences)]:
         finished, unfinished = f"{output_dir}/{name}", f"{output_dir}/_unfinished-{uuid.uuid4().hex}"
         if not files.exists(spark, finished):
-            with short_lived_scratch(spark), files.temporary_folder(spark, unfinished):
+            small_batches = default_setting(spark, BATCH_SETTING, str(BATCH_BYTES))
+            with small_batches, short_lived_scratch(spark), files.temporary_folder(spark, unfinished):
                 stage(spark, docs, sf_dir).write.parquet(f"{unfinished}/{name}")
                 files.move(spark, f"{unfinished}/{name}", finished)
         docs = published[name] = spark.read.parquet(finished)

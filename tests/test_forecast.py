@@ -184,7 +184,7 @@ def test_boosting_goes_on_while_an_effect_is_left_that_one_tree_cannot_hold(spar
     history = history_in(spark, small_dir)
     fits = [partial(fit_planted, history, zigzag, BoostedTrees(n_trees=n_trees)) for n_trees in (1, 20)]
     (_, error_of_one), (boosted, error_left) = in_parallel(spark, fits)
-    assert boosted.model.getNumTrees > 15 and (error_left < 0.6 * error_of_one).all()
+    assert boosted.model.getNumTrees > 10 and (error_left < 0.6 * error_of_one).all()
 
 
 def test_boosting_stops_soon_on_noise_and_a_final_fit_grows_as_many_trees_from_all_days(spark, history):

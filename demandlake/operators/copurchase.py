@@ -104,7 +104,8 @@ def add_shared(pairs: DataFrame, cells: DataFrame) -> DataFrame:
         cells.select(F.col("offer_id").alias("larger"), "customer_id"), ["larger", "customer_id"]
     )
     found = common.withColumn("shared", F.lit(1)).select(*pairs.columns)
-    return pairs.union(found).groupBy(pairs.drop("shared").columns).agg(F.sum("shared").alias("shared"))
+    carried = pairs.drop(*PAIR, "shared").columns
+    return pairs.union(found).groupBy(*PAIR, *carried).agg(F.sum("shared").alias("shared"))
 
 
 def _meet_in_bands(probes: DataFrame, partners: DataFrame, measure: Measure) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from demandlake.operators import content, copurchase, factors, minhash, offers, products
 from demandlake.operators.content import ContentIndex
 from demandlake.operators.purchases import CLUSTER, as_one_cluster, named, purchases
+from demandlake.plans.recommend import Recommender, RecommendSettings
 from demandlake.queries import recommender
 from demandlake.queries import recommender_sql as sql
 from demandlake.schemas import ddl
@@ -195,6 +196,15 @@ def test_minhash_neighbours_are_the_exact_ones_down_to_the_threshold(spark, smal
     assert len(exact) >= len(found) >= len(set(found) & set(exact)) >= 0.98 * len(exact) > 30
 
 
+def test_the_recommender_can_take_its_neighbours_from_minhash(spark, staff_dir):
+    learnt = Recommender(lines_in(spark, staff_dir), None, RecommendSettings(popularity_quantile=0, min_similarity=0.3))
+    wanted = learnt.matrix.offers.selectExpr(CLUSTER, "offer", "int(right(offer, 1)) AS depth").where("depth > 0")
+    exact = f"FROM ({sql.RANKED_BY_CUSTOMERS}) WHERE similarity >= 0.3 AND neighbour_rank <= right(offer, 1)::INT"
+    exact = set(database(staff_dir).sql(with_all_offers(exact)).fetchall())
+    found = set(rows_of(learnt.by_customers(9, wanted).drop(CLUSTER)))
+    assert len(exact) >= len(found) >= len(found & exact) >= 0.98 * len(exact) > 30
+
+
 def test_joined_rows_grow_in_step_with_the_number_of_small_sites(spark, monkeypatch):
     counts = count_joined_rows(monkeypatch, content, "_meet")
     for n_sites in (20, 80):

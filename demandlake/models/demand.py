@@ -25,6 +25,9 @@ from demandlake.schemas import SERIES
 
 MLLIB_MAX_DEPTH = 30
 
+# This share of the periods is always enough for a leaf of a boosted tree.
+BOOSTED_LEAF_SHARE = 0.03
+
 
 @dataclass(frozen=True)
 class Forecaster(ABC):
@@ -86,11 +89,14 @@ class TreeForecaster(Forecaster):
     def inputs(self, described: DataFrame, features: Sequence[str], wanted: Column) -> DataFrame:
         return described.where(wanted).withColumn("features", array_to_vector(tree_inputs(features)))
 
+    def leaf_share(self, n_periods: int) -> float:
+        return self.min_leaf_rows / n_periods
+
     def grow(self, examples: PooledExamples, **params) -> Transformer | None:
         if not examples.n_periods:
             return None
         estimator = self.estimator().setParams(seed=self.seed, **params)
-        leaf_share = max(self.min_leaf_rows / examples.n_periods, estimator.getMinWeightFractionPerNode())
+        leaf_share = max(self.leaf_share(examples.n_periods), estimator.getMinWeightFractionPerNode())
         # MLlib refuses a share that leaves no room for two leaves, so a tree that can't split is asked for as such.
         limit = {"minWeightFractionPerNode": leaf_share} if leaf_share < 0.5 else {"maxDepth": 0}
         return estimator.setParams(**limit).fit(examples.rows)
@@ -141,6 +147,10 @@ class BoostedTrees(TreeForecaster, StopsEarly):
     max_depth: int = 3
     learning_rate: float = 0.1
 
+    def leaf_share(self, n_periods: int) -> float:
+        """Stopping guards against noise, so in a small fleet a leaf may be as small a share as the holidays are."""
+        return min(super().leaf_share(n_periods), BOOSTED_LEAF_SHARE)
+
     def estimator(self) -> GBTRegressor:
         return GBTRegressor(
             maxIter=self.n_trees, maxDepth=self.max_depth, stepSize=self.learning_rate, weightCol="weight"

@@ -28,7 +28,7 @@ from demandlake.llm.arrays import codes, flat_bytes, slices_by_size
 from demandlake.llm.columns import CHUNK_BYTES, document_key, over_texts, spare_name, utf8, with_fields
 from demandlake.llm.salting import group_totals, per_salt, salted
 from demandlake.llm.suffix_sort import repeated_windows
-from demandlake.scratch import materialize
+from demandlake.scratch import Relay, materialize
 from demandlake.session import default_setting
 
 MIN_BYTES = 400
@@ -82,10 +82,27 @@ def _places(texts: pa.Array, length: int, n_grams: int) -> pa.Array:
     return pa.ListArray.from_arrays(np.searchsorted(pieces["text"], np.arange(len(texts) + 1)), places)
 
 
-def _in_company(pieces: DataFrame) -> tuple[DataFrame, int]:
-    """The stored pieces that may hold a repeat, each with the ``crowd`` under its anchor; and about their number."""
+def _covered(places: pa.Array, spans: pa.Array) -> pa.Array:
+    """For each row's places, whether they lie wholly under its sorted spans."""
+
+    def on_one_line(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        start = (pc.list_parent_indices(lists).to_numpy() << 32) + lists.flatten().field("start").to_numpy()
+        return start, start + lists.flatten().field("size").to_numpy()
+
+    (first, last), (start, end) = on_one_line(places), on_one_line(spans)
+    reach = np.maximum.accumulate(np.append(-1, end))
+    begins = np.flatnonzero(start > reach[:-1])
+    run_ends = reach[np.append(begins, len(start))]
+    covered = last <= run_ends[np.searchsorted(start[begins], first, side="right")]
+    return pa.ListArray.from_arrays(pc.subtract(places.offsets, places.offsets[0]), covered)
+
+
+def _in_company(pieces: DataFrame, is_open: Column) -> tuple[DataFrame, int]:
+    """The stored pieces that may share a repeat with one that ``is_open``, each with the ``crowd`` under its anchor;
+    and about their number."""
     pieces = salted(pieces, "doc", "start")
-    crowds = group_totals(pieces, ["anchor"], F.sum("weight").alias("crowd")).where("crowd > 1")
+    totals = [F.sum("weight").alias("crowd"), F.bool_or(is_open).alias("matters")]
+    crowds = group_totals(pieces, ["anchor"], *totals).where("crowd > 1 AND matters").drop("matters")
     # Stored with its salts, so that Spark chooses the join by the size that it really has.
     crowds = materialize(per_salt(crowds.withColumn("share", F.col("crowd") / F.bit_count("salts"))))
     n_pieces = round(crowds.agg(F.sum("share")).first()[0] or 0)
@@ -163,12 +180,26 @@ def _settle(pieces: DataFrame, n_pieces: int, length: int, n_grams: int, shard_p
     return sharded.groupBy("shard").applyInArrow(settle_shard, layout)
 
 
-def _repeated_spans(docs: DataFrame, length: int, shard_pieces: int) -> DataFrame:
-    """``doc``, ``start`` and ``size`` of spans, which may overlap, that cover exactly the repeated windows."""
+def _per_document(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "size", "length"))).alias("spans"))
+
+
+def _repeated_spans(docs: DataFrame, length: int, shard_pieces: int, longer: DataFrame | None = None) -> DataFrame:
+    """``doc``, ``start``, ``size`` and ``length`` of spans, which may overlap, that cover exactly the repeated windows.
+
+    Given the spans of a ``longer`` search, they do so together with those. What lies under them is gone anyway, so it
+    is fetched and sorted only as a witness for the rest.
+    """
     n_grams = length - length // 4
     places = over_texts(partial(_places, length=length, n_grams=n_grams), pa.list_(_PLACE), utf8())
-    places = docs.select(document_key().alias("doc"), places.alias("places")).select("doc", F.inline_outer("places"))
-    places, n_pieces = _in_company(materialize(places.where("start IS NOT NULL")))
+    listed, covered = docs.select(document_key().alias("doc"), places.alias("places")), F.lit(False)
+    if longer is not None:
+        listed = listed.join(_per_document(longer).hint("merge"), "doc", "left")
+        listed = listed.withColumn("covered", F.arrow_udf(_covered, "array<boolean>")("places", "spans"))
+        covered = F.expr("covered[number]")
+    each = listed.select("*", F.posexplode_outer("places").alias("number", "place")).where("number IS NOT NULL")
+    places = materialize(each.select("doc", "place.*", covered.alias("covered")))
+    places, n_pieces = _in_company(places, ~F.col("covered"))
     pieces, spans = _with_bytes(places, docs), []
     while True:
         n_grams = -(-n_grams // _NARROWING)
@@ -176,14 +207,14 @@ def _repeated_spans(docs: DataFrame, length: int, shard_pieces: int) -> DataFram
         spans.append(settled.where("anchor IS NULL").select("doc", "start", "size"))
         finer = settled.where("anchor IS NOT NULL")
         if finer.count() == 0:
-            return reduce(DataFrame.union, spans)
-        pieces, n_pieces = _in_company(finer)
+            return reduce(DataFrame.union, spans).withColumn("length", F.lit(length))
+        pieces, n_pieces = _in_company(finer, F.lit(True))
 
 
 def _kept_parts(text: bytes, spans: list[dict], length: int) -> tuple[list[dict], list[bytes]]:
-    """The maximal runs under those of the sorted spans that were found at this ``length``, and what lies between."""
+    """The maximal runs under those of the sorted spans that repeat for ``length``, and what lies between."""
     removed = []
-    for start, end in ((span["start"], span["end"]) for span in spans if span["length"] == length):
+    for start, end in ((span["start"], span["start"] + span["size"]) for span in spans if span["length"] >= length):
         if removed and start <= removed[-1]["end"]:
             removed[-1]["end"] = max(removed[-1]["end"], end)
         else:
@@ -222,7 +253,7 @@ def remove_repeats(
     back with ``n_bytes`` (before), ``removed_spans`` (maximal, end exclusive) and ``kept_bytes``, the exact rest.
 
     Its ``text`` is shortened for reading, by ``n_passage_bytes``: a character cut in two goes, and a space keeps words
-    apart. With ``passage_bytes``, the text loses the repeats of that length instead, at the cost of a second search.
+    apart. With ``passage_bytes``, the text loses the repeats of that length instead, at the cost of one more search.
 
     The new columns replace any so named. A null text counts and returns as empty, and texts of any length are read
     whole. Repeated rows are repeats of each other; rows whose ``doc_id`` is null or shared are each judged on their
@@ -233,17 +264,11 @@ def remove_repeats(
     if min(min_bytes, passage_bytes, shard_pieces) < 2:
         raise ValueError("min_bytes, passage_bytes and shard_pieces must be at least 2")
     doc, spans, outcome = (spare_name(docs, name) for name in ("doc", "spans", "outcome"))
+    found = []
     with default_setting(docs.sparkSession, _CLEAR_SHUFFLES, "true"):
-        found = [
-            _repeated_spans(docs, length, shard_pieces).withColumn("length", F.lit(length))
-            for length in sorted({min_bytes, passage_bytes})
-        ]
-    span = F.struct("start", (F.col("start") + F.col("size")).alias("end"), "length")
-    by_document = (
-        reduce(DataFrame.union, found)
-        .groupBy(F.col("doc").alias(doc))
-        .agg(F.sort_array(F.collect_list(span)).alias(spans))
-    )
+        for length in sorted({min_bytes, passage_bytes}, reverse=True):
+            found.append(Relay(docs.sparkSession).store(partial(_repeated_spans, docs, length, shard_pieces, *found)))
+    by_document = _per_document(reduce(DataFrame.union, found)).toDF(doc, spans).hint("merge")
 
     def outcomes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         cut = partial(_outcome, min_bytes=min_bytes, passage_bytes=passage_bytes)

@@ -101,6 +101,16 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, length):
     assert_matches_brute_force(spark, list(enumerate(texts + [passage] * 40)), length, shard_pieces=12)
 
 
+def test_a_second_shorter_search_finds_what_it_would_alone(spark):
+    rng, base = random.Random(2), prose("base", 120).split(" ")
+    texts = [" ".join(word + "x" * (rng.random() < 0.03) for word in base[rng.randrange(60) :]) for _ in range(12)]
+    texts += [f"{prose(n, 15)} {' '.join(base[n * 9 : n * 9 + 8])} {prose(-n, 15)}" for n in range(1, 12)]
+    rows = [*enumerate([*texts, texts[0], None]), (0, texts[0])]
+    found = remove_repeats(documents(spark, rows), 150, passage_bytes=30)
+    expected = [(doc_id, n_bytes - len(kept)) for doc_id, n_bytes, _, kept in by_brute_force(rows, 30)]
+    assert tuples(found, "doc_id", "n_passage_bytes") == expected
+
+
 def test_very_long_texts_are_read_to_their_ends(spark):
     ending, long_text = prose("ending", 100), prose("long", 300_000)
     docs = documents(spark, [f"{long_text}|{ending}", f"?{ending}", "ab" * 1_000_000])

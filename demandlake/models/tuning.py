@@ -27,8 +27,8 @@ FOREST_GRID = {
 
 SEARCHES = ("randomized", "exhaustive")
 
-# How many candidates are fitted at once.
-PARALLELISM = 8
+# How many candidates are fitted at once. Each holds its whole forest in memory.
+PARALLELISM = 4
 
 _SQL_TYPES = {bool: "boolean", int: "int", float: "double"}
 

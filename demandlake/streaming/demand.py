@@ -29,7 +29,10 @@ class HourlyDemand(LiveTable):
 
 
 class DailyDemand(LiveTable):
-    """Units, lines and the latest arrival per series and day."""
+    """Units, lines and the latest arrival per series and day.
+
+    A load stores only its own sums, which are merged into their days on reading and when files are compacted.
+    """
 
     columns = (*SERIES, "sold_at", "received_at", "total_count")
 
@@ -43,7 +46,7 @@ class DailyDemand(LiveTable):
 
     def apply(self, transactions: DataFrame, load: Load) -> None:
         measures = [F.count("*").alias("n_lines"), F.max("received_at").alias("last_received_at")]
-        self._days.upsert(load, daily_sales(transactions, *measures), self._merge)
+        self._days.append(load, daily_sales(transactions, *measures), self._merge)
 
     @staticmethod
     def _merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -55,4 +58,5 @@ class DailyDemand(LiveTable):
         )
 
     def read(self) -> DataFrame:
-        return self._days.read()
+        changes = self._days.read()
+        return self._merge(changes, changes.limit(0))

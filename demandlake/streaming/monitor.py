@@ -14,21 +14,31 @@ from demandlake.streaming.live_table import LiveTable, adding
 SERIES_DAY = [*SERIES, "sale_day"]
 CABINET_WEEK = ["device_name", "week_end"]
 
+_add_sales = adding("units", "n_lines")
+
+
+def _latest_weeks(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """Lines are only ever added, so of a week's versions the one that has seen the most of them is the latest."""
+    version = F.struct("n_lines", "predicted_units", "actual_units", "absolute_error")
+    weeks = stored.unionByName(changes).groupBy("model_name", *CABINET_WEEK)
+    return weeks.agg(F.max(version).alias("latest")).select("model_name", *CABINET_WEEK, "latest.*")
+
 
 class ForecastMonitor(LiveTable):
     """Forecast units, sold units and the summed daily error per model, cabinet and week.
 
     An absolute error can't be added up batch by batch. So the units of every forecast day are kept in a
-    second table, and the cabinet weeks that a load touches are worked out again from it.
+    second table, and the cabinet weeks that a load touches are worked out again from it. A load writes only
+    its own sales and a new version of those weeks, however late its lines are.
     """
 
     columns = (*SERIES, "sold_at", "total_count")
 
     def __init__(self, spark: SparkSession, folder: str, forecast_log: DataFrame, period: str = "month"):
         super().__init__(spark, folder)
-        sales = "device_name string, barcode string, sale_day date, week_end date, units bigint"
+        sales = "device_name string, barcode string, sale_day date, week_end date, units bigint, n_lines bigint"
         weeks = (
-            "model_name string, device_name string, week_end date, "
+            "model_name string, device_name string, week_end date, n_lines bigint, "
             "predicted_units double, actual_units bigint, absolute_error double"
         )
         layout = by_period(F.col("week_end"), period)
@@ -42,22 +52,23 @@ class ForecastMonitor(LiveTable):
     def apply(self, transactions: DataFrame, load: Load) -> None:
         if self._weeks.has(load):
             return
-        sold = daily_sales(transactions).join(self._forecasts, SERIES_DAY, "semi")
+        sold = daily_sales(transactions, F.count("*").alias("n_lines")).join(self._forecasts, SERIES_DAY, "semi")
         sold = materialize(sold.withColumn("week_end", week_end("sale_day")))
-        parts = self._sales.parts_of(sold)
-        self._sales.replace(load, parts, adding("units")(self._sales.read(parts), sold))
-        changed = self._summarize(self._forecasts.join(sold, CABINET_WEEK, "semi"), self._sales.read(parts))
-        unchanged = self._weeks.read(parts).join(sold, CABINET_WEEK, "anti")
-        self._weeks.replace(load, parts, changed.unionByName(unchanged))
+        self._sales.append(load, sold, _add_sales)
+        sales = self._sales.read(self._sales.parts_of(sold)).join(sold, CABINET_WEEK, "semi")
+        forecasts = self._forecasts.join(sold, CABINET_WEEK, "semi")
+        self._weeks.append(load, self._summarize(forecasts, _add_sales(sales, sales.limit(0))), _latest_weeks)
 
     @staticmethod
     def _summarize(forecasts: DataFrame, sales: DataFrame) -> DataFrame:
-        days = forecasts.join(sales.drop("week_end"), SERIES_DAY, "left").fillna(0, ["units"])
+        days = forecasts.join(sales.drop("week_end"), SERIES_DAY, "left").fillna(0, ["units", "n_lines"])
         return days.groupBy("model_name", *CABINET_WEEK).agg(
+            F.sum("n_lines").alias("n_lines"),
             F.sum("predictions").alias("predicted_units"),
             F.sum("units").alias("actual_units"),
             F.expr("sum(abs(units - predictions))").alias("absolute_error"),
         )
 
     def read(self) -> DataFrame:
-        return self._weeks.read()
+        versions = self._weeks.read()
+        return _latest_weeks(versions, versions.limit(0)).drop("n_lines")

@@ -71,14 +71,15 @@ def test_shuffled_batches_and_crashes_change_nothing(kind, after_two_crashes):
     after_two_crashes[kind].result()
 
 
-def test_a_load_counts_once_and_rewrites_only_its_own_months(spark, tmp_path):
+def test_a_load_counts_once_and_only_adds_to_its_own_months(spark, tmp_path):
     table = DailyDemand(spark, str(tmp_path))
     table.apply(transactions(spark, [{"sold_at": "2022-01-05"}, {"sold_at": "2022-03-05"}]), Load("first"))
     before = set(table.read().inputFiles())
     for _ in range(2):
         table.apply(transactions(spark, [{"sold_at": "2022-03-05", "total_count": 4}]), Load("late"))
     assert rows_of(table.read(), "units", "n_lines") == [(1, 1), (5, 2)]
-    assert {path.split("/")[-2] for path in before & set(table.read().inputFiles())} == {"part=20220101"}
+    after = set(table.read().inputFiles())
+    assert before < after and {path.split("/")[-2] for path in after - before} == {"part=20220301"}
     with pytest.raises(ValueError, match="stored by month, not by day"):
         DailyDemand(spark, str(tmp_path), period="day").read()
 
@@ -103,7 +104,7 @@ def bytes_under(folder) -> int:
     return sum(path.stat().st_size for path in folder.rglob("*.parquet"))
 
 
-@pytest.mark.parametrize("kind", [HourlyDemand, PriceShares, BundleCounts])
+@pytest.mark.parametrize("kind", [HourlyDemand, DailyDemand, PriceShares, BundleCounts])
 def test_small_batches_write_little_to_a_large_table_even_when_they_compact_it(kind, spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "MAX_APPENDS", 3)
     table, numbers = kind(spark, str(tmp_path)), F.explode(F.sequence(F.lit(100), F.lit(40_000)))
@@ -115,3 +116,22 @@ def test_small_batches_write_little_to_a_large_table_even_when_they_compact_it(k
         order = [{"order_id": number, "name_clean": name, "price": price} for name, price in (("a", 1.0), ("b", 2.0))]
         table.apply(transactions(spark, order), Load("till", number))
     assert size > 1_000_000 and bytes_under(tmp_path) - size < 10_000 and table.read().count() > n_rows
+
+
+def test_late_sales_and_refunds_correct_their_week_without_rewriting_the_fleet(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_APPENDS", 3)
+    log = spark.range(40_000).selectExpr(
+        "id AS forecast_id",
+        "timestamp_ntz'2022-03-01 00:00:00' AS issued_at",
+        "'RF' AS model_name",
+        "if(id = 0, 'lobby', md5(string(id))) AS device_name",
+        "'soup' AS barcode",
+        "date'2022-03-05' AS target_date",
+        "2.5D AS predicted_units",
+    )
+    table = ForecastMonitor(spark, str(tmp_path), log)
+    size, line = bytes_under(tmp_path), {"device_name": "lobby", "barcode": "soup", "sold_at": "2022-03-05"}
+    for number, (units, expected) in enumerate([(1, (1, 1.5)), (6, (7, 4.5)), (-4, (3, 0.5)), (-3, (0, 2.5))]):
+        table.apply(transactions(spark, [{**line, "total_count": units}]), Load("till", number))
+        assert rows_of(table.read().where("device_name = 'lobby'"), "actual_units", "absolute_error") == [expected]
+    assert size > 1_000_000 and bytes_under(tmp_path) - size < 20_000 and table.read().count() == 40_000

@@ -4,12 +4,13 @@ Two logistic classifiers see a document differently. The content view reads it:
 repetition. The metadata view has what a crawl index would say of the page: fields such as source and language, its
 size plain and compressed, and its layout in lines. In each round both score every unlabelled document, and some of
 those that one view is sure of become training examples for the other. Each view is calibrated on labels that
-neither trains on, and the final score multiplies their odds, as for independent evidence.
+neither trains on, and the final score multiplies their odds, as for independent evidence. A round that makes the
+score worse on those labels is undone, so that a confident but mistaken view can't mislead the other.
 """
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -18,22 +19,34 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.llm.arrays import binary_array, byte_lengths, flat_bytes
-from demandlake.llm.columns import document_key, over_texts, utf8
-from demandlake.llm.fitting import fit_logistic, labelled_sample, sample_groups, sigmoid
+from demandlake.llm.arrays import binary_array, byte_lengths, flat_bytes, slices_by_size
+from demandlake.llm.columns import CHUNK_BYTES, document_key, over_texts, utf8
+from demandlake.llm.fitting import (
+    SparseRows,
+    fit_logistic,
+    fit_sparse_logistic,
+    labelled_sample,
+    sample_groups,
+    sigmoid,
+)
 from demandlake.llm.lines import STYLE, Lines, style
 from demandlake.scratch import materialize
 
 VIEWS = ("content", "metadata")
 
 _STORED_TYPE = np.dtype("<f2")
+_STORED_WORD = np.dtype([("slot", "<u4"), ("count", "<f4")])
 _PAGE_MEASURES = 6
-_TEXT_FEATURES = pa.struct({"content": pa.binary(), "page": pa.binary()})
+_TEXT_FEATURES = pa.struct({"style": pa.binary(), "words": pa.binary(), "page": pa.binary()})
 
 
 @dataclass(frozen=True)
 class CoTrainingSettings:
-    """A view is fitted on at most ``max_labelled + rounds * per_round`` rows, whatever the size of the corpus."""
+    """A view is fitted on at most ``max_labelled + rounds * per_round`` rows, whatever the size of the corpus.
+
+    Words are hashed into ``word_slots``. A round is undone if the mean held-out log loss then lies more than
+    ``loss_tolerance`` above the lowest so far.
+    """
 
     metadata_columns: tuple[str, ...] = ("source", "lang")
     max_labelled: int = 4000
@@ -41,20 +54,22 @@ class CoTrainingSettings:
     per_round: int = 500
     confidence: float = 0.95
     pseudo_label_weight: float = 0.5
-    word_slots: int = 128
+    word_slots: int = 1 << 18
     field_slots: int = 128
     penalty: float = 0.3
     threshold: float = 0.5
+    loss_tolerance: float = 0.002
 
 
 @dataclass(frozen=True)
 class Exchange:
-    """The pseudo-labels that one view gave the other in a round."""
+    """The pseudo-labels that one view gave the other in a round, and whether that round was ``kept``."""
 
     round: int
     teacher: str
     n_good: int
     n_bad: int
+    kept: bool
 
 
 @dataclass(frozen=True)
@@ -71,8 +86,10 @@ def _text_features(texts: pa.Array, word_slots: int) -> pa.Array:
     lines = Lines(texts)
     total = {name: lines.per_text(counts) for name, counts in lines.counts.items()}
     slot = np.fromiter(map(zlib.crc32, lines.vocabulary.to_pylist()), np.int64) % word_slots
-    bag = np.bincount(lines.word_text * word_slots + slot[lines.word_code], minlength=len(texts) * word_slots)
-    content = np.column_stack([style(total), bag.reshape(-1, word_slots) / np.maximum(total["words"], 1)[:, None]])
+    cells, counts = np.unique(lines.word_text.astype(np.int64) * word_slots + slot[lines.word_code], return_counts=True)
+    held = np.empty(len(cells), _STORED_WORD)
+    held["slot"], held["count"] = cells % word_slots, counts
+    words = binary_array(held.view(np.uint8), np.bincount(cells // word_slots, minlength=len(texts)) * held.itemsize)
 
     compress = zstandard.ZstdCompressor(level=1).compress
     compressed, size = np.array([len(compress(text)) for text in texts.to_pylist()]), byte_lengths(texts) + 1
@@ -85,7 +102,7 @@ def _text_features(texts: pa.Array, word_slots: int) -> pa.Array:
         matrix = np.ascontiguousarray(matrix, _STORED_TYPE)
         return binary_array(matrix.ravel().view(np.uint8), np.full(len(matrix), matrix[0].nbytes))
 
-    return pa.StructArray.from_arrays([packed(content), packed(page)], fields=list(_TEXT_FEATURES))
+    return pa.StructArray.from_arrays([packed(style(total)), words, packed(page)], fields=list(_TEXT_FEATURES))
 
 
 def document_views(docs: DataFrame, settings: CoTrainingSettings = CoTrainingSettings()) -> DataFrame:
@@ -103,18 +120,26 @@ def document_views(docs: DataFrame, settings: CoTrainingSettings = CoTrainingSet
     return materialize(docs.select(document_key().alias("key"), views.alias("views")))
 
 
-def _matrices(views: pa.StructArray, settings: CoTrainingSettings) -> dict[str, np.ndarray]:
-    content, page, fields = views.flatten()
-    one_hot = np.zeros((len(views), settings.field_slots))
-    one_hot[fields.value_parent_indices().to_numpy(), fields.flatten().to_numpy()] = 1
+def _matrix(views: pa.StructArray, view: str, settings: CoTrainingSettings) -> SparseRows:
+    """One view's features. A text's word counts are scaled to a vector of length 1, so that long texts aren't surer."""
+    of_style, words, page, fields = views.flatten()
 
     def unpacked(rows: pa.Array, width: int) -> np.ndarray:
         return flat_bytes(rows)[0].view(_STORED_TYPE).reshape(-1, width).astype(np.float64)
 
-    return {
-        "content": unpacked(content, len(STYLE) + settings.word_slots),
-        "metadata": np.column_stack([unpacked(page, _PAGE_MEASURES), one_hot]),
-    }
+    if view == "metadata":
+        row, slot = fields.value_parent_indices().to_numpy(), fields.flatten().to_numpy()
+        return SparseRows(unpacked(page, _PAGE_MEASURES), row, slot, np.ones(len(row)), settings.field_slots)
+    held = flat_bytes(words)[0].view(_STORED_WORD)
+    row, counts = np.arange(len(views)).repeat(byte_lengths(words) // held.itemsize), held["count"].astype(np.float64)
+    value = counts / np.sqrt(np.bincount(row, counts**2))[row]
+    return SparseRows(unpacked(of_style, len(STYLE)), row, held["slot"], value, settings.word_slots)
+
+
+def _log_odds(views: pa.StructArray, model: QualityModel) -> np.ndarray:
+    """A row of log-odds for each view, and a last one for both together."""
+    odds = [_matrix(views, view, model.settings) @ own[:-1] + own[-1] for view, own in model.coefficients.items()]
+    return np.array([*odds, sum(odds) - model.prior_log_odds])
 
 
 def _chances(model: QualityModel) -> Column:
@@ -122,53 +147,49 @@ def _chances(model: QualityModel) -> Column:
 
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for views in batches:
-            matrices = _matrices(views, model.settings)
-            odds = [matrices[view] @ model.coefficients[view][:-1] + model.coefficients[view][-1] for view in VIEWS]
-            chances = sigmoid(np.array([*odds, sum(odds) - model.prior_log_odds]))
-            # Rounding hides the last digits, which depend on how the matrix product was blocked.
-            yield pa.StructArray.from_arrays(list(chances.round(6)), [*VIEWS, "combined"])
+            for rows in slices_by_size(byte_lengths(views.field("words")), CHUNK_BYTES):
+                chances = sigmoid(_log_odds(views[rows], model))
+                # Rounding hides the last digits, which depend on how the matrix product was blocked.
+                yield pa.StructArray.from_arrays(list(chances.round(6)), [*VIEWS, "combined"])
 
     return F.arrow_udf(score, "content double, metadata double, combined double")("views")
 
 
-def _fit(labelled: pa.Table, taught: list[pa.Table], settings: CoTrainingSettings) -> QualityModel:
-    """Fit each view on three quarters of the labels and on the other view's lessons; calibrate it on the rest."""
+def _fit(training: pa.Table, held_out: pa.Table, taught: list[pa.Table], settings: CoTrainingSettings) -> QualityModel:
+    """Fit each view on the training labels and on the other view's lessons; calibrate it on the held-out labels."""
 
-    def examples(table: pa.Table, view: str, weight: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        features = _matrices(table["views"].combine_chunks(), settings)[view]
-        return features, table["good"].to_numpy().astype(np.float64), np.full(len(table), weight)
+    def examples(table: pa.Table, view: str) -> tuple[SparseRows, np.ndarray]:
+        return _matrix(table["views"].combine_chunks(), view, settings), table["good"].to_numpy().astype(np.float64)
 
     def fit_view(view: str) -> np.ndarray:
-        held_out = np.arange(len(labelled)) % 4 == 3
-        parts = [examples(labelled.filter(~held_out), view, 1.0)]
-        for lessons in taught:
-            from_other = lessons.filter(lessons["teacher"].to_numpy() != view)
-            parts.append(examples(from_other, view, settings.pseudo_label_weight))
-        features, targets, weights = map(np.concatenate, zip(*parts))
-        centre = features.sum(axis=0) / max(len(features), 1)
-        fitted = fit_logistic(features - centre, targets, weights, settings.penalty)
-        fitted[-1] -= centre @ fitted[:-1]
-
-        features, good, weights = examples(labelled.filter(held_out), view, 1.0)
+        from_other = [lessons.filter(lessons["teacher"].to_numpy() != view) for lessons in taught]
+        table = pa.concat_tables([training, *from_other], promote_options="default")
+        weights = np.where(np.arange(len(table)) < len(training), 1.0, settings.pseudo_label_weight)
+        fitted = fit_sparse_logistic(*examples(table, view), weights, settings.penalty)
+
+        features, good = examples(held_out, view)
         if not 0 < good.sum() < len(good):
             return fitted
         # Platt's targets stop short of 0 and 1, so that a perfect split doesn't make a view infinitely sure.
         targets = np.where(good, 1 - 1 / (good.sum() + 2), 1 / (len(good) - good.sum() + 2))
-        slope, shift = fit_logistic(features @ fitted[:-1] + fitted[-1], targets, weights, 1e-3)
+        slope, shift = fit_logistic((features @ fitted[:-1] + fitted[-1])[:, None], targets, np.ones(len(good)), 1e-3)
         return np.append(slope * fitted[:-1], slope * fitted[-1] + shift)
 
-    n_good = int(labelled["good"].to_numpy().sum())
-    prior = np.log((n_good + 1) / (len(labelled) - n_good + 1))
-    return QualityModel({view: fit_view(view) for view in VIEWS}, prior, settings, _exchanges(taught))
+    good = np.append(training["good"].to_numpy(), held_out["good"].to_numpy())
+    prior = np.log((good.sum() + 1) / (len(good) - good.sum() + 1))
+    return QualityModel({view: fit_view(view) for view in VIEWS}, prior, settings)
+
+
+def _log_loss(labelled: pa.Table, model: QualityModel) -> float:
+    """The combined score's mean log loss on these labels; 0 without any."""
+    odds = _log_odds(labelled["views"].combine_chunks(), model)[-1]
+    return np.logaddexp(0, np.where(labelled["good"].to_numpy(), -odds, odds)).sum() / max(len(odds), 1)
 
 
-def _exchanges(taught: list[pa.Table]) -> list[Exchange]:
-    exchanges = []
-    for number, lessons in enumerate(taught, start=1):
-        for view in VIEWS:
-            good = lessons["good"].to_numpy()[lessons["teacher"].to_numpy() == view]
-            exchanges.append(Exchange(number, view, int(good.sum()), len(good) - int(good.sum())))
-    return exchanges
+def _exchanges(number: int, lessons: pa.Table, kept: bool) -> Iterator[Exchange]:
+    for view in VIEWS:
+        good = lessons["good"].to_numpy()[lessons["teacher"].to_numpy() == view]
+        yield Exchange(number, view, int(good.sum()), len(good) - int(good.sum()), kept)
 
 
 def _confident(unlabelled: DataFrame, model: QualityModel) -> DataFrame:
@@ -203,16 +224,22 @@ def cotrain(views: DataFrame, labels: DataFrame, settings: CoTrainingSettings =
         return rows.withColumn("order", F.xxhash64(*chosen.columns)).toArrow().sort_by("order")
 
     used = labelled_sample(views, labels, settings.max_labelled)
-    labelled, taught = fetch(used), []
-    model = _fit(labelled, taught, settings)
-    for _ in range(settings.rounds):
+    labelled, taught, exchanges = fetch(used), [], []
+    every_fourth = np.arange(len(labelled)) % 4 == 3
+    training, held_out = labelled.filter(~every_fourth), labelled.filter(every_fourth)
+    model = _fit(training, held_out, taught, settings)
+    lowest_loss = _log_loss(held_out, model)
+    for number in range(1, settings.rounds + 1):
         chosen = _confident(views.join(F.broadcast(used), "key", "left_anti"), model)
         if len(lessons := fetch(chosen)) == 0:
             break
-        taught.append(lessons)
         used = used.select("key").union(chosen.select("key"))
-        model = _fit(labelled, taught, settings)
-    return model
+        tried = _fit(training, held_out, [*taught, lessons], settings)
+        loss = _log_loss(held_out, tried)
+        if kept := bool(loss <= lowest_loss + settings.loss_tolerance):
+            model, taught, lowest_loss = tried, [*taught, lessons], min(loss, lowest_loss)
+        exchanges += _exchanges(number, lessons, kept)
+    return replace(model, exchanges=exchanges)
 
 
 def score_quality(views: DataFrame, model: QualityModel) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import deque
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 from itertools import starmap
 
@@ -65,13 +66,51 @@ def minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], start:
     return point
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix of a few ``dense`` columns and then ``n_slots`` more, given by each ``value`` that isn't zero."""
+
+    dense: np.ndarray
+    row: np.ndarray
+    slot: np.ndarray
+    value: np.ndarray
+    n_slots: int
+
+    # Makes numpy leave ``vector @ rows`` to this class.
+    __array_ufunc__ = None
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        return len(self.dense), self.dense.shape[1] + self.n_slots
+
+    def __matmul__(self, coefficients: np.ndarray) -> np.ndarray:
+        of_dense, of_slots = np.split(coefficients, [self.dense.shape[1]])
+        return self.dense @ of_dense + np.bincount(self.row, self.value * of_slots[self.slot], len(self.dense))
+
+    def __rmatmul__(self, weights: np.ndarray) -> np.ndarray:
+        return np.append(weights @ self.dense, np.bincount(self.slot, self.value * weights[self.row], self.n_slots))
+
+
+def fit_logistic(
+    features: np.ndarray | SparseRows, targets: np.ndarray, weights: np.ndarray, penalty: float
+) -> np.ndarray:
     """Ridge-penalized coefficients for targets from 0 to 1, the intercept last. No rows give all zeros."""
-    features = np.column_stack([features, np.ones(len(features))])
 
     def loss(coefficients: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = features @ coefficients
+        logits = features @ coefficients[:-1] + coefficients[-1]
         value = weights @ (np.logaddexp(0, logits) - targets * logits) + penalty * (coefficients @ coefficients) / 2
-        return value, (weights * (sigmoid(logits) - targets)) @ features + penalty * coefficients
+        errors = weights * (sigmoid(logits) - targets)
+        return value, np.append(errors @ features, errors.sum()) + penalty * coefficients
+
+    return minimize(loss, np.zeros(features.shape[1] + 1))
+
 
-    return minimize(loss, np.zeros(features.shape[1]))
+def fit_sparse_logistic(rows: SparseRows, targets: np.ndarray, weights: np.ndarray, penalty: float) -> np.ndarray:
+    """``fit_logistic`` with the dense columns centred, at a cost that follows the slots in use; the others get 0."""
+    centre = rows.dense.sum(axis=0) / max(len(rows.dense), 1)
+    in_use, slot = np.unique(rows.slot, return_inverse=True)
+    narrow = SparseRows(rows.dense - centre, rows.row, slot, rows.value, len(in_use))
+    of_dense, of_used, intercept = np.split(fit_logistic(narrow, targets, weights, penalty), [len(centre), -1])
+    of_slots = np.zeros(rows.n_slots)
+    of_slots[in_use] = of_used
+    return np.concatenate([of_dense, of_slots, intercept - centre @ of_dense])

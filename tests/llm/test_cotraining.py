@@ -1,6 +1,7 @@
 """Co-training, by accuracy and calibration on documents whose labels were held back."""
 
 import random
+import zlib
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandlake.llm import queries
 from demandlake.llm.cotraining import CoTrainingSettings, cotrain, document_views, score_quality
-from demandlake.llm.fitting import fit_logistic, sample_groups, sigmoid
+from demandlake.llm.fitting import fit_logistic, labelled_sample, sample_groups, sigmoid
 from tests.llm.corpus import junk, prose, tuples, with_clashing_columns
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -72,6 +73,82 @@ def test_the_views_teach_each_other_what_no_label_shows(spark):
     assert together["good elsewhere"] > 0.95
 
 
+def on_a_topic(seed: int, topic: int, n_words: int = 60, vocabulary: int = 1500) -> str:
+    """Made-up words of equal length and shape, from one of two vocabularies that have none in common."""
+    numbers = random.Random(seed).choices(range(topic, 2 * vocabulary, 2), k=n_words)
+    return " ".join("".join(random.Random(number).choices("bdegiklmnoprstu", k=7)) for number in numbers)
+
+
+def test_classes_that_differ_only_in_vocabulary_are_told_apart(spark):
+    docs = spark.createDataFrame([(n, on_a_topic(n, n % 2), "en", "web") for n in range(600)], DOCUMENTS)
+    views = document_views(docs)
+    model = cotrain(views, spark.createDataFrame([(n, n % 2) for n in range(200)], LABELS), ONE_ROUND)
+    unseen = score_quality(views, model).where("doc_id >= 200").toPandas()
+    assert (unseen.kept == unseen.doc_id % 2).all()
+
+
+def test_a_round_that_harms_the_held_out_labels_is_undone(spark):
+    """The unlabelled pages of each site are the opposite of its labelled ones, so each view misleads the other."""
+    sites = ["farm", "library"] * 100 + ["library", "farm"] * 200
+    rows = [(n, on_a_topic(n, n % 2, vocabulary=100), "en", site) for n, site in enumerate(sites)]
+    views = document_views(spark.createDataFrame(rows, DOCUMENTS))
+    labels = spark.createDataFrame([(n, n % 2) for n in range(200)], LABELS)
+    alone, tried = (cotrain(views, labels, CoTrainingSettings(rounds=n, per_round=300, confidence=0.8)) for n in (0, 1))
+    assert [(given.n_good + given.n_bad, given.kept) for given in tried.exchanges] == [(300, False)] * 2
+    assert tuples(score_quality(views, tried)) == tuples(score_quality(views, alone))
+
+
+def newton_log_odds(features: np.ndarray, rows: list[int], targets, weights, penalty: float) -> np.ndarray:
+    """Everyone's log-odds by a ridge logistic regression on some rows, with dense matrices and Newton's method."""
+    features = np.column_stack([features, np.ones(len(features))])
+    fitting, coefficients = features[rows], np.zeros(features.shape[1])
+    for _ in range(25):
+        chance = sigmoid(fitting @ coefficients)
+        curvature = fitting.T * (weights * chance * (1 - chance)) @ fitting + penalty * np.eye(len(coefficients))
+        coefficients -= np.linalg.solve(curvature, fitting.T @ (weights * (chance - targets)) + penalty * coefficients)
+    return features @ coefficients
+
+
+def test_scores_equal_plain_co_training_on_one_machine(spark):
+    rng, n_docs, n_labelled = random.Random(1), 300, 120
+    good = np.arange(n_docs) % 2
+    texts = [f"{on_a_topic(n, n % 2, 12, 40)} {on_a_topic(-n, rng.randrange(2), n % 17, 40)}" for n in range(n_docs)]
+    rows = [(n, texts[n], "en", ["farm", "library"][n % 2] if rng.random() < 0.6 else "blog") for n in range(n_docs)]
+    settings = CoTrainingSettings(rounds=1, confidence=0.8, loss_tolerance=np.inf)
+    views = document_views(spark.createDataFrame(rows, DOCUMENTS))
+    labels = spark.createDataFrame([(n, n % 2) for n in range(n_labelled)], LABELS)
+    dealt = labelled_sample(views, labels, n_labelled).orderBy(F.xxhash64("key", "good")).collect()
+    held_out = [row.key.doc_id for row in dealt[3::4]]
+    training = sorted(set(range(n_labelled)) - set(held_out))
+    stored = [row.views for row in views.orderBy("key.doc_id").collect()]
+
+    def features(measures: str, slots: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+        in_use = sorted(set().union(*slots))
+        counts = np.array([[own.count(slot) for slot in in_use] for own in slots], float)
+        return np.array([np.frombuffer(row[measures], "<f2") for row in stored], float), counts
+
+    style, words = features("style", [[zlib.crc32(word) % 2**18 for word in text.encode().split()] for text in texts])
+    content = style, words / np.linalg.norm(words, axis=1, keepdims=True)
+    metadata = features("page", [row["fields"] for row in stored])
+
+    def calibrated(view: tuple[np.ndarray, np.ndarray], teacher: np.ndarray) -> np.ndarray:
+        lessons = [n for n in range(n_labelled, n_docs) if sigmoid(abs(teacher[n])) >= settings.confidence]
+        matrix = np.column_stack([view[0] - view[0][training + lessons].mean(axis=0), view[1]])
+        weights = np.repeat([1, settings.pseudo_label_weight], [len(training), len(lessons)])
+        targets = np.append(good[training], teacher[lessons] > 0)
+        odds = newton_log_odds(matrix, training + lessons, targets, weights, settings.penalty)
+        n_bad, n_good = np.bincount(good[held_out])
+        softened = np.where(good[held_out], (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
+        return newton_log_odds(odds, held_out, softened, 1, 1e-3)
+
+    by_content, by_metadata = (calibrated(view, np.zeros(n_docs)) for view in (content, metadata))
+    expected = sigmoid(calibrated(content, by_metadata) + calibrated(metadata, by_content))
+    model = cotrain(views, labels, settings)
+    assert all(given.n_good and given.n_bad for given in model.exchanges)
+    scores = score_quality(views, model).orderBy("doc_id").toPandas().quality_score
+    assert scores.to_numpy() == pytest.approx(expected, abs=1e-3)
+
+
 def test_odd_rows_and_labels(spark):
     rows = [(n, junk(n) if n % 2 else prose(n), "en", "web") for n in range(80)]
     odd = [(None, prose(-1), None, None), (90, junk(1), None, "web"), (90, junk(1), None, "web"), (91, None, "", "")]

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from demandlake.llm.arrays import binary_array, byte_lengths, differs_from_previous, expand, slices_by_size
 from demandlake.llm.columns import utf8
 from demandlake.llm.tokens import ID_TYPE, Encoder
+from demandlake.operators.joins import join_lookup
 from demandlake.scratch import materialize
 
 _ENCODED_AT_ONCE = 4 << 20
@@ -129,6 +130,24 @@ def _pack_shard(shard: pa.Table, settings: PackingSettings) -> pa.Table:
     return pa.table({"piece": pieces.take(order), "sequence_id": sequence_ids, "offset": offsets})
 
 
+def _in_dealing_order(stored: DataFrame, shard_pieces: int) -> DataFrame:
+    """Each stored ``piece`` with the hash that gives its shard and its ``order`` there.
+
+    Where more than ``shard_pieces`` would share a hash, their places in the stored files tell them apart.
+    """
+    file = stored.metadataColumn("_metadata")
+    rows = stored.select(
+        F.xxhash64("doc_id", "start", "length", "doc_tokens").alias("order"),
+        F.xxhash64(F.substring_index(file["file_name"], "-", 2), file["row_index"]).alias("place"),
+        F.struct("*").alias("piece"),
+    )
+    crowded = materialize(rows.groupBy("order").count().where(F.col("count") > shard_pieces))
+    if not crowded.isEmpty():
+        rows = join_lookup(rows, crowded, ["order"], "left", salt_by="place")
+        rows = rows.withColumn("order", F.nvl2("count", "place", "order"))
+    return rows.select("order", "piece")
+
+
 def assign_sequences(pieces: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, gapless from 0, in place of columns so named.
 
@@ -136,13 +155,16 @@ def assign_sequences(pieces: DataFrame, settings: PackingSettings = PackingSetti
     ``start``, ``length`` and ``doc_tokens``; so the layout doesn't depend on partitioning or on retried tasks. Other
     columns are carried along: drop ``ids`` first to shuffle only the layout. Repeated rows are each packed. A
     length that is null or doesn't fit is an error, and no rows give none.
+
+    Over ``shard_pieces`` that agree in all four, as under a null or much repeated id, are spread over all shards.
+    Only then does the layout follow the input's partitioning; retried tasks still repeat it.
     """
     pieces = materialize(pieces.drop("sequence_id", "offset"))
-    order = F.xxhash64("doc_id", "start", "length", "doc_tokens")
-    shard = F.pmod(order, F.lit(pieces.count() // settings.shard_pieces + 1))
+    shard = F.pmod("order", F.lit(pieces.count() // settings.shard_pieces + 1))
     layout = StructType().add("piece", pieces.schema).add("sequence_id", "long").add("offset", "long")
     return (
-        pieces.select(shard.alias("shard"), order.alias("order"), F.struct("*").alias("piece"))
+        _in_dealing_order(pieces, settings.shard_pieces)
+        .withColumn("shard", shard)
         .groupBy("shard")
         .applyInArrow(lambda rows: _pack_shard(rows, settings), layout)
         .select("piece.*", "sequence_id", "offset")

@@ -3,7 +3,7 @@
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 from pathlib import Path
 
@@ -52,6 +52,38 @@ def test_each_class_fills_its_bins_with_a_fixed_count():
     assert contents == [[60], [51], [50, 34], [40, 45], [33, 26, 30], [41, 9, 20, 25]]
 
 
+def plain_harmonic_bins(lengths: list[int], capacity: int, n_classes: int) -> list[list[int]]:
+    """One length after another into its class's open bin; what is left over goes by first fit, longest first."""
+    closed, waiting, shared = [], defaultdict(list), []
+    for length in lengths:
+        k = min(capacity // length, n_classes)
+        waiting[k].append(length)
+        if k < n_classes and len(waiting[k]) == k:
+            closed.append(waiting.pop(k))
+    for length in sorted((length for rest in waiting.values() for length in rest), reverse=True):
+        if (roomy := next((held for held in shared if sum(held) + length <= capacity), None)) is None:
+            shared.append(roomy := [])
+        roomy.append(length)
+    return closed + shared
+
+
+@given(lengths=st.lists(st.integers(1, 60), min_size=1, max_size=200), n_classes=st.integers(2, 9))
+def test_bins_equal_those_of_a_plain_packer(lengths, n_classes):
+    bins = packing.harmonic_bins(np.array(lengths), PackingSettings(capacity=60, n_classes=n_classes))
+    contents = [np.array(lengths)[bins == number].tolist() for number in range(bins.max() + 1)]
+    assert sorted(map(sorted, contents)) == sorted(map(sorted, plain_harmonic_bins(lengths, 60, n_classes)))
+
+
+def test_many_equal_pieces_under_one_id_are_spread_over_the_shards(spark):
+    pieces = spark.range(6000).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS doc_id", "0L AS start", "10L AS length", "10L AS doc_tokens", "id AS _metadata"
+    )
+    packed = packing.assign_sequences(pieces, PackingSettings(capacity=40, shard_pieces=100)).collect()
+    assert sorted(piece["_metadata"] for piece in packed) == list(range(6000))
+    assert len({(piece.sequence_id, piece.offset) for piece in packed}) == 6000
+    assert max(Counter(piece.sequence_id >> 32 for piece in packed).values()) < 150
+
+
 def test_cuts_are_few_and_can_be_turned_off():
     plans = packing.cutting_plans(PackingSettings())
     assert all(sum(plan) == length and len(plan) <= 4 for length, plan in enumerate(plans))

@@ -10,6 +10,8 @@ import zlib
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import lru_cache, reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake import files
+from demandlake.operators.joins import spread
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
@@ -28,6 +31,10 @@ _CHUNK_BYTES = 1 << 14
 _BLOCK_BYTES = 2 << 20
 _BLOCKS_KEPT = 4
 
+# A shard of pages holds about this many times an archive's size before compression, so that few archives end short.
+_SHARD_ARCHIVES = 16
+_HEADER_BYTES = 300
+
 # A header line that runs on for longer is taken for damage.
 _MAX_LINE_BYTES = 64 << 20
 
@@ -67,30 +74,44 @@ def resource_record(page_id: int | None, url: str | None, html: bytes | None, cr
     return f"WARC/1.1{header}".encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
+def _filled(members: Iterator[bytes], archive_bytes: int) -> Iterator[bytes]:
+    content = bytearray()
+    for member in members:
+        content += member
+        if len(content) >= archive_bytes:
+            yield bytes(content)
+            content.clear()
+    if content:
+        yield bytes(content)
+
+
 def pack_archives(pages: DataFrame, crawled_at: str, archive_bytes: int = 64 << 20) -> DataFrame:
     """``archive`` names and ``content`` for all pages (``page_id``, ``url``, ``html``), one gzip member per record.
 
-    Like a crawler, each task fills one archive after another, closing it on reaching ``archive_bytes``, so nothing
-    is shuffled. A page of any size is one record, repeated rows are each written, and no rows give no archives.
+    Records are dealt to shards by id and URL. Each shard fills one archive after another in order of id, closing it on
+    reaching ``archive_bytes``. So the same pages give the same bytes however they are partitioned, and a replica can be
+    made again. A page of any size is one record, repeated rows are each written, and no rows give no archives.
     """
 
-    def archive(part: int, number: int, members: list[bytes]) -> pa.RecordBatch:
-        return pa.record_batch({"archive": [f"pages-{part:05d}-{number:05d}.warc.gz"], "content": [b"".join(members)]})
+    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            fields = (batch[name].to_pylist() for name in ("page_id", "url", "html"))
+            records = (resource_record(*page, crawled_at) for page in zip(*fields))
+            members = pa.array((gzip.compress(record, compresslevel=1, mtime=0) for record in records), pa.binary())
+            yield batch.select(["shard", "page_id"]).append_column("member", members)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        members, n_bytes, number = [], 0, 0
-        for batch in batches:
-            for part, *page in zip(*(column.to_pylist() for column in batch.columns)):
-                members.append(gzip.compress(resource_record(*page, crawled_at), compresslevel=1, mtime=0))
-                n_bytes += len(members[-1])
-                if n_bytes >= archive_bytes:
-                    yield archive(part, number, members)
-                    members, n_bytes, number = [], 0, number + 1
-        if members:
-            yield archive(part, number, members)
-
-    rows = pages.select(F.spark_partition_id(), "page_id", "url", F.col("html").cast("binary"))
-    return rows.mapInArrow(pack, "archive string, content binary")
+        rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["member"].to_pylist()))
+        for shard, own in groupby(rows, itemgetter(0)):
+            for number, content in enumerate(_filled(map(itemgetter(1), own), archive_bytes)):
+                yield pa.record_batch({"archive": [f"pages-{shard:05d}-{number:05d}.warc.gz"], "content": [content]})
+
+    pages = pages.select(F.col("page_id").cast("long"), "url", F.col("html").cast("binary"))
+    n_bytes = pages.agg(F.sum(F.coalesce(F.length("html"), F.lit(0)) + _HEADER_BYTES)).first()[0] or 0
+    shard = F.pmod(F.xxhash64("page_id", "url"), F.lit(n_bytes // (_SHARD_ARCHIVES * archive_bytes) + 1))
+    members = pages.withColumn("shard", shard).mapInArrow(compress, "shard long, page_id long, member binary")
+    ordered = spread(members, "shard").sortWithinPartitions(*members.columns)
+    return ordered.mapInArrow(pack, "archive string, content binary")
 
 
 def write_archives(archives: DataFrame, folder: str) -> int:

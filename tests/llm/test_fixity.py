@@ -56,8 +56,9 @@ def test_pages_survive_the_trip_through_files(spark, tmp_path):
         warc.write_archives(archives, folders["here"])
     plain = b"".join(gzip.decompress(path.read_bytes()) for path in sorted((tmp_path / "here").iterdir()))
     records = list(warc.split_records(plain))
-    assert [part.block.decode() for part in records] == [html or "" for *_, html in rows]
-    assert records[0].fields["warc-target-uri"] == "http://a.test/%C3%A9%0D%0AX:%20y"
+    uris = ["http://a.test/%C3%A9%0D%0AX:%20y", *(url or "about:blank" for _, url, _ in rows[1:])]
+    written = [(part.fields["warc-target-uri"], part.block.decode()) for part in records]
+    assert sorted(written) == sorted(zip(uris, (html or "" for *_, html in rows)))
     audit = audit_replicas(merkle_trees(warc.read_replicas(spark, folders)), list(folders))
     assert n_files > 2 and tuples(audit, "status") == [("intact",)] * 2 * n_files
 
@@ -135,3 +136,11 @@ def test_no_rows_give_none(spark):
     assert audit_replicas(trees_of(spark, []), ["a", "b"], SHAPE).collect() == []
     with pytest.raises(ValueError):
         audit_replicas(trees_of(spark, []), ["a", "a"], SHAPE)
+
+
+def test_the_same_pages_give_the_same_archives_however_they_are_partitioned(spark):
+    rows = [(n % 150 or None, f"https://example.com/{n}", f"<p>{n}</p>" * 40) for n in range(200)]
+    pages = spark.createDataFrame(rows + rows[:5], PAGES)
+    first, second = (tuples(warc.pack_archives(dealt, WHEN, 2000)) for dealt in (pages, pages.repartition(3)))
+    assert first == second and len({name[:11] for name, _ in first}) > 1
+    assert sum(len(list(warc.split_records(bytes(content)))) for _, content in first) == 205

@@ -1,11 +1,13 @@
 """Connected components: of a few links inside a task, and of any number across the cluster."""
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.llm.salting import group_totals, join_totals, salted
-from demandlake.scratch import materialize
+from demandlake.scratch import Relay, materialize
 
 
 def spanning_links(links: np.ndarray) -> np.ndarray:
@@ -43,6 +45,10 @@ def _small_star(links: DataFrame) -> DataFrame:
     return _with_lowest_neighbour(links).select(moved, "lowest").toDF("node", "other")
 
 
+def _contracted(links: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(links))).distinct()
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether each node either has no smaller neighbour, or has no other neighbour than that."""
     around = _both_ways(links).groupBy("node").agg(F.min("other").alias("low"), F.max("other").alias("high"))
@@ -56,7 +62,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     a number of steps that grows with the logarithm of a component's size. A link to itself or to null is ignored.
     """
     links = links.select(F.greatest(*links.columns), F.least(*links.columns)).toDF("node", "other")
-    links = materialize(links.where("node != other").distinct())
+    relay = Relay(links.sparkSession)
+    links = relay.store(links.where("node != other").distinct)
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))).distinct())
+        links = relay.store(partial(_contracted, links))
     return links.union(links.select("other", "other").distinct()).toDF("node", "root")

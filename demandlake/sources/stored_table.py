@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake import files
-from demandlake.scratch import materialize
 from demandlake.sources.sinks import new_run_id
 
 PERIODS = ("day", "week", "month")
@@ -137,13 +136,6 @@ class StoredTable:
         """Make ``rows`` the new content of ``parts``."""
         self._commit(load, rows, {part: runs for part, runs in self._state()["parts"].items() if part in parts})
 
-    def upsert(self, load: Load, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the parts that ``changes`` fall in by ``merge(stored rows of those parts, changes)``."""
-        if not self.has(load):
-            changes = materialize(changes)
-            parts = self.parts_of(changes)
-            self.replace(load, parts, merge(self.read(parts), changes))
-
     def _commit(self, load: Load, rows: DataFrame, replaced: Mapping[str, list[str]]) -> None:
         if self.has(load):
             return

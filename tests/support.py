@@ -3,8 +3,11 @@
 import importlib.util
 import os
 import random
-from collections.abc import Callable
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date, datetime
 
 import duckdb
@@ -186,3 +189,21 @@ def awkward_copy(source_dir: str, folder) -> str:
         tables[name] = rows + rng.sample(rows, len(rows) // 20) + [rows[len(rows) // 2]] * 200
         rng.shuffle(tables[name])
     return write_tables(folder, **tables)
+
+
+@contextmanager
+def traffic(spark) -> Iterator[Counter]:
+    """Once the block has ended, the bytes that its Spark jobs have ``shuffled`` and ``written``, and ``rows_written``."""
+    context, totals, tag = spark.sparkContext, Counter(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    inner, tracker = context._jsc.sc(), context.statusTracker()
+    inner.listenerBus().waitUntilEmpty()
+    for number in {n for job in inner.statusTracker().getJobIdsForTag(tag) for n in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(number):
+            stage = inner.statusStore().lastStageAttempt(number)
+            totals.update(shuffled=stage.shuffleWriteBytes(), written=stage.outputBytes())
+            totals.update(rows_written=stage.outputRecords())

@@ -26,12 +26,18 @@ class StoredInputs:
         self._lock, self._periods, self._tables = Lock(), None, None
 
     def of(self, periods: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The periods with their ``usual`` units and ``inputs``, and the distinct ``inputs`` among them."""
+        """The periods with their ``usual`` units and an ``input_no``, and the ``inputs`` of each such number.
+
+        The vectors are matched to the periods once, so that each model only has a short number to join by.
+        """
         with self._lock:
             if periods is not self._periods:
                 inputs = tree_inputs(self._features).alias("inputs")
                 rows = materialize(with_profiles(periods, self._profiles).select(*periods.columns, "usual", inputs))
-                self._periods, self._tables = periods, (rows, materialize(rows.select("inputs").distinct()))
+                numbered = rows.select("inputs").distinct().withColumn("input_no", F.monotonically_increasing_id())
+                distinct = materialize(numbered)
+                rows = materialize(join_lookup(rows, distinct, ["inputs"]).drop("inputs"))
+                self._periods, self._tables = periods, (rows, distinct)
             return self._tables
 
 
@@ -47,10 +53,10 @@ class ForecastModel(Model):
 
     def _transform(self, periods: DataFrame) -> DataFrame:
         rows, distinct = self._stored.of(periods)
-        vectors = spread(distinct, "inputs").withColumn("features", array_to_vector("inputs"))
-        relative = materialize(self.fitted.relative_demand(vectors).drop("features"))
+        vectors = spread(distinct, "input_no").withColumn("features", array_to_vector("inputs"))
+        relative = materialize(self.fitted.relative_demand(vectors).select("input_no", "prediction"))
         predictions = F.expr("prediction * usual").alias("predictions", metadata={"candidate": self._candidate})
-        return join_lookup(rows, relative, ["inputs"]).select(*periods.columns, predictions)
+        return join_lookup(rows, relative, ["input_no"]).select(*periods.columns, predictions)
 
 
 class ForecastEstimator(Estimator):

@@ -14,6 +14,7 @@ from demandlake.models.estimator import ForecastEstimator, ForecastEvaluator
 from demandlake.operators.folds import FoldPolicy, assign_folds
 from demandlake.operators.history import History
 from demandlake.schemas import SERIES, ddl
+from demandlake.sources.bucketed import buckets_for, materialize_by
 
 # The values tried for each setting of the random forest.
 FOREST_GRID = {
@@ -93,6 +94,7 @@ def search_settings(
         parallelism=parallelism,
     )
     folded = assign_folds(history.periods, [*SERIES, history.grain.period], policy, label="units")
+    folded = materialize_by(folded, SERIES, buckets_for(spark, n_rows))
     repeats = [folded.where(F.col("repeat_no") == repeat) for repeat in range(policy.repeats)]
     winners = {fitted.forecaster: fitted for fitted in (validator.fit(rows).bestModel.fitted for rows in repeats)}
     errors = [evaluator.scores[candidate] for candidate in range(len(tried))]

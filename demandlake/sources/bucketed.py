@@ -5,6 +5,7 @@ shuffle. Spark keeps such a layout in its catalog, so it is also noted beside th
 """
 
 import json
+import math
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake import files
+from demandlake.scratch import scratch_path
 from demandlake.sources.sinks import publish
 
 LAYOUT_FILE = "_layout.json"
@@ -21,6 +23,9 @@ LAYOUT_FILE = "_layout.json"
 HOT_BUCKET_BYTES = 1 << 30
 HOT_BUCKET_RATIO = 3
 
+# A task can sort an intermediate bucket of this many rows without spilling.
+ROWS_PER_BUCKET = 500_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -44,6 +49,24 @@ def _has_hot_bucket(spark: SparkSession, folder: str, n_buckets: int) -> bool:
     return n_used > 0 and largest > max(HOT_BUCKET_BYTES, HOT_BUCKET_RATIO * usual)
 
 
+def buckets_for(spark: SparkSession, n_rows: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_BUCKET))
+
+
+def materialize_by(rows: DataFrame, keys: Sequence[str], n_buckets: int) -> DataFrame:
+    """Like ``materialize``, but no later join, grouping or window by ``keys`` shuffles these rows again.
+
+    One task reads a whole bucket, so this is for keys that each have a bounded number of rows.
+    """
+    spark, table = rows.sparkSession, f"demandlake_{uuid.uuid4().hex}"
+    writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
+    writer.saveAsTable(table, "parquet", path=files.qualified(spark, scratch_path(spark, "buckets")))
+    stored = spark.table(table)
+    # The rows remember their files and buckets, so the catalog can forget the external table.
+    spark.sql(f"DROP TABLE {table}")
+    return stored
+
+
 def publish_bucketed(rows: DataFrame, output_dir: str, name: str, layout: Layout) -> None:
     """``publish`` the rows in this layout: one file per folder and bucket, or several where that would be large."""
     spark, table = rows.sparkSession, f"demandlake_{uuid.uuid4().hex}"

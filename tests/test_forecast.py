@@ -351,3 +351,12 @@ def test_runs_are_logged_with_their_model_and_predictions(spark, tiny_dir, tmp_p
     held_out = spark.read.csv(f"{run_dir}/backtest", header=True, escape='"').toPandas().groupby(SERIES).first()
     assert (first.n_series, first.mean_cv_error) == (len(folds), pytest.approx(folds.mean()))
     assert first.mean_mse_error_aggregated == pytest.approx(held_out.mean_squared_error.astype(float).mean())
+
+
+def test_a_candidate_is_scored_without_moving_input_vectors(history, nothing_fits_a_broadcast, capsys):
+    model = ForecastEstimator(RandomForest(n_trees=2), history.features).fit(history.train)
+    scored = model.transform(history.periods)
+    scored.explain("formatted")
+    assert "inputs#" not in capsys.readouterr().out
+    plain = model.fitted.predict(history.periods, F.lit(True))
+    assert rows_of(scored, *SERIES_DAY, "predictions") == rows_of(plain, *SERIES_DAY, "predictions")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake import files
+from demandlake.session import default_setting
 from demandlake.sources.sinks import new_run_id
 
 PERIODS = ("day", "week", "month")
@@ -20,6 +21,12 @@ PERIODS = ("day", "week", "month")
 # Once a part lies in this many runs, the next append merges the small ones among them.
 MAX_APPENDS = 32
 
+# Bulk rows are written by the tasks that read them if that puts this many into an average file.
+MIN_ROWS_PER_FILE = 5_000
+
+# Such a task sorts its rows by part. It reads this much Parquet, whose rows still fit in its memory.
+BULK_SPLIT = "32m"
+
 
 class Load(NamedTuple):
     """Names a load. A source that delivers many loads, such as a stream, numbers them upwards."""
@@ -112,12 +119,19 @@ class StoredTable:
         return [f"{self.path}/{run}" for run in runs if run not in in_use]
 
     def append(
-        self, load: Load, rows: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame] = DataFrame.unionByName
+        self,
+        load: Load,
+        rows: DataFrame,
+        merge: Callable[[DataFrame, DataFrame], DataFrame] = DataFrame.unionByName,
+        bulk: DataFrame | None = None,
     ) -> None:
-        """Write just these rows; now and then as ``merge(small earlier runs, rows)``, which keeps the files few."""
+        """Write just these rows; now and then as ``merge(small earlier runs, rows)``, which keeps the files few.
+
+        ``bulk`` are further rows, cheap to read twice and in no need of merging. Many of them go unshuffled.
+        """
         crowded = {part: runs for part, runs in self._state()["parts"].items() if len(runs) >= MAX_APPENDS}
         small = {part: self._small_runs(part, runs) for part, runs in crowded.items()}
-        self._commit(load, merge(self._read(small), rows) if small else rows, small)
+        self._commit(load, merge(self._read(small), rows) if small else rows, small, bulk)
 
     def _small_runs(self, part: str, runs: list[str]) -> list[str]:
         """The two smallest, and more while the next is no larger than those together.
@@ -132,16 +146,33 @@ class StoredTable:
                 total += size
         return chosen
 
-    def replace(self, load: Load, parts: list[str], rows: DataFrame) -> None:
-        """Make ``rows`` the new content of ``parts``."""
-        self._commit(load, rows, {part: runs for part, runs in self._state()["parts"].items() if part in parts})
+    def replace(self, load: Load, parts: list[str], rows: DataFrame, bulk: DataFrame | None = None) -> None:
+        """Make ``rows`` and ``bulk`` (see ``append``) the new content of ``parts``."""
+        self._commit(load, rows, {part: runs for part, runs in self._state()["parts"].items() if part in parts}, bulk)
 
-    def _commit(self, load: Load, rows: DataFrame, replaced: Mapping[str, list[str]]) -> None:
+    def _fills_files(self, bulk: DataFrame) -> bool:
+        placed = bulk.select(F.spark_partition_id().alias("task"), self.layout.part.alias("part"))
+        return (placed.groupBy("task", "part").count().agg(F.avg("count")).first()[0] or 0) >= MIN_ROWS_PER_FILE
+
+    def _write(self, folder: str, rows: DataFrame, bulk: DataFrame | None) -> None:
+        def gathered(some: DataFrame) -> DataFrame:
+            return some.withColumn("part", self.layout.part).hint("rebalance", "part")
+
+        if bulk is None:
+            gathered(rows).write.partitionBy("part").parquet(folder)
+            return
+        with default_setting(bulk.sparkSession, "spark.sql.files.maxPartitionBytes", BULK_SPLIT):
+            if self._fills_files(bulk):
+                placed = bulk.withColumn("part", self.layout.part).unionByName(gathered(rows))
+            else:
+                placed = gathered(bulk.unionByName(rows))
+            placed.write.partitionBy("part").parquet(folder)
+
+    def _commit(self, load: Load, rows: DataFrame, replaced: Mapping[str, list[str]], bulk: DataFrame | None) -> None:
         if self.has(load):
             return
         state, run = self._state(), new_run_id()
-        placed = rows.withColumn("part", self.layout.part).hint("rebalance", "part")
-        placed.write.partitionBy("part").parquet(f"{self.path}/{run}")
+        self._write(f"{self.path}/{run}", rows, bulk)
 
         parts = {part: sorted(set(runs) - set(replaced.get(part, []))) for part, runs in state["parts"].items()}
         for name in files.names_in(self.spark, f"{self.path}/{run}"):

@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.operators.prepare import START_DATE, prepare
+from demandlake.operators.screening import repeated_keys, screen
 from demandlake.schemas import TRANSACTIONS, ddl
-from demandlake.scratch import materialize
 from demandlake.sources.stored_table import Load, StoredTable, by_period
 from demandlake.streaming.live_table import LiveTable
 
 
 class PreparedLines(LiveTable):
-    """A line sent again is an exact copy, so it need only be looked for in the part of its business day."""
+    """A line sent again is an exact copy, so it need only be looked for in the part of its business day.
+
+    Only the ids of a load are shuffled, and the lines whose id may have come before or comes twice.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, rules: DataFrame, start_date: date = START_DATE, period="month"
@@ -26,10 +29,14 @@ class PreparedLines(LiveTable):
     def apply(self, transactions: DataFrame, load: Load) -> None:
         if self._lines.has(load):
             return
-        arrived = materialize(transactions.distinct())
-        known = self._lines.read(self._lines.parts_of(arrived)).select("line_id")
-        cleaned = prepare(arrived, self._rules, self._start_date).select(*TRANSACTIONS)
-        self._lines.append(load, cleaned.join(known, "line_id", "anti"))
+        known = self._lines.read(self._lines.parts_of(transactions)).select("line_id")
+        repeated = repeated_keys(transactions.select("line_id").union(known), "line_id")
+        suspect, clear = screen(transactions, repeated, "line_id")
+        unseen = suspect.distinct().join(known, "line_id", "anti")
+        self._lines.append(load, self._cleaned(unseen), bulk=self._cleaned(clear))
+
+    def _cleaned(self, lines: DataFrame) -> DataFrame:
+        return prepare(lines, self._rules, self._start_date).select(*TRANSACTIONS)
 
     def read(self) -> DataFrame:
         return self._lines.read()

@@ -30,8 +30,8 @@ def replay_as_stream(transactions: DataFrame, table: LiveTable, n_batches: int =
     """Fill a new table by landing the history as files and streaming those, in at least ``n_batches``."""
     spark = transactions.sparkSession
     landing = scratch_path(spark, "landing")
-    load = F.array_position(F.array(arrival_spans(transactions, n_batches)), True)
-    history = transactions.select(*table.columns, load.alias("load"))
-    history.hint("rebalance", "load").write.partitionBy("load").parquet(landing)
+    history = transactions.select(*table.columns)
+    for number, in_load in enumerate(arrival_spans(transactions, n_batches), 1):
+        transactions.where(in_load).select(*table.columns).write.parquet(f"{landing}/load={number}")
     n_files = len(files.input_files(spark.read.schema(history.schema).parquet(landing)))
     return table.catch_up(landing, max(1, n_files // n_batches))

@@ -1,13 +1,16 @@
 """The customer job: what to suggest to each known customer, from the neighbours of what they have bought."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlake.operators import hybrid
+from demandlake.operators.breadth import narrow_and_wide
+from demandlake.operators.copurchase import MAX_BASKET
 from demandlake.operators.joins import join_lookup, spread
 from demandlake.operators.offers import offer_products
 from demandlake.operators.prepare import START_DATE
@@ -17,6 +20,9 @@ from demandlake.scratch import materialize, short_lived_scratch
 from demandlake.sources.sinks import publish_all
 from demandlake.sources.tables import Data, optional_table
 
+# A task takes about this many of the customers' products, so that it can sort their proposals in memory.
+OWNED_PER_TASK = 100_000
+
 _OWNED = ["customer_id", "name_clean"]
 
 
@@ -31,32 +37,72 @@ class CustomerSettings:
             raise ValueError("the number of recommendations must be at least 1")
 
 
-def suggest_to_customers(lines: DataFrame, neighbours: DataFrame, how_many: int = 10) -> DataFrame:
-    """Each customer's best offers among the stored ``neighbours`` of their products, with something new in them.
-
-    Offers go by ``votes``, the products that propose them, then by the ``best_rank`` that one of those gives them,
-    then by name. ``because_of`` is that product. Every shuffle is by customer and product or offer, and lists are cut
-    before they meet, so a card that has bought everything is no burden.
-    """
-    owned = materialize(lines.select(*_OWNED).distinct())
+def _votes(proposals: DataFrame) -> DataFrame:
     strongest = F.expr("min(struct(neighbour_rank AS best_rank, name_clean AS because_of))")
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("votes"), "best_rank", "offer")
     return (
-        join_lookup(spread(owned, *_OWNED), neighbours, ["name_clean"], salt_by="customer_id")
-        .groupBy("customer_id", F.col("neighbour").alias("offer"))
+        proposals.groupBy("customer_id", F.col("neighbour").alias("offer"))
         .agg(F.count("*").alias("votes"), strongest.alias("best"))
         .select("customer_id", "offer", "votes", "best.*")
+    )
+
+
+def _offers_by_list(owned: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """A customer's products meet before they are multiplied by their neighbours, so no single proposal is shuffled."""
+    spark = owned.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(owned.count() / OWNED_PER_TASK))
+    entry = F.struct("neighbour", "neighbour_rank", offer_products("neighbour").alias("parts"))
+    lists = materialize(neighbours.groupBy("name_clean").agg(F.collect_list(entry).alias("entries")))
+
+    def is_new(name: Column) -> Column:
+        return ~F.array_contains("products", name)
+
+    def proposals(product: Column) -> Column:
+        new = F.filter(product["entries"], lambda one: is_new(one["neighbour"]) & F.exists(one["parts"], is_new))
+        return F.transform(new, lambda one: one.dropFields("parts").withField("name_clean", product["name_clean"]))
+
+    # After a broadcast join the rows still lie by customer, and Spark leaves the second shuffle out.
+    listed = join_lookup(owned.repartition(n_tasks, "customer_id"), lists, ["name_clean"], "left", "customer_id")
+    proposing = F.when(F.isnotnull("entries"), F.struct("name_clean", "entries"))
+    return _votes(
+        listed.repartition(n_tasks, "customer_id")
+        .groupBy("customer_id")
+        .agg(F.collect_list("name_clean").alias("products"), F.collect_list(proposing).alias("proposing"))
+        .select("customer_id", F.inline(F.flatten(F.transform("proposing", proposals))))
+    )
+
+
+def _offers_by_join(owned: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """Every shuffle is by customer and product or offer, so a card that has bought everything is no burden."""
+    return (
+        _votes(join_lookup(spread(owned, *_OWNED), neighbours, ["name_clean"], salt_by="customer_id"))
         .join(owned.withColumnRenamed("name_clean", "offer"), ["customer_id", "offer"], "anti")
         .withColumn("name_clean", F.explode(offer_products("offer")))
         .join(owned, _OWNED, "anti")
         .drop("name_clean")
         .distinct()
-        .withColumn("rec_rank", F.row_number().over(best_first))
-        .where(F.col("rec_rank") <= how_many)
-        .select("customer_id", "rec_rank", "offer", "votes", "best_rank", "because_of")
     )
 
 
+def suggest_to_customers(
+    lines: DataFrame, neighbours: DataFrame, how_many: int = 10, max_basket: int = MAX_BASKET
+) -> DataFrame:
+    """Each customer's best offers among the stored ``neighbours`` of their products, with something new in them.
+
+    Offers go by ``votes``, the products that propose them, then by the ``best_rank`` that one of those gives them,
+    then by name. ``because_of`` is that product. A customer with over ``max_basket`` products is spread over many
+    tasks, which changes the cost, never the result.
+    """
+
+    def best(offers: DataFrame) -> DataFrame:
+        best_first = Window.partitionBy("customer_id").orderBy(F.desc("votes"), "best_rank", "offer")
+        ranked = offers.withColumn("rec_rank", F.row_number().over(best_first)).where(F.col("rec_rank") <= how_many)
+        return ranked.select("customer_id", "rec_rank", "offer", "votes", "best_rank", "because_of")
+
+    narrow, wide = narrow_and_wide(materialize(lines.select(*_OWNED).distinct()), max_basket)
+    suggested = best(_offers_by_list(narrow, neighbours))
+    return suggested if wide is None else suggested.union(best(_offers_by_join(wide, neighbours)))
+
+
 def run(spark: SparkSession, data: Data, output_dir: str, settings: CustomerSettings = CustomerSettings()) -> DataFrame:
     """Recommend products and bundles to every known customer, and publish them as ``customer_recommendations``."""
     with short_lived_scratch(spark):

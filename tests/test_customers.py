@@ -2,7 +2,7 @@
 
 from demandlake.plans.customers import suggest_to_customers
 from demandlake.scratch import materialize
-from tests.support import rows_of, transactions
+from tests.support import rows_of, traffic, transactions
 
 
 def test_offers_go_by_votes_rank_and_name_and_hold_something_new(spark):
@@ -21,3 +21,15 @@ def test_offers_go_by_votes_rank_and_name_and_hold_something_new(spark):
         ("ann", 4, "oil", 1, 3, "bun"),
         *(("cy", rank, offer, 1, rank, "bun") for rank, offer in enumerate(lists["bun"][:4], 1)),
     ]
+
+
+def test_proposals_are_not_shuffled_and_wide_customers_get_the_same_offers(spark):
+    lines = spark.range(20_000).selectExpr("string(id % 2000) AS customer_id", "md5(string(id % 97)) AS name_clean")
+    offer = "concat_ws(' + ', md5(string(id div 10 + id % 10)), if(id % 2 = 0, md5(string(id % 89)), NULL))"
+    columns = ["md5(string(id div 10)) AS name_clean", f"{offer} AS neighbour", "int(id % 10 + 1) AS neighbour_rank"]
+    neighbours = materialize(spark.range(900).selectExpr(*columns))
+    lines = materialize(lines.where("pmod(hash(customer_id, name_clean), 10) > 0"))
+    with traffic(spark) as moved:
+        suggested = rows_of(suggest_to_customers(lines, neighbours))
+    assert 0 < moved["shuffled"] < 100 * 20_000
+    assert len(suggested) == 20_000 and suggested == rows_of(suggest_to_customers(lines, neighbours, max_basket=9))

@@ -1,18 +1,22 @@
 """Short dense vectors for offers, from a truncated singular value decomposition of who bought them.
 
 MLlib's decomposition keeps one side's vectors on a single machine, and both sides grow with the fleet. So this is a
-subspace iteration (Halko et al., 2011) in which every vector stays in a table: multiplying by the matrix is a join
-and a sum, and only a small square matrix of inner products is ever brought together.
+subspace iteration (Halko et al., 2011) in which every vector stays in a table, and only a small square matrix of
+inner products is ever brought together. Customers are dealt into blocks. In a step, a block gets the vector of each
+of its offers once and sends back one sum for it, so no vector is shuffled or stored per customer or cell.
 """
 
+import math
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandlake.functions.matrices import as_arrays, as_matrix, sum_over_batches
+from demandlake.operators.breadth import narrow_and_wide
 from demandlake.operators.joins import join_lookup
 from demandlake.operators.offers import OfferMatrix
 from demandlake.scratch import Relay, materialize
@@ -25,6 +29,10 @@ SPARE_FACTORS = 40
 # A squared singular value below this share of the largest is rounding noise.
 RANK_TOLERANCE = 1e-10
 
+# A block has about this many cells at most. A customer with more than the second number is in none.
+BLOCK_CELLS = 2_000_000
+MAX_CUSTOMER_CELLS = 10_000
+
 
 def _times(vectors: str, matrix: np.ndarray) -> Column:
     def multiply(rows: pa.Array) -> pa.Array:
@@ -41,18 +49,50 @@ def _inner_products(rows: DataFrame, vector: Column, width: int) -> np.ndarray:
     return sum_over_batches(rows.select(vector), of_batch, (width, width))
 
 
+def _total(width: int) -> Column:
+    return F.expr(f"array({', '.join(f'sum(vector[{place}])' for place in range(width))}) AS vector")
+
+
 def _summed(cells: DataFrame, vectors: DataFrame, source: str, target: str, width: int) -> DataFrame:
     """For each ``target``, the sum of the vectors of the ``source`` that it has a cell with."""
-    total = F.expr(f"array({', '.join(f'sum(vector[{place}])' for place in range(width))}) AS vector")
-    return join_lookup(cells, vectors, [source], salt_by=target).groupBy(target).agg(total)
+    return join_lookup(cells, vectors, [source], salt_by=target).groupBy(target).agg(_total(width))
+
+
+class _Blocks:
+    """The matrix as ``baskets`` by block, the ``routes`` of offers to blocks, and the cells of ``wide`` customers."""
+
+    def __init__(self, cells: DataFrame):
+        n_blocks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(cells.count() / BLOCK_CELLS))
+        narrow, self.wide = narrow_and_wide(cells, MAX_CUSTOMER_CELLS)
+        block = F.pmod(F.hash("customer_id"), F.lit(n_blocks)).alias("block")
+        baskets = narrow.groupBy("customer_id").agg(F.collect_list("offer_id").alias("offers"))
+        self.baskets = materialize(baskets.select(block, "offers"))
+        self.routes = materialize(self.baskets.select("block", F.explode("offers").alias("offer_id")).distinct())
+
+    def image(self, basis: DataFrame, width: int) -> DataFrame:
+        """The stored basis multiplied by the matrix times its transpose."""
+
+        def of_block(baskets: pa.Table, vectors: pa.Table) -> pa.Table:
+            offers, lists = vectors["offer_id"].combine_chunks(), baskets["offers"].combine_chunks()
+            offer = pc.index_in(lists.flatten(), offers).to_numpy().astype(np.intp)
+            customer = pc.list_parent_indices(lists).to_numpy()
+            sums = np.empty((len(offers), width))
+            for place, values in enumerate(as_matrix(vectors["vector"].combine_chunks()).T):
+                sums[:, place] = np.bincount(offer, np.bincount(customer, values.take(offer)).take(customer))
+            return pa.table({"offer_id": offers, "vector": as_arrays(sums)})
+
+        sent = self.routes.join(basis, "offer_id").groupBy("block")
+        sums = self.baskets.groupBy("block").cogroup(sent).applyInArrow(of_block, "offer_id long, vector array<double>")
+        if self.wide is not None:
+            by_customer = materialize(_summed(self.wide, basis, "offer_id", "customer_id", width))
+            sums = sums.union(_summed(self.wide, by_customer, "customer_id", "offer_id", width))
+        return sums.groupBy("offer_id").agg(_total(width))
 
 
-def _with_image(cells: DataFrame, basis: DataFrame, width: int) -> DataFrame:
+def _with_image(blocks: _Blocks, basis: DataFrame, width: int) -> DataFrame:
     """Each offer's ``vector`` of the basis, and its ``image`` under the matrix times its transpose."""
     basis = materialize(basis)
-    by_customer = materialize(_summed(cells, basis, "offer_id", "customer_id", width))
-    image = _summed(cells, by_customer, "customer_id", "offer_id", width).withColumnRenamed("vector", "image")
-    return basis.join(image, "offer_id")
+    return basis.join(blocks.image(basis, width).withColumnRenamed("vector", "image"), "offer_id")
 
 
 def _best_directions(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -84,11 +124,11 @@ def latent_factors(
     offers = matrix.offers.select("offer_id", "offer", "n_customers")
     if offers.isEmpty():
         return offers.select("offer", "n_customers", F.array().cast("array<double>").alias("factors"))
-    cells, width = materialize(matrix.cells.select("offer_id", "customer_id")), n_factors + SPARE_FACTORS
+    blocks, width = _Blocks(materialize(matrix.cells.select("offer_id", "customer_id"))), n_factors + SPARE_FACTORS
     lots = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda n: F.xxhash64(F.lit(seed), "offer", n) / 2.0**63)
     following, relay = offers.select("offer_id", lots.alias("vector")), Relay(offers.sparkSession)
     for _ in range(max_steps):
-        basis = relay.store(partial(_with_image, cells, following, width))
+        basis = relay.store(partial(_with_image, blocks, following, width))
         squares, mixes, errors = _best_directions(_inner_products(basis, F.concat("vector", "image"), 2 * width))
         if errors[:n_factors].max() <= tolerance:
             factors = _times("vector", (mixes * np.sqrt(squares))[:, :n_factors])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlake.operators.joins import join_lookup
+from demandlake.operators.screening import repeated_keys, screen
 from demandlake.schemas import TRANSACTIONS, ddl
 from demandlake.scratch import materialize
 from demandlake.session import in_parallel
@@ -73,22 +74,27 @@ class CorrectedTransactions:
 
     def start_from(self, transactions: DataFrame) -> None:
         """Fill the table with one copy of each line, before the first merge. A second call does nothing."""
+        load = Load("starting rows")
+        if self._table.has(load):
+            return
         origin = {"record_id": F.lit(None).cast("bigint"), "change_kind": F.lit("kept")}
-        self._table.append(Load("starting rows"), transactions.distinct().withColumns(origin))
+        suspect, clear = screen(transactions, repeated_keys(transactions, "line_id"), "line_id")
+        self._table.append(load, suspect.distinct().withColumns(origin), bulk=clear.withColumns(origin))
 
     def merge(self, lines: DataFrame, delivery: str) -> Ingested:
         """Upsert a delivery's valid lines, which carry a ``record_id``; quarantine the others.
 
         Only the key columns of the table are scanned to find the winners, and only the parts that gain or
-        lose a row are rewritten.
+        lose a row are rewritten. Of their rows, only those that a winner may replace are shuffled.
         """
         accepted, counts = _screen(lines, self._quarantine, delivery)
         if not self._table.has(Load(delivery)):
             winners = materialize(self._winners(accepted))
             left_behind = winners.where("is_stored").selectExpr("stored_date AS sale_date")
             parts = self._table.parts_of(winners.select("sale_date").union(left_behind))
-            others = join_lookup(self._table.read(parts), winners.select("line_id"), ["line_id"], "anti")
-            self._table.replace(Load(delivery), parts, others.unionByName(winners.select(*others.columns)))
+            suspect, clear = screen(self._table.read(parts), winners, "line_id")
+            others = join_lookup(suspect, winners.select("line_id"), ["line_id"], "anti")
+            self._table.replace(Load(delivery), parts, others.unionByName(winners.select(*others.columns)), clear)
         return Ingested(self.read(), self._quarantine.read(), counts)
 
     def read(self) -> DataFrame:
@@ -100,7 +106,8 @@ class CorrectedTransactions:
         version = F.struct("received_at", "record_id")
         newest = F.max_by(F.struct(*TRANSACTIONS, "record_id"), version)
         offered = materialize(accepted.groupBy("line_id").agg(newest.alias("line")).select("line.*"))
-        stored = join_lookup(self._table.read(), offered.select("line_id"), ["line_id"], "semi").select(
+        suspect = screen(self._table.read(), offered, "line_id").suspect
+        stored = join_lookup(suspect, offered.select("line_id"), ["line_id"], "semi").select(
             "line_id",
             version.alias("stored_version"),
             F.col("sale_date").alias("stored_date"),

@@ -10,7 +10,8 @@ from demandlake.queries.ingest_sql import INGEST_TRANSACTION_EXPORTS
 from demandlake.schemas import TRANSACTIONS
 from demandlake.sources import stored_table
 from demandlake.sources.exports import parse_exports, read_export_files
-from tests.support import at, database, order_lines, rows_of, table, transactions
+from tests.support import at, database, order_lines, rows_of, table, traffic, transactions
+from tests.test_bulk_loads import many_lines
 
 HEADER = ",".join(TRANSACTIONS)
 
@@ -122,3 +123,12 @@ def test_a_merge_that_stopped_midway_can_be_repeated(spark, tmp_path, deliveries
     result = started(spark, tmp_path).merge(deliveries["second"], "second")
     assert rows_of(result.table, "line_id", "price", "change_kind") == MERGED
     assert result.quarantine.count() == 1
+
+
+def test_a_merge_shuffles_only_the_lines_that_may_change(spark, tmp_path):
+    lines, corrected = many_lines(spark, 0, 20_000), CorrectedTransactions(spark, str(tmp_path))
+    with traffic(spark) as moved:
+        corrected.start_from(lines)
+        merged = corrected.merge(exports(spark, {1: as_csv()}), "first").table
+    assert rows_of(merged, "line_id", "change_kind") == [(n, "updated" if n == 1 else "kept") for n in range(20_000)]
+    assert 0 < moved["shuffled"] < 40 * 20_000

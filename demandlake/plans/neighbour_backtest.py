@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from demandlake.functions.calendar import date_literal
 from demandlake.functions.exact import as_fraction
 from demandlake.operators import hybrid
-from demandlake.operators.copurchase import cosine, nearest_offers
-from demandlake.operators.joins import join_lookup
+from demandlake.operators.breadth import narrow_and_wide
+from demandlake.operators.copurchase import MAX_BASKET, cosine, nearest_offers
+from demandlake.operators.joins import add_lookups, join_lookup
 from demandlake.operators.offers import offer_products
 from demandlake.operators.series import TRAIN_SHARE
 from demandlake.plans.recommend import Recommender
@@ -47,6 +48,29 @@ def _suggestions(recommender: Recommender, k: int) -> DataFrame:
     return materialize(reduce(DataFrame.union, tables).distinct())
 
 
+def hit_cases(cases: DataFrame, suggestions: DataFrame, tried: DataFrame, max_basket: int = MAX_BASKET) -> DataFrame:
+    """One row per ``method`` and case whose customer has ``tried`` something that its product ``suggested``.
+
+    The two sides are compared as lists, so a case is never multiplied by its suggestions. Only the cases of customers
+    who tried over ``max_basket`` products are, which spreads them over many tasks.
+    """
+    case = ["method", "customer_id", "name_clean"]
+    narrow, wide = narrow_and_wide(tried, max_basket)
+    tried_lists = materialize(narrow.groupBy("customer_id").agg(F.collect_list("suggested").alias("tried")))
+    per_method = suggestions.groupBy("name_clean", "method").agg(F.collect_list("suggested").alias("names"))
+    lists = materialize(per_method.groupBy("name_clean").agg(F.expr("collect_list(struct(method, names)) AS lists")))
+    hits = (
+        add_lookups(cases, [tried_lists, lists])
+        .select("*", F.inline(F.filter("lists", lambda one: F.arrays_overlap(one["names"], "tried"))))
+        .select(*case)
+    )
+    if wide is None:
+        return hits
+    wide_cases = join_lookup(cases, wide.select("customer_id").distinct(), ["customer_id"], "semi")
+    proposed = join_lookup(wide_cases, suggestions, ["name_clean"], costly=True)
+    return hits.union(proposed.join(wide, ["customer_id", "suggested"], "semi").select(*case).distinct())
+
+
 def hit_rates(
     lines: DataFrame, stop_words: DataFrame | None = None, train_share: float = TRAIN_SHARE, k: int = hybrid.LIST_LENGTH
 ) -> DataFrame:
@@ -64,11 +88,10 @@ def hit_rates(
 
     per_product = cases.groupBy("name_clean").count()
     covered = suggestions.select("method", "name_clean").distinct().join(per_product, "name_clean")
-    hits = join_lookup(cases, suggestions, ["name_clean"]).join(tried, ["customer_id", "suggested"], "semi")
     counted = [
         lines.sparkSession.range(1).select(F.explode(F.lit(list(METHODS))), F.lit(0), F.lit(0)),
         covered.select("method", "count", F.lit(0)),
-        hits.select("method", "customer_id", "name_clean").distinct().select("method", F.lit(0), F.lit(1)),
+        hit_cases(cases, suggestions, tried).select("method", F.lit(0), F.lit(1)),
     ]
     n_cases = F.lit(cases.count()).cast("bigint")
     return (

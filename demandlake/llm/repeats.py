@@ -6,8 +6,9 @@ One suffix array of the whole corpus would take many times its size, so the suff
    and a piece whose anchor occurs nowhere else is done with.
 2. The other pieces get their bytes and meet by anchor in small shards. Each shard's suffixes are sorted by
    bucket-pointer refinement (``suffix_sort``), and equal neighbours give the spans to remove.
-3. An anchor with too many pieces for one shard is not sorted. Its identical pieces are folded into one, and those
-   left are cut again under longer anchors and return to step 2, until none is crowded.
+3. An anchor with too many pieces for one shard is not sorted, but dealt to several. There its identical pieces are
+   folded into one, and those left are cut again under longer anchors. What near copies have in common is then
+   identical and is folded at once. The rest returns to step 2, until no anchor is crowded.
 
 Hashes only decide where pieces meet; a byte is removed only after comparing bytes.
 """
@@ -151,12 +152,22 @@ def _sorted_spans(pieces: pa.RecordBatch, length: int) -> pa.Table:
     return pa.table({"doc": pieces["doc"].take(piece), "start": start, "size": after_last - first + length - 1})
 
 
-def _cut_finer(pieces: pa.RecordBatch, length: int, n_grams: int) -> pa.Table:
+def _cut_finer(pieces: pa.RecordBatch, length: int, n_grams: int) -> tuple[pa.Table, pa.Table]:
+    """One finer piece of each content; and one span for each run of finer pieces that are repeated as a whole."""
     finer = anchored_pieces(*flat_bytes(pieces["bytes"]), length, n_grams)
     owner = finer.pop("text")
     finer["bytes"] = _substrings(pieces["bytes"].to_pylist(), owner, finer["start"], finer["size"])
     finer["start"] += pieces["start"].to_numpy()[owner]
-    return pa.table({"doc": pieces["doc"].take(owner), "copied": pieces["copied"].take(owner), **finer})
+    doc, content = pieces["doc"].take(owner), codes(finer["bytes"])
+    reported = pieces["copied"].to_numpy(zero_copy_only=False)[owner]
+    copied = reported | (np.bincount(content)[content] > 1)
+    distinct = pa.table({"doc": doc, "copied": copied, **finer}).take(np.unique(content, return_index=True)[1])
+
+    run = np.where(copied & ~reported, owner, -1)
+    first = np.flatnonzero((run >= 0) & (np.diff(run, prepend=-1) != 0))
+    last = np.flatnonzero((run >= 0) & (np.diff(run, append=-1) != 0))
+    start, end = finer["start"][first], finer["start"][last] + finer["size"][last]
+    return distinct, pa.table({"doc": doc.take(first), "start": start, "size": end - start})
 
 
 def _settle(pieces: DataFrame, n_pieces: int, length: int, n_grams: int, shard_pieces: int) -> DataFrame:
@@ -166,15 +177,14 @@ def _settle(pieces: DataFrame, n_pieces: int, length: int, n_grams: int, shard_p
         copies, distinct = _fold_copies(shard.combine_chunks().to_batches()[0])
         crowded = distinct["crowd"].to_numpy() > shard_pieces
         results = [
-            _cut_finer(distinct.filter(crowded), length, n_grams),
+            *_cut_finer(distinct.filter(crowded), length, n_grams),
             _sorted_spans(distinct.filter(~crowded), length),
             pa.table(copies.select(["doc", "start", "size"])),
         ]
         return pa.concat_tables(results, promote_options="default")
 
-    share_of_copies = F.pmod(F.xxhash64("doc", "start"), F.ceil(F.col("crowd") / shard_pieces))
-    by_content = F.xxhash64("bytes", share_of_copies)
-    meeting_point = F.when(F.col("crowd") > shard_pieces, by_content).otherwise(F.xxhash64("anchor"))
+    share_of_crowd = F.pmod(F.xxhash64("doc", "start"), F.ceil(F.col("crowd") / shard_pieces))
+    meeting_point = F.xxhash64("anchor", share_of_crowd)
     sharded = pieces.withColumn("shard", F.pmod(meeting_point, F.lit(n_pieces // shard_pieces + 1)))
     layout = pieces.select("doc", "copied", *_PLACE.names, "bytes").schema.toNullable()
     return sharded.groupBy("shard").applyInArrow(settle_shard, layout)

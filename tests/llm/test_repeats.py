@@ -13,6 +13,7 @@ from demandlake.llm import anchors, suffix_sort
 from demandlake.llm.arrays import flat_bytes
 from demandlake.llm.repeats import remove_repeats
 from tests.llm.corpus import documents, prose, tuples, with_clashing_columns
+from tests.support import traffic
 
 FRAGMENTS = [b"a", b"b", b"\0", b"\xff", b"ab" * 9, b"\0" * 11, b"abc" * 7]
 REPETITIVE_BYTES = st.lists(st.sampled_from(FRAGMENTS)).map(b"".join)
@@ -142,3 +143,12 @@ def test_other_columns_pass_through_whatever_their_names(spark):
 
 def test_no_rows_give_none(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+
+
+def test_what_near_copies_share_is_folded_before_it_is_stored(spark):
+    rng, base = random.Random(3), prose("base", 300)
+    places = rng.sample(range(len(base)), 600)
+    rows = [(at, f"{base[:at]}#{base[at + 1 :]}") for at in places]
+    with traffic(spark) as moved:
+        assert_matches_brute_force(spark, rows, 400, shard_pieces=128)
+    assert 0 < moved["rows_written"] < 60 * len(rows)

@@ -193,7 +193,7 @@ def awkward_copy(source_dir: str, folder) -> str:
 
 @contextmanager
 def traffic(spark) -> Iterator[Counter]:
-    """Once the block has ended, the bytes that its Spark jobs have ``shuffled`` and ``written``, and ``rows_written``."""
+    """After the block, the bytes that its Spark jobs have ``shuffled`` and ``written``, and ``rows_written``."""
     context, totals, tag = spark.sparkContext, Counter(), uuid.uuid4().hex
     context.addJobTag(tag)
     try:

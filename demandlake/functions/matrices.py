@@ -21,12 +21,18 @@ def as_arrays(matrix: np.ndarray) -> pa.Array:
 
 
 def sum_over_batches(
-    rows: DataFrame, statistic: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+    rows: DataFrame,
+    statistic: Callable[[pa.RecordBatch], np.ndarray],
+    shape: tuple[int, ...],
+    prepare: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]] = iter,
 ) -> np.ndarray:
-    """The sum of a statistic of fixed ``shape``. Tasks' sums meet in a shuffle, so only one is ever collected."""
+    """The sum of a statistic of fixed ``shape``. Tasks' sums meet in a shuffle, so only one is ever collected.
+
+    ``prepare`` turns a task's batches, in their order, into those that the statistic is taken of.
+    """
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        values = sum(map(statistic, batches), np.zeros(shape)).ravel()
+        values = sum(map(statistic, prepare(batches)), np.zeros(shape)).ravel()
         places = np.flatnonzero(values)
         yield pa.record_batch({"place": places, "value": values[places]})
 

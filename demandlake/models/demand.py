@@ -225,10 +225,13 @@ class DirectWindow(StopsEarly):
 
     def learn(self, training: TrainingSet, features: Sequence[str]) -> Transformer | None:
         layout = self.layout(features)
-        days = layout.with_past(training.described, (F.col("step_no") > self.window_days) & (F.col("usual") > 0))
-        examples = days.selectExpr("*", "units / usual AS label", "usual AS weight")
-        examples = examples.withColumn("is_validation", is_validation(self.validation_share))
-        products = inner_products(examples, F.concat("past", "own"), layout.width)
+        is_example = (F.col("step_no") > self.window_days) & (F.col("usual") > 0)
+        roles = {
+            "label": F.when(is_example, F.expr("units / usual")),
+            "weight": F.when(is_example, F.col("usual")),
+            "is_validation": is_validation(self.validation_share),
+        }
+        products = inner_products(layout.in_order(training.described).withColumns(roles), layout)
         return train_in_rounds(
             *products, layout.input_places(), layout.emphasis(), self.patience, self.max_rounds, self.refit
         )

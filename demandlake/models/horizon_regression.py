@@ -5,7 +5,6 @@ early does the work of a penalty that nobody has to tune. Both the steps and the
 examples' inner products, so Spark reads the examples once, however many horizons and rounds there are.
 """
 
-import json
 from collections.abc import Iterator
 from itertools import islice
 
@@ -17,7 +16,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandlake.functions.matrices import as_matrix, sum_over_batches
+from demandlake.functions.matrices import as_arrays, as_matrix, sum_over_batches
+from demandlake.models.origins import WindowLayout
 from demandlake.models.training import best_round
 
 # A variance below this share of the mean square is rounding noise.
@@ -37,22 +37,41 @@ class HorizonModel(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return [(number, error, number == kept) for number, error in enumerate(errors, 1)]
 
     def _transform(self, rows: DataFrame) -> DataFrame:
-        table = F.from_json(F.lit(json.dumps(self.getOrDefault(self.coefficients))), "array<array<double>>")
+        # Spark turns this text into a constant while it plans, so that no row has to parse it.
+        written = [F.lit(" ".join(map(repr, own))) for own in self.getOrDefault(self.coefficients)]
+        table = F.array([F.split(own, " ").cast("array<double>") for own in written])
         terms = F.zip_with(F.array_append("inputs", 1.0), table[F.col("horizon") - 1], lambda x, w: x * w)
         return rows.withColumn("prediction", F.aggregate(terms, F.lit(0.0), lambda total, term: total + term))
 
 
-def inner_products(examples: DataFrame, values: Column, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The weighted inner products of ``values``, 1 and ``label``: over the fitting and the validation examples."""
+def inner_products(days: DataFrame, layout: WindowLayout) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted inner products of past, ``own``, 1 and ``label``: over the fitting and the validation examples.
+
+    ``days`` are ``in_order`` for the layout, and those that have a ``weight`` are examples. A day is in the past of
+    many others, so pasts are only put together here, a batch at a time.
+    """
+    back, day_width = np.arange(layout.past_days), layout.day_width
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = np.zeros((len(back), day_width))
+        for batch in filter(len, batches):
+            # The first row stands for the days before a series.
+            steps = np.vstack([np.zeros(day_width), steps[-len(back) :], as_matrix(batch["step"])])
+            rows = np.flatnonzero(batch["weight"].is_valid())
+            if len(rows):
+                wanted = batch.take(rows)
+                places = (rows[:, None] + len(back) - back) * (back < wanted["n_before"].to_numpy()[:, None])
+                past, own = steps[places].reshape(len(rows), -1), as_matrix(wanted["own"])
+                values = np.column_stack([past, own, np.ones(len(rows)), wanted["label"].to_numpy()])
+                yield wanted.append_column("values", as_arrays(values))
 
     def of_batch(batch: pa.RecordBatch) -> np.ndarray:
         rows = as_matrix(batch["values"]) * np.sqrt(batch["weight"].to_numpy())[:, None]
         held_back = batch["is_validation"].to_numpy(zero_copy_only=False)
         return np.stack([part.T @ part for part in (rows[~held_back], rows[held_back])])
 
-    extended = F.concat(values, F.array(F.lit(1.0), "label")).alias("values")
-    vectors = examples.select(extended, "weight", "is_validation")
-    return tuple(sum_over_batches(vectors, of_batch, (2, width + 2, width + 2)))
+    read = days.select("step", "n_before", "own", "label", "weight", "is_validation")
+    return tuple(sum_over_batches(read, of_batch, (2, layout.width + 2, layout.width + 2), examples))
 
 
 def _per_horizon(products: np.ndarray, places: np.ndarray) -> np.ndarray:

@@ -38,6 +38,11 @@ class WindowLayout:
         closed = ["is_holiday * quiet_weekends"] if "is_holiday" in self.features else []
         return [*centred(self.features), *descriptors(self.features), *closed]
 
+    @property
+    def _step(self) -> list[str]:
+        # One unit is added so that a single sale on a day that is usually dead isn't an enormous surprise.
+        return ["nvl((units - usual) / (usual + 1), 0)", *centred(self.features)]
+
     @property
     def day_width(self) -> int:
         return 1 + len(self.features)
@@ -57,20 +62,27 @@ class WindowLayout:
         Any other ``columns`` are computed while a series still has all its days.
         """
         by_day = Window.partitionBy(*SERIES).orderBy("sale_day")
-        # One unit is added so that a single sale on a day that is usually dead isn't an enormous surprise.
-        step = as_doubles(["nvl((units - usual) / (usual + 1), 0)", *centred(self.features)])
         before_the_series = F.array_repeat(F.lit(0.0), self.day_width)
         past = [F.coalesce(F.lag("step", back + 1).over(by_day), before_the_series) for back in range(self.past_days)]
         return (
             described.withColumns(columns)
             .withColumn("first_wanted", F.min(F.when(wanted, F.col("sale_day"))).over(Window.partitionBy(*SERIES)))
             .where(F.datediff("first_wanted", "sale_day") <= self.past_days)
-            .withColumn("step", step)
+            .withColumn("step", as_doubles(self._step))
             .withColumn("past", F.concat(*past))
             .where(wanted)
             .withColumn("own", as_doubles(self._own))
         )
 
+    def in_order(self, described: DataFrame) -> DataFrame:
+        """Days that have their profiles, series by series in a task, each with its ``own`` but without its past.
+
+        That is the ``step`` of each of the rows before it, of which ``n_before`` are in its series.
+        """
+        n_before = F.row_number().over(Window.partitionBy(*SERIES).orderBy("sale_day")) - 1
+        days = described.withColumn("n_before", n_before).sortWithinPartitions(*SERIES, "sale_day")
+        return days.withColumns({"step": as_doubles(self._step), "own": as_doubles(self._own)})
+
     def from_origin(self, days: DataFrame) -> DataFrame:
         """Give days that have their past and a ``horizon`` their ``origin_day``, and the ``inputs`` known on it."""
         window = F.slice("past", (F.col("horizon") - 1) * self.day_width + 1, self.window_days * self.day_width)

@@ -16,6 +16,8 @@ from demandlake.sources.stored_table import Load, StoredTable, by_period, in_one
 
 log = logging.getLogger(__name__)
 
+_START = Load("starting rows")
+
 
 @dataclass(frozen=True)
 class Ingested:
@@ -59,6 +61,10 @@ def ingest_exports(lines: DataFrame, output_dir: str, delivery: str, period: str
     return Ingested(table.read(), quarantine.read(), counts)
 
 
+def _as_starting_rows(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumns({"record_id": F.lit(None).cast("bigint"), "change_kind": F.lit("kept")})
+
+
 class CorrectedTransactions:
     """One stored row per ``line_id``: the version received last, exports winning ties.
 
@@ -74,12 +80,24 @@ class CorrectedTransactions:
 
     def start_from(self, transactions: DataFrame) -> None:
         """Fill the table with one copy of each line, before the first merge. A second call does nothing."""
-        load = Load("starting rows")
-        if self._table.has(load):
+        if self._table.has(_START):
             return
-        origin = {"record_id": F.lit(None).cast("bigint"), "change_kind": F.lit("kept")}
         suspect, clear = screen(transactions, repeated_keys(transactions, "line_id"), "line_id")
-        self._table.append(load, suspect.distinct().withColumns(origin), bulk=clear.withColumns(origin))
+        self._table.append(_START, _as_starting_rows(suspect.distinct()), bulk=_as_starting_rows(clear))
+
+    def start_and_merge(self, transactions: DataFrame, lines: DataFrame, delivery: str) -> Ingested:
+        """The outcome of ``start_from`` and then ``merge``, for which a new table is written once and not twice."""
+        if not self._table.is_new():
+            self.start_from(transactions)
+            return self.merge(lines, delivery)
+        accepted, counts = _screen(lines, self._quarantine, delivery)
+        starting = _as_starting_rows(transactions.select(*TRANSACTIONS))
+        winners = materialize(self._winners(accepted, starting, has_copies=True))
+        unsettled = repeated_keys(starting, "line_id").union(winners.select("line_id"))
+        suspect, clear = screen(starting, unsettled, "line_id")
+        others = join_lookup(suspect, winners.select("line_id"), ["line_id"], "anti").distinct()
+        self._table.create([_START, Load(delivery)], others.unionByName(winners.select(*others.columns)), clear)
+        return Ingested(self.read(), self._quarantine.read(), counts)
 
     def merge(self, lines: DataFrame, delivery: str) -> Ingested:
         """Upsert a delivery's valid lines, which carry a ``record_id``; quarantine the others.
@@ -89,7 +107,7 @@ class CorrectedTransactions:
         """
         accepted, counts = _screen(lines, self._quarantine, delivery)
         if not self._table.has(Load(delivery)):
-            winners = materialize(self._winners(accepted))
+            winners = materialize(self._winners(accepted, self._table.read()))
             left_behind = winners.where("is_stored").selectExpr("stored_date AS sale_date")
             parts = self._table.parts_of(winners.select("sale_date").union(left_behind))
             suspect, clear = screen(self._table.read(parts), winners, "line_id")
@@ -101,13 +119,14 @@ class CorrectedTransactions:
         """The lines, with ``change_kind`` 'kept', 'updated' or 'inserted' relative to the starting rows."""
         return self._table.read().drop("record_id")
 
-    def _winners(self, accepted: DataFrame) -> DataFrame:
+    def _winners(self, accepted: DataFrame, current: DataFrame, has_copies: bool = False) -> DataFrame:
         # A starting row's null record_id sorts first, so it loses a tie to any export.
         version = F.struct("received_at", "record_id")
         newest = F.max_by(F.struct(*TRANSACTIONS, "record_id"), version)
         offered = materialize(accepted.groupBy("line_id").agg(newest.alias("line")).select("line.*"))
-        suspect = screen(self._table.read(), offered, "line_id").suspect
-        stored = join_lookup(suspect, offered.select("line_id"), ["line_id"], "semi").select(
+        suspect = screen(current, offered, "line_id").suspect
+        rivals = join_lookup(suspect, offered.select("line_id"), ["line_id"], "semi")
+        stored = (rivals.distinct() if has_copies else rivals).select(
             "line_id",
             version.alias("stored_version"),
             F.col("sale_date").alias("stored_date"),

@@ -50,8 +50,8 @@ def run(
     """
     with short_lived_scratch(spark):
         corrected = CorrectedTransactions(spark, output_dir, period)
-        corrected.start_from(read_transactions(spark, data))
-        merged = corrected.merge(read_table(spark, data, "transaction_exports"), delivery).table
+        exports = read_table(spark, data, "transaction_exports")
+        merged = corrected.start_and_merge(read_transactions(spark, data), exports, delivery).table
 
         job = ForecastJob(spark, with_tables(data, cabinet_transactions=merged), output_dir, settings)
         job.train()

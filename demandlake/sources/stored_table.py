@@ -6,7 +6,7 @@ run can stop anywhere and be repeated. No file is ever changed or removed. A tab
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,6 +100,9 @@ class StoredTable:
     def has(self, load: Load) -> bool:
         return self._state()["loads"].get(load.source, -1) >= load.number
 
+    def is_new(self) -> bool:
+        return not self._state()["version"]
+
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that these rows belong in."""
         return [part for (part,) in rows.select(self.layout.part).distinct().collect()]
@@ -118,6 +121,12 @@ class StoredTable:
         runs = [name for name in files.names_in(self.spark, self.path) if not name.startswith("_")]
         return [f"{self.path}/{run}" for run in runs if run not in in_use]
 
+    def create(self, loads: Sequence[Load], rows: DataFrame, bulk: DataFrame | None = None) -> None:
+        """Fill a new table with ``rows`` and ``bulk`` (see ``append``), the outcome of all these loads together."""
+        if not self.is_new():
+            raise FileExistsError(f"{self.path} has been loaded before")
+        self._commit(loads, rows, {}, bulk)
+
     def append(
         self,
         load: Load,
@@ -131,7 +140,7 @@ class StoredTable:
         """
         crowded = {part: runs for part, runs in self._state()["parts"].items() if len(runs) >= MAX_APPENDS}
         small = {part: self._small_runs(part, runs) for part, runs in crowded.items()}
-        self._commit(load, merge(self._read(small), rows) if small else rows, small, bulk)
+        self._commit([load], merge(self._read(small), rows) if small else rows, small, bulk)
 
     def _small_runs(self, part: str, runs: list[str]) -> list[str]:
         """The two smallest, and more while the next is no larger than those together.
@@ -148,7 +157,7 @@ class StoredTable:
 
     def replace(self, load: Load, parts: list[str], rows: DataFrame, bulk: DataFrame | None = None) -> None:
         """Make ``rows`` and ``bulk`` (see ``append``) the new content of ``parts``."""
-        self._commit(load, rows, {part: runs for part, runs in self._state()["parts"].items() if part in parts}, bulk)
+        self._commit([load], rows, {part: runs for part, runs in self._state()["parts"].items() if part in parts}, bulk)
 
     def _fills_files(self, bulk: DataFrame) -> bool:
         placed = bulk.select(F.spark_partition_id().alias("task"), self.layout.part.alias("part"))
@@ -168,8 +177,10 @@ class StoredTable:
                 placed = gathered(bulk.unionByName(rows))
             placed.write.partitionBy("part").parquet(folder)
 
-    def _commit(self, load: Load, rows: DataFrame, replaced: Mapping[str, list[str]], bulk: DataFrame | None) -> None:
-        if self.has(load):
+    def _commit(
+        self, loads: Sequence[Load], rows: DataFrame, replaced: Mapping[str, list[str]], bulk: DataFrame | None
+    ) -> None:
+        if all(map(self.has, loads)):
             return
         state, run = self._state(), new_run_id()
         self._write(f"{self.path}/{run}", rows, bulk)
@@ -178,7 +189,7 @@ class StoredTable:
         for name in files.names_in(self.spark, f"{self.path}/{run}"):
             if name.startswith("part="):
                 parts.setdefault(name.removeprefix("part="), []).append(run)
-        state.update(version=state["version"] + 1, loads={**state["loads"], load.source: load.number}, parts=parts)
+        state.update(version=state["version"] + 1, loads=state["loads"] | dict(loads), parts=parts)
         draft = f"{self.path}/{run}/_version"
         files.write_text(self.spark, draft, json.dumps(state))
         files.move(self.spark, draft, f"{self.path}/_versions/{state['version']:012d}")

@@ -4,6 +4,7 @@ MLlib's decomposition keeps one side's vectors on a single machine, and both sid
 subspace iteration (Halko et al., 2011) in which every vector stays in a table, and only a small square matrix of
 inner products is ever brought together. Customers are dealt into blocks. In a step, a block gets the vector of each
 of its offers once and sends back one sum for it, so no vector is shuffled or stored per customer or cell.
+Customers who shop at one place buy from the same shelves, so keeping them together sends an offer to fewer blocks.
 """
 
 import math
@@ -58,19 +59,27 @@ def _summed(cells: DataFrame, vectors: DataFrame, source: str, target: str, widt
     return join_lookup(cells, vectors, [source], salt_by=target).groupBy(target).agg(_total(width))
 
 
+def _dealt(cells: DataFrame, homes: DataFrame | None, n_blocks: int) -> DataFrame:
+    """Give each customer's cells one ``block``. Blocks hold about equally many, so a large home spans several."""
+    if homes is None:
+        return cells.withColumn("block", F.pmod(F.hash("customer_id"), F.lit(n_blocks)))
+    by_home = cells.join(materialize(homes), "customer_id", "left").repartitionByRange(n_blocks, "home", "customer_id")
+    return by_home.withColumn("block", F.spark_partition_id())
+
+
 class _Blocks:
-    """The matrix as ``baskets`` by block, the ``routes`` of offers to blocks, and the cells of ``wide`` customers."""
+    """The matrix as ``baskets`` by block, each offer's ``blocks`` in ``routes``, and ``wide`` customers' cells."""
 
-    def __init__(self, cells: DataFrame):
+    def __init__(self, cells: DataFrame, homes: DataFrame | None):
         n_blocks = max(cells.sparkSession.sparkContext.defaultParallelism, math.ceil(cells.count() / BLOCK_CELLS))
         narrow, self.wide = narrow_and_wide(cells, MAX_CUSTOMER_CELLS)
-        block = F.pmod(F.hash("customer_id"), F.lit(n_blocks)).alias("block")
-        baskets = narrow.groupBy("customer_id").agg(F.collect_list("offer_id").alias("offers"))
-        self.baskets = materialize(baskets.select(block, "offers"))
-        self.routes = materialize(self.baskets.select("block", F.explode("offers").alias("offer_id")).distinct())
+        customers = _dealt(narrow, homes, n_blocks).groupBy("block", "customer_id")
+        self.baskets = materialize(customers.agg(F.collect_list("offer_id").alias("offers")).drop("customer_id"))
+        routes = self.baskets.select("block", F.explode("offers").alias("offer_id")).distinct()
+        self.routes = materialize(routes.groupBy("offer_id").agg(F.collect_list("block").alias("blocks")))
 
     def image(self, basis: DataFrame, width: int) -> DataFrame:
-        """The stored basis multiplied by the matrix times its transpose."""
+        """The basis, whose offers have their ``blocks``, multiplied by the matrix times its transpose."""
 
         def of_block(baskets: pa.Table, vectors: pa.Table) -> pa.Table:
             offers, lists = vectors["offer_id"].combine_chunks(), baskets["offers"].combine_chunks()
@@ -81,17 +90,17 @@ class _Blocks:
                 sums[:, place] = np.bincount(offer, np.bincount(customer, values.take(offer)).take(customer))
             return pa.table({"offer_id": offers, "vector": as_arrays(sums)})
 
-        sent = self.routes.join(basis, "offer_id").groupBy("block")
+        sent = basis.select("offer_id", "vector", F.explode("blocks").alias("block")).groupBy("block")
         sums = self.baskets.groupBy("block").cogroup(sent).applyInArrow(of_block, "offer_id long, vector array<double>")
         if self.wide is not None:
-            by_customer = materialize(_summed(self.wide, basis, "offer_id", "customer_id", width))
+            held = materialize(basis.join(self.wide, "offer_id", "semi").select("offer_id", "vector"))
+            by_customer = materialize(_summed(self.wide, held, "offer_id", "customer_id", width))
             sums = sums.union(_summed(self.wide, by_customer, "customer_id", "offer_id", width))
         return sums.groupBy("offer_id").agg(_total(width))
 
 
 def _with_image(blocks: _Blocks, basis: DataFrame, width: int) -> DataFrame:
     """Each offer's ``vector`` of the basis, and its ``image`` under the matrix times its transpose."""
-    basis = materialize(basis)
     return basis.join(blocks.image(basis, width).withColumnRenamed("vector", "image"), "offer_id")
 
 
@@ -113,25 +122,35 @@ def _best_directions(products: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def latent_factors(
-    matrix: OfferMatrix, n_factors: int = N_FACTORS, tolerance: float = 0.02, max_steps: int = 500, seed: int = 0
+    matrix: OfferMatrix,
+    n_factors: int = N_FACTORS,
+    tolerance: float = 0.02,
+    max_steps: int = 500,
+    seed: int = 0,
+    homes: DataFrame | None = None,
 ) -> DataFrame:
     """``offer``, ``n_customers`` and ``factors``: its entries in the leading left singular vectors, each times its
     singular value. A matrix of lower rank gives fewer factors, and an empty one no rows.
 
     It stops once every vector u with value s has A Aᵀ u within ``tolerance`` of s² u, relative to s². If that takes
     more than ``max_steps``, it raises ``ArithmeticError``.
+
+    ``homes`` has at most one ``home`` per ``customer_id``. It changes the cost, never the result.
     """
     offers = matrix.offers.select("offer_id", "offer", "n_customers")
     if offers.isEmpty():
         return offers.select("offer", "n_customers", F.array().cast("array<double>").alias("factors"))
-    blocks, width = _Blocks(materialize(matrix.cells.select("offer_id", "customer_id"))), n_factors + SPARE_FACTORS
+    cells = materialize(matrix.cells).select("offer_id", "customer_id")
+    blocks, width = _Blocks(cells, homes), n_factors + SPARE_FACTORS
     lots = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda n: F.xxhash64(F.lit(seed), "offer", n) / 2.0**63)
-    following, relay = offers.select("offer_id", lots.alias("vector")), Relay(offers.sparkSession)
+    following = offers.join(blocks.routes, "offer_id", "left").select("offer_id", "blocks", lots.alias("vector"))
+    relay = Relay(offers.sparkSession)
     for _ in range(max_steps):
         basis = relay.store(partial(_with_image, blocks, following, width))
         squares, mixes, errors = _best_directions(_inner_products(basis, F.concat("vector", "image"), 2 * width))
         if errors[:n_factors].max() <= tolerance:
             factors = _times("vector", (mixes * np.sqrt(squares))[:, :n_factors])
-            return offers.join(basis, "offer_id").select("offer", "n_customers", factors.alias("factors"))
-        following, width = basis.select("offer_id", _times("image", mixes / squares).alias("vector")), len(squares)
+            return offers.join(basis.select("offer_id", factors.alias("factors")), "offer_id").drop("offer_id")
+        following = basis.select("offer_id", "blocks", _times("image", mixes / squares).alias("vector"))
+        width = len(squares)
     raise ArithmeticError(f"the factors have not converged in {max_steps} steps")

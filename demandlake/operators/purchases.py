@@ -33,5 +33,13 @@ def named(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("name_clean") != "")
 
 
+def customer_homes(lines: DataFrame) -> DataFrame:
+    """Each customer's ``home``, the site of most of their lines. Homes sort by country and operator."""
+    site = ["new_location", "organization_id", "location_name"]
+    visits = lines.groupBy("customer_id", *site).count()
+    commonest = F.max(F.struct("count", F.concat_ws("/", *site).alias("site")))
+    return visits.groupBy("customer_id").agg(commonest["site"].alias("home"))
+
+
 def as_one_cluster(lines: DataFrame) -> DataFrame:
     return lines.withColumn(CLUSTER, F.lit(0))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from demandlake.operators import assortment, content, copurchase, factors, hybrid, minhash, offers, products
-from demandlake.operators.purchases import CLUSTER, as_one_cluster, named, purchases
+from demandlake.operators.purchases import CLUSTER, as_one_cluster, customer_homes, named, purchases
 from demandlake.operators.vector_index import with_nearest
 from demandlake.plans import customers, neighbour_backtest, recommend
 from demandlake.scratch import output_path
@@ -91,7 +91,7 @@ def jaccard_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_latent_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty numbers per popular offer that sum up who buys it, so that any two offers can be compared."""
-    return factors.latent_factors(_matrix(spark, data_dir))
+    return factors.latent_factors(_matrix(spark, data_dir), homes=customer_homes(_lines(spark, data_dir)))
 
 
 def latent_neighbours_approx(spark: SparkSession, data_dir: str) -> DataFrame:

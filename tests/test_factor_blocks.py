@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from demandlake.operators import factors
 from demandlake.operators.offers import OfferMatrix
+from demandlake.operators.purchases import customer_homes
 from demandlake.scratch import materialize
 from tests.support import rows_of, traffic
 
@@ -31,3 +32,19 @@ def test_no_vector_is_moved_per_customer_and_wide_customers_count_alike(spark, m
     assert 0 < moved["shuffled"] + moved["written"] < 240 * N_CUSTOMERS
     monkeypatch.setattr(factors, "MAX_CUSTOMER_CELLS", 3)
     assert inner_products(matrix) == pytest.approx(in_blocks, abs=1e-5)
+
+
+def test_customers_of_one_site_share_their_offers_vectors(spark):
+    columns = ["string(hash(id div 4)) AS customer_id", "id div 4 % 20 * 100 + pmod(xxhash64(id), 100) AS offer_id"]
+    site = ["'north' AS new_location", "string(null) AS organization_id", "string(offer_id div 100) AS location_name"]
+    cells = materialize(spark.range(40_000).selectExpr(*columns).distinct())
+    offers = cells.groupBy("offer_id").agg(F.count("*").alias("n_customers"))
+    local = OfferMatrix(materialize(offers.withColumn("offer", F.col("offer_id").cast("string"))), cells)
+
+    def run(homes) -> tuple[np.ndarray, int]:
+        with traffic(spark) as moved:
+            found = rows_of(factors.latent_factors(local, 3, tolerance=100, homes=homes), "offer", "factors")
+        return np.abs([row for _, row in found]), moved["shuffled"]
+
+    (scattered, many_bytes), (together, few_bytes) = run(None), run(customer_homes(cells.selectExpr("*", *site)))
+    assert together == pytest.approx(scattered, abs=1e-9) and 0 < few_bytes < many_bytes / 2

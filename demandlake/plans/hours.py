@@ -54,7 +54,8 @@ def hour_probabilities(spark: SparkSession, data: Data, settings: HourSettings =
     summary = sales_summary(transactions, SERIES)
     cabinets = materialize(forecastable_cabinets(summary, settings.cabinet_share, settings.min_days))
     screened = screen_series(transactions, series.Screen(settings.min_days, level=settings.sparsity_level), cabinets)
-    lines = hours.timed_lines(join_lookup(transactions, screened.passing, SERIES, "semi"))
+    selected = join_lookup(transactions, screened.passing, SERIES, "semi")
+    lines = hours.timed_lines(materialize(selected.select(*hours.LINE_COLUMNS)))
     scored = materialize(hours.score_latest(lines, settings.model(), settings.train_share))
     scores = scored.groupBy(*SERIES).agg(
         hit_score(1).alias("accuracy_score"), hit_score(settings.top_hours).alias("hit_score")

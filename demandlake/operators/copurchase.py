@@ -65,21 +65,39 @@ def split_by_breadth(cells: DataFrame, max_basket: int) -> tuple[DataFrame, Data
 
 
 def _narrow_pairs(cells: DataFrame) -> DataFrame:
-    """``shared`` narrow customers for each offer that has a ``depth`` and each offer bought with it."""
-    basket = F.collect_list(F.struct("offer_id", "n_customers", "depth"))
+    """``shared`` narrow customers for each offer that has a ``depth`` and each offer bought with it.
+
+    A cell's ``n_wide`` counts the wide customers of its offer, so a pair has at most ``n_unseen`` more in common.
+    """
+    basket = F.collect_list(F.struct("offer_id", "n_customers", "depth", "n_wide"))
     return (
         spread(cells, *CUSTOMER)
         .groupBy(*CUSTOMER)
         .agg(basket.alias("basket"))
-        .select("basket", F.inline("basket").alias("a", "size_a", "depth"))
+        .select("basket", F.inline("basket").alias("a", "size_a", "depth", "n_wide_a"))
         .where("depth IS NOT NULL")
-        .select("a", "size_a", "depth", F.inline("basket").alias("b", "size_b", "depth_b"))
+        .select("a", "size_a", "depth", "n_wide_a", F.inline("basket").alias("b", "size_b", "depth_b", "n_wide_b"))
         .where("a != b")
-        .groupBy(*PAIR, "depth")
+        .groupBy(*PAIR, "depth", F.least("n_wide_a", "n_wide_b").alias("n_unseen"))
         .agg(F.count("*").alias("shared"))
     )
 
 
+def _contenders(pairs: DataFrame, measure: Measure, max_depth: int) -> DataFrame:
+    """The ``_narrow_pairs`` that lead an offer's list, and those that wide customers could still lift into it.
+
+    Wide customers only raise scores, so every other pair is beaten by a whole list, however it is counted later.
+    """
+    so_far = Window.partitionBy("a").orderBy(F.desc("least"), "b").rowsBetween(Window.unboundedPreceding, 0)
+    most = _score(measure, F.col("shared") + F.col("n_unseen"))
+    return (
+        pairs.withColumn("least", _score(measure, F.col("shared")))
+        .withColumns({"place": F.row_number().over(so_far), "floor": F.nth_value("least", max_depth).over(so_far)})
+        .where((F.col("place") <= max_depth) | (F.col("n_unseen") > 0) & (most >= F.col("floor")))
+        .select(*PAIR, "depth", "shared")
+    )
+
+
 def add_shared(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """Add to each stored pair's ``shared`` its common customers in ``cells``, looking up the smaller offer's.
 
@@ -205,9 +223,12 @@ def nearest_offers(
         depths = matrix.offers.join(wanted, OFFER).select("offer_id", "depth")
         cells = join_lookup(matrix.cells, depths, ["offer_id"], "left")
     narrow, wide = split_by_breadth(cells, max_basket)
-    pairs = _narrow_pairs(narrow)
-    if wide is not None:
-        pairs = _with_wide_customers(pairs, wide, measure, depth)
+    if wide is None:
+        pairs = _narrow_pairs(narrow.withColumn("n_wide", F.lit(0)))
+    else:
+        n_wide = wide.groupBy("offer_id").agg(F.count("*").alias("n_wide"))
+        pairs = _narrow_pairs(join_lookup(narrow, n_wide, ["offer_id"], "left").fillna(0, ["n_wide"]))
+        pairs = _with_wide_customers(_contenders(pairs, measure, max(depth, 1)), wide, measure, depth)
     named = with_names(_best(pairs, measure, depth), matrix.offers)
     return named.select(*OFFER, "neighbour", "similarity", "neighbour_rank")
 

@@ -14,6 +14,9 @@ BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
 # A key is hot once it holds more than one in this many rows, so there are fewer hot keys than this.
 KEY_SLICES = 2000
 
+# Keys are counted in this many slots, however many there are. The few that share a hot key's slot are salted with it.
+KEY_SLOTS = 1 << 16
+
 TILE = ["slice_a", "slice_b"]
 
 
@@ -26,11 +29,15 @@ def _is_small(lookup: DataFrame) -> bool:
     return len(paths) > 0
 
 
+def _key_slot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_SLOTS))
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The hash of each hot key, and the number of slices that its share of the rows calls for."""
-    counts = materialize(rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count())
+    """The slot of each hot key, and the number of slices that its share of the rows calls for."""
+    counts = materialize(rows.groupBy(_key_slot(keys).alias("_key_slot")).count())
     slices = F.ceil(F.col("count") * KEY_SLICES / counts.agg(F.sum("count")).scalar())
-    return materialize(counts.select("_key_hash", slices.alias("_slices")).where("_slices > 1"))
+    return materialize(counts.select("_key_slot", slices.alias("_slices")).where("_slices > 1"))
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, where: Column | None) -> DataFrame:
@@ -56,8 +63,8 @@ def _salted_join(
     slices = F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.withColumn("_key_hash", F.xxhash64(*keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
-        return sized.withColumn("_salt", salt).drop("_key_hash", "_slices")
+        sized = side.withColumn("_key_slot", _key_slot(keys)).join(F.broadcast(hot_keys), "_key_slot", "left")
+        return sized.withColumn("_salt", salt).drop("_key_slot", "_slices")
 
     # Equal keys only hash alike if they are of one type.
     lookup = lookup.withColumns({key: F.col(key).cast(rows.schema.toNullable()[key].dataType) for key in keys})

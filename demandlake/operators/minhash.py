@@ -10,15 +10,24 @@ as many more bands as it takes to keep the promised recall.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandlake.functions.matrices import as_arrays
 from demandlake.operators.copurchase import MAX_BASKET, PAIR, add_shared, jaccard, split_by_breadth, with_names
 from demandlake.operators.joins import TILE, add_lookups, in_tiles, join_lookup, spread
 from demandlake.operators.offers import CUSTOMER, OFFER, OfferMatrix
 from demandlake.scratch import materialize
+from demandlake.session import send_with_tasks
+
+send_with_tasks(__name__)
 
 # A pair skips the buckets that need no more than this share of the least overlap, counted from its widest customer.
 SKIPPED_SHARE = 2 / 3
@@ -26,9 +35,19 @@ SKIPPED_SHARE = 2 / 3
 # A large offer is hashed in slices of about this many customers.
 SLICE_CUSTOMERS = 10_000
 
+# About this many cells are hashed at a time, which keeps them in the CPU's cache.
+CHUNK_CELLS = 12_000
+
 # A pair at the threshold agrees in fewer minima than this many standard deviations below the mean once in 30,000.
 AGREEMENT_DEVIATIONS = 4
 
+_XXH64_PRIMES = np.array(
+    [0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5], np.uint64
+)
+
+_CELLS = "offer_id long, size long, customer long, wider long"
+_SIGNATURES = "offer_id long, size long, buckets array<struct<bucket: long, wider: long>>, minima array<int>"
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -64,38 +83,80 @@ class Banding:
         return wider > (size_a + size_b) * (SKIPPED_SHARE * self.threshold / (1 + self.threshold))
 
 
+def _lots(customers: np.ndarray, orders: np.ndarray) -> np.ndarray:
+    """Where hashed customers stand in numbered orders: the XXH64 of the 32-bit number, with the customer as seed."""
+    first, second, third, _, fifth = _XXH64_PRIMES
+    lots = (customers.view(np.uint64) + (fifth + 4)) ^ orders * first
+    lots = (lots << 23 | lots >> 41) * second + third
+    for shift, prime in ((33, second), (29, third)):
+        lots ^= lots >> shift
+        lots *= prime
+    return (lots ^ lots >> 32).view(np.int64)
+
+
+def _with_firsts(batches: Iterator[pa.RecordBatch], orders: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Chunks of rows, each with the place in its flattened ``customers`` of every row's first under every order."""
+    for batch in batches:
+        chunk = batch["customers"].offsets.to_numpy()[:-1] // CHUNK_CELLS
+        for start, end in pairwise([*np.unique(chunk, return_index=True)[1], len(batch)]):
+            rows = batch[start:end]
+            customers = rows["customers"].flatten().field("customer").to_numpy()
+            sizes = rows["customers"].value_lengths().to_numpy().astype(np.intp)
+            starts, firsts = np.cumsum(sizes) - sizes, []
+            for order in orders[:, None]:
+                lots = _lots(customers, order)
+                lowest = np.flatnonzero(lots == np.minimum.reduceat(lots, starts).repeat(sizes))
+                firsts.append(lowest[lowest.searchsorted(starts)])
+            yield rows, np.column_stack(firsts)
+
+
+def _leading_cells(batches: Iterator[pa.RecordBatch], orders: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for rows, firsts in _with_firsts(batches, orders):
+        own_row = np.arange(len(rows)).repeat(rows["customers"].value_lengths().to_numpy())
+        columns = rows.select(["offer_id", "size"]).take(own_row).columns + rows["customers"].flatten().flatten()
+        yield pa.record_batch(columns, ["offer_id", "size", "customer", "wider"]).take(np.unique(firsts))
+
+
+def _signed(batches: Iterator[pa.RecordBatch], orders: np.ndarray, n_bands: int) -> Iterator[pa.RecordBatch]:
+    for rows, firsts in _with_firsts(batches, orders):
+        customer, wider = (field.to_numpy()[firsts] for field in rows["customers"].flatten().flatten())
+        # A sum of hashes names a band's customers in whichever order they come.
+        bucket = sum(customer.reshape(len(rows), n_bands, -1).transpose(2, 0, 1))
+        wider = np.maximum.reduce(list(wider.reshape(len(rows), n_bands, -1).transpose(2, 0, 1)))
+        by_name = bucket.argsort(axis=1)
+        bucket, wider = (np.take_along_axis(values, by_name, axis=1) for values in (bucket, wider))
+        is_new = np.diff(bucket, prepend=~bucket[:, :1]) != 0
+        entries = pa.StructArray.from_arrays([bucket[is_new], wider[is_new]], ["bucket", "wider"])
+        buckets = pa.ListArray.from_arrays(np.append(0, is_new.sum(axis=1).cumsum()), entries)
+        columns = [rows["offer_id"], rows["size"], buckets, as_arrays(_lots(customer, orders).astype(np.int32))]
+        yield pa.record_batch(columns, ["offer_id", "size", "buckets", "minima"])
+
+
 def signatures(cells: DataFrame, banding: Banding) -> DataFrame:
     """Per ``offer_id``: its ``size``, ``minima`` and ``buckets``, each with its narrowest customer's ``wider``.
 
-    A bucket is named by the customers who came first and not by the band, so a small offer has few of them.
+    A bucket is named by the customers who came first and not by the band, so a small offer has few of them. Only cells
+    are shuffled, never bands. A large offer is first thinned to those who come first in their slice under some order.
     """
     narrow, wide = split_by_breadth(cells, banding.max_basket)
     ranked = narrow.withColumn("wider", F.col("n_customers"))
     ranked = (ranked if wide is None else ranked.unionByName(wide)).select(
-        "offer_id", F.col("n_customers").alias("size"), F.xxhash64(*CUSTOMER).alias("customer"), "wider"
+        F.col("offer_id").cast("long"),
+        F.col("n_customers").cast("long").alias("size"),
+        F.xxhash64(F.lit(banding.seed), F.xxhash64(*CUSTOMER)).alias("customer"),
+        F.col("wider").cast("long"),
     )
-    rows = range(banding.rows_per_band)
+    orders = np.arange(banding.n_bands * banding.rows_per_band, dtype=np.uint64) + banding.rows_per_band
 
-    def lot(customer: str, row: int) -> Column:
-        return F.xxhash64(F.lit(banding.seed), customer, F.col("band") * len(rows) + row)
+    def listed(some: DataFrame, *keys: str) -> DataFrame:
+        customers = F.collect_list(F.struct("customer", "wider")).alias("customers")
+        return spread(some, *keys).groupBy(*keys, "size").agg(customers)
 
-    noted = [(name, row) for row in rows for name in ("customer", "wider")]
-    firsts = [F.min_by(name, lot("customer", row)).alias(f"{name}_{row}") for name, row in noted]
-    bucket = F.struct(
-        F.xxhash64(F.sort_array(F.array([f"customer_{row}" for row in rows]))).alias("bucket"),
-        F.array_max(F.array([f"wider_{row}" for row in rows])).alias("wider"),
-    )
-    minima = F.array([F.hash(lot(f"customer_{row}", row)) for row in rows])
-    own_slice = F.pmod("customer", F.ceil(F.col("size") / SLICE_CUSTOMERS))
-    # An offer's cells are brought together before they are multiplied by the bands, so only minima are shuffled.
-    return (
-        spread(ranked.withColumn("slice", own_slice), "offer_id", "slice")
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(banding.n_bands))))
-        .groupBy("offer_id", "size", "band")
-        .agg(*firsts)
-        .groupBy("offer_id", "size")
-        .agg(F.collect_set(bucket).alias("buckets"), F.flatten(F.collect_list(minima)).alias("minima"))
-    )
+    is_large = F.col("size") > SLICE_CUSTOMERS
+    sliced = ranked.where(is_large).withColumn("slice", F.pmod("customer", F.ceil(F.col("size") / SLICE_CUSTOMERS)))
+    leading = listed(sliced, "offer_id", "slice").mapInArrow(partial(_leading_cells, orders=orders), _CELLS)
+    offers = listed(ranked.where(~is_large).union(leading), "offer_id")
+    return offers.mapInArrow(partial(_signed, orders=orders, n_bands=banding.n_bands), _SIGNATURES)
 
 
 def meet_in_buckets(signed: DataFrame, banding: Banding) -> DataFrame:

@@ -78,6 +78,11 @@ class Banding:
         expected = self.n_bands * self.rows_per_band * self.threshold
         return expected - AGREEMENT_DEVIATIONS * math.sqrt(expected * (1 - self.threshold))
 
+    @property
+    def quickly_counted(self) -> int:
+        """Up to this many customers are cheaper to count than an offer's minima are to compare."""
+        return self.n_bands // 4
+
     def counts(self, wider: Column, size_a: Column, size_b: Column) -> Column:
         """Whether a bucket counts for offers of these sizes, if its narrowest customer is ``wider`` from the widest."""
         return wider > (size_a + size_b) * (SKIPPED_SHARE * self.threshold / (1 + self.threshold))
@@ -185,8 +190,8 @@ def meet_in_buckets(signed: DataFrame, banding: Banding) -> DataFrame:
 
 def _agreeing(pairs: DataFrame, signed: DataFrame, banding: Banding) -> DataFrame:
     """Drop pairs whose signatures are far apart, where comparing those is cheaper than counting their customers."""
-    large = signed.where(F.col("size") > banding.n_bands // 4)
-    are_large = F.col("size_b") > banding.n_bands // 4
+    large = signed.where(F.col("size") > banding.quickly_counted)
+    are_large = F.col("size_b") > banding.quickly_counted
     both = [large.selectExpr(f"offer_id AS {side}", f"minima AS minima_{side}") for side in "ab"]
     close = F.size(F.array_intersect("minima_a", "minima_b")) >= banding.least_agreement
     return pairs.where(~are_large).union(add_lookups(pairs.where(are_large), both).where(close).select(*PAIR))
@@ -198,7 +203,8 @@ def similar_pairs(matrix: OfferMatrix, banding: Banding = Banding()) -> DataFram
     Candidates are counted in full, so similarities are exact and no pair below the threshold is reported.
     """
     cells = materialize(matrix.cells)
-    signed = materialize(signatures(cells, banding))
+    compared = F.when(F.col("size") > banding.quickly_counted, F.col("minima"))
+    signed = materialize(signatures(cells, banding).withColumn("minima", compared))
     size_a, size_b = F.col("size_a"), F.col("size_b")
     candidates = materialize(
         meet_in_buckets(signed, banding)

@@ -13,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,9 @@ from demandlake.scratch import materialize
 MAX_EXAMPLES = 50_000
 MAX_FEATURES = 1 << 16
 
+# In every step of the fit, each task shuffles a gradient as long as the model, so it should have many examples.
+EXAMPLES_PER_TASK = 25_000
+
 # The G statistic that a ratio must reach; an n-gram that has nothing to do with the labels does so once in 10,000.
 MIN_EVIDENCE = 15.1
 
@@ -40,7 +44,11 @@ SMOOTHING = 2
 PENALTY = 1.0
 THRESHOLD = 0.5
 
-_EXAMPLES = StructType().add("text_hash", "long").add("label", "integer").add("features", VectorUDT())
+# Texts are given their vectors this many at a time.
+_VECTOR_ROWS = 256
+
+_HELD = "text_hash long, label int, held binary"
+_EXAMPLES = StructType().add("label", "integer").add("features", VectorUDT())
 
 
 def _mask(slots: np.ndarray) -> np.ndarray:
@@ -114,14 +122,32 @@ def _with_texts(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     return join_lookup(texts, labelled, ["key"]).select("key.text_hash", "label", "text")
 
 
-def _scaled_features(batches: Iterator[pa.RecordBatch], slots: np.ndarray, ratios: np.ndarray):
-    known, vector_type = _mask(slots), to_arrow_type(VectorUDT())
+def _held_slots(batches: Iterator[pa.RecordBatch], slots: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """In place of each text, a compressed bitmap of the ``slots`` that it holds: a small part of its vector's bytes."""
+    known, compress = _mask(slots), zstandard.ZstdCompressor(level=1).compress
+
+    def bitmap(text: bytes) -> bytes:
+        held = np.zeros(len(slots), bool)
+        held[slots.searchsorted(gram_slots(text, known))] = True
+        return compress(np.packbits(held).tobytes())
+
     for batch in batches:
         for rows in slices_by_size(byte_lengths(batch["text"]), CHUNK_BYTES):
-            texts = batch["text"][rows].to_pylist()
-            held = (slots.searchsorted(gram_slots(text, known)).astype(np.int32) for text in texts)
-            sparse = [{"type": 0, "size": len(slots), "indices": own, "values": ratios[own]} for own in held]
-            yield batch[rows].drop_columns("text").append_column("features", pa.array(sparse, vector_type))
+            held = pa.array(map(bitmap, batch["text"][rows].to_pylist()), pa.binary())
+            yield batch[rows].drop_columns("text").append_column("held", held)
+
+
+def _scaled_features(batches: Iterator[pa.RecordBatch], ratios: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def vector(bitmap: bytes) -> dict:
+        held = np.flatnonzero(np.unpackbits(np.frombuffer(zstandard.decompress(bitmap), np.uint8)).view(bool))
+        return {"type": 0, "size": len(ratios), "indices": held.astype(np.int32), "values": ratios[held]}
+
+    vector_type = to_arrow_type(VectorUDT())
+    for batch in batches:
+        for start in range(0, len(batch), _VECTOR_ROWS):
+            rows = batch[start : start + _VECTOR_ROWS]
+            features = pa.array(list(map(vector, rows["held"].to_pylist())), vector_type)
+            yield pa.record_batch({"label": rows["label"], "features": features})
 
 
 def train_toxicity_model(
@@ -146,10 +172,12 @@ def train_toxicity_model(
         return ToxicityModel(slots, ratios, math.log((n_toxic + 0.5) / (n_texts - n_toxic + 1.5)))
 
     sample = materialize(sample_groups(labelled, F.lit("all"), {"all": max_examples}, F.col("key.text_hash")))
-    described = _with_texts(docs, sample).mapInArrow(partial(_scaled_features, slots=slots, ratios=ratios), _EXAMPLES)
+    described = _with_texts(docs, sample).mapInArrow(partial(_held_slots, slots=slots), _HELD)
     n_examples = min(n_texts, max_examples)
+    distinct = in_fixed_order(described, ["text_hash"], n_examples).dropDuplicates(["text_hash"])
     # MLlib plans its input several times over, so the examples are stored first.
-    examples = materialize(in_fixed_order(described, ["text_hash"], n_examples).dropDuplicates(["text_hash"]))
+    examples = materialize(distinct.mapInArrow(partial(_scaled_features, ratios=ratios), _EXAMPLES), "zstd")
+    examples = examples.coalesce(max(2, math.ceil(n_examples / EXAMPLES_PER_TASK)))
     # Standardizing would undo the scaling by the ratios.
     fitted = LogisticRegression(regParam=penalty / n_examples, standardization=False, tol=1e-4).fit(examples)
     return ToxicityModel(slots, fitted.coefficients.toArray() * ratios, fitted.intercept)

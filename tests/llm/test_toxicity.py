@@ -2,14 +2,16 @@
 
 import random
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
-from demandlake.llm import char_grams, queries
+from demandlake.llm import char_grams, queries, toxicity
 from demandlake.llm.char_grams import N_SLOTS, class_counts, gram_slots
 from demandlake.llm.toxicity import ToxicityModel, log_count_ratios, score_toxicity, train_toxicity_model
 from tests.llm.corpus import documents, prose, tuples, with_clashing_columns
+from tests.support import traffic
 
 # Insults made up for the tests.
 INSULTS = ["grumwick", "dolthag", "fyxpest"]
@@ -129,3 +131,14 @@ def test_the_ready_made_scores_ignore_held_out_labels_and_agree_with_them(spark,
     tested = [row for row in scored if row.held_out and row.doc_id in given]
     assert {row.doc_id for row in tested} == held_out
     assert sum(row.predicted == given[row.doc_id] for row in tested) >= 0.95 * len(tested)
+
+
+def test_no_vector_is_shuffled_on_the_way_to_the_fit(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LogisticRegression", Mock(side_effect=InterruptedError))
+    texts = [text_of(n, 600) for n in range(300)]
+    with traffic(spark) as moved, pytest.raises(InterruptedError):
+        train_toxicity_model(documents(spark, texts), labels(spark, list(enumerate(TOXIC))), min_evidence=0)
+    slots, _ = log_count_ratios(counts := plain_counts(texts, TOXIC), min_evidence=0)
+    with traffic(spark) as counting:
+        class_counts(documents(spark, texts).selectExpr("int(doc_id % 5 = 0) AS label", "binary(text) AS text"))
+    assert 0 < moved["shuffled"] < counting["shuffled"] + 2.5 * counts[:, slots].sum()

@@ -118,15 +118,15 @@ def popular_offers(bought: DataFrame, quantile: float = POPULARITY_QUANTILE) ->
     return _popular(materialize(bought.groupBy(*OFFER).agg(F.count("*").alias("interactions"))), quantile)
 
 
-def offer_matrix(bought: DataFrame, quantile: float = POPULARITY_QUANTILE) -> OfferMatrix:
-    """The matrix of the popular offers in ``interactions``. Every search reads it several times, so it is stored."""
+def offer_matrix(bought: DataFrame, quantile: float = POPULARITY_QUANTILE, stored: bool = True) -> OfferMatrix:
+    """The matrix of the popular offers in ``interactions``. Unless ``stored``, each reader joins its cells anew."""
     counts = materialize(bought.groupBy(*OFFER, "customer_id").count())
     totals = counts.groupBy(*OFFER).agg(
         F.sum("count").alias("interactions"), F.count("*").alias("n_customers")
     )
     offers = with_ordered_id(_popular(totals, quantile), OFFER, "offer_id")
     cells = join_lookup(counts, offers, OFFER).select(*CUSTOMER, "offer_id", "n_customers")
-    return OfferMatrix(offers, materialize(cells))
+    return OfferMatrix(offers, materialize(cells) if stored else cells)
 
 
 def indexed_cells(matrix: OfferMatrix) -> DataFrame:

@@ -89,7 +89,7 @@ class Recommender:
 
     @cached_property
     def matrix(self) -> offers.OfferMatrix:
-        return offers.offer_matrix(offers.interactions(self._lines), self._settings.popularity_quantile)
+        return offers.offer_matrix(offers.interactions(self._lines), self._settings.popularity_quantile, stored=False)
 
     @cached_property
     def content(self) -> ContentIndex:

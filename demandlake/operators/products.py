@@ -8,7 +8,6 @@ from demandlake.functions.nulls import all_present
 from demandlake.operators.joins import join_lookup
 from demandlake.operators.purchases import CLUSTER, PRODUCT
 from demandlake.operators.ranking import number_rows
-from demandlake.scratch import materialize
 
 ATTRIBUTES = ["category", "new_location", "location_name", "segment_1", "product_type_clean"]
 LABELS = ["price_label", "frequency_label"]
@@ -19,7 +18,7 @@ QUANTILE_ACCURACY = 10000
 
 
 def _measures(lines: DataFrame) -> DataFrame:
-    """Stored ``mean_price`` and ``n_orders`` per product. ``mean_cents`` is the mean price, exact enough to tie.
+    """``mean_price`` and ``n_orders`` per product. ``mean_cents`` is the mean price, exact enough to tie.
 
     Prices are summed apart from the count of distinct orders, which would shuffle their sums once for every order.
     """
@@ -27,7 +26,7 @@ def _measures(lines: DataFrame) -> DataFrame:
     prices = lines.groupBy(*PRODUCT).agg(F.avg("price_euro").alias("mean_price"), mean_cents.alias("mean_cents"))
     orders = lines.groupBy(*PRODUCT).agg(F.count_distinct("order_id").alias("n_orders"))
     both = prices.unionByName(orders, allowMissingColumns=True).groupBy(*PRODUCT)
-    return materialize(both.agg(*[F.max(name).alias(name) for name in ("mean_price", "n_orders", "mean_cents")]))
+    return both.agg(*[F.max(name).alias(name) for name in ("mean_price", "n_orders", "mean_cents")])
 
 
 def _tercile_edges(ranked: DataFrame, measures: list[str]) -> DataFrame:
